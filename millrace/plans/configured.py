@@ -1,0 +1,217 @@
+"""A whole job, from reader to sinks, put together from a JSON description.
+
+A stage is the name of a library operator under ``"type"`` plus its keyword arguments, so the
+description can say whatever the operators can::
+
+    {
+      "state": "/jobs/app",
+      "reader": {"type": "files", "root": "/landing/app", "glob": "*.log"},
+      "stages": [
+        {"type": "filter_lines", "text": "lvl=debug", "keep": false},
+        {"type": "parse_logfmt", "schema": "lvl string, msg string"},
+        {"type": "rename", "path": "msg", "new": "message"}
+      ],
+      "router": {"key": "lvl", "routes": {"error": "alerts"}, "default": "archive"},
+      "sinks": {
+        "alerts": {"type": "http", "url": "https://alerts.example/logs"},
+        "archive": {"type": "table", "path": "/tables/app"}
+      }
+    }
+
+The ``state`` folder holds the read position and the tables ``quarantine``, ``dead_letters`` and ``audit``.
+"""
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
+from datetime import timedelta
+from functools import partial
+from typing import Any
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from millrace.operators import expand, fields, fitting, grok, log_formats, lookups, multiline, ordered, parsers, values
+from millrace.functions.times import TimeReader
+from millrace.operators.parsers import LINE, UNPARSED, Policy, split_rejects
+from millrace.operators.routing import Router
+from millrace.plans.output import Output
+from millrace.session import cached
+from millrace.settings import SettingError, require, require_one_of
+from millrace.sinks import broker, database, files, http, points, search
+from millrace.sinks.delivery import Delivery
+from millrace.sinks.evolving import EvolvingTable
+from millrace.sinks.tables import BatchTable, TotalsTable, empty_table
+from millrace.sinks.transports import HttpTransport, Spool
+from millrace.sources.broker import read_kafka
+from millrace.sources.database import Database
+from millrace.sources.files import LogFiles, number_lines, stream_logs
+from millrace.sources.tables import stream_table
+from millrace.storage import Storage
+from millrace.streaming.aggregates import drop_replays
+from millrace.streaming.runner import Sink, dry_run, fan_out, ingest
+
+Options = Mapping[str, Any]
+
+STAGES = {
+    operator.__name__: operator
+    for operator in (
+        *(parsers.parse_raw, parsers.parse_delimited, parsers.parse_regex, parsers.parse_access_log),
+        *(parsers.parse_json_lines, parsers.parse_logfmt, grok.parse_grok, grok.parse_known_format),
+        *(log_formats.parse_syslog, log_formats.parse_syslog_messages, log_formats.parse_app_log),
+        *(log_formats.parse_slow_log, log_formats.parse_rest_proxy_log, log_formats.parse_redis_log),
+        *(log_formats.parse_colon_log, multiline.assemble_multiline, ordered.drop_first),
+        *(fields.pick, fields.discard, fields.rename, fields.label, fields.add_tags, fields.filter_records),
+        *(fields.filter_lines, fields.sanitize_names, fields.conform),
+        *(values.replace, values.change_case, values.trim, values.substring, values.split, values.url_convert),
+        *(values.convert, values.normalize_time, values.number_to_ip, values.k8s_tags),
+        *(expand.expand_json, expand.expand_xml, expand.expand_key_values, expand.expand_array, expand.url_params),
+        *(expand.flatten_json_cell, expand.explode_records, fitting.split_oversized, fitting.spread_timestamps),
+        *(lookups.lookup_replace, lookups.enrich_ip, lookups.enrich_user_agent),
+    )
+}
+_TABLE_OPTIONS = ("mapping", "ranges", "rules")
+_BATCHES_PER_START = 10**9
+
+
+@dataclass(frozen=True)
+class Job:
+    """The parts of a description. With an ``interval`` the job keeps running; otherwise it stops when it has caught up."""
+
+    state: str
+    reader: Options
+    sinks: Mapping[str, Options]
+    stages: Sequence[Options] = ()
+    router: Options | None = None
+    interval: str | None = None
+
+
+def load_job(spark: SparkSession, path: str) -> Job:
+    return _with_options(Job, Storage(spark).read_json(path))()
+
+
+def run_job(spark: SparkSession, job: Job, *, reset: bool = False) -> StreamingQuery:
+    """Check the whole description, then read on from the saved position.
+
+    ``reset`` starts a new position, so that everything is read and delivered again. Nothing is deleted.
+    """
+    state = Output(job.state)
+    for stage in job.stages:
+        require_one_of("stage", stage.get("type"), STAGES)
+    in_order = any(_takes_ordering(stage) for stage in job.stages)
+    stream, log_files = _open_reader(spark, job.reader, in_order)
+    steps = [_stage(spark, stage, log_files.ordering if log_files else multiline.LINE_ORDER) for stage in job.stages]
+
+    def process(lines: DataFrame) -> DataFrame:
+        rows = number_lines(lines) if in_order and log_files else lines
+        for step in steps:
+            rows = rows.transform(step)
+        return rows
+
+    process(empty_table(spark, stream.schema))
+    require(job.sinks, "a job needs at least one sink")
+    sinks = {name: _sink(options, state.table(f"dead_letters/sink={name}")) for name, options in job.sinks.items()}
+    send = fan_out(sinks, _with_options(Router, job.router)() if job.router else None)
+    starts = Storage(spark).names(state.checkpoint)
+    start = max(map(int, starts)) + reset if starts else 0
+
+    def handle(batch: DataFrame, number: int) -> None:
+        batch_id = start * _BATCHES_PER_START + number
+        with cached(batch), cached(process(batch)) as rows:
+            if UNPARSED in rows.columns:
+                rows, rejected = split_rejects(rows)
+                state.table("quarantine").append(rejected, batch_id)
+            send(rows, batch_id)
+            state.table("audit").append(_audit(batch, rows), batch_id)
+
+    return ingest(stream, handle, f"{state.checkpoint}/{start}", interval=job.interval)
+
+
+def _audit(read: DataFrame, sent: DataFrame) -> DataFrame:
+    size = f"octet_length({LINE})" if LINE in read.columns else "int(null)"
+    counts = read.selectExpr("1 as read_lines", f"{size} as read_bytes", "0 as sent_lines").union(sent.selectExpr("0", "null", "1"))
+    return counts.select(F.current_timestamp().alias("audited_at"), *(F.zeroifnull(F.sum(name)).alias(name) for name in counts.columns))
+
+
+def _with_options(function: Callable, options: Options, leading: int = 0) -> Callable:
+    """``function`` with ``options`` filled in, after checking that they are all it needs besides ``leading`` arguments."""
+    given = {name: value for name, value in options.items() if name != "type"}
+    try:
+        inspect.signature(function).bind(*[None] * leading, **given)
+    except TypeError as error:
+        raise SettingError(f"{options.get('type', function.__name__)}: {error}") from None
+    return partial(function, **given)
+
+
+def _open_reader(spark: SparkSession, reader: Options, in_order: bool) -> tuple[DataFrame, LogFiles | None]:
+    require_one_of("reader", reader.get("type"), ("files", "table", "kafka"))
+    options = dict(reader)
+    if reader["type"] == "files":
+        discovery = {name: options.pop(name) for name in ("read_from", "started_at", "max_bytes") if name in options}
+        if hours := options.pop("max_age_hours", None):
+            discovery["max_age"] = timedelta(hours=hours)
+        log_files = _with_options(LogFiles, options)()
+        return stream_logs(spark, log_files, ordered=in_order, **discovery), log_files
+    where, once = options.pop("where", "true"), options.pop("drop_replays", None)
+    if reader["type"] == "kafka":
+        stream = _with_options(read_kafka, options, 1)(spark).withColumnRenamed("msg_text", LINE)
+    else:
+        stream = _with_options(stream_table, options, 1)(spark)
+    return (_with_options(drop_replays, once, 1)(stream.where(where)) if once else stream.where(where)), None
+
+
+def _takes_ordering(stage: Options) -> bool:
+    return "ordering" in inspect.signature(STAGES[stage["type"]]).parameters
+
+
+def _stage(spark: SparkSession, stage: Options, ordering: ordered.Ordering) -> Callable[[DataFrame], DataFrame]:
+    options = dict(stage) | ({"ordering": ordering} if _takes_ordering(stage) else {})
+    for name, settings in (("policy", Policy), ("times", TimeReader)):
+        if name in options:
+            options[name] = _with_options(settings, options[name])()
+    for name in _TABLE_OPTIONS:
+        if isinstance(options.get(name), str):
+            options[name] = spark.read.parquet(options[name])
+    return _with_options(STAGES[stage["type"]], options, 1)
+
+
+_FILE_SINKS = {"files": files.write_files, "csv": files.write_csv, "sql_dump": files.write_sql_dump}
+_REMOTE_SINKS = {"http": http.write_http, "search_index": search.write_search_index, "line_protocol": points.write_line_protocol}
+_OTHER_SINKS = ("table", "totals", "evolving_table", "database", "kafka", "discard")
+
+
+def _sink(description: Options, dead_letters: BatchTable) -> Sink:
+    kind, options = description.get("type"), dict(description)
+    require_one_of("sink type", kind, [*_FILE_SINKS, *_REMOTE_SINKS, *_OTHER_SINKS])
+
+    def take(name: str) -> Any:
+        require(name in options, f"{kind}: missing the option {name!r}")
+        return options.pop(name)
+
+    if kind == "table":
+        return _with_options(BatchTable, options)().append
+    if kind == "totals":
+        return _with_options(TotalsTable, options)().upsert
+    if kind == "evolving_table":
+        table = EvolvingTable(take("path"))
+        return _with_options(table.append, options, 2)
+    if kind in _FILE_SINKS:
+        folders = BatchTable(take("path"))
+        write = _with_options(_FILE_SINKS[kind], options, 2)
+        return lambda rows, batch_id: write(rows, folders.folder(batch_id))
+    if kind in _REMOTE_SINKS:
+        if "spool" in options:
+            transport = Spool(take("spool"))
+        else:
+            read_failures = search.bulk_failures if kind == "search_index" else None
+            transport = HttpTransport(take("url"), options.pop("headers", {}), read_failures=read_failures)
+        delivery = _with_options(Delivery, options.pop("delivery", {}), 2)
+        write = _with_options(_REMOTE_SINKS[kind], options, 2)
+        return lambda rows, batch_id: write(rows, transport, delivery=delivery(dead_letters.folder(batch_id), str(batch_id)))
+    if kind == "database":
+        options["database"] = _with_options(Database, take("database"))()
+    write = _with_options({"database": database.write_database, "kafka": broker.write_kafka, "discard": dry_run}[kind], options, 1)
+    return lambda rows, _: write(rows)

@@ -57,6 +57,11 @@ def elements(value: Column) -> Column:
     return F.try_variant_get(value, "$", "array<variant>")
 
 
+def has_value(value: Column) -> Column:
+    """False for an absent member and for a JSON null."""
+    return value.isNotNull() & ~F.is_variant_null(value)
+
+
 def is_object(value: Column) -> Column:
     return F.isnotnull(F.try_variant_get(value, "$", "struct<>"))
 

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions import logfmt
+from millrace.functions.columns import with_pinned
 from millrace.functions.times import TimeReader, from_epoch
 from millrace.operators import grok, log_formats
 from millrace.operators.aggregates import accumulate_by_time
 from millrace.operators.errors import failed_at, track_errors
 from millrace.operators.expand import expand_array, flatten_json_cell
 from millrace.operators.multiline import assemble_multiline
-from millrace.operators.parsers import DROP, Policy, parse_delimited, parse_logfmt, parse_regex, split_rejects
+from millrace.operators.parsers import DROP, LINE, Policy, parse_delimited, parse_logfmt, parse_regex, split_rejects
 from millrace.operators.templates import mine_templates, statement_shape
 from millrace.plans.inputs import LINE_KEY, REQUEST_CELLS, service_lines
 from millrace.plans.output import Output
@@ -42,8 +43,8 @@ def lenient_delimited_parse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def json_cell_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """The header cell of request logs as typed columns, with the undeclared headers listed in ``rest``."""
-    cells = parse_delimited(service_lines(spark, data_dir, "request"), REQUEST_CELLS, ignore_invalid=True, policy=DROP)
-    headers = track_errors(cells.select(*LINE_KEY, "reqheader"))
+    lines = with_pinned(service_lines(spark, data_dir, "request"), "cells", F.split(LINE, "\t"))
+    headers = track_errors(lines.where("size(cells) = 14").selectExpr(*LINE_KEY, "cells[5] as reqheader"))
     flat = flatten_json_cell(headers, "reqheader", "Host string, `Content-Length` bigint", rest="rest", auto_rename=True)
     return flat.select(
         *LINE_KEY,

@@ -13,13 +13,20 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from millrace.functions import casts
-from millrace.functions.columns import let
+from millrace.functions.columns import any_of, is_true, let
 from millrace.functions.times import RFC3339, from_epoch_digits
 
 # Spark's JSON writer keeps only milliseconds unless it is told otherwise.
 WRITE_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
+_LIKE_ANOTHER_VALUE = r'^(?:[{\[]|(?:true|false|-?\d+(?:\.\d+(?:E-?\d+)?)?|"-?Infinity")\z)'
+_SEAL, _CORRUPT = "_seal_of_text", "_corrupt_record"
+_STRICT_READING = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": _CORRUPT,
+}
 _NUMBER_TYPES = "^(?:BIGINT|DECIMAL|DOUBLE)"
 _WHOLE_NUMBER_TYPES = r"^(?:BIGINT|DECIMAL\((?:19|[23]\d),0\))"
 
@@ -104,6 +111,67 @@ def coerce(value: Column, data_type: T.DataType) -> Column:
     return exact(value, data_type)
 
 
+def objects(text: Column) -> Column:
+    """The object in ``text``, or those of an array that holds nothing else, as an array of variants."""
+
+    def all_objects(value: Column) -> Column:
+        listed = F.coalesce(elements(value), F.array(value))
+        return let(listed, lambda items: F.when(F.forall(items, is_object), items))
+
+    return let(parse(text), all_objects)
+
+
+def typed_objects(text: Column, schema: T.StructType) -> Column:
+    """:func:`objects`, each read as by :func:`exact`.
+
+    Most lines are one object with the expected types, and ``from_json`` reads those three times
+    faster than a variant can. Its answer is taken wherever it provably is the exact one.
+    """
+    careful = F.transform(objects(text), lambda value: exact(value, schema))
+    return F.coalesce(_quick_object(text, schema), careful) if _is_plain(schema) else careful
+
+
+def _is_plain(data_type: T.DataType) -> bool:
+    if isinstance(data_type, T.StructType):
+        return all(_is_plain(field.dataType) for field in data_type)
+    return isinstance(data_type, (T.StringType, T.LongType, T.DoubleType, T.BooleanType, T.TimestampType))
+
+
+def _quick_object(text: Column, schema: T.StructType) -> Column:
+    """A one-element array if ``text`` is one object and no field is in doubt; otherwise null.
+
+    As in :func:`parse`, seals prove that the text is a single value. ``from_json`` reports every wrong
+    type except where it expects a string, so a string that looks like another value is in doubt.
+    """
+
+    def as_read(data_type: T.DataType) -> T.DataType:
+        if isinstance(data_type, T.StructType):
+            return T.StructType([T.StructField(field.name, as_read(field.dataType)) for field in data_type])
+        return T.StringType() if isinstance(data_type, T.TimestampType) else data_type
+
+    def finish(value: Column, data_type: T.DataType, doubts: list[Column]) -> Column:
+        if isinstance(data_type, T.StructType):
+            fields = [finish(value[field.name], field.dataType, doubts).alias(field.name) for field in data_type]
+            return F.when(value.isNotNull(), F.struct(*fields))
+        if isinstance(data_type, T.StringType):
+            doubts.append(value.rlike(_LIKE_ANOTHER_VALUE))
+        if isinstance(data_type, T.TimestampType):
+            return RFC3339(value)
+        return casts.finite(value) if isinstance(data_type, T.DoubleType) else value
+
+    def accept(parsed: Column) -> Column:
+        doubts = [parsed[_CORRUPT].isNotNull()]
+        result = finish(F.get(parsed["sealed"], 1), schema, doubts)
+        seals = parsed["sealed"][_SEAL]
+        return F.when((F.get(seals, 0) == seal) & (F.get(seals, 2) == seal) & ~is_true(any_of(doubts)), F.array(result))
+
+    seal = F.xxhash64(text)
+    mark = F.concat(F.lit(f'{{"{_SEAL}":'), seal.cast("string"), F.lit("}"))
+    wrapped = F.concat(F.lit('{"sealed":['), mark, F.lit(","), text, F.lit(","), mark, F.lit("]}"))
+    shape = T.StructType().add("sealed", T.ArrayType(as_read(schema).add(_SEAL, "long"))).add(_CORRUPT, "string")
+    return F.when(text.startswith("{"), let(F.from_json(wrapped, shape, _STRICT_READING), accept))
+
+
 def members_as_written(objects: Column) -> Column:
     """For valid JSON text holding an object or an array of them: one map of member texts per object.
 

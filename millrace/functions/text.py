@@ -14,16 +14,26 @@ WHITE_SPACE = (
     "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
     "\u2028\u2029\u202f\u205f\u3000"
 )
+_VISIBLE = r"\P{IsWhite_Space}"
 _LOWER = "abcdefghijklmnopqrstuvwxyz"
 
 
 def trim(text: Column | str) -> Column:
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    """From the first visible character to the last."""
+    return F.regexp_extract(text, rf"(?s){_VISIBLE}(?:.*{_VISIBLE})?", 0)
 
 
 def has_text(text: Column | str) -> Column:
     """False for blank text, null for null."""
-    return F.regexp_like(text, F.lit(r"\P{IsWhite_Space}"))
+    return F.regexp_like(text, F.lit(_VISIBLE))
+
+
+def only_plain_spaces(text: Column | str, besides: str = "") -> Column:
+    """Whether all white space in ``text``, ``besides`` some characters, is the ordinary space.
+
+    Spark's own ``trim`` then does as well as :func:`trim`, at a fraction of the cost.
+    """
+    return F.regexp_like(text, F.lit(rf"^(?:[ -~]+|[{_VISIBLE}{regex.escape(besides)}])*+\z"))
 
 
 def empty_to_null(text: Column) -> Column:

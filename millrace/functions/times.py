@@ -60,6 +60,8 @@ COMMON_FORMATS = (
     "syslog",
 )
 
+# The usual spelling of RFC 3339, which Spark's cast reads several times faster than a formatter.
+_CASTABLE = r"^(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|[+-]\d\d:\d\d)\z"
 _CANONICAL = "yyyy-[MM][MMM]-d HH:mm:ss.SSSSSSS [XXX][XX][X][VV]"
 _UNITS_PER_SECOND = {"s": 1, "ms": 10**3, "us": 10**6, "ticks": 10**7, "ns": 10**9}
 
@@ -80,6 +82,8 @@ class TimeReader:
         formats = [self.formats] if isinstance(self.formats, str) else self.formats
         require(formats, "at least one time format is needed")
         readings = [self._by_pattern(text, each) for each in formats if each not in LAYOUTS and each != EPOCH]
+        if "rfc3339" in formats:
+            readings.append(F.when(text.rlike(_CASTABLE), text.try_cast("timestamp")))
         if EPOCH in formats:
             readings.append(from_epoch_digits(text))
         if layouts := [regex.prepare(f"^{LAYOUTS[each]}$") for each in formats if each in LAYOUTS]:

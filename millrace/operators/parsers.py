@@ -9,16 +9,17 @@ from __future__ import annotations
 import re
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from millrace.functions import casts, jsons, logfmt, regex
-from millrace.functions.columns import Instant, all_of, instant, is_true, let, with_pinned
-from millrace.functions.text import has_text, split_literal, trim
+from millrace.functions.columns import Instant, all_of, instant, is_true, with_pinned
+from millrace.functions.text import has_text, only_plain_spaces, split_literal, trim
 from millrace.functions.times import ANY_TIME, TimeReader
-from millrace.operators.errors import note_error
+from millrace.operators.errors import ERRORS, note_error
 from millrace.settings import Schema, as_struct, require, require_one_of
 
 LINE = "line_text"
@@ -78,13 +79,21 @@ def split_rejects(df: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def match_groups(
-    df: DataFrame, text: Column, pattern: regex.Pattern, only: Collection[str] | None = None
+    df: DataFrame, text: Column, pattern: regex.Pattern, only: Collection[str] | None = None, trimmed: bool = False
 ) -> tuple[DataFrame, Column, dict[str, Column]]:
-    """Match once per row. Returns the frame, whether the row matched, and the named groups (null if not)."""
+    """Match once per row. Returns the frame, whether the row matched, and the named groups (null if not).
+
+    With ``trimmed``, both the text and the groups are trimmed.
+    """
     names = [name for name in pattern.groups if only is None or name in only]
-    parts = regex.captures(text, pattern.text, [pattern.groups[name][0] for name in names])
+    capture = partial(regex.captures, pattern=pattern.text, groups=[pattern.groups[name][0] for name in names])
     pinned = F.col(PARTS)
     groups = {name: F.get(pinned, index) for index, name in enumerate(names, 1)}
+    if trimmed:
+        parts = F.when(only_plain_spaces(text), capture(F.trim(text))).otherwise(F.transform(capture(trim(text)), trim))
+        groups = {name: F.trim(group) for name, group in groups.items()}
+    else:
+        parts = capture(text)
     return with_pinned(df, PARTS, parts), F.size(pinned) > 1, groups
 
 
@@ -123,7 +132,7 @@ def parse_delimited(
     values = {}
     for index, cell_field in enumerate(declared):
         name, data_type = cell_field.name, cell_field.dataType
-        values[name] = cell = trim(F.get(parts, index))
+        values[name] = cell = F.trim(F.get(parts, index))
         if not isinstance(data_type, T.StringType):
             typed, empty = casts.from_text(cell, data_type, times), cell == ""
             values[name] = F.when(empty, _empty_cell(data_type, now)).otherwise(typed)
@@ -131,7 +140,9 @@ def parse_delimited(
                 checks.append(typed.isNotNull() | cell.isNull() | empty)
     if extra_name:
         values[extra_name] = F.transform(F.slice(parts, len(declared) + 1, F.size(parts)), trim)
-    cells = with_pinned(df.where(has_text(column)), PARTS, split_literal(column, sep))
+    pieces = split_literal(column, sep)
+    plain = only_plain_spaces(column, besides=sep if len(sep) == 1 else "")
+    cells = with_pinned(df.where(has_text(column)), PARTS, F.when(plain, pieces).otherwise(F.transform(pieces, trim)))
     ok = F.col("_fits")
     fields = {name: F.when(ok, value) for name, value in values.items()}
     return policy.apply(with_pinned(cells, "_fits", all_of(checks)), column, F.col(column), ok, fields).drop("_fits")
@@ -165,15 +176,14 @@ def parse_regex(
     unknown = {*types, *(only or ())} - prepared.groups.keys()
     require(not unknown, f"the format has no fields {sorted(unknown)}")
 
-    text = trim(column)
-    matched, ok, groups = match_groups(df.where(has_text(column)), text, prepared, only)
+    matched, ok, groups = match_groups(df.where(has_text(column)), F.col(column), prepared, only, trimmed=True)
     fields = {}
-    for name, group in groups.items():
-        value, data_type = trim(group), types.get(name, T.StringType())
+    for name, value in groups.items():
+        data_type = types.get(name, T.StringType())
         if isinstance(data_type, T.NumericType):
             value = F.when(value == "-", "0").otherwise(value)
         fields[name] = casts.from_text(value, data_type, times)
-    return policy.apply(matched, column, text, ok, fields, labels_win=True)
+    return policy.apply(matched, column, trim(column), ok, fields, labels_win=True)
 
 
 def access_log_pattern(log_format: str) -> str:
@@ -211,27 +221,23 @@ def parse_json_lines(
     ``event``. Keys listed in ``as_written`` also become text columns that take any value. An empty
     array gives no row; where errors are tracked it leaves one, with a null ``event_no``, to be counted.
     """
-
-    def objects_in(value: Column) -> Column:
-        listed = F.coalesce(jsons.elements(value), F.array(value))
-        return let(listed, lambda items: F.when(F.forall(items, jsons.is_object), items))
-
-    text, parts, event = F.col(column), F.col(PARTS), F.col("event")
-    lines = with_pinned(df.where(has_text(text)), PARTS, let(jsons.parse(text), objects_in))
+    require(not (schema and as_written), "as_written serves events that stay whole")
+    declared, text, parts, event = as_struct(schema), F.col(column), F.col(PARTS), F.col("event")
+    found = jsons.typed_objects(text, declared) if schema else jsons.objects(text)
+    lines = with_pinned(df.where(has_text(text)), PARTS, found)
     empty = is_true(F.size(parts) == 0)
-    noted = note_error(lines, "parse", empty, "empty array", text)
-    lines = lines.where(~empty) if noted is lines else noted
+    lines = note_error(lines, "parse", empty, "empty array", text) if ERRORS in df.columns else lines.where(~empty)
 
-    fields = {"event_no": F.when(F.isnull("_failed"), F.col("event_no")).otherwise(0)}
-    fields |= {each.name: jsons.exact(jsons.member(event, each.name), each.dataType) for each in as_struct(schema)}
+    ok = F.isnull("_failed")
+    fields = {"event_no": F.when(ok, F.col("event_no")).otherwise(0)} | {name: event[name] for name in declared.names}
     if as_written:
         lines = lines.withColumn("_texts", F.when(_holds_non_strings(parts, as_written), jsons.members_as_written(text)))
         texts = F.get("_texts", "event_no")
         fields |= {key: F.coalesce(texts[key], jsons.member(event, key).cast("string")) for key in as_written}
     events = lines.withColumn("_failed", F.when(parts.isNull(), text))
     events = events.select("*", F.posexplode_outer(parts).alias("event_no", "event"))
-    parsed = policy.apply(events, column, text if policy.keep_raw else F.col("_failed"), F.isnull("_failed"), fields)
-    return parsed.drop("_failed", "_texts", *(["event"] if schema else []))
+    parsed = policy.apply(events, column, text if policy.keep_raw else F.col("_failed"), ok, fields)
+    return parsed.drop("_failed", "_texts", *({"event"} - fields.keys() if schema else ()))
 
 
 def _holds_non_strings(events: Column, keys: Sequence[str]) -> Column:
@@ -258,7 +264,7 @@ def parse_logfmt(
     Text that spans lines gives a row per line. A line with a malformed item or no pair fails.
     """
     text, pairs = F.col(column), F.col(PARTS)
-    lines = df.withColumn(column, F.explode(F.split(text, r"\r?\n"))).where(has_text(text))
+    lines = df.withColumn(column, F.explode(F.when(text.contains("\n"), F.split(text, r"\r?\n")).otherwise(F.array(text)))).where(has_text(text))
     declared = {each.name: casts.from_text(pairs[each.name], each.dataType, times) for each in as_struct(schema)}
     parsed = with_pinned(lines, PARTS, logfmt.pairs(text, splitter))
     return policy.apply(parsed, column, text, pairs.isNotNull(), declared or {"pairs": pairs})

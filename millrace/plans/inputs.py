@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from millrace.functions.columns import with_pinned
 from millrace.functions.times import TimeReader
 from millrace.operators.parsers import DROP, KEEP, LINE, Policy, parse_access_log, parse_json_lines
-from millrace.sources.tables import read_table
+from millrace.sources.tables import read_table, spread_if_single_file
 
 LINE_KEY = ("file_path", "line_no")
 MESSAGE_KEY = ("topic", "partition_no", "msg_offset")
@@ -38,7 +38,8 @@ USAGE_EVENT = (
 
 
 def access_lines(spark: SparkSession, data_dir: str, *more: str) -> DataFrame:
-    return read_table(spark, data_dir, "access_lines").select(*LINE_KEY, LINE, *more)
+    lines = read_table(spark, data_dir, "access_lines").select(*LINE_KEY, LINE, *more)
+    return spread_if_single_file(lines, data_dir, "access_lines", LINE_KEY)
 
 
 def service_lines(spark: SparkSession, data_dir: str, kind: str | None = None, *more: str) -> DataFrame:

@@ -18,9 +18,14 @@ REQUIRED_SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
+# Applied unless the session has a value. HotSpot never compiles a method over 8,000 bytes, and a
+# parser with many fields makes one if Spark fuses the whole stage.
+DEFAULT_SETTINGS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+
 # Fixed costs that dominate small jobs on one machine. A cluster keeps its own defaults.
 LOCAL_SETTINGS = {
     "spark.driver.memory": "6g",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:MetaspaceSize=512m",
     "spark.buffer.pageSize": "2m",
     "spark.sql.shuffle.partitions": "8",
     "spark.sql.codegen.cache.maxEntries": "2000",
@@ -49,6 +54,8 @@ def configure(spark: SparkSession) -> SparkSession:
     """Apply the settings that the operators rely on to an existing session."""
     for name, value in REQUIRED_SETTINGS.items():
         spark.conf.set(name, value)
+    for name, value in DEFAULT_SETTINGS.items():
+        spark.conf.set(name, spark.conf.get(name, value))
     return spark
 
 

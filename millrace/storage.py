@@ -36,6 +36,12 @@ class Storage:
         system, path = self._resolve(location)
         return system.exists(path)
 
+    def file_size(self, location: str) -> int | None:
+        """The size in bytes, or ``None`` for a folder."""
+        system, path = self._resolve(location)
+        status = system.getFileStatus(path)
+        return status.getLen() if status.isFile() else None
+
     def names(self, folder: str) -> list[str]:
         """The sorted names in ``folder`` that Spark would read; none if it is missing."""
         system, path = self._resolve(folder)

@@ -47,7 +47,8 @@ def to_bool(text: Column, digits: bool = False) -> Column:
 def truncate_to_long(text: Column) -> Column:
     """Any decimal text cut toward zero, without passing through a double's 53 bits."""
     size = F.abs(to_double(text))
-    return F.when(size < 1, F.lit(0).cast("long")).when(size < 1e19, text.try_cast("decimal(38,18)").try_cast("long"))
+    cut = F.when(size < 1, 0).when(size < 1e19, text.try_cast("decimal(38,18)").try_cast("long"))
+    return F.coalesce(to_long(text), cut)
 
 
 def from_text(text: Column, data_type: T.DataType, times: TimeReader = ANY_TIME) -> Column:

@@ -213,3 +213,14 @@ def strict_decoder() -> json.JSONDecoder:
         raise ValueError(f"{word} is not JSON")
 
     return json.JSONDecoder(parse_int=Number, parse_float=Number, parse_constant=refuse)
+
+
+def compact(value: object) -> str:
+    """What :func:`strict_decoder` gave, as JSON again."""
+    if isinstance(value, str):
+        return value if isinstance(value, Number) else json.encoder.encode_basestring_ascii(value)
+    if isinstance(value, list):
+        return "[" + ",".join(map(compact, value)) + "]"
+    if isinstance(value, dict):
+        return "{" + ",".join(f"{compact(key)}:{compact(item)}" for key, item in value.items()) + "}"
+    return json.dumps(value)

@@ -19,10 +19,9 @@ from millrace.settings import require, require_one_of
 BROADCAST_BYTES = 32 * 1024 * 1024
 
 
-def is_small(df: DataFrame, max_bytes: int = BROADCAST_BYTES) -> bool:
-    """Measure whether ``df``, written as JSON, stays within ``max_bytes``. Runs one job."""
-    size = df.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
-    return (size or 0) <= max_bytes
+def _row_bytes() -> Column:
+    """A generous measure of a row's size."""
+    return F.octet_length(F.to_json(F.struct("*")))
 
 
 def join_lookup(df: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
@@ -38,7 +37,14 @@ def join_lookup(df: DataFrame, lookup: DataFrame, on: Sequence[str], how: str =
 # --- dictionaries ---
 
 
-def lookup_replace(df: DataFrame, path: str, mapping: DataFrame | Mapping[str, str], *, new: str | None = None) -> DataFrame:
+def lookup_replace(
+    df: DataFrame,
+    path: str,
+    mapping: DataFrame | Mapping[str, str],
+    *,
+    new: str | None = None,
+    broadcast_bytes: int = BROADCAST_BYTES,
+) -> DataFrame:
     """Replace a field by the entry for its exact text in ``mapping``, a dict or a table of key and value.
 
     On a miss the field, or ``new``, stays as it was. Of a key's several entries the highest counts.
@@ -48,7 +54,10 @@ def lookup_replace(df: DataFrame, path: str, mapping: DataFrame | Mapping[str, s
     entries = mapping.toDF("_key", "_value").groupBy(F.col("_key").cast("string").alias("_key"))
     entries = entries.agg(F.max("_value").cast("string").alias("_value"))
     keyed = df.withColumn("_key", paths.get_text(df, path))
-    joined = keyed.join(F.broadcast(entries), "_key", "left") if is_small(mapping) else join_lookup(keyed, entries, ["_key"])
+    if (mapping.select(F.sum(_row_bytes())).first()[0] or 0) <= broadcast_bytes:
+        joined = keyed.join(F.broadcast(entries), "_key", "left")
+    else:
+        joined = join_lookup(keyed, entries, ["_key"])
     return paths.put(joined, new or path, F.coalesce("_value", paths.get_text(df, new or path))).drop("_key", "_value")
 
 
@@ -56,10 +65,17 @@ def lookup_replace(df: DataFrame, path: str, mapping: DataFrame | Mapping[str, s
 
 _NAMED_PLACES = ("country", "province", "city", "isp")
 _LAST_ADDRESS = 2**32 - 1
+_RANGES_PER_CELL = 256
 
 
 def enrich_ip(
-    df: DataFrame, path: str, ranges: DataFrame, *, prefix: str | None = None, found: str | None = None
+    df: DataFrame,
+    path: str,
+    ranges: DataFrame,
+    *,
+    prefix: str | None = None,
+    found: str | None = None,
+    broadcast_bytes: int = BROADCAST_BYTES,
 ) -> DataFrame:
     """Add the columns of the range with the lowest ``ip_end`` at or above each row's IPv4 address.
 
@@ -67,49 +83,58 @@ def enrich_ip(
     error; ``found`` names a column that tells which. If a new name is taken, all get the prefix
     ``<field>_``.
 
-    A range condition alone would be a nested loop, so ranges are indexed by the /16 networks that they
-    touch. A table small enough is broadcast; a larger one is indexed by /24 and joined by a shuffle,
-    so that no row is compared with more than 256 ranges.
+    A range condition alone would be a nested loop, so this is an equi-join on cells of the address
+    space: /16 networks, or their /24s where many ranges crowd together. No row meets more than about
+    256 ranges. One job measures ``ranges`` first; they are broadcast if small, and shuffled if not.
     """
     names = [name for name in ranges.columns if name != "ip_end"]
     if prefix is None:
         clash = {name.lower() for name in names} & {name.lower() for name in df.columns}
         prefix = paths.split(path)[-1] + "_" if clash else ""
-    small = is_small(ranges)
-    host_bits = 16 if small else 8
-    index = _index_ranges(ranges, host_bits)
 
     def attribute(name: str) -> Column:
         value = F.col(quoted(name))
         return (F.coalesce(empty_to_null(value), F.lit("N/A")) if name in _NAMED_PLACES else value).alias(prefix + name)
 
-    places = ranges.select(F.col("ip_end").alias("_place"), *map(attribute, names))
-    if small:
+    size, crowded = _measure_ranges(ranges)
+    index, places = _index_ranges(ranges, crowded), ranges.select(F.expr("ip_end as _place"), *map(attribute, names))
+    if size <= broadcast_bytes:
         index, places = F.broadcast(index), F.broadcast(places)
 
     address = paths.get_text(df, path)
+    cell = f"if(_address >> 16 in {crowded}, _address >> 8, _address >> 16 << 8)"
     located = (
         with_pinned(df, "_address", network.ip_to_number(address))
-        .join(index, F.expr(f"_network = _address >> {host_bits} and _address between _first and _last"), "left")
+        .join(index, F.expr(f"_cell = {cell} and _address between _first and _last"), "left")
         .join(places, F.expr("_place = _last"), "left")
     )
     located = note_error(located, "locate", F.isnull("_place"), "address has no range", address)
     if found:
         located = located.withColumn(found, F.isnotnull("_place"))
-    return located.drop("_address", "_network", "_first", "_last", "_place")
+    return located.drop("_address", "_cell", "_first", "_last", "_place")
+
+
+def _measure_ranges(ranges: DataFrame) -> tuple[int, str]:
+    """The table's size in bytes, and its crowded /16 networks (65,536 at most) as a SQL list."""
+    sized = ranges.select(F.expr("ip_end >> 16 as network"), _row_bytes().alias("size"))
+    networks = sized.groupBy("network").agg(F.count("*").alias("ends"), F.sum("size").alias("size"))
+    is_crowded = f"ends > {_RANGES_PER_CELL} and network between 0 and {_LAST_ADDRESS >> 16}"
+    size, crowded = networks.selectExpr("sum(size)", f"collect_list(network) filter (where {is_crowded})").first()
+    return size or 0, f"({', '.join(map(str, sorted(crowded) or [-1]))})"
 
 
-def _index_ranges(ranges: DataFrame, host_bits: int) -> DataFrame:
-    """``_network``, ``_first`` and ``_last`` for each range and network it touches.
+def _index_ranges(ranges: DataFrame, crowded: str) -> DataFrame:
+    """``_first`` and ``_last`` of each range for every ``_cell`` it touches. A cell is named by its first /24.
 
-    Ranges do not overlap, so this adds at most one row per network to the number of ranges.
+    Ranges do not overlap, so this adds at most one row per cell to the number of ranges.
     """
     ordering = Ordering((), ("_last",), f"least(greatest(_last, -1), {_LAST_ADDRESS + 1}) >> 20")
     ends = with_previous(ranges.selectExpr("ip_end as _last"), ordering, ["_last"])
-    spans = ends.selectExpr("greatest(previous._last + 1, 0) as _first", "_last")
-    top = f"least(_last, {_LAST_ADDRESS})"
-    networks = f"explode(sequence(_first >> {host_bits}, {top} >> {host_bits})) as _network"
-    return spans.where(f"_first <= {top}").selectExpr(networks, "_first", "_last")
+    spans = ends.selectExpr("greatest(previous._last + 1, 0) as _first", "_last", f"least(_last, {_LAST_ADDRESS}) as top")
+    networks = spans.where("_first <= top").selectExpr("*", "explode(sequence(_first >> 16, top >> 16)) as network")
+    small_cells = "sequence(greatest(_first >> 8, network << 8), least(top >> 8, (network << 8) + 255))"
+    cells = f"explode(if(network in {crowded}, {small_cells}, array(network << 8))) as _cell"
+    return networks.selectExpr(cells, "_first", "_last")
 
 
 # --- user agents ---
@@ -147,7 +172,10 @@ def enrich_user_agent(
     keyed = df.withColumn("_agent", paths.get_text(df, path))
     if df.isStreaming:
         return recognise(keyed).drop("_agent")
-    return join_lookup(keyed, recognise(keyed.select("_agent").distinct()), ["_agent"]).drop("_agent")
+    # A struct is never null, so no filter is inferred for one side and both can share an earlier shuffle.
+    keyed = keyed.withColumn("_key", F.struct("_agent")).drop("_agent")
+    answers = recognise(keyed.select("_key").distinct().select("_key", "_key._agent"))
+    return join_lookup(keyed, answers.drop("_agent"), ["_key"]).drop("_key")
 
 
 def _apply_rules(agents: DataFrame, kind: str, rules: Sequence[Row], details: bool) -> DataFrame:

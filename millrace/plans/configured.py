@@ -30,12 +30,13 @@ from datetime import timedelta
 from functools import partial
 from typing import Any
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from millrace.operators import expand, fields, fitting, grok, log_formats, lookups, multiline, ordered, parsers, values
 from millrace.functions.times import TimeReader
+from millrace.operators import expand, fields, fitting, grok, log_formats, lookups, multiline, ordered, parsers, values
 from millrace.operators.parsers import LINE, UNPARSED, Policy, split_rejects
 from millrace.operators.routing import Router
 from millrace.plans.output import Output
@@ -111,9 +112,12 @@ def run_job(spark: SparkSession, job: Job, *, reset: bool = False) -> StreamingQ
             rows = rows.transform(step)
         return rows
 
-    process(empty_table(spark, stream.schema))
+    try:
+        no_rows = process(empty_table(spark, stream.schema)).drop(UNPARSED)
+    except (TypeError, AnalysisException) as error:
+        raise SettingError(f"the stages do not fit together: {error}") from error
     require(job.sinks, "a job needs at least one sink")
-    sinks = {name: _sink(options, state.table(f"dead_letters/sink={name}")) for name, options in job.sinks.items()}
+    sinks = {name: _sink(options, no_rows, state.table(f"dead_letters/sink={name}")) for name, options in job.sinks.items()}
     send = fan_out(sinks, _with_options(Router, job.router)() if job.router else None)
     starts = Storage(spark).names(state.checkpoint)
     start = max(map(int, starts)) + reset if starts else 0
@@ -183,7 +187,8 @@ _REMOTE_SINKS = {"http": http.write_http, "search_index": search.write_search_in
 _OTHER_SINKS = ("table", "totals", "evolving_table", "database", "kafka", "discard")
 
 
-def _sink(description: Options, dead_letters: BatchTable) -> Sink:
+def _sink(description: Options, no_rows: DataFrame, dead_letters: BatchTable) -> Sink:
+    """The described sink. A remote one is first tried on ``no_rows``, which checks its settings and sends nothing."""
     kind, options = description.get("type"), dict(description)
     require_one_of("sink type", kind, [*_FILE_SINKS, *_REMOTE_SINKS, *_OTHER_SINKS])
 
@@ -210,6 +215,7 @@ def _sink(description: Options, dead_letters: BatchTable) -> Sink:
             transport = HttpTransport(take("url"), options.pop("headers", {}), read_failures=read_failures)
         delivery = _with_options(Delivery, options.pop("delivery", {}), 2)
         write = _with_options(_REMOTE_SINKS[kind], options, 2)
+        write(no_rows, transport)
         return lambda rows, batch_id: write(rows, transport, delivery=delivery(dead_letters.folder(batch_id), str(batch_id)))
     if kind == "database":
         options["database"] = _with_options(Database, take("database"))()

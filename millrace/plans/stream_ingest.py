@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from pyspark.sql.types import LongType
 from millrace.functions import jsons
 from millrace.functions.columns import Instant
 from millrace.operators.aggregates import dim_set
-from millrace.operators.counters import union_metrics
+from millrace.operators.counters import counter_changes, cpu_usage, union_metrics
 from millrace.operators.errors import count_errors, track_errors
 from millrace.operators.log_formats import APP_LOG_HEAD, parse_rest_proxy_log
 from millrace.operators.parsers import DROP, LINE, Policy, parse_json_lines, split_rejects
@@ -31,7 +32,7 @@ from millrace.sinks.points import line_protocol
 from millrace.sources.payloads import frame_payloads, unpack
 from millrace.streaming import aggregates
 from millrace.streaming.runner import fan_out, ingest, ingest_to_files
-from millrace.streaming.sequences import RateTracker, RecordAssembler, with_heartbeat
+from millrace.streaming.sequences import RecordAssembler, SampleFollower, with_heartbeat
 
 SAMPLE_KEY = ("host_name", "sampled_at", "collector", "device")
 
@@ -197,8 +198,17 @@ def track_counter_rates(
     owners = {name: collector for collector in collectors for name in samples.schema[collector].dataType.names}
     counters = (f"if(collector = '{owner}', {owner}.{name}, null) as {name}" for name, owner in owners.items())
     flat = samples.where(F.col("collector").isin(*collectors)).selectExpr(*series, "sampled_at", "arrived_at", *counters)
-    tracker = RateTracker(series, list(owners), output.table("rates"), output.table("last_samples"))
-    return ingest(flat, tracker, output.checkpoint, interval=interval)
+    compare = partial(counter_changes, counters=list(owners))
+    follower = SampleFollower(series, compare, output.table("rates"), output.table("last_samples"))
+    return ingest(flat, follower, output.checkpoint, interval=interval)
+
+
+def track_cpu_usage(samples: DataFrame, output: Output, *, interval: str | None = None) -> StreamingQuery:
+    """Append each CPU's usage per mode and interval to the table ``usage``. Incomplete samples are ignored."""
+    series = ["host_name", "device"]
+    complete = samples.where("collector = 'cpu'").select(*series, "sampled_at", "arrived_at", "cpu.*").dropna()
+    follower = SampleFollower(series, cpu_usage, output.table("usage"), output.table("last_samples"))
+    return ingest(complete, follower, output.checkpoint, interval=interval)
 
 
 def track_period_stats(points: DataFrame, output: Output, *, interval: str | None = None) -> StreamingQuery:

@@ -18,22 +18,30 @@ REQUIRED_SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
-# Applied unless the session has a value. HotSpot never compiles a method over 8,000 bytes, and a
-# parser with many fields makes one if Spark fuses the whole stage.
-DEFAULT_SETTINGS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+# Applied unless the session has a value of its own.
+DEFAULT_SETTINGS = {
+    # HotSpot never compiles a longer method, and fusing a parser with many fields would make one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Lets small cached results be coalesced, so that they are not written as many tiny files.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+}
 
-# Fixed costs that dominate small jobs on one machine. A cluster keeps its own defaults.
-LOCAL_SETTINGS = {
-    "spark.driver.memory": "6g",
-    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:MetaspaceSize=512m",
-    "spark.buffer.pageSize": "2m",
+# Likewise, but only on one machine, where these fixed costs would dominate small jobs.
+LOCAL_DEFAULT_SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
-    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
     "spark.sql.streaming.checkpointFileManagerClass": (
         "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
     ),
+}
+
+# For a new session on one machine; they cannot be changed later. A cluster keeps its own.
+LOCAL_START_SETTINGS = {
+    "spark.driver.memory": "6g",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:MetaspaceSize=512m",
+    "spark.buffer.pageSize": "2m",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -46,7 +54,7 @@ def get_session(master: str | None = None, settings: Mapping[str, str] | None =
     if master:
         builder = builder.master(master)
         if _is_local(master):
-            builder = builder.config(map=LOCAL_SETTINGS)
+            builder = builder.config(map=LOCAL_START_SETTINGS)
     return configure(builder.config(map=dict(settings or {})).getOrCreate())
 
 
@@ -54,7 +62,8 @@ def configure(spark: SparkSession) -> SparkSession:
     """Apply the settings that the operators rely on to an existing session."""
     for name, value in REQUIRED_SETTINGS.items():
         spark.conf.set(name, value)
-    for name, value in DEFAULT_SETTINGS.items():
+    on_one_machine = _is_local(spark.sparkContext.master)
+    for name, value in (DEFAULT_SETTINGS | (LOCAL_DEFAULT_SETTINGS if on_one_machine else {})).items():
         spark.conf.set(name, spark.conf.get(name, value))
     return spark
 

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Collection
 
-from pyspark.sql.types import StructType
+from pyspark.errors import ParseException
+from pyspark.sql.types import DataType, StructType
 
 Schema = StructType | str
 
@@ -22,12 +23,19 @@ def require_one_of(name: str, value: object, allowed: Collection) -> None:
     require(value in allowed, f"unknown {name} {value!r}; expected one of {sorted(allowed)}")
 
 
+def as_type(ddl: str) -> DataType:
+    try:
+        return DataType.fromDDL(ddl)
+    except ParseException as error:
+        raise SettingError(f"bad type or schema {ddl!r}: {error}") from None
+
+
 def as_struct(schema: Schema | None) -> StructType:
     """Accept a schema as a ``StructType`` or as DDL such as ``"status bigint, path string"``."""
     if not schema:
         return StructType()
     if isinstance(schema, StructType):
         return schema
-    parsed = StructType.fromDDL(schema)
+    parsed = as_type(schema)
     require(isinstance(parsed, StructType), f"{schema!r} is not a list of named fields")
     return parsed

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import time
 from collections.abc import Callable, Iterator, Mapping
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass
 
 import numpy as np
@@ -37,6 +38,7 @@ class Undeliverable(Exception):
 
 
 # Stores a batch. It may return the rows that failed, as a mapping from their index to the reason.
+# If it is a context manager too, it is entered once per task, for example to hold a connection.
 Sender = Callable[[Batch], Mapping[int, str] | None]
 
 
@@ -71,11 +73,12 @@ def deliver(df: DataFrame, sender: Sender, delivery: Delivery = Delivery()) -> N
     def send_partition(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         prefix = f"{delivery.name}-{TaskContext.get().partitionId():06d}"
         batches = (rows for chunk in chunks for rows in _cut(chunk, delivery))
-        for number, rows in enumerate(batches):
-            for failed in _send(sender, Batch(f"{prefix}-{number:06d}", rows), delivery, delivery.tries):
-                if delivery.dead_letters is None:
-                    raise Undeliverable(failed.columns[-1][0].as_py())
-                yield failed
+        with sender if isinstance(sender, AbstractContextManager) else nullcontext():
+            for number, rows in enumerate(batches):
+                for failed in _send(sender, Batch(f"{prefix}-{number:06d}", rows), delivery, delivery.tries):
+                    if delivery.dead_letters is None:
+                        raise Undeliverable(failed.columns[-1][0].as_py())
+                    yield failed
 
     # Rows leave a shuffle in no fixed order; sorting them lets a rerun task build the same batches.
     content = F.col(PAYLOAD) if PAYLOAD in df.columns else F.to_json(F.struct("*"))

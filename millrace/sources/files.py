@@ -10,6 +10,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.functions import regex
 from millrace.functions.columns import Instant, as_datetime, instant
 from millrace.functions.text import has_text
 from millrace.functions.urls import decode_path
@@ -66,10 +67,13 @@ def is_log_file(
     ignore_suffixes: Sequence[str] = IGNORED_SUFFIXES,
 ) -> Column:
     """Whether the base name of ``path`` matches ``glob`` and none of the rules for files to ignore."""
-    ignored = [f"*{suffix}" for suffix in ignore_suffixes]
-    ignored += [pattern for pattern in (ignore_glob, ignore_hidden and ".*") if pattern]
-    unwanted = "".join(f"(?!{fnmatch.translate(pattern)})" for pattern in ignored)
-    return F.substring_index(path, "/", -1).rlike(f"^{unwanted}{fnmatch.translate(glob)}")
+    name = F.substring_index(path, "/", -1)
+    rules = [f"(?!{fnmatch.translate(pattern)})" for pattern in (ignore_glob, ignore_hidden and ".*") if pattern]
+    if glob != "*":
+        rules.append(f"(?={fnmatch.translate(glob)})")
+    if ignore_suffixes:
+        rules.append(rf"(?s:.*+)(?<!{'|'.join(map(regex.escape, ignore_suffixes))})")
+    return name.rlike("^" + "".join(rules)) if rules else F.lit(True)
 
 
 def read_logs(
@@ -128,19 +132,25 @@ def number_lines(lines: DataFrame) -> DataFrame:
     return lines.withColumn("_line", F.monotonically_increasing_id())
 
 
-def _tag_lines(raw: DataFrame, files: LogFiles) -> DataFrame:
-    depth = len([name for name in Storage(raw.sparkSession).absolute_path(files.root).split("/") if name])
+def tag_source(df: DataFrame, name: str = "log_source") -> DataFrame:
+    """Record which file each row of any file-based DataFrame came from."""
+    return df.withColumn(name, decode_path(F.col("_metadata.file_path")))
 
-    def level(skipped: int, rest: str) -> Column:
-        """What follows some folders in the file's URI, with the URI's own escapes undone."""
-        text = decode_path(F.regexp_extract("_metadata.file_path", f"^[^/]*(?://[^/]*)?(?:/[^/]+){{{skipped}}}/({rest})", 1))
-        return decode_path(text) if files.encoded_names else text
 
-    path = level(depth + len(files.folders), ".*")
-    wanted = is_log_file(path, files.glob, files.ignore_glob, files.ignore_hidden, files.ignore_suffixes)
+def _tag_lines(raw: DataFrame, files: LogFiles) -> DataFrame:
+    def decoded(text: Column) -> Column:
+        """Undo the URI's escapes, and the uploader's. Most names have neither."""
+        plain = decode_path(decode_path(text)) if files.encoded_names else decode_path(text)
+        return F.when(text.contains("%"), plain).otherwise(text)
+
+    uri = F.col("_metadata.file_path")
+    name = F.substring_index(uri, "/", -1)
+    wanted = is_log_file(decoded(name), files.glob, files.ignore_glob, files.ignore_hidden, files.ignore_suffixes)
+    depth = len([each for each in Storage(raw.sparkSession).absolute_path(files.root).split("/") if each])
+    below_root = F.regexp_replace(uri, f"^[^/]*(?://[^/]*)?{'/[^/]+' * depth}/", "")
+    levels = F.split(below_root, "/", len(files.folders) + 1)
     return raw.where(wanted).select(
-        *(level(depth + index, "[^/]*").alias(name) for index, name in enumerate(files.folders)),
-        path.alias("file_path"),
+        *(decoded(F.get(levels, index)).alias(each) for index, each in enumerate([*files.folders, "file_path"])),
         F.col("_metadata.file_block_start").alias("_split"),
         decode_charset(F.col("value").cast("binary"), files.charset).alias(LINE),
     )

@@ -9,9 +9,11 @@ from __future__ import annotations
 import json
 import posixpath
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from typing import Any
 
+import pyarrow as pa
 from pyarrow import fs as arrow_fs
 from pyspark.sql import SparkSession
 
@@ -95,14 +97,13 @@ def open_folder(folder: str) -> tuple[arrow_fs.FileSystem, str]:
     return arrow_fs.FileSystem.from_uri(folder)
 
 
-def put_file(folder: str, name: str, content: bytes) -> str:
-    """Write one whole file from inside a task and return its path. A retried task writes it again."""
+@contextmanager
+def new_file(folder: str, name: str) -> Iterator[pa.NativeFile]:
+    """Write a file from inside a task. It appears only when whole, and a retried task writes it anew."""
     system, root = open_folder(folder)
-    path = f"{root}/{name}"
-    parent = posixpath.dirname(path)
+    parent = posixpath.dirname(f"{root}/{name}")
     draft = f"{parent}/_draft-{uuid.uuid4().hex}"
     system.create_dir(parent)
     with system.open_output_stream(draft, compression=None) as stream:
-        stream.write(content)
-    system.move(draft, path)
-    return path
+        yield stream
+    system.move(draft, f"{root}/{name}")

@@ -63,14 +63,14 @@ def period_stats_stream(
     ``arrival`` order is cut into batches. A row with a null value only tells the time; send one to
     close the last periods of a stream that has ended.
 
-    Spark takes the lower of two watermarks. The second one follows arrival times, which keeps a point
-    with a wrong clock from closing periods early.
+    The watermark follows arrival times, which join the points as rows without a value. On the points'
+    own times, one wrong clock would close every period early.
     """
     closes_at = F.timestamp_add("SECOND", F.lit(period_seconds + delay_seconds), period_start(time, period_seconds))
     counted = F.when(F.col(arrival) < closes_at, F.col(value)).alias(value)
-    points = stream.select(*keys, time, counted).withWatermark(time, f"{delay_seconds} seconds")
+    points = stream.select(*keys, time, counted)
     clock = stream.select(F.col(arrival).alias(time)).withWatermark(time, f"{delay_seconds} seconds")
-    periods = points.unionByName(clock, allowMissingColumns=True).groupBy(*keys, F.window(time, f"{period_seconds} seconds"))
+    periods = clock.unionByName(points, allowMissingColumns=True).groupBy(*keys, F.window(time, f"{period_seconds} seconds"))
     statistics = periods.agg(
         F.avg(value).alias("average"),
         F.max(value).alias("maximum"),

@@ -17,6 +17,7 @@ from millrace.functions import jsons
 from millrace.operators.errors import count_errors, track_errors
 from millrace.operators.routing import ROUTE, Router, route
 from millrace.session import cached
+from millrace.storage import Storage
 
 # Takes a batch and its id. After a failure it gets the same batch again, and should then add nothing.
 Sink = Callable[[DataFrame, int], object]
@@ -26,7 +27,16 @@ def ingest(
     stream: DataFrame, sink: Sink, checkpoint: str, *, interval: str | None = None, output_mode: str = "append"
 ) -> StreamingQuery:
     """Hand each batch of ``stream`` to ``sink``."""
-    return _start(stream.writeStream.outputMode(output_mode).foreachBatch(sink), checkpoint, interval)
+    storage = Storage(stream.sparkSession)
+    unfinished = set(storage.names(f"{checkpoint}/offsets")) - set(storage.names(f"{checkpoint}/commits"))
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        sink(batch, batch_id)
+        # A sink that has this batch already does not read it, but the stream's state needs it computed.
+        if str(batch_id) in unfinished:
+            batch.write.format("noop").mode("append").save()
+
+    return _start(stream.writeStream.outputMode(output_mode).foreachBatch(handle), checkpoint, interval)
 
 
 def ingest_to_files(

@@ -8,15 +8,14 @@ batch's id, like the output, so a repeated batch starts from the same state and
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.columns import is_true
-from millrace.operators.counters import rate
 from millrace.operators.lookups import join_lookup
 from millrace.operators.multiline import MAX_RECORD_BYTES, assemble_multiline
 from millrace.operators.ordered import Ordering, with_earlier_max, with_previous
@@ -101,36 +100,34 @@ class RecordAssembler:
 
 
 @dataclass(frozen=True)
-class RateTracker:
-    """A sink that turns batches of counter samples into rows of ``counter``, ``delta`` and ``per_sec``.
+class SampleFollower:
+    """A sink that runs an operator of :mod:`millrace.operators.counters` on batches of samples.
 
-    Each series' last sample is carried in ``state``. Batches must come in order of ``arrival``. A sample
-    that arrives after a later one of its series is stale and ignored, and so is a repeated one. A
-    counter needs a value in both samples to give a row; if it fell, ``delta`` and ``per_sec`` are null.
+    ``compare`` gets samples and their ordering, and its rows are appended to ``results``. Each series'
+    last sample is carried in ``state``, so no interval is lost between batches. Batches must come in
+    order of ``arrival``. A sample that arrives after a later one of its series is stale and ignored,
+    and so is a repeated one.
     """
 
     keys: Sequence[str]
-    counters: Sequence[str]
-    rates: BatchTable
+    compare: Callable[[DataFrame, Ordering], DataFrame]
+    results: BatchTable
     state: BatchTable
     time: str = "sampled_at"
     arrival: str = "arrived_at"
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        values = [self.time, *self.counters]
-        samples = batch.select(*self.keys, *values, self.arrival).distinct()
-        if batch_id > 0:
-            # The carried samples have no arrival time, which sorts them first.
-            samples = samples.unionByName(self.state.read_batch(batch.sparkSession, batch_id - 1, samples.schema))
+        spark = batch.sparkSession
+        # Carried samples are stored without their arrival time, which sorts them before the batch.
+        carried = self.state.read_batch(spark, batch_id - 1, batch.schema) if batch_id else batch.limit(0)
+        samples = batch.distinct().unionByName(carried)
         by_arrival = Ordering.by_time(self.keys, self.arrival, self.time)
-        fresh = with_earlier_max(samples, by_arrival, self.time, "_latest").where(f"_latest is null or {self.time} > _latest")
-
-        def figures(name: str) -> str:
-            delta = f"if({name} >= previous.{name}, try_subtract({name}, previous.{name}), null)"
-            known = f"{name} is not null and previous.{name} is not null"
-            return f"struct('{name}' as counter, {delta} as delta, {rate(name, self.time)} as per_sec, {known} as known)"
-
-        paired = with_previous(fresh, by_arrival, values)
-        rates = paired.selectExpr(*self.keys, self.time, f"inline(array({', '.join(map(figures, self.counters))}))")
-        self.rates.append(rates.where("known").drop("known"), batch_id)
-        self.state.append(samples.groupBy(*self.keys).agg(*(F.max_by(name, self.time).alias(name) for name in values)), batch_id)
+        checked = with_earlier_max(samples, by_arrival, self.time, "_latest")
+        fresh = checked.where(f"_latest is null or {self.time} > _latest").drop("_latest")
+
+        # Fresh samples are in the same order by both times, so their blocks can stay as they are.
+        compared = self.compare(fresh, replace(by_arrival, by=[self.time]))
+        self.results.append(compared.join(carried, [*self.keys, self.time], "left_anti"), batch_id)
+        values = (name for name in batch.columns if name not in (*self.keys, self.arrival))
+        latest = (F.max_by(name, self.time).alias(name) for name in values)
+        self.state.append(batch.unionByName(carried).groupBy(*self.keys).agg(*latest), batch_id)

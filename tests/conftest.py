@@ -17,7 +17,8 @@ time.tzset()
 
 @pytest.fixture(scope="session")
 def spark():
-    session = get_session("local[*]")
+    """Tasks get a second attempt, as on a cluster."""
+    session = get_session("local[*,2]")
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -130,7 +130,9 @@ def _index_ranges(ranges: DataFrame, crowded: str) -> DataFrame:
     """
     ordering = Ordering((), ("_last",), f"least(greatest(_last, -1), {_LAST_ADDRESS + 1}) >> 20")
     ends = with_previous(ranges.selectExpr("ip_end as _last"), ordering, ["_last"])
-    spans = ends.selectExpr("greatest(previous._last + 1, 0) as _first", "_last", f"least(_last, {_LAST_ADDRESS}) as top")
+    spans = ends.selectExpr(
+        "greatest(previous._last + 1, 0) as _first", "_last", f"least(_last, {_LAST_ADDRESS}) as top"
+    )
     networks = spans.where("_first <= top").selectExpr("*", "explode(sequence(_first >> 16, top >> 16)) as network")
     small_cells = "sequence(greatest(_first >> 8, network << 8), least(top >> 8, (network << 8) + 255))"
     cells = f"explode(if(network in {crowded}, {small_cells}, array(network << 8))) as _cell"

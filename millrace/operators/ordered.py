@@ -29,7 +29,7 @@ class Ordering:
     block: str
 
     @classmethod
-    def by_time(cls, keys: Sequence[str], column: str, *ties: str, block_seconds: int = 3600) -> Ordering:
+    def by_time(cls, keys: Sequence[str], column: str, *ties: str, block_seconds: int = 900) -> Ordering:
         return cls(keys, (column, *ties), f"unix_seconds({column}) div {block_seconds}")
 
     @classmethod

@@ -231,7 +231,9 @@ def parse_json_lines(
     ok = F.isnull("_failed")
     fields = {"event_no": F.when(ok, F.col("event_no")).otherwise(0)} | {name: event[name] for name in declared.names}
     if as_written:
-        lines = lines.withColumn("_texts", F.when(_holds_non_strings(parts, as_written), jsons.members_as_written(text)))
+        lines = lines.withColumn(
+            "_texts", F.when(_holds_non_strings(parts, as_written), jsons.members_as_written(text))
+        )
         texts = F.get("_texts", "event_no")
         fields |= {key: F.coalesce(texts[key], jsons.member(event, key).cast("string")) for key in as_written}
     events = lines.withColumn("_failed", F.when(parts.isNull(), text))
@@ -264,7 +266,9 @@ def parse_logfmt(
     Text that spans lines gives a row per line. A line with a malformed item or no pair fails.
     """
     text, pairs = F.col(column), F.col(PARTS)
-    lines = df.withColumn(column, F.explode(F.when(text.contains("\n"), F.split(text, r"\r?\n")).otherwise(F.array(text)))).where(has_text(text))
+    lines = df.withColumn(
+        column, F.explode(F.when(text.contains("\n"), F.split(text, r"\r?\n")).otherwise(F.array(text)))
+    ).where(has_text(text))
     declared = {each.name: casts.from_text(pairs[each.name], each.dataType, times) for each in as_struct(schema)}
     parsed = with_pinned(lines, PARTS, logfmt.pairs(text, splitter))
     return policy.apply(parsed, column, text, pairs.isNotNull(), declared or {"pairs": pairs})

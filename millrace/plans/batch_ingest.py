@@ -47,9 +47,13 @@ def _load_listed_objects(objects: DataFrame, listed: DataFrame, output: Output,
     chosen = objects.join(listed, "payload_id", "left_semi")
     unpacked = unpack(chosen, "body_bytes", packing_of(F.col("origin"), F.col("body_bytes")))
     documents = explode_lines(unpacked.select("payload_id", "texts", "damaged"))
-    records = explode_records(documents, LINE).withColumn("record", jsons.exact(F.col("record"), as_struct(AUDIT_RECORD)))
+    records = explode_records(documents, LINE).withColumn(
+        "record", jsons.exact(F.col("record"), as_struct(AUDIT_RECORD))
+    )
     with cached(records):
-        output.table("quarantine").append(records.where("record is null").select("payload_id", "damaged", "unparsed"), run)
+        output.table("quarantine").append(
+            records.where("record is null").select("payload_id", "damaged", "unparsed"), run
+        )
         events = records.where("record is not null").selectExpr(
             "payload_id",
             "record.eventID as event_id",

@@ -60,18 +60,54 @@ Options = Mapping[str, Any]
 STAGES = {
     operator.__name__: operator
     for operator in (
-        *(parsers.parse_raw, parsers.parse_delimited, parsers.parse_regex, parsers.parse_access_log),
-        *(parsers.parse_json_lines, parsers.parse_logfmt, grok.parse_grok, grok.parse_known_format),
-        *(log_formats.parse_syslog, log_formats.parse_syslog_messages, log_formats.parse_app_log),
-        *(log_formats.parse_slow_log, log_formats.parse_rest_proxy_log, log_formats.parse_redis_log),
-        *(log_formats.parse_colon_log, multiline.assemble_multiline, ordered.drop_first),
-        *(fields.pick, fields.discard, fields.rename, fields.label, fields.add_tags, fields.filter_records),
-        *(fields.filter_lines, fields.sanitize_names, fields.conform),
-        *(values.replace, values.change_case, values.trim, values.substring, values.split, values.url_convert),
-        *(values.convert, values.normalize_time, values.number_to_ip, values.k8s_tags),
-        *(expand.expand_json, expand.expand_xml, expand.expand_key_values, expand.expand_array, expand.url_params),
-        *(expand.flatten_json_cell, expand.explode_records, fitting.split_oversized, fitting.spread_timestamps),
-        *(lookups.lookup_replace, lookups.enrich_ip, lookups.enrich_user_agent),
+        parsers.parse_raw,
+        parsers.parse_delimited,
+        parsers.parse_regex,
+        parsers.parse_access_log,
+        parsers.parse_json_lines,
+        parsers.parse_logfmt,
+        grok.parse_grok,
+        grok.parse_known_format,
+        log_formats.parse_syslog,
+        log_formats.parse_syslog_messages,
+        log_formats.parse_app_log,
+        log_formats.parse_slow_log,
+        log_formats.parse_rest_proxy_log,
+        log_formats.parse_redis_log,
+        log_formats.parse_colon_log,
+        multiline.assemble_multiline,
+        ordered.drop_first,
+        fields.pick,
+        fields.discard,
+        fields.rename,
+        fields.label,
+        fields.add_tags,
+        fields.filter_records,
+        fields.filter_lines,
+        fields.sanitize_names,
+        fields.conform,
+        values.replace,
+        values.change_case,
+        values.trim,
+        values.substring,
+        values.split,
+        values.url_convert,
+        values.convert,
+        values.normalize_time,
+        values.number_to_ip,
+        values.k8s_tags,
+        expand.expand_json,
+        expand.expand_xml,
+        expand.expand_key_values,
+        expand.expand_array,
+        expand.url_params,
+        expand.flatten_json_cell,
+        expand.explode_records,
+        fitting.split_oversized,
+        fitting.spread_timestamps,
+        lookups.lookup_replace,
+        lookups.enrich_ip,
+        lookups.enrich_user_agent,
     )
 }
 _TABLE_OPTIONS = ("mapping", "ranges", "rules")
@@ -80,7 +116,7 @@ _BATCHES_PER_START = 10**9
 
 @dataclass(frozen=True)
 class Job:
-    """The parts of a description. With an ``interval`` the job keeps running; otherwise it stops when it has caught up."""
+    """The parts of a description. Without an ``interval`` the job stops when it has caught up."""
 
     state: str
     reader: Options
@@ -117,7 +153,9 @@ def run_job(spark: SparkSession, job: Job, *, reset: bool = False) -> StreamingQ
     except (TypeError, AnalysisException) as error:
         raise SettingError(f"the stages do not fit together: {error}") from error
     require(job.sinks, "a job needs at least one sink")
-    sinks = {name: _sink(options, no_rows, state.table(f"dead_letters/sink={name}")) for name, options in job.sinks.items()}
+    sinks = {
+        name: _sink(options, no_rows, state.table(f"dead_letters/sink={name}")) for name, options in job.sinks.items()
+    }
     send = fan_out(sinks, _with_options(Router, job.router)() if job.router else None)
     starts = Storage(spark).names(state.checkpoint)
     start = max(map(int, starts)) + reset if starts else 0
@@ -136,12 +174,16 @@ def run_job(spark: SparkSession, job: Job, *, reset: bool = False) -> StreamingQ
 
 def _audit(read: DataFrame, sent: DataFrame) -> DataFrame:
     size = f"octet_length({LINE})" if LINE in read.columns else "int(null)"
-    counts = read.selectExpr("1 as read_lines", f"{size} as read_bytes", "0 as sent_lines").union(sent.selectExpr("0", "null", "1"))
-    return counts.select(F.current_timestamp().alias("audited_at"), *(F.zeroifnull(F.sum(name)).alias(name) for name in counts.columns))
+    counts = read.selectExpr(
+        "1 as read_lines", f"{size} as read_bytes", "0 as sent_lines"
+    ).union(sent.selectExpr("0", "null", "1"))
+    return counts.select(
+        F.current_timestamp().alias("audited_at"), *(F.zeroifnull(F.sum(name)).alias(name) for name in counts.columns)
+    )
 
 
 def _with_options(function: Callable, options: Options, leading: int = 0) -> Callable:
-    """``function`` with ``options`` filled in, after checking that they are all it needs besides ``leading`` arguments."""
+    """``function`` with ``options`` filled in, which must be all that it needs besides ``leading`` arguments."""
     given = {name: value for name, value in options.items() if name != "type"}
     try:
         inspect.signature(function).bind(*[None] * leading, **given)
@@ -183,7 +225,11 @@ def _stage(spark: SparkSession, stage: Options, ordering: ordered.Ordering) -> C
 
 
 _FILE_SINKS = {"files": files.write_files, "csv": files.write_csv, "sql_dump": files.write_sql_dump}
-_REMOTE_SINKS = {"http": http.write_http, "search_index": search.write_search_index, "line_protocol": points.write_line_protocol}
+_REMOTE_SINKS = {
+    "http": http.write_http,
+    "search_index": search.write_search_index,
+    "line_protocol": points.write_line_protocol,
+}
 _OTHER_SINKS = ("table", "totals", "evolving_table", "database", "kafka", "discard")
 
 
@@ -213,11 +259,13 @@ def _sink(description: Options, no_rows: DataFrame, dead_letters: BatchTable) ->
         else:
             read_failures = search.bulk_failures if kind == "search_index" else None
             transport = HttpTransport(take("url"), options.pop("headers", {}), read_failures=read_failures)
-        delivery = _with_options(Delivery, options.pop("delivery", {}), 2)
+        delivery = _with_options(Delivery, options.pop("delivery", {}), 1)
         write = _with_options(_REMOTE_SINKS[kind], options, 2)
         write(no_rows, transport)
-        return lambda rows, batch_id: write(rows, transport, delivery=delivery(dead_letters.folder(batch_id), str(batch_id)))
+        return lambda rows, batch_id: write(rows, transport, delivery=delivery(dead_letters.folder(batch_id)))
     if kind == "database":
         options["database"] = _with_options(Database, take("database"))()
-    write = _with_options({"database": database.write_database, "kafka": broker.write_kafka, "discard": dry_run}[kind], options, 1)
+    write = _with_options(
+        {"database": database.write_database, "kafka": broker.write_kafka, "discard": dry_run}[kind], options, 1
+    )
     return lambda rows, _: write(rows)

@@ -10,7 +10,9 @@ def changes(collector: str, counters: str, complete: bool = True) -> str:
     """Each sample's change in the listed ``counters`` and the ``micros`` since the sample before."""
     names = counters.split()
     present = " and ".join(f"{collector}.{name} is not null" for name in names) if complete else "true"
-    deltas = ", ".join(f"({collector}.{name} - lag({collector}.{name}) over series)::hugeint as {name}" for name in names)
+    deltas = ", ".join(
+        f"({collector}.{name} - lag({collector}.{name}) over series)::hugeint as {name}" for name in names
+    )
     return f"""(
         select host_name, device, sampled_at, {_MICROS}, {deltas}
         from (select distinct * from host_samples where collector = '{collector}' and {present})
@@ -169,7 +171,8 @@ _PERIOD_COLUMNS = ", ".join(
 )
 
 CLOUD_METRIC_PERIODS = f"""
-    select * replace (cpuload_samplecount::bigint as cpuload_samplecount, netin_samplecount::bigint as netin_samplecount)
+    select * replace (
+        cpuload_samplecount::bigint as cpuload_samplecount, netin_samplecount::bigint as netin_samplecount)
     from (
         select dim_set, {period_start("measured_at", 300)} as period_start, {_PERIOD_COLUMNS}
         from {CLOUD_READINGS}
@@ -181,7 +184,8 @@ CLOUD_METRIC_PERIODS = f"""
 METRIC_ANOMALIES = f"""
     with points as {CLOUD_READINGS},
     baselines as (
-        select metric_space, metric_name, dim_set, avg(reading) as baseline_mean, stddev_samp(reading) as baseline_stddev
+        select metric_space, metric_name, dim_set,
+            avg(reading) as baseline_mean, stddev_samp(reading) as baseline_stddev
         from points where measured_at < timestamptz '2024-03-01 00:00:00+00'
         group by all having count(*) >= 10 and count(distinct reading) > 1
     )

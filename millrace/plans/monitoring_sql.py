@@ -21,14 +21,16 @@ BATCH_AUDIT = f"""
             sum(strlen(line_text))::bigint as read_bytes, count(*) filter (parsed) as sent_lines
         from (select distinct * from requests) group by 1, 2
     )
-    select *, (sum(read_bytes) over (partition by host_name order by batch_start desc) - read_bytes)::bigint as lag_bytes
+    select *,
+        (sum(read_bytes) over (partition by host_name order by batch_start desc) - read_bytes)::bigint as lag_bytes
     from batches"""
 
 THROUGHPUT_TREND = f"""
     select *, ['down', 'stable', 'up'][
         2 + sign(speed - coalesce(lag(speed) over (partition by host_name, device order by sampled_at), 0))] as trend
     from (
-        select host_name, device, sampled_at, {per_second("sent_lines")} as speed from {changes("shipper", "sent_lines")}
+        select host_name, device, sampled_at, {per_second("sent_lines")} as speed
+        from {changes("shipper", "sent_lines")}
     )"""
 
 ERROR_HISTORY = """
@@ -50,7 +52,8 @@ ERROR_HISTORY = """
     qualify recency <= 100"""
 
 CONSUMER_LAG = """
-    select topic, count(*) as partitions, count(*) filter (unread > 0) as lagging_partitions, sum(unread)::bigint as backlog
+    select topic, count(*) as partitions, count(*) filter (unread > 0) as lagging_partitions,
+        sum(unread)::bigint as backlog
     from (
         select topic, max(msg_offset) - coalesce(
             max(msg_offset) filter (fetched_at < timestamptz '2024-03-01 00:00:00+00'), -1) as unread

@@ -45,7 +45,9 @@ def json_cell_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """The header cell of request logs as typed columns, with the undeclared headers listed in ``rest``."""
     lines = with_pinned(service_lines(spark, data_dir, "request"), "cells", F.split(LINE, "\t"))
     headers = track_errors(lines.where("size(cells) = 14").selectExpr(*LINE_KEY, "cells[5] as reqheader"))
-    flat = flatten_json_cell(headers, "reqheader", "Host string, `Content-Length` bigint", rest="rest", auto_rename=True)
+    flat = flatten_json_cell(
+        headers, "reqheader", "Host string, `Content-Length` bigint", rest="rest", auto_rename=True
+    )
     return flat.select(
         *LINE_KEY,
         F.col("reqheader_Host").alias("reqheader_host"),

@@ -1,7 +1,6 @@
 """Jobs that consume a stream of messages, lines, payloads or samples, and resume where they stopped.
 
-The streams may repeat rows. They must come in order of their arrival time, give or take ten minutes,
-since that is how long a row is remembered.
+The streams may repeat rows. A job that must count each row once remembers it for ten minutes.
 """
 
 from __future__ import annotations
@@ -37,16 +36,18 @@ from millrace.streaming.sequences import RecordAssembler, SampleFollower, with_h
 SAMPLE_KEY = ("host_name", "sampled_at", "collector", "device")
 
 
-def _each_message_once(messages: DataFrame, *more: str) -> DataFrame:
-    return aggregates.drop_replays(messages.select(*MESSAGE_KEY, *more, "msg_text", "fetched_at"), MESSAGE_KEY, "fetched_at")
+def _each_message_once(messages: DataFrame) -> DataFrame:
+    return aggregates.drop_replays(messages.select(*MESSAGE_KEY, "msg_text", "fetched_at"), MESSAGE_KEY)
 
 
 # --- broker messages ---
 
 
 def store_messages_once(messages: DataFrame, output: Output, *, interval: str | None = None) -> StreamingQuery:
-    """Append each message to the table ``messages`` once, however often it was delivered."""
-    return ingest_to_files(_each_message_once(messages, "msg_key"), output.path("messages"), output.checkpoint, interval=interval)
+    """Append each message to the table ``messages`` once. They must come in the order of ``fetched_at``."""
+    kept = messages.select(*MESSAGE_KEY, "msg_key", "msg_text", "fetched_at")
+    once = aggregates.drop_replays(kept, MESSAGE_KEY, "fetched_at")
+    return ingest_to_files(once, output.path("messages"), output.checkpoint, interval=interval)
 
 
 def archive_usage_events(
@@ -66,7 +67,9 @@ def archive_usage_events(
     parsed = parse_usage(track_errors(subscribed), Policy(labels={"machine": machine}))
     events = count_errors(parsed, "message_errors").where("event_no is not null")
     dated = with_time_folder(events, "event_time", "day", now)
-    return ingest_to_files(dated, output.path("events"), output.checkpoint, format="json", partition_by=["day"], interval=interval)
+    return ingest_to_files(
+        dated, output.path("events"), output.checkpoint, format="json", partition_by=["day"], interval=interval
+    )
 
 
 def grow_event_table(messages: DataFrame, output: Output, *, interval: str | None = None) -> StreamingQuery:
@@ -83,7 +86,9 @@ def grow_event_table(messages: DataFrame, output: Output, *, interval: str | Non
 
 
 def distribute_events(
-    messages: DataFrame, output: Output, sinks: Sequence[str], router: Router | None = None, *, interval: str | None = None
+    messages: DataFrame, output: Output, sinks: Sequence[
+        str
+    ], router: Router | None = None, *, interval: str | None = None
 ) -> StreamingQuery:
     """Append each event to the table that ``router`` picks by one of its keys, or without one to all ``sinks``.
 
@@ -93,8 +98,15 @@ def distribute_events(
     events = parse_json_lines(_each_message_once(messages), as_written=keys, column="msg_text", policy=DROP)
     events = events.withColumn("event_id", jsons.exact(jsons.member(F.col("event"), "id"), LongType()))
     for key in keys:
-        events = events.withColumn(key, F.when(jsons.is_string_or_number(jsons.member(F.col("event"), key)), F.col(key)))
-    return ingest(events, fan_out({name: output.table(name).append for name in sinks}, router), output.checkpoint, interval=interval)
+        events = events.withColumn(
+            key, F.when(jsons.is_string_or_number(jsons.member(F.col("event"), key)), F.col(key))
+        )
+    return ingest(
+        events,
+        fan_out({name: output.table(name).append for name in sinks}, router),
+        output.checkpoint,
+        interval=interval,
+    )
 
 
 # --- lines and payloads ---
@@ -108,7 +120,7 @@ def ship_proxy_points(
     The table ``sent`` records which line each point came from. The stream's progress counts lines that
     are too short under ``proxy_errors``.
     """
-    once = aggregates.drop_replays(lines.select(*LINE_KEY, LINE, "read_at"), LINE_KEY, "read_at")
+    once = aggregates.drop_replays(lines.select(*LINE_KEY, LINE), LINE_KEY)
     parsed = parse_rest_proxy_log(track_errors(once), policy=Policy(labels={"host": host}))
     events, _ = split_rejects(count_errors(parsed, "proxy_errors"))
     point = line_protocol(
@@ -124,7 +136,9 @@ def ship_proxy_points(
         output.table("points", "text").append(batch.select("point"), batch_id)
 
     sinks = fan_out({"points": write_points, "sent": output.table("sent").append})
-    return ingest(events.select(*LINE_KEY, "log_time", point.alias("point")), sinks, output.checkpoint, interval=interval)
+    return ingest(
+        events.select(*LINE_KEY, "log_time", point.alias("point")), sinks, output.checkpoint, interval=interval
+    )
 
 
 def ingest_pushed_bodies(bodies: DataFrame, output: Output, *, interval: str | None = None) -> StreamingQuery:
@@ -139,7 +153,9 @@ def ingest_pushed_bodies(bodies: DataFrame, output: Output, *, interval: str | N
         output.table("quarantine").append(batch.where("damaged").select("payload_id", "origin", "body_bytes"), batch_id)
 
     unpacked = unpack(bodies, "body_bytes", F.when(F.col("content_encoding") == "gzip", "gzip"))
-    kept = unpacked.selectExpr("payload_id", "origin", "texts", "damaged", "if(damaged, body_bytes, null) as body_bytes")
+    kept = unpacked.selectExpr(
+        "payload_id", "origin", "texts", "damaged", "if(damaged, body_bytes, null) as body_bytes"
+    )
     return ingest(kept, fan_out({"lines": write_lines, "quarantine": quarantine}), output.checkpoint, interval=interval)
 
 
@@ -156,7 +172,9 @@ def assemble_app_records(
     A stream that keeps running emits a file's open record once the file has been ``quiet``. A single
     run keeps open records for the next, unless it is the ``final`` one.
     """
-    assembler = RecordAssembler(APP_LOG_HEAD, output.table("records"), output.table("open"), quiet if interval else None)
+    assembler = RecordAssembler(
+        APP_LOG_HEAD, output.table("records"), output.table("open"), quiet if interval else None
+    )
     query = ingest(with_heartbeat(lines) if interval else lines, assembler, output.checkpoint, interval=interval)
     if final and not interval:
         assembler.flush(lines.sparkSession)
@@ -168,7 +186,9 @@ def track_client_totals(lines: DataFrame, output: Output, *, interval: str | Non
     requests = parse_access(lines.select(LINE), ["remote_addr", "bytes_sent", "request_time"], DROP)
     measures = {"total_bytes": "bytes_sent", "total_seconds": "request_time"}
     return aggregates.accumulate_stream(
-        requests, ["remote_addr"], measures, output.table("totals"), output.checkpoint, count="requests", interval=interval
+        requests, [
+            "remote_addr"
+        ], measures, output.table("totals"), output.checkpoint, count="requests", interval=interval
     )
 
 
@@ -185,19 +205,25 @@ def ingest_host_metrics(
     interval: str | None = None,
 ) -> StreamingQuery:
     """Append the samples of the enabled ``collectors`` to the wide table ``metrics``, however late they were taken."""
-    wide = union_metrics(samples, [*SAMPLE_KEY, "arrived_at"], collectors, disabled=disabled, tags=tags)
-    once = aggregates.drop_replays(wide, SAMPLE_KEY, "arrived_at").drop("arrived_at")
+    wide = union_metrics(samples, SAMPLE_KEY, collectors, disabled=disabled, tags=tags)
+    once = aggregates.drop_replays(wide, SAMPLE_KEY)
     return ingest_to_files(once, output.path("metrics"), output.checkpoint, interval=interval)
 
 
 def track_counter_rates(
-    samples: DataFrame, output: Output, *, collectors: Sequence[str] = ("cpu", "net", "diskio"), interval: str | None = None
+    samples: DataFrame, output: Output, *, collectors: Sequence[str] = (
+        "cpu",
+        "net",
+        "diskio",
+    ), interval: str | None = None
 ) -> StreamingQuery:
     """Append the change and rate of every counter of ``collectors`` to the table ``rates``."""
     series = ["host_name", "collector", "device"]
     owners = {name: collector for collector in collectors for name in samples.schema[collector].dataType.names}
     counters = (f"if(collector = '{owner}', {owner}.{name}, null) as {name}" for name, owner in owners.items())
-    flat = samples.where(F.col("collector").isin(*collectors)).selectExpr(*series, "sampled_at", "arrived_at", *counters)
+    flat = samples.where(F.col("collector").isin(*collectors)).selectExpr(
+        *series, "sampled_at", "arrived_at", *counters
+    )
     compare = partial(counter_changes, counters=list(owners))
     follower = SampleFollower(series, compare, output.table("rates"), output.table("last_samples"))
     return ingest(flat, follower, output.checkpoint, interval=interval)

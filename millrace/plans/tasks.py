@@ -8,7 +8,6 @@ from __future__ import annotations
 import re
 
 from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
 
 from millrace.functions.times import TimeReader
 from millrace.operators import expand, fields, fitting, values
@@ -113,7 +112,9 @@ def xml_field_expand(spark: SparkSession, data_dir: str) -> DataFrame:
     schema = "manifest struct<_version:double, name:string, size:double, dest:struct<zone:string>>"
     tasks = track_errors(_tasks(spark, data_dir, "manifest_xml"))
     flat = expand.expand_xml(tasks, "manifest_xml", schema, flatten=True, root_name="root_name")
-    return flat.select("task_id", "root_name", "version", "name", "size", "zone", failed_at("expand_xml").alias("bad_xml"))
+    return flat.select(
+        "task_id", "root_name", "version", "name", "size", "zone", failed_at("expand_xml").alias("bad_xml")
+    )
 
 
 def type_convert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -142,7 +143,9 @@ def time_normalize(spark: SparkSession, data_dir: str, errors: Observation | str
         track_errors(_tasks(spark, data_dir, "due_text"))
         .transform(values.normalize_time, "due_text", times=TimeReader(year=2024), new="due_at")
         .transform(count_errors, errors)
-        .transform(values.normalize_time, "due_at", offset_hours=8, out_format="yyyy/MM/dd HH:mm:ss", new="shifted_text")
+        .transform(
+            values.normalize_time, "due_at", offset_hours=8, out_format="yyyy/MM/dd HH:mm:ss", new="shifted_text"
+        )
         .drop("due_text")
     )
 

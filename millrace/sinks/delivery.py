@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import time
+import uuid
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass
@@ -47,11 +48,10 @@ class Delivery:
     """How rows are batched and retried, and where those go that the service will not take.
 
     ``max_bytes`` limits the ``payload`` of a batch, with a separator per row, unless it is a single
-    row. ``name`` starts each batch id and must differ between deliveries to one place.
+    row. Each delivery needs a ``dead_letters`` path of its own.
     """
 
     dead_letters: str | None = None
-    name: str = "batch"
     max_rows: int = 1000
     max_bytes: int = 2 * 1024 * 1024
     tries: int = 3
@@ -69,9 +69,11 @@ def deliver(df: DataFrame, sender: Sender, delivery: Delivery = Delivery()) -> N
     table, or fail the job if there is none. No row is dropped. The dead-letter table also marks the
     delivery as done: if it exists, nothing is sent.
     """
+    # Batch ids differ between deliveries, but not between attempts at one that has a dead-letter table.
+    name = (uuid.uuid5(uuid.NAMESPACE_URL, delivery.dead_letters) if delivery.dead_letters else uuid.uuid4()).hex[:16]
 
     def send_partition(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        prefix = f"{delivery.name}-{TaskContext.get().partitionId():06d}"
+        prefix = f"{name}-{TaskContext.get().partitionId():06d}"
         batches = (rows for chunk in chunks for rows in _cut(chunk, delivery))
         with sender if isinstance(sender, AbstractContextManager) else nullcontext():
             for number, rows in enumerate(batches):

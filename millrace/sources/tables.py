@@ -29,7 +29,9 @@ def spread_if_single_file(rows: DataFrame, folder: str, name: str, keys: Sequenc
     return rows.repartition(cores, *keys) if size and _WORTH_SPREADING < size < cores * _ROW_GROUP_BYTES else rows
 
 
-def stream_table(spark: SparkSession, path: str, schema: Schema | None = None, *, max_bytes: int | None = None) -> DataFrame:
+def stream_table(
+    spark: SparkSession, path: str, schema: Schema | None = None, *, max_bytes: int | None = None
+) -> DataFrame:
     """Follow the Parquet files that appear anywhere under ``path``, oldest first, ``max_bytes`` per batch."""
     options = {"recursiveFileLookup": "true"}
     schema = schema or spark.read.options(**options).parquet(path).schema

@@ -7,6 +7,7 @@ so readers see all of it or none, and work that is repeated after a failure find
 from __future__ import annotations
 
 import json
+import logging
 import posixpath
 import uuid
 from collections.abc import Callable, Iterator
@@ -67,6 +68,7 @@ class Storage:
     def publish(self, target: str, write: Callable[[str], None]) -> bool:
         """Have ``write`` fill a hidden path, then rename it to ``target``, unless that exists."""
         if self.exists(target):
+            logging.getLogger(__name__).warning("%s exists already and is left as it is", target)
             return False
         draft = f"{posixpath.dirname(target)}/_draft-{uuid.uuid4().hex}"
         write(draft)

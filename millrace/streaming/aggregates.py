@@ -16,11 +16,19 @@ from millrace.sinks.tables import BatchTable
 from millrace.streaming.runner import ingest
 
 
-def drop_replays(stream: DataFrame, keys: Sequence[str], arrival: str, delay: str = "10 minutes") -> DataFrame:
-    """Pass each ``keys`` once, and forget it when the stream is ``delay`` past its ``arrival`` time.
+def drop_replays(
+    stream: DataFrame, keys: Sequence[str], arrival: str | None = None, delay: str = "10 minutes"
+) -> DataFrame:
+    """Pass each ``keys`` once, and forget it when the stream is ``delay`` past its arrival.
 
-    Rows must come in order of ``arrival``, give or take ``delay``: an older one counts as a replay.
+    By default that is the time of its batch, and no row is ever too late. With an ``arrival`` column,
+    memory follows the data's own clock, which suits backfills. Rows must then come in that order,
+    give or take ``delay``: an older one counts as a replay.
     """
+    if arrival is None:
+        return drop_replays(
+            stream.withColumn("_seen_at", F.current_timestamp()), keys, "_seen_at", delay
+        ).drop("_seen_at")
     return stream.withWatermark(arrival, delay).dropDuplicatesWithinWatermark(list(keys))
 
 
@@ -70,7 +78,9 @@ def period_stats_stream(
     counted = F.when(F.col(arrival) < closes_at, F.col(value)).alias(value)
     points = stream.select(*keys, time, counted)
     clock = stream.select(F.col(arrival).alias(time)).withWatermark(time, f"{delay_seconds} seconds")
-    periods = clock.unionByName(points, allowMissingColumns=True).groupBy(*keys, F.window(time, f"{period_seconds} seconds"))
+    periods = clock.unionByName(points, allowMissingColumns=True).groupBy(
+        *keys, F.window(time, f"{period_seconds} seconds")
+    )
     statistics = periods.agg(
         F.avg(value).alias("average"),
         F.max(value).alias("maximum"),
@@ -78,4 +88,6 @@ def period_stats_stream(
         F.sum(value).alias("total"),
         F.count(value).alias("sample_count"),
     )
-    return statistics.where("sample_count > 0").withColumn("window", F.col("window.start")).withColumnRenamed("window", "period_start")
+    return statistics.where("sample_count > 0").withColumn(
+        "window", F.col("window.start")
+    ).withColumnRenamed("window", "period_start")

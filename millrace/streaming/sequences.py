@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from millrace.functions.columns import is_true
 from millrace.operators.lookups import join_lookup
 from millrace.operators.multiline import MAX_RECORD_BYTES, assemble_multiline
-from millrace.operators.ordered import Ordering, with_earlier_max, with_previous
+from millrace.operators.ordered import Ordering, with_earlier_max
 from millrace.session import cached
 from millrace.sinks.tables import BatchTable, empty_table
 
@@ -58,7 +58,9 @@ class RecordAssembler:
         lines = batch.select("file_path", "line_no", "line_text").dropna().distinct()
         unseen = join_lookup(lines, carried.select("file_path", "last_line_no"), ["file_path"])
         unseen = unseen.where("last_line_no is null or line_no > last_line_no")
-        pieces = carried.dropna(subset="record_text").union(unseen.select("file_path", "line_no", F.lit(1), "line_text", "line_no", now))
+        pieces = carried.dropna(subset="record_text").union(
+            unseen.select("file_path", "line_no", F.lit(1), "line_text", "line_no", now)
+        )
 
         with cached(self._assemble(pieces)) as records:
             expired = is_true(F.col("heard_at") <= now - F.lit(self.quiet or timedelta()))
@@ -92,9 +94,13 @@ class RecordAssembler:
         )
         ordering = Ordering.by_number(["file_path"], "first_line_no")
         records = assemble_multiline(
-            pieces, self.head, ordering, column="record_text", max_bytes=self.max_bytes, aggregates=list(map(F.expr, figures))
+            pieces, self.head, ordering, column="record_text", max_bytes=self.max_bytes, aggregates=list(
+                map(F.expr, figures)
+            )
+        )
+        ends = pieces.groupBy("file_path").agg(
+            F.max("last_line_no").alias("last_line_no"), F.lit(True).alias("is_last")
         )
-        ends = pieces.groupBy("file_path").agg(F.max("last_line_no").alias("last_line_no"), F.lit(True).alias("is_last"))
         marked = records.join(ends, ["file_path", "last_line_no"], "left").fillna({"is_last": False})
         return marked.drop("record_no", "line_count").withColumnRenamed("lines", "line_count")
 

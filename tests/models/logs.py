@@ -51,7 +51,10 @@ def job_preview(tables):
     for number, row in enumerate(log_rows(tables, "access")[:10], 1):
         raw = row["line_text"].encode()[:16384].decode(errors="ignore")
         fields = access_fields(raw)
-        shown = (*pick(fields, "remote_addr time_local request status"), fields["request"].split(" ")) if fields else [None] * 5
+        shown = (
+            *pick(fields, "remote_addr time_local request status"),
+            fields["request"].split(" "),
+        ) if fields else [None] * 5
         yield number, *pick(row, KEY), raw, bool(fields), *shown
 
 
@@ -92,7 +95,9 @@ def json_cell_flatten(tables):
 def bucket_traffic_periods(tables):
     accepted = [cells for _, cells in checked_requests(tables) if cells and cells[2] > 0]
     for width in (300, 86400):
-        periods = grouped(accepted, lambda cells: (floor_time(EPOCH + timedelta(microseconds=cells[2] // 10), width), cells[6]))
+        periods = grouped(
+            accepted, lambda cells: (floor_time(EPOCH + timedelta(microseconds=cells[2] // 10), width), cells[6])
+        )
         for key, rows in periods:
             yield width, *key, len(rows), sum(cells[7] >= 400 for cells in rows), sum(cells[10] for cells in rows)
 
@@ -123,7 +128,9 @@ def cache_log_parse(tables):
     for key, text in _trimmed(tables, "cache"):
         if found := match(r"(?:\[(\d+)\]|(\d+):(\S+)) (\S+ \S+ \S+) (\S+) (.+)", text):
             old_pid, pid, role, stamp, sign, message = found.groups()
-            yield *key, old_pid or pid, role and roles.get(ascii_lower(role), "unknown"), stamp, levels.get(sign, "unknown"), message
+            yield *key, old_pid or pid, role and roles.get(
+                ascii_lower(role), "unknown"
+            ), stamp, levels.get(sign, "unknown"), message
         else:
             yield *key, *[None] * 5
 
@@ -132,7 +139,9 @@ def colon_log_parse(tables):
     for key, text in _trimmed(tables, "colon"):
         if found := match(r"\[([^\]]*)\]([^:]*):([^:]*):([^:]*):([^:]*):\[([^\]]*)\](.*)", text):
             *plain, place, tail = found.groups()
-            yield *key, *plain, *(place.split(":", 1) if ":" in place else ["unknown"] * 2), trim(tail.partition(":")[2]) or "unknown"
+            yield *key, *plain, *(
+                place.split(":", 1) if ":" in place else ["unknown"] * 2
+            ), trim(tail.partition(":")[2]) or "unknown"
         else:
             yield *key, *[None] * 8
 
@@ -149,7 +158,9 @@ def custom_pattern_parse(tables):
     for key, text in _trimmed(tables, "gate"):
         if found := re.search(decision, text, re.ASCII):
             time, action, client, rule, size, wait = found.groups()
-            yield *key, 1, moment(time, HTTP_TIME), action, client, cleaned(rule), integer(size), decimal(wait), None, None
+            yield *key, 1, moment(
+                time, HTTP_TIME
+            ), action, client, cleaned(rule), integer(size), decimal(wait), None, None
         elif found := re.search(head + "(.*)", text, re.ASCII):
             yield *key, 2, moment(found[1], HTTP_TIME), found[2], *[None] * 4, cleaned(found[3]), None
         else:
@@ -165,7 +176,9 @@ def web_log_parse(tables):
             parts = match(r"(\w+) (\S+)(?: HTTP/([+-]?(?:\d*\.)?\d+))?", call)
             shaped = (parts[1], parts[2], decimal(parts[3])) if parts else [None] * 3
             who = client, ident, auth, moment(time, HTTP_TIME)
-            yield *key, "combined" if more else "common", *who, *shaped, code, integer(size), *(more or [None] * 2), None
+            yield *key, "combined" if more else "common", *who, *shaped, code, integer(size), *(
+                more or [None] * 2
+            ), None
         else:
             yield *key, *[None] * 12, text
 
@@ -175,9 +188,19 @@ def web_error_log_parse(tables):
     for key, text in _trimmed(tables, "web_error"):
         if found := match(time + r" \[(\w+)\](?: \[client ([^\]]*)\])?( .*)?", text):
             layout, fields = "2.0", (None, found[2], None, None, found[3] or None, None, None)
-        elif found := match(time + r" \[(\w*):(\w+)\] \[pid (\d+):tid (\d+)\](?: \[client ([^\]]*):(\d+)\])? (\w+):( .*)?", text):
+        elif found := match(
+            time + r" \[(\w*):(\w+)\] \[pid (\d+):tid (\d+)\](?: \[client ([^\]]*):(\d+)\])? (\w+):( .*)?", text
+        ):
             _, module, level, pid, tid, client, port, code, _ = found.groups()
-            layout, fields = "2.4", (module or None, level, integer(pid), integer(tid), client or None, integer(port), code)
+            layout, fields = "2.4", (
+                module or None,
+                level,
+                integer(pid),
+                integer(tid),
+                client or None,
+                integer(port),
+                code,
+            )
         else:
             yield *key, *[None] * 10, text
             continue
@@ -305,7 +328,9 @@ def syslog_records(tables):
         text, timed = text_of(record), False
         if found := match(rf"{start}1 (\S+) (\S+) (\S+) (\S+) (\S+) {data}{end}", text):
             time = moment(found[2], "%Y-%m-%d[Tt]%H:%M:%S%f%X")
-            rfc, timed, parts = 5424, time or found[2] == "-", [None if each == "-" else each for each in found.groups()[2:7]]
+            rfc, timed, parts = 5424, time or found[2] == "-", [
+                None if each == "-" else each for each in found.groups()[2:7]
+            ]
         elif found := match(rf"{start}(\w{{3}} [ \d]?\d \S{{8}}) (\S+) ([^\s\[:]+)(?:\[([^\]\n]*)\])?:{end}", text):
             time = moment(found[2], "%b %e %H:%M:%S")
             rfc, timed, parts = 3164, time, [found[3], found[4], found[5] or None, None, None]

@@ -81,7 +81,9 @@ def json_and_array_expand(tables):
         value = load_json(text)
         numbers = json_number(dig(value, "priority")), json_number(dig(value, "target", "copies"))
         bad = bool(trim(text)) and value is INVALID
-        yield task_id, *numbers, json_string(dig(value, "target", "zone")), bad, *((chunks or []) + [None] * 4)[:4], chunks
+        yield task_id, *numbers, json_string(
+            dig(value, "target", "zone")
+        ), bad, *((chunks or []) + [None] * 4)[:4], chunks
 
 
 def xml_field_expand(tables):
@@ -96,7 +98,9 @@ def xml_field_expand(tables):
         except ElementTree.ParseError:
             yield task_id, *[None] * 5, bool(trim(text))
             continue
-        fields = decimal(trim(root.get("version"))), text_at(root, "name"), decimal(text_at(root, "size")), text_at(root, "dest", "zone")
+        fields = decimal(
+            trim(root.get("version"))
+        ), text_at(root, "name"), decimal(text_at(root, "size")), text_at(root, "dest", "zone")
         yield task_id, root.tag, *(fields if root.tag == "manifest" else [None] * 4), False
 
 
@@ -104,9 +108,13 @@ def type_convert(tables):
     def cut(text):
         return None if decimal(trim(text)) is None else integer(str(int(Decimal(trim(text)))))
 
-    for task_id, size, price, urgent, params, chunks in _tasks(tables, "size_text price_text urgent_text params_json chunk_sizes"):
+    for task_id, size, price, urgent, params, chunks in _tasks(
+        tables, "size_text price_text urgent_text params_json chunk_sizes"
+    ):
         listed = dig(load_json(params), "ports")
-        ports = [cut(item) if isinstance(item, str) else None for item in listed] if isinstance(listed, list) else [None]
+        ports = [
+            cut(item) if isinstance(item, str) else None for item in listed
+        ] if isinstance(listed, list) else [None]
         yield (
             task_id,
             -1 if size is not None and cut(size) is None else cut(size),
@@ -167,7 +175,8 @@ def sql_dump_export(tables):
         return str(value) if isinstance(value, int) else f'"{json_text(value).translate(escapes)}"'
 
     for task_id, *values in _tasks(tables, "account_id chunk_sizes task_id title"):
-        yield task_id, f"INSERT INTO tasks(account_id,chunk_sizes,task_id,title) VALUES ({','.join(map(literal, values))});"
+        listed = ",".join(map(literal, values))
+        yield task_id, f"INSERT INTO tasks(account_id,chunk_sizes,task_id,title) VALUES ({listed});"
 
 
 def topic_publish(tables):
@@ -208,7 +217,9 @@ def payloads(tables, channel):
 def charset_decode(tables):
     for row in payloads(tables, "file"):
         name = (row["charset_name"] or "").upper()
-        text = (row["body_bytes"] or b"").decode(name if name in ("GBK", "GB18030", "ISO-8859-1") else "utf-8", "replace")
+        text = (row["body_bytes"] or b"").decode(
+            name if name in ("GBK", "GB18030", "ISO-8859-1") else "utf-8", "replace"
+        )
         numbered = enumerate(text.split("\n"), 1)
         yield from ((row["payload_id"], number, row["origin"], line) for number, line in numbered if trim(line))
 
@@ -242,7 +253,11 @@ def snmp_port_table(tables):
         cells = {row["oid_text"]: row for row in rows}
         found = (match(re.escape(root) + r"\.2\.1\.(?:[1-4]|1[01])\.(.+)", oid) for oid in cells)
         for index in {each[1] for each in found if each}:
-            name, mac, ip, heat, *octets = (cells.get(f"{root}.2.1.{column}.{index}") for column in (1, 2, 3, 4, 10, 11))
+            name, mac, ip, heat, *octets = (
+                cells.get(f"{root}.2.1.{column}.{index}") for column in (1, 2, 3, 4, 10, 11)
+            )
             tags, degrees = [text(cells.get(f"{root}.1.{n}.0")) for n in (1, 2)], number(heat, decimal)
             texts = text(name), text(mac, lambda data: data.hex(":")), text(ip, address)
-            yield *poll, index, *tags, *texts, None if degrees is None else degrees / 10, *(number(each, integer) for each in octets)
+            yield *poll, index, *tags, *texts, None if degrees is None else degrees / 10, *(
+                number(each, integer) for each in octets
+            )

@@ -22,12 +22,19 @@ ODD_NAMES = ["_under score", "100%25 ü+x", "a:b[1]*{x}", ".hidden", "web.one",
 SERVICE_LINES = {
     "request": [
         "\t" * 13,
-        'R\ts\t\tG\t/p\t{"A-b":1.50,"A_b":{"z": [1e3, "|é"], "a":null},"Host":7,"Host":"h","host":true}\t\t\t\t\t\t\t\t',
+        'R\ts\t\tG\t/p\t{"A-b":1.50,"A_b":{"z": [1e3, "|é"], "a":null},"Host":7,"Host":"h","host":true}' + "\t" * 8,
         'R\ts\t+17089058955310000\tG\t/p\t{"Content-Length":"12","n":-0,"t":"x|"}\tb\t404\t\t\t-5\t0\tc\tm',
         "R\ts\t-1\tG\t/p\t{} x\tb\t200\t\t\t1\t1\tc\tm\te0\te1\t e2 \t",
         'R\ts\t9223372036854775808\tG\t/p\t{"Content-Length":1.0}\tb\t200\t\t\t1\t1\tc\tm',
     ],
-    "logfmt": ['a=1 a="" b= c d="x=1 e=2" f=\\g A=T', 'a="\\u00e9\\t" b=1e400 c=.5\td=NaN', 'a="\\q"', "a=b=c", 'a="x"y', "=1"],
+    "logfmt": [
+        'a=1 a="" b= c d="x=1 e=2" f=\\g A=T',
+        'a="\\u00e9\\t" b=1e400 c=.5\td=NaN',
+        'a="\\q"',
+        "a=b=c",
+        'a="x"y',
+        "=1",
+    ],
     "app": [
         "orphan before any head",
         "2024/02/30 13:05:09 [][] [] a.go:1:",
@@ -44,11 +51,22 @@ SERVICE_LINES = {
         "<0>Feb 30 01:02:03 h a[1]: no such day",
         "12 <1>Feb 5 01:02:03 - -:",
     ],
-    "slow": ["", "# Query_time:1.5 Lock_time:x Rows_sent:  3", "use a;", "use b;", "SET timestamp=x;", " 'it''s' 1.5x a1 2 ", "#"],
+    "slow": [
+        "",
+        "# Query_time:1.5 Lock_time:x Rows_sent:  3",
+        "use a;",
+        "use b;",
+        "SET timestamp=x;",
+        " 'it''s' 1.5x a1 2 ",
+        "#",
+    ],
     "java": ["", "2024-02-30 13:05:09,123 -0500 | WARN | a.B -  two  spaces", "", "\tat x"],
     "gate": ['x [29/Feb/2024:13:05:09 +0100] DENY 1.2.3.4 "" 12.5 .5µs t', '[31/Feb/2024:13:05:09 +0100] A "b"'],
     "web": ['h - - [32/Feb/2024:25:05:09 +0100] "GET /" 200 - " a " "b \\"c\\""'],
-    "proxy": ['[2024-02-26 00:00:56,770] INFO a,b - - [x y] "P\\"=T /t HTTP/1.1" x 1  -2 (r)', "[2024-02-30 00:00:56,770] WARN x"],
+    "proxy": [
+        '[2024-02-26 00:00:56,770] INFO a,b - - [x y] "P\\"=T /t HTTP/1.1" x 1  -2 (r)',
+        "[2024-02-30 00:00:56,770] WARN x",
+    ],
     "meter": ["", "a,b,", "a,b,1,", "a,b,1.0"],
     "container": ["\ufeffstarts with a byte order mark", "tab\tinside\t", " "],
 }
@@ -58,22 +76,61 @@ MESSAGES = [
     '[{"service":10e6,"time":"2024-02-29T23:59:59.123456789+05:30"},{"service":true,"time":1708924109.0},{}]',
     '{"":{"  ":{"a.b":{"9":[{"in side":1}]}}},"a.b":1,"a_b":"x","A_B":[],"batch":2,"q\\"?":3,"event":4}',
     '{"a.b":"12","a_b":{"x":1},"A_B":{},"batch":2.5,"account":{"name":5}}',
-    *("[]", " ", "[{},1]", "[[{}]]", "null", '{"id":1}}', '{"id":1} {"id":2}', '{"id":NaN}', "{'id':1}", '{"id":01}', "{}]"),
+    *(
+        "[]",
+        " ",
+        "[{},1]",
+        "[[{}]]",
+        "null",
+        '{"id":1}}',
+        '{"id":1} {"id":2}',
+        '{"id":NaN}',
+        "{'id':1}",
+        '{"id":01}',
+        "{}]",
+    ),
 ]
 TASK_TEXTS = {
     "title": ["İß ǆ ΑΣ", "a;b\r\nc\rd", '"', "\\", " * ~", "\ttab\t", "#", "\\\";\\"],
-    "size_text": ["9223372036854775807", "9223372036854775808", "-9223372036854775808.9", "1e-999", "\u30002.\u3000", "+7"],
+    "size_text": [
+        "9223372036854775807",
+        "9223372036854775808",
+        "-9223372036854775808.9",
+        "1e-999",
+        "\u30002.\u3000",
+        "+7",
+    ],
     "price_text": ["1e999", "Infinity", "0x10", "1f", "-.5E+1"],
     "urgent_text": ["T", "yes", " true", "FALSE"],
     "due_text": [
-        *("01 Jan 69 00:00 UTC", "31 Dec 68 23:59 -0330", "Thu Feb 29 13:05:09,5 GMT 2024", "2023-02-29", "7", "2024/02-29"),
-        *("2024-02-29 13:05:09.1234567891 +0530 IST", "Feb 30 00:00:00", "2024-02-29T24:00:00Z", "12345678901234567890"),
+        *(
+            "01 Jan 69 00:00 UTC",
+            "31 Dec 68 23:59 -0330",
+            "Thu Feb 29 13:05:09,5 GMT 2024",
+            "2023-02-29",
+            "7",
+            "2024/02-29",
+        ),
+        *(
+            "2024-02-29 13:05:09.1234567891 +0530 IST",
+            "Feb 30 00:00:00",
+            "2024-02-29T24:00:00Z",
+            "12345678901234567890",
+        ),
     ],
     "target_url": ["a&b", "/a&b", "=1&&=2&x", "ftp://", "h://a/%ff+%41?%61=1&a=2&A=&+=%2B", "%+1", "x?a=?"],
     "options_kv": ["", "mode=a\r\nmode=b\n\n", 'note="a\nb"', "verify=1 tries=2."],
-    "params_json": ['{"ports":[1e3,"-2.7"],"priority":1.0}', '{"ports":[true]}', '{"ports":"[1]"}', '"text"', "{} x", "null"],
+    "params_json": [
+        '{"ports":[1e3,"-2.7"],"priority":1.0}',
+        '{"ports":[true]}',
+        '{"ports":"[1]"}',
+        '"text"',
+        "{} x",
+        "null",
+    ],
     "manifest_xml": [
-        "<manifest version=' 2.5 '><name>a</name><name>b <![CDATA[ c]]></name><Name>d</Name><size>1e3</size></manifest>",
+        "<manifest version=' 2.5 '><name>a</name><name>b <![CDATA[ c]]></name><Name>d</Name>"
+        "<size>1e3</size></manifest>",
         *("<manifest/><x/>", "<!-- c --><Manifest/>", "<manifest><name>&nope;</name></manifest>"),
     ],
     "task_log": ["é" * 2**20, "x" + "📦" * 1_100_000, "\n" + "y" * 2**21 + "\nz"],
@@ -88,7 +145,10 @@ def _zip(*members: bytes) -> bytes:
     return archive.getvalue()
 
 
-_TRAIL = b'{"zone":null,"trail":"t","Records":[{"eventID":"a","zone":"z","trail":"own"},7,{"eventID":5}]}\n{"Records":{}}\n[]'
+_TRAIL = (
+    b'{"zone":null,"trail":"t","Records":[{"eventID":"a","zone":"z","trail":"own"},7,{"eventID":5}]}\n'
+    b'{"Records":{}}\n[]'
+)
 PAYLOADS = [
     ("bucket", "two.zip", None, None, _zip(_TRAIL, b"", _TRAIL)),
     ("bucket", "cut.zip", None, None, _zip(_TRAIL)[:-9]),
@@ -144,13 +204,20 @@ def _access_lines(rows: list[dict], rng: random.Random) -> Iterator[dict]:
         line.format("255.255.255.255", "24:00:00", ""),
         line.format("0.0.0.0", "00:00:00", "x"),
     ]
-    yield from (rows[0] | {"file_path": "a/own.log", "line_no": n, "line_text": text} for n, text in enumerate(texts, 1))
+    yield from (
+        rows[0] | {"file_path": "a/own.log", "line_no": n, "line_text": text} for n, text in enumerate(texts, 1)
+    )
 
 
 def _service_lines(rows: list[dict], rng: random.Random) -> Iterator[dict]:
     yield from _damaged_files(rows, rng)
     for kind, texts in SERVICE_LINES.items():
-        place = {"host_name": "_odd/host", "log_kind": kind, "file_path": f"/own//{kind}.log", "read_at": utc(2024, 3, 3, 18)}
+        place = {
+            "host_name": "_odd/host",
+            "log_kind": kind,
+            "file_path": f"/own//{kind}.log",
+            "read_at": utc(2024, 3, 3, 18),
+        }
         yield from (place | {"line_no": number * 701, "line_text": text} for number, text in enumerate(texts, 1))
 
 
@@ -183,7 +250,9 @@ def _host_samples(rows: list[dict], rng: random.Random) -> Iterator[dict]:
         values = dict.fromkeys(template[collector], 2**54)
         for _ in range(400 if collector == "shipper" else 60):
             time += timedelta(microseconds=rng.choice([1, 29_999_999, 30_000_000, 9_000_000_000]))
-            values = {name: value + rng.choices([0, -99, 7, 10**9], [20, 1, 20, 20])[0] for name, value in values.items()}
+            values = {
+                name: value + rng.choices([0, -99, 7, 10**9], [20, 1, 20, 20])[0] for name, value in values.items()
+            }
             reading = {name: None if rng.random() < 0.02 else value for name, value in values.items()}
             arrival = time + timedelta(seconds=rng.choice([1, 1, 100]))
             times = {"sampled_at": time, "arrived_at": arrival}
@@ -195,12 +264,26 @@ def _process_samples(rows: list[dict], rng: random.Random) -> Iterator[dict]:
     for host in ("loop-a", "loop-b"):
         for pid in range(40):
             parent = rng.choice([None, pid, *range(44)])
-            yield rng.choice(rows) | {"host_name": host, "sampled_at": utc(2024, 3, 1), "pid": pid, "parent_pid": parent}
+            yield rng.choice(rows) | {
+                "host_name": host,
+                "sampled_at": utc(2024, 3, 1),
+                "pid": pid,
+                "parent_pid": parent,
+            }
     yield dict.fromkeys(rows[0]) | {"host_name": "bare", "sampled_at": utc(2024, 3, 1), "pid": 1, "sockets": [None]}
 
 
 def _snmp_walks(rows: list[dict], rng: random.Random) -> Iterator[dict]:
-    addresses = ["::", "::1", "1::", "1:0:0:2:0:0:0:3", "1:0:0:2:3:0:0:4", "1:0:2:3:4:5:6:a0", "::ffff:1.2.3.4", "10:0:0:10::"]
+    addresses = [
+        "::",
+        "::1",
+        "1::",
+        "1:0:0:2:0:0:0:3",
+        "1:0:0:2:3:0:0:4",
+        "1:0:2:3:4:5:6:a0",
+        "::ffff:1.2.3.4",
+        "10:0:0:10::",
+    ]
     values = [ipaddress.ip_address(text).packed for text in addresses] + [b"", b"-2.5", b"12", b"\xff", None]
     for index, value in enumerate(values):
         for column in (1, 2, 3, 4, 10, 12):

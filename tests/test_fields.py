@@ -17,13 +17,18 @@ def nested(spark):
 
 def test_put_creates_parents_only_for_present_values(nested):
     put = paths.put(paths.put(nested, "s.new.c", F.col("s.a")), "m.`x.y`", F.lit("z"))
-    assert rows_of(put) == [(1, {"a": "x", "in": {"b": "y"}, "new": {"c": "x"}}, {"k": "v", "x.y": "z"}), (2, None, {"x.y": "z"})]
+    assert rows_of(put) == [
+        (1, {"a": "x", "in": {"b": "y"}, "new": {"c": "x"}}, {"k": "v", "x.y": "z"}),
+        (2, None, {"x.y": "z"}),
+    ]
     with pytest.raises(SettingError):
         paths.put(nested, "id.child", F.lit(1))
 
 
 def test_discard_ignores_missing_fields_and_drops_emptied_structs(nested):
-    assert rows_of(fields.discard(nested, ["s.in.b", "s.nope", "nope", "m.k"])) == [(1, {"a": "x"}, {}), (2, None, None)]
+    assert rows_of(
+        fields.discard(nested, ["s.in.b", "s.nope", "nope", "m.k"])
+    ) == [(1, {"a": "x"}, {}), (2, None, None)]
 
 
 def test_pick_keeps_nesting_and_drops_empty_rows(nested):
@@ -42,7 +47,9 @@ def test_label_counts_a_kept_value_as_an_error(nested):
 
 
 def test_tags_never_overwrite(spark):
-    tagged = fields.add_tags(frame(spark, "env string", ["own", None]), {"env": "prod"}, time_tag="seen", now="2024-03-05")
+    tagged = fields.add_tags(
+        frame(spark, "env string", ["own", None]), {"env": "prod"}, time_tag="seen", now="2024-03-05"
+    )
     assert rows_of(tagged) == [("own", utc(2024, 3, 5)), ("prod", utc(2024, 3, 5))]
 
 
@@ -53,7 +60,9 @@ def test_filter_sees_the_text_of_any_type(nested):
 
 def test_sanitize_names_at_every_depth(spark):
     awkward = frame(spark, "`a-b` int, `A.b` struct<`9`:map<string,int>>", [(1, {"9": {"_x y": 2}})])
-    assert fields.sanitize_names(awkward).toArrow().to_pylist(maps_as_pydicts="strict") == [{"a_b": 1, "A_b_1": {"K9": {"x_y": 2}}}]
+    assert fields.sanitize_names(awkward).toArrow().to_pylist(maps_as_pydicts="strict") == [
+        {"a_b": 1, "A_b_1": {"K9": {"x_y": 2}}}
+    ]
 
 
 def test_conform_typed_columns(spark):
@@ -65,7 +74,11 @@ def test_conform_typed_columns(spark):
 def test_first_route_wins_and_only_strings_and_numbers_match(spark):
     rows = frame(spark, "text string, number double, flag boolean", [("ab", 7.0, True), (None, 17.5, False)])
     routes = {"b": "first", "ab": "second", "7": "seven", "true": "never"}
-    expected = {("text", "contains"): ["first", "rest"], ("number", "equal"): ["seven", "rest"], ("flag", "equal"): ["rest"] * 2}
+    expected = {
+        ("text", "contains"): ["first", "rest"],
+        ("number", "equal"): ["seven", "rest"],
+        ("flag", "equal"): ["rest"] * 2,
+    }
     for (key, match), sinks in expected.items():
         assert values_of(route(rows, Router(key, routes, "rest", match)), ROUTE) == sinks
     with pytest.raises(SettingError):
@@ -90,7 +103,11 @@ def test_text_operators_on_a_nested_field(spark, operator, options, expected):
 
 
 def test_convert_between_json_and_nested_types(spark):
-    given = frame(spark, "a array<string>, o string, m string", [(["1", " 2.9"], '{"n":"3","on":1}', '{"k":1.5}'), (["x"], "[]", None)])
+    given = frame(
+        spark,
+        "a array<string>, o string, m string",
+        [(["1", " 2.9"], '{"n":"3","on":1}', '{"k":1.5}'), (["x"], "[]", None)],
+    )
     types = {"a": "array<int>", "o": "struct<n:bigint, on:boolean>", "m": "map<string,string>"}
     converted = values.convert(track_errors(given), types)
     assert rows_of(converted.select(*types)) == [([1, 2], {"n": 3, "on": True}, {"k": "1.5"}), (None, None, None)]

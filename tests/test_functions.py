@@ -87,8 +87,8 @@ def test_json_must_be_exactly_one_value(spark):
 
 def test_quick_json_reading_never_differs_from_the_exact_one(spark):
     rng = random.Random(3)
-    values = '1 -0 1.0 1e400 1e7 99999999999999999999 "1" "" "x" "true" "NaN" "[" true null [] [{}] {} {"s":"y"} {"s":2}'.split()
-    values.append('"2024-02-29T00:00:00Z"')
+    values = '1 -0 1.0 1e400 1e7 99999999999999999999 "1" "" "x" "true" "NaN" "[" true null [] [{}] {}'.split()
+    values += ['{"s":"y"}', '{"s":2}', '"2024-02-29T00:00:00Z"']
 
     def line():
         members = ",".join(f'"{rng.choice("sSldbto")}":{rng.choice(values)}' for _ in range(rng.randint(0, 3)))
@@ -96,7 +96,9 @@ def test_quick_json_reading_never_differs_from_the_exact_one(spark):
 
     schema = as_struct("s string, l bigint, d double, b boolean, t timestamp, o struct<s:string>")
     exact = F.transform(jsons.objects(F.col("value")), lambda each: jsons.exact(each, schema))
-    both = frame(spark, "value string", [line() for _ in range(3000)]).select("value", jsons.typed_objects(F.col("value"), schema), exact)
+    both = frame(spark, "value string", [line() for _ in range(3000)]).select(
+        "value", jsons.typed_objects(F.col("value"), schema), exact
+    )
     assert [row for row in rows_of(both) if row[1] != row[2]] == []
 
 
@@ -125,5 +127,9 @@ def test_repeated_parameters_are_joined_in_order(spark):
 
 
 def test_addresses_convert_both_ways(spark):
-    check(spark, network.ip_to_number, {"255.255.255.255": 2**32 - 1, "001.0.0.02": 2**24 + 2, "1.2.3.256": None, "::1": None})
+    check(
+        spark,
+        network.ip_to_number,
+        {"255.255.255.255": 2**32 - 1, "001.0.0.02": 2**24 + 2, "1.2.3.256": None, "::1": None},
+    )
     check(spark, network.number_to_ip, {-1: "255.255.255.255", 2**32 + 258: "0.0.1.2"}, "bigint")

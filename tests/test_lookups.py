@@ -23,12 +23,18 @@ def no_broadcast(spark):
 @pytest.mark.parametrize("broadcast_bytes", [lookups.BROADCAST_BYTES, 0])
 def test_ranges_equal_binary_search_whether_or_not_they_are_broadcast(no_broadcast, broadcast_bytes):
     rng, crowded = random.Random(2), 10 << 24
-    ends = sorted({-5, 0, crowded - 1, *rng.sample(range(crowded, crowded + 70_000), 900), *rng.sample(range(2**30), 50)})
+    ends = sorted(
+        {-5, 0, crowded - 1, *rng.sample(range(crowded, crowded + 70_000), 900), *rng.sample(range(2**30), 50)}
+    )
     probes = [2**32 - 1, *(end + step for end in ends[1:] for step in (0, 1)), *rng.sample(range(2**30), 200)]
     ranges = frame(no_broadcast, "ip_end bigint, city string", [(end, str(end)) for end in ends])
-    rows = frame(no_broadcast, "ip string, city bigint", [(str(ipaddress.IPv4Address(probe)), probe) for probe in probes])
+    rows = frame(
+        no_broadcast, "ip string, city bigint", [(str(ipaddress.IPv4Address(probe)), probe) for probe in probes]
+    )
     located = lookups.enrich_ip(rows, "ip", ranges, broadcast_bytes=broadcast_bytes).select("city", "ip_city")
-    assert_same_rows(located, [(probe, str(ends[bisect_left(ends, probe)]) if probe <= ends[-1] else None) for probe in probes])
+    assert_same_rows(
+        located, [(probe, str(ends[bisect_left(ends, probe)]) if probe <= ends[-1] else None) for probe in probes]
+    )
     assert ("BroadcastHashJoin" in plan_of(located)) == bool(broadcast_bytes)
 
 
@@ -50,9 +56,16 @@ def test_dictionary_misses_change_nothing(spark, broadcast_bytes):
 
 
 def test_user_agent_rules_apply_in_order_in_batches_and_streams(spark, tmp_path):
-    rules = frame(spark, RULE, [(2, "agent", r"(\w+)/(\d+)", None, None), (1, "agent", r"Silk'?(x)?", "${a} $1\\", None)])
+    rules = frame(
+        spark, RULE, [(2, "agent", r"(\w+)/(\d+)", None, None), (1, "agent", r"Silk'?(x)?", "${a} $1\\", None)]
+    )
     agents = ["Glint/7 Silk'", "Glint/7", "nothing", None]
-    expected = [(agents[0], "${a} \\", None, "Other"), (agents[1], "Glint", "7", "Other"), ("nothing", "Other", None, "Other"), (None,) * 4]
+    expected = [
+        (agents[0], "${a} \\", None, "Other"),
+        (agents[1], "Glint", "7", "Other"),
+        ("nothing", "Other", None, "Other"),
+        (None,) * 4,
+    ]
     shown = ["ua", "ua_family", "ua_major", "os_family"]
     assert_same_rows(lookups.enrich_user_agent(frame(spark, "ua string", agents), "ua", rules).select(shown), expected)
 

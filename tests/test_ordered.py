@@ -17,13 +17,18 @@ from tests.support import assert_same_rows, frame, rows_of
 @pytest.mark.parametrize("block_rows", [1, 7, 10_000])
 def test_blocks_equal_one_window(spark, block_rows):
     rng = random.Random(block_rows)
-    rows = [(rng.choice(["hot", "hot", "a", None]), n, rng.choice([None, *range(9)])) for n in rng.sample(range(-99, 400), 200)]
+    rows = [
+        (rng.choice(["hot", "hot", "a", None]), n, rng.choice([None, *range(9)]))
+        for n in rng.sample(range(-99, 400), 200)
+    ]
     given, ordering = frame(spark, "key string, n bigint, v bigint", rows), Ordering.by_number(["key"], "n", block_rows)
     result = ordered.with_previous(given, ordering, ["v"])
     result = ordered.with_running_sum(result, ordering, F.zeroifnull("v"), "sum")
     result = ordered.with_earlier_max(result, ordering, "v", "max")
     window = Window.partitionBy("key").orderBy("n")
-    figures = F.lag(F.struct("v")).over(window), F.sum(F.zeroifnull("v")).over(window), F.max("v").over(ordered.before(window))
+    figures = F.lag(F.struct("v")).over(window), F.sum(F.zeroifnull("v")).over(window), F.max("v").over(
+        ordered.before(window)
+    )
     assert_same_rows(result.drop(ordered.BLOCK), rows_of(given.select("*", *figures)))
 
 
@@ -31,7 +36,9 @@ def sequential_records(rows, max_lines, max_bytes):
     for path, own in grouped(sorted(rows), lambda row: row[0]):
         records = []
         for _, _, text in own:
-            full = records and (len(records[-1]) == max_lines or len("\n".join(records[-1]).encode()) > (max_bytes or 1e9))
+            full = records and (
+                len(records[-1]) == max_lines or len("\n".join(records[-1]).encode()) > (max_bytes or 1e9)
+            )
             if not records or full or text.startswith("H"):
                 records.append([])
             records[-1].append(text)
@@ -48,7 +55,9 @@ def test_records_equal_sequential_assembly(spark, max_lines, max_bytes):
         for number in rng.sample(range(300), 120)
     ]
     given = frame(spark, "file_path string, line_no bigint, line_text string", rows)
-    records = assemble_multiline(given, "^H", Ordering.by_number(["file_path"], "line_no", 11), max_lines=max_lines, max_bytes=max_bytes)
+    records = assemble_multiline(
+        given, "^H", Ordering.by_number(["file_path"], "line_no", 11), max_lines=max_lines, max_bytes=max_bytes
+    )
     assert_same_rows(records, sequential_records(rows, max_lines, max_bytes))
 
 
@@ -61,7 +70,9 @@ def test_tree_totals_in_memory_and_by_joins(spark, task_rows):
         "random": {node: rng.choice([None, node, *range(70)]) for node in range(60)},
         "small": {1: 2, 2: 1, 3: 2, 2**62 + 1: 2**62, 2**62: None},
     }
-    rows = [(group, node, parent, 1, node % 1000 / 4) for group, links in parents.items() for node, parent in links.items()]
+    rows = [
+        (group, node, parent, 1, node % 1000 / 4) for group, links in parents.items() for node, parent in links.items()
+    ]
 
     def members(links, root):
         found = {root}

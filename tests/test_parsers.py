@@ -24,7 +24,9 @@ def test_raw_lines_stay_unchanged(spark):
 
 def test_delimited_cells_take_defaults_and_know_no_quoting(spark):
     given = lines(spark, '"a||\xa01 ||2024-02-29 08:00:00', "||||", "a||x||", "a||1")
-    parsed = parsers.parse_delimited(given, "s string, n int, t timestamp", sep="||", times=TimeReader(tz="+08:00"), now="2024-03-05")
+    parsed = parsers.parse_delimited(
+        given, "s string, n int, t timestamp", sep="||", times=TimeReader(tz="+08:00"), now="2024-03-05"
+    )
     assert fields(parsed) == [
         ('"a', 1, utc(2024, 2, 29), None),
         ("", 0, utc(2024, 3, 5), None),
@@ -58,7 +60,9 @@ def test_access_format_variables_end_at_the_next_literal(spark):
     assert fields(parsed) == [("a b", 0, "c", None), (None, None, None, "[a]^1|c d")]
 
 
-@pytest.mark.parametrize("log_format, schema", [("no variables", None), ("$a$b", None), ("$a $a", None), ("$a", "b int")])
+@pytest.mark.parametrize(
+    "log_format, schema", [("no variables", None), ("$a$b", None), ("$a $a", None), ("$a", "b int")]
+)
 def test_bad_access_formats_are_refused(spark, log_format, schema):
     with pytest.raises(SettingError):
         parsers.parse_access_log(lines(spark), log_format, schema)
@@ -66,7 +70,11 @@ def test_bad_access_formats_are_refused(spark, log_format, schema):
 
 def test_json_lines_give_a_row_per_object_and_count_empty_arrays(spark):
     given = lines(spark, '[{"id":1493797500346428926},{"id":"2"}]', "[]", "[{},3]")
-    assert fields(parsers.parse_json_lines(given, "id bigint")) == [(0, 1493797500346428926, None), (1, None, None), (0, None, "[{},3]")]
+    assert fields(parsers.parse_json_lines(given, "id bigint")) == [
+        (0, 1493797500346428926, None),
+        (1, None, None),
+        (0, None, "[{},3]"),
+    ]
     tracked = parsers.parse_json_lines(track_errors(given), "id bigint")
     assert values_of(list_errors(tracked), "input") == ["[]", "[{},3]"]
     assert dry_run(tracked) == {"rows": 4, "errors": 2}
@@ -91,11 +99,16 @@ def test_syslog_can_be_held_to_one_rfc(spark):
 
 
 def test_app_log_headers_can_be_chosen(spark):
-    given = lines(spark, "api 2024/02/29 13:05:09 main.go:7: first", "  more", "api 2024/02/29 13:05:10 main.go:8: next")
+    given = lines(
+        spark, "api 2024/02/29 13:05:09 main.go:7: first", "  more", "api 2024/02/29 13:05:10 main.go:8: next"
+    )
     parsed = log_formats.parse_app_log(given, headers=["time", "location"], prefix="api", tz="+08:00", policy=DROP)
     assert_same_rows(
         parsed.select("logged_at", "location", "log"),
-        [(utc(2024, 2, 29, 5, 5, 9), "main.go:7:", "first\n  more"), (utc(2024, 2, 29, 5, 5, 10), "main.go:8:", "next")],
+        [
+            (utc(2024, 2, 29, 5, 5, 9), "main.go:7:", "first\n  more"),
+            (utc(2024, 2, 29, 5, 5, 10), "main.go:8:", "next"),
+        ],
     )
 
 
@@ -127,7 +140,9 @@ def test_a_parser_that_returns_the_wrong_type_fails_only_that_line(spark):
 
 
 def test_preview_takes_the_first_distinct_lines_across_files(spark):
-    given = lines(spark, "c", "d", path="b.log").union(lines(spark, " ", "b", start=9_999)).union(lines(spark, "b", start=10_000))
+    given = lines(spark, "c", "d", path="b.log").union(
+        lines(spark, " ", "b", start=9_999)
+    ).union(lines(spark, "b", start=10_000))
     assert rows_of(preview(given, [], n=2).select("sample_no", "raw")) == [(1, "b"), (2, "c")]
     with pytest.raises(SettingError):
         preview(given, [], n=101)

@@ -34,13 +34,21 @@ def test_a_failed_or_repeated_batch_leaves_a_table_as_it_was(spark, tmp_path):
 def test_totals_skip_replays_and_keep_absent_keys(spark, tmp_path):
     totals = TotalsTable(str(tmp_path / "t"), ["k"], {"sum": "v"}, count="n")
     batches = {"b": [("x", 1), (None, None)], "a": [(None, None), ("y", 2), ("y", 3)]}
-    assert [totals.upsert(frame(spark, "k string, v bigint", batches[name]), name) for name in "bab"] == [True, True, False]
+    assert [
+        totals.upsert(frame(spark, "k string, v bigint", batches[name]), name) for name in "bab"
+    ] == [True, True, False]
     assert_same_rows(totals.read(spark), [("x", 1, 1), (None, 2, None), ("y", 2, 5)])
 
 
 def test_an_evolving_table_keeps_types_and_old_rows(spark, tmp_path):
-    for batch_id, texts in [(0, ['{"n":null}', '{"n":1}']), (0, ['{"replay":1}']), (1, ['{"n":"2","N":true}', '{"n":2.5}'])]:
-        EvolvingTable(str(tmp_path / "t")).append(parse_json_lines(lines(spark, *texts), policy=DROP), batch_id, ["line_no"], stamp=True)
+    for batch_id, texts in [
+        (0, ['{"n":null}', '{"n":1}']),
+        (0, ['{"replay":1}']),
+        (1, ['{"n":"2","N":true}', '{"n":2.5}']),
+    ]:
+        EvolvingTable(str(tmp_path / "t")).append(
+            parse_json_lines(lines(spark, *texts), policy=DROP), batch_id, ["line_no"], stamp=True
+        )
     table = EvolvingTable(str(tmp_path / "t"))
     assert_same_rows(table.read(spark).select("n", "N_1"), [(None, None), (1, None), (2, True), (None, None)])
     assert_same_rows(table.profile(spark), [("n", "long", 2, 1), ("N", "bool", 1, 0)])
@@ -51,7 +59,9 @@ def test_an_evolving_table_keeps_types_and_old_rows(spark, tmp_path):
 def test_dated_files(spark, tmp_path):
     rows = frame(spark, "at string, raw string", [("2024-02-29T23:30:00-01:00", "a"), ("never", "b")])
     for _ in range(2):
-        files.write_files(rows, str(tmp_path / "out"), time="at", granularity="hour", raw="raw", partitions=1, now="2024-03-05")
+        files.write_files(
+            rows, str(tmp_path / "out"), time="at", granularity="hour", raw="raw", partitions=1, now="2024-03-05"
+        )
     written = {path.parent.name: path.read_text() for path in tmp_path.glob("out/*/part*")}
     assert written == {"hour=2024-03-01-00": "a\n", "hour=2024-03-05-00": "b\n"}
 
@@ -74,7 +84,15 @@ def test_insert_statements(spark):
 
 def test_points_are_sorted_escaped_and_need_a_field(spark, spool):
     schema = "z string, a string, n bigint, x double, s string, t timestamp"
-    rows = frame(spark, schema, [("a b,=", "", 1, 2.0, '"\\', utc(1970, 1, 1, 0, 0, 1)), ("z", "a", None, None, None, None), (None, "a", 2, None, None, None)])
+    rows = frame(
+        spark,
+        schema,
+        [
+            ("a b,=", "", 1, 2.0, '"\\', utc(1970, 1, 1, 0, 0, 1)),
+            ("z", "a", None, None, None, None),
+            (None, "a", 2, None, None, None),
+        ],
+    )
     points.write_line_protocol(rows, spool, "my m", tags=["z", "a"], fields=["x", "s", "n"], time="t")
     assert sorted(values_of(spool.read_lines(spark), "line")) == [
         r"my\ m,a=a n=2i",
@@ -82,9 +100,13 @@ def test_points_are_sorted_escaped_and_need_a_field(spark, spool):
     ]
 
 
-@pytest.mark.parametrize("strategy, name", [("plain", "i"), ("year", "i-2025"), ("month", "i-2025.01"), ("day", "i-2025.01.01")])
+@pytest.mark.parametrize(
+    "strategy, name", [("plain", "i"), ("year", "i-2025"), ("month", "i-2025.01"), ("day", "i-2025.01.01")]
+)
 def test_index_names_follow_the_send_time(spark, strategy, name):
-    (payload,) = values_of(search.bulk_payloads(spark.range(1), "i", strategy=strategy, tz="+08:00", now="2024-12-31 20:00"))
+    (payload,) = values_of(
+        search.bulk_payloads(spark.range(1), "i", strategy=strategy, tz="+08:00", now="2024-12-31 20:00")
+    )
     assert list(map(json.loads, payload.split("\n"))) == [{"index": {"_index": name}}, {"id": 0}]
 
 

@@ -24,7 +24,9 @@ def test_name_rules_folders_and_compression(spark, tmp_path):
     found = read_logs(spark, LogFiles(str(root), ["host"], ignore_glob="web*"))
     plain = [(*place, text) for place in (("h1", "a b.log"), ("h2", "deep/c%41.log")) for text in ("one", "two")]
     assert_same_rows(found, [*plain, ("h2", "old.log.gz", "packed")])
-    assert values_of(tag_source(spark.read.text(str(root / "h1/web.log"))), "log_source")[0].endswith("my logs+%/h1/web.log")
+    assert values_of(
+        tag_source(spark.read.text(str(root / "h1/web.log"))), "log_source"
+    )[0].endswith("my logs+%/h1/web.log")
 
 
 def test_lines_keep_their_order_across_splits_and_pieces(spark, tmp_path):
@@ -62,7 +64,12 @@ def test_archives_are_unpacked_whole_or_not_at_all(spark, tmp_path):
     with zipfile.ZipFile(archive, "w") as packed:
         packed.writestr("1", "a\n\nb")
         packed.writestr("2", "c")
-    contents = {"x.zip": archive.getvalue(), "unlabelled": gzip.compress(b"d"), "cut": gzip.compress(b"e")[:-3], "plain.gz": b"f"}
+    contents = {
+        "x.zip": archive.getvalue(),
+        "unlabelled": gzip.compress(b"d"),
+        "cut": gzip.compress(b"e")[:-3],
+        "plain.gz": b"f",
+    }
     for name, content in contents.items():
         write_text(tmp_path / name, content)
     found = payloads.explode_lines(payloads.read_archives(spark, str(tmp_path)))

@@ -42,7 +42,11 @@ def test_a_stop_between_two_sinks_leaves_no_gaps_or_repeats(spark, tmp_path, out
     inbox, first, second = Inbox(spark, tmp_path, "v string"), output.table("first"), output.table("second")
     router = Router("v", {"a": "first"}, "second") if routed else None
     with pytest.raises(StreamingQueryException):
-        ingest(inbox.add("a", "b"), fan_out({"first": stopping_after(first.append), "second": second.append}, router), output.checkpoint)
+        ingest(
+            inbox.add("a", "b"),
+            fan_out({"first": stopping_after(first.append), "second": second.append}, router),
+            output.checkpoint,
+        )
     ingest(inbox.add("c"), fan_out({"first": first.append, "second": second.append}, router), output.checkpoint)
     assert_same_rows(first.read(spark, "v string"), zip("a" if routed else "abc"))
     assert_same_rows(second.read(spark, "v string"), zip("bc" if routed else "abc"))
@@ -56,7 +60,9 @@ def test_routes_to_unknown_sinks_are_refused():
 def test_replays_are_dropped_across_batches_and_then_forgotten(spark, tmp_path, output):
     inbox = Inbox(spark, tmp_path, "id int, arrived timestamp")
     for rows in ([(1, at(0)), (1, at(0))], [(1, at(0)), (2, at(0))], [(3, at(60))]):
-        query = ingest_to_files(aggregates.drop_replays(inbox.add(*rows), ["id"], "arrived"), output.path("t"), output.checkpoint)
+        query = ingest_to_files(
+            aggregates.drop_replays(inbox.add(*rows), ["id"], "arrived"), output.path("t"), output.checkpoint
+        )
     assert_same_rows(output.table("t").read(spark, "id int"), [(1,), (2,), (3,)])
     assert query.lastProgress.stateOperators[0].numRowsTotal == 1
 
@@ -72,7 +78,9 @@ def test_running_totals_count_a_repeated_batch_once(spark, tmp_path, output):
         totals = aggregates.accumulate(inbox.add(("a", 2)), ["k"], {"total": "v"})
         ingest(totals, stopping_after(changes.append), output.checkpoint, output_mode="update")
     run(inbox.add(("a", 4)))
-    assert_same_rows(aggregates.current_totals(spark, changes, ["k"], "k string, total bigint"), [("a", 7), ("b", None)])
+    assert_same_rows(
+        aggregates.current_totals(spark, changes, ["k"], "k string, total bigint"), [("a", 7), ("b", None)]
+    )
     assert rows_of(changes.read_batch(spark, 1)) == [("a", 3)]
 
 
@@ -84,11 +92,15 @@ def test_periods_close_by_arrival_time_whatever_a_wrong_clock_says(spark, tmp_pa
     ]
     for rows, emitted in waves:
         ingest_to_files(aggregates.period_stats_stream(inbox.add(*rows), ["k"]), output.path("t"), output.checkpoint)
-        assert rows_of(output.table("t").read(spark, "k string, period_start timestamp, average double, sample_count bigint")) == emitted
+        assert rows_of(
+            output.table("t").read(spark, "k string, period_start timestamp, average double, sample_count bigint")
+        ) == emitted
 
 
 def test_open_records_survive_restarts_failures_and_repeated_lines(spark, tmp_path, output):
-    inbox, assembler = Inbox(spark, tmp_path, LINES), RecordAssembler("^H", output.table("records"), output.table("open"))
+    inbox, assembler = Inbox(spark, tmp_path, LINES), RecordAssembler(
+        "^H", output.table("records"), output.table("open")
+    )
     ingest(inbox.add(("a", 2, "H1"), ("a", 1, "orphan"), ("b", 1, "H9")), assembler, output.checkpoint)
     assert rows_of(assembler.records.read(spark, RECORD_SCHEMA)) == [("a", 1, 1, "orphan")]
     with pytest.raises(StreamingQueryException):
@@ -126,4 +138,6 @@ def test_rates_bridge_batches_and_ignore_stale_and_repeated_samples(spark, tmp_p
     first = [("a", at(0), at(0), 0), ("a", at(2), at(2), 240)]
     for rows in (first, [*first, ("a", at(1), at(3), 999), ("a", at(200), at(200), 7)]):
         ingest(inbox.add(*rows), follower, output.checkpoint)
-    assert_same_rows(follower.results.read(spark).drop("batch"), [("a", at(2), "n", 240, 2), ("a", at(200), "n", None, None)])
+    assert_same_rows(
+        follower.results.read(spark).drop("batch"), [("a", at(2), "n", 240, 2), ("a", at(200), "n", None, None)]
+    )

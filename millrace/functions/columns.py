@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import operator
+import re
 from collections.abc import Callable, Iterable, Mapping
 from datetime import datetime, timezone
 from functools import reduce
@@ -21,6 +22,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def sql_text(value: str | None) -> str:
+    """A SQL string literal. ``$`` is escaped as well, or ``${...}`` would be read as a setting."""
+    return "null" if value is None else "'" + re.sub(r"[\\'$]", lambda sign: f"\\u{ord(sign[0]):04x}", value) + "'"
+
+
 def any_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.or_, list(conditions) or [F.lit(False)])
 

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from millrace.functions import jsons, network, regex
-from millrace.functions.columns import quoted, with_pinned
+from millrace.functions.columns import quoted, sql_text, with_pinned
 from millrace.functions.text import empty_to_null
 from millrace.operators import paths
 from millrace.operators.errors import note_error
@@ -182,11 +181,11 @@ def enrich_user_agent(
 
 def _apply_rules(agents: DataFrame, kind: str, rules: Sequence[Row], details: bool) -> DataFrame:
     patterns = [regex.prepare(rule.regex_text).text for rule in rules]
-    tests = " ".join(f"when _agent rlike {_sql_text(pattern)} then {index}" for index, pattern in enumerate(patterns))
+    tests = " ".join(f"when _agent rlike {sql_text(pattern)} then {index}" for index, pattern in enumerate(patterns))
     chosen = with_pinned(agents, "_rule", F.expr(f"case when _agent is null then cast(null as int) {tests} end"))
 
     def of_rule(values: Iterable[str | None]) -> Column:
-        return F.expr(f"get(cast(array({', '.join(map(_sql_text, values))}) as array<string>), _rule)")
+        return F.expr(f"get(cast(array({', '.join(map(sql_text, values))}) as array<string>), _rule)")
 
     # Empty groups are appended, so that a group which a rule lacks reads as empty.
     pattern = of_rule(f"(?:{each})()()()()()" for each in patterns)
@@ -204,11 +203,6 @@ def _apply_rules(agents: DataFrame, kind: str, rules: Sequence[Row], details: bo
     return chosen.withColumns({f"{prefix}_{name}": value for name, value in columns.items()}).drop("_rule")
 
 
-def _sql_text(value: str | None) -> str:
-    """A SQL string literal. ``$`` is escaped as well, or ``${...}`` would be read as a setting."""
-    return "null" if value is None else "'" + re.sub(r"[\\'$]", lambda sign: f"\\u{ord(sign[0]):04x}", value) + "'"
-
-
 # --- ledgers and inherited tags ---
 
 

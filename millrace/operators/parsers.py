@@ -198,11 +198,24 @@ def access_log_pattern(log_format: str) -> str:
     return "".join([*pieces, "$"])
 
 
-def parse_access_log(df: DataFrame, log_format: str, schema: Schema | None = None, **options) -> DataFrame:
+def find_log_format(server_config: str, name: str) -> str:
+    """The format that a ``log_format`` directive defines under ``name`` in the text of an nginx configuration."""
+    piece = r"""'([^']*)'|"((?:[^"\\]|\\.)*)\""""
+    directive = rf"^[^#\n]*\blog_format\s+{re.escape(name)}\s+(?:escape=\w+\s+)?((?:(?:{piece})\s*)+);"
+    found = re.search(directive, server_config, re.MULTILINE)
+    require(found, f"the configuration has no log_format {name!r}")
+    return "".join(single or double.replace('\\"', '"') for single, double in re.findall(piece, found[1]))
+
+
+def parse_access_log(
+    df: DataFrame, log_format: str, schema: Schema | None = None, *, format_name: str | None = None, **options
+) -> DataFrame:
     """Parse lines that wholly match a format such as ``$remote_addr [$time_local] "$request"``.
 
-    Takes the options of :func:`parse_regex`.
+    With ``format_name``, ``log_format`` is a whole server configuration in which that format is looked
+    up. Takes the options of :func:`parse_regex`.
     """
+    log_format = find_log_format(log_format, format_name) if format_name else log_format
     return parse_regex(df, access_log_pattern(log_format), schema, **options)
 
 

@@ -13,8 +13,18 @@ from millrace.operators.aggregates import accumulate_by_time
 from millrace.operators.errors import failed_at, track_errors
 from millrace.operators.expand import expand_array, flatten_json_cell
 from millrace.operators.multiline import assemble_multiline
-from millrace.operators.parsers import DROP, LINE, Policy, parse_delimited, parse_logfmt, parse_regex, split_rejects
+from millrace.operators.parsers import (
+    DROP,
+    LINE,
+    Policy,
+    parse_delimited,
+    parse_json_lines,
+    parse_logfmt,
+    parse_regex,
+    split_rejects,
+)
 from millrace.operators.templates import mine_templates, statement_shape
+from millrace.operators.values import k8s_tags, trim
 from millrace.plans.inputs import LINE_KEY, REQUEST_CELLS, service_lines
 from millrace.plans.output import Output
 from millrace.sources.files import is_log_file
@@ -75,6 +85,13 @@ def logfmt_parse(spark: SparkSession, data_dir: str, output: str | None = None)
     return fields.withColumns(logfmt.guess_type(F.col("field_text")))
 
 
+def container_event_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The JSON lines that container runtimes write, as typed events with their pod, namespace and container."""
+    lines = service_lines(spark, data_dir, "container").distinct()
+    events = parse_json_lines(lines, "time timestamp, stream string, log string")
+    return k8s_tags(trim(events, "log", "\r\n", place="suffix")).withColumnRenamed("time", "logged_at")
+
+
 def named_group_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """A database server's log, parsed by a named-group expression, with its raw text and a cluster label."""
     return parse_regex(

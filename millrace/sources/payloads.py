@@ -21,6 +21,7 @@ from millrace.session import configure
 from millrace.settings import require_one_of
 
 LEGACY_CHARSETS = ("GBK", "GB18030", "ISO-8859-1")
+_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 _GZIP_MAGIC = b"\x1f\x8b"
 _NEXT_VISIBLE = re.compile(f"[^{WHITE_SPACE}]")
 
@@ -86,9 +87,13 @@ def explode_lines(unpacked: DataFrame, new: str = "line_text") -> DataFrame:
     return unpacked.withColumn(new, F.explode_outer(lines)).where(F.col("damaged") | has_text(new)).drop("texts")
 
 
-def read_archives(spark: SparkSession, path: str) -> DataFrame:
-    """One row per object under ``path``, unpacked as by :func:`unpack`: ``origin``, ``texts`` and ``damaged``."""
-    objects = configure(spark).read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+def read_archives(spark: SparkSession, path: str, *, follow: bool = False) -> DataFrame:
+    """One row per object under ``path``, unpacked as by :func:`unpack`: ``origin``, ``texts`` and ``damaged``.
+
+    With ``follow`` this is a stream of the objects as they appear.
+    """
+    reader = configure(spark).readStream if follow else configure(spark).read
+    objects = reader.load(path, "binaryFile", _BINARY_FILE, recursiveFileLookup="true")
     unpacked = unpack(objects, "content", packing_of(F.col("path"), F.col("content")))
     return unpacked.select(F.col("path").alias("origin"), "texts", "damaged")
 

@@ -75,14 +75,17 @@ class Storage:
         self.rename(draft, target)
         return True
 
-    def read_json(self, location: str) -> Any:
+    def read_text(self, location: str) -> str:
         system, path = self._resolve(location)
         stream = system.open(path)
         try:
-            return json.loads(stream.readAllBytes())
+            return stream.readAllBytes().decode()
         finally:
             stream.close()
 
+    def read_json(self, location: str) -> Any:
+        return json.loads(self.read_text(location))
+
     def write_json(self, location: str, value: Any) -> None:
         system, path = self._resolve(location)
         stream = system.create(path, False)

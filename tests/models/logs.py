@@ -14,13 +14,16 @@ from tests.models.basics import (
     grouped,
     integer,
     is_ignored,
+    json_string,
     json_text,
     load_json,
     log_rows,
     match,
     moment,
+    objects_in,
     pairs_in,
     pick,
+    rfc3339,
     trim,
 )
 
@@ -109,6 +112,21 @@ def logfmt_parse(tables):
             yield *pick(row, KEY), key, text, kind, decimal(text), TRUTH.get(text)
 
 
+def container_tags(path):
+    parts = path.rsplit("/", 1)[-1].removesuffix(".log").split("_", 2)
+    return (*parts[:2], *parts[2].rpartition("-")[::2]) if len(parts) == 3 else [None] * 4
+
+
+def container_event_parse(tables):
+    for row in log_rows(tables, "container"):
+        found, tags = objects_in(row["line_text"]), container_tags(row["file_path"])
+        if found is None:
+            yield *pick(row, KEY), 0, None, None, None, row["line_text"], *tags
+        for number, event in enumerate(found or ()):
+            stream, log = json_string(event.get("stream")), json_string(event.get("log"))
+            yield *pick(row, KEY), number, rfc3339(event.get("time")), stream, log and log.rstrip("\r\n"), None, *tags
+
+
 def _trimmed(tables, kind):
     return [(pick(row, KEY), trim(row["line_text"])) for row in log_rows(tables, kind, distinct=False)]
 

@@ -126,6 +126,15 @@ def test_expanded_names_avoid_existing_ones(spark):
     assert rows_of(expanded) == [([1, 2], 9, 1, 2), (None, 8, None, None)]
 
 
+def test_map_keys_are_discovered_and_typed_and_none_is_lost(spark):
+    given = frame(
+        spark, "m map<string,string>", [{"n": "1", "ok": "t", "s": "2"}, {"n": ".5", "ok": "F", "s": "x", "rare": "r"}]
+    )
+    assert rows_of(expand.expand_map(given, "m")) == [(1.0, True, None, "2"), (0.5, False, "r", "x")]
+    assert rows_of(expand.expand_map(given, "m", max_keys=3))[1] == ({"rare": "r"}, 0.5, False, "x")
+    assert rows_of(expand.expand_map(given, "m", ["n"])) == [("1",), (".5",)]
+
+
 def test_only_selected_url_parameters_are_kept(spark):
     expanded = expand.url_params(frame(spark, "u string", ["http://h:1/p%20?a=1&b=2"]), "u", select=["a", "c"])
     assert rows_of(expanded.drop("u")) == [("h:1", "/p ", {"a": "1"}, "1", None)]

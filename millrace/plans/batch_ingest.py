@@ -35,9 +35,9 @@ def load_audit_trails(objects: DataFrame, output: Output) -> None:
     if runs and not output.table("events").has_batch(spark, runs):
         _load_listed_objects(objects, ledger.read_batch(spark, runs, entry), output, runs)
 
-    unseen = skip_ingested(objects, ledger.read(spark, entry), ["origin"])
     first_upload = F.min_by("payload_id", F.struct("received_at", "payload_id")).alias("payload_id")
-    with cached(unseen.groupBy("origin").agg(first_upload)) as listed:
+    uploads = objects.groupBy("origin").agg(first_upload)
+    with cached(skip_ingested(uploads, ledger.read(spark, entry), ["origin"])) as listed:
         if listed.count():
             ledger.append(listed, runs + 1)
             _load_listed_objects(objects, ledger.read_batch(spark, runs + 1, entry), output, runs + 1)

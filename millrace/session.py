@@ -22,6 +22,8 @@ REQUIRED_SETTINGS = {
 DEFAULT_SETTINGS = {
     # HotSpot never compiles a longer method, and fusing a parser with many fields would make one.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Splits a join's hot key even if the aggregation after it then needs a (small) shuffle of its own.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Lets small cached results be coalesced, so that they are not written as many tiny files.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
@@ -93,6 +95,15 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
+@contextmanager
+def cached_compactly(df: DataFrame, partition_bytes: int = 4 * 1024 * 1024) -> Iterator[DataFrame]:
+    """Compute ``df`` now and merge its tiny partitions, or each of several sinks would write a file for every one."""
+    with cached(df):
+        df.write.format("noop").mode("append").save()
+        size = df.select("*")._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+        yield df.coalesce(min(size // partition_bytes + 1, 2**31 - 1))
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared folder, so that it outlives any executor."""
     shared_folder(df.sparkSession)

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -25,11 +28,24 @@ def drop_replays(
     memory follows the data's own clock, which suits backfills. Rows must then come in that order,
     give or take ``delay``: an older one counts as a replay.
     """
-    if arrival is None:
-        return drop_replays(
-            stream.withColumn("_seen_at", F.current_timestamp()), keys, "_seen_at", delay
-        ).drop("_seen_at")
-    return stream.withWatermark(arrival, delay).dropDuplicatesWithinWatermark(list(keys))
+    thinned = stream.where(_first_in_chunk(keys))
+    timed = thinned.withColumn("_seen_at", F.col(arrival) if arrival else F.current_timestamp())
+    return timed.withWatermark("_seen_at", delay).dropDuplicatesWithinWatermark(list(keys)).drop("_seen_at")
+
+
+def _first_in_chunk(keys: Sequence[str]) -> Column:
+    """Whether no earlier row of the same Arrow batch has these ``keys``.
+
+    Spark's streaming deduplication has no map-side step, so all copies of a row would go to one task.
+    Only the keys pass through Python.
+    """
+
+    def mark(*columns: pa.Array) -> pa.Array:
+        rows = pa.array(np.arange(len(columns[0])))
+        groups = pa.table([*columns, rows], [*keys, "_row"]).group_by(list(keys), use_threads=False)
+        return pc.is_in(rows, groups.aggregate([("_row", "min")])["_row_min"])
+
+    return F.arrow_udf(mark, T.BooleanType()).asNondeterministic()(*keys)
 
 
 def accumulate_stream(

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from millrace.functions import jsons
 from millrace.operators.errors import count_errors, track_errors
 from millrace.operators.routing import ROUTE, Router, route
-from millrace.session import cached
+from millrace.session import cached_compactly
 from millrace.storage import Storage
 
 # Takes a batch and its id. After a failure it gets the same batch again, and should then add nothing.
@@ -73,7 +73,7 @@ def fan_out(sinks: Mapping[str, Sink], router: Router | None = None) -> Sink:
         router.check_sinks(sinks)
 
     def send(batch: DataFrame, batch_id: int) -> None:
-        with cached(route(batch, router) if router else batch) as rows:
+        with cached_compactly(route(batch, router) if router else batch) as rows:
             for name, sink in sinks.items():
                 sink(rows.where(F.col(ROUTE) == name).drop(ROUTE) if router else rows, batch_id)
 

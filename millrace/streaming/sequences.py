@@ -19,7 +19,7 @@ from millrace.functions.columns import is_true
 from millrace.operators.lookups import join_lookup
 from millrace.operators.multiline import MAX_RECORD_BYTES, assemble_multiline
 from millrace.operators.ordered import Ordering, with_earlier_max
-from millrace.session import cached
+from millrace.session import cached_compactly
 from millrace.sinks.tables import BatchTable, empty_table
 
 RECORD_SCHEMA = "file_path string, first_line_no bigint, line_count bigint, record_text string"
@@ -62,7 +62,7 @@ class RecordAssembler:
             unseen.select("file_path", "line_no", F.lit(1), "line_text", "line_no", now)
         )
 
-        with cached(self._assemble(pieces)) as records:
+        with cached_compactly(self._assemble(pieces)) as records:
             expired = is_true(F.col("heard_at") <= now - F.lit(self.quiet or timedelta()))
             still_open = F.col("is_last") & ~expired
             self.records.append(records.where(~still_open).select(*_RECORD_COLUMNS), batch_id)

@@ -46,6 +46,9 @@ def test_a_hot_key_is_split_when_the_lookup_cannot_be_broadcast(no_broadcast):
     joined = lookups.join_lookup(rows, rows.groupBy("key").count(), ["key"])
     assert len(joined.collect()) == 90_000
     assert "skew=true" in plan_of(joined)
+    regrouped = joined.groupBy("key").agg(F.expr("sum(id * count)"))
+    assert len(regrouped.collect()) == 5000
+    assert "skew=true" in plan_of(regrouped)
 
 
 @pytest.mark.parametrize("broadcast_bytes", [lookups.BROADCAST_BYTES, 0])

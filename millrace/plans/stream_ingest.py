@@ -24,7 +24,6 @@ from millrace.operators.parsers import DROP, LINE, Policy, parse_json_lines, spl
 from millrace.operators.routing import Router
 from millrace.plans.inputs import LINE_KEY, MESSAGE_KEY, parse_access, parse_usage
 from millrace.plans.output import Output
-from millrace.session import cached_compactly
 from millrace.sinks.evolving import EvolvingTable
 from millrace.sinks.files import with_time_folder
 from millrace.sinks.points import line_protocol
@@ -76,10 +75,9 @@ def grow_event_table(messages: DataFrame, output: Output, *, interval: str | Non
     """Append events of any shape to the evolving table ``events``, and other messages to ``quarantine``."""
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        with cached_compactly(batch) as parsed:
-            events, rejected = split_rejects(parsed)
-            output.table("quarantine").append(rejected.select(*MESSAGE_KEY, "unparsed"), batch_id)
-            EvolvingTable(output.path("events")).append(events, batch_id, ["fetched_at", *MESSAGE_KEY, "event_no"])
+        events, rejected = split_rejects(batch)
+        output.table("quarantine").append(rejected.select(*MESSAGE_KEY, "unparsed"), batch_id)
+        EvolvingTable(output.path("events")).append(events, batch_id, ["fetched_at", *MESSAGE_KEY, "event_no"])
 
     parsed = parse_json_lines(_each_message_once(messages), column="msg_text")
     return ingest(parsed, store, output.checkpoint, interval=interval)

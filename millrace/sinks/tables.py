@@ -43,6 +43,10 @@ class BatchTable:
     def has_batch(self, spark: SparkSession, batch_id: BatchId) -> bool:
         return Storage(spark).exists(self.folder(batch_id))
 
+    def batch_before(self, spark: SparkSession, batch_id: int) -> int | None:
+        """The latest of a stream's batches before ``batch_id`` that is in the table."""
+        return next((earlier for earlier in reversed(range(batch_id)) if self.has_batch(spark, earlier)), None)
+
     def batch_ids(self, spark: SparkSession) -> list[str]:
         return [name.partition("=")[2] for name in Storage(spark).names(self.path)]
 

@@ -17,7 +17,6 @@ from millrace.functions import jsons
 from millrace.operators.errors import count_errors, track_errors
 from millrace.operators.routing import ROUTE, Router, route
 from millrace.session import cached_compactly
-from millrace.storage import Storage
 
 # Takes a batch and its id. After a failure it gets the same batch again, and should then add nothing.
 Sink = Callable[[DataFrame, int], object]
@@ -26,15 +25,16 @@ Sink = Callable[[DataFrame, int], object]
 def ingest(
     stream: DataFrame, sink: Sink, checkpoint: str, *, interval: str | None = None, output_mode: str = "append"
 ) -> StreamingQuery:
-    """Hand each batch of ``stream`` to ``sink``."""
-    storage = Storage(stream.sparkSession)
-    unfinished = set(storage.names(f"{checkpoint}/offsets")) - set(storage.names(f"{checkpoint}/commits"))
+    """Hand each batch that has rows to ``sink``.
+
+    The batch is computed and cached first. So the sink may read it many times, or not at all if it has
+    it already, and the stream's own state moves on either way.
+    """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        sink(batch, batch_id)
-        # A sink that has this batch already does not read it, but the stream's state needs it computed.
-        if str(batch_id) in unfinished:
-            batch.write.format("noop").mode("append").save()
+        with cached_compactly(batch) as rows:
+            if not rows.isEmpty():
+                sink(rows, batch_id)
 
     return _start(stream.writeStream.outputMode(output_mode).foreachBatch(handle), checkpoint, interval)
 
@@ -67,15 +67,15 @@ def _start(writer: DataStreamWriter, checkpoint: str, interval: str | None) -> S
 def fan_out(sinks: Mapping[str, Sink], router: Router | None = None) -> Sink:
     """One sink that gives each row to the sink that ``router`` picks, or without one to all of them.
 
-    The batch is computed once. If a sink fails, the position is not saved and all get the batch again.
+    If a sink fails, the position is not saved and all get the batch again.
     """
     if router:
         router.check_sinks(sinks)
 
     def send(batch: DataFrame, batch_id: int) -> None:
-        with cached_compactly(route(batch, router) if router else batch) as rows:
-            for name, sink in sinks.items():
-                sink(rows.where(F.col(ROUTE) == name).drop(ROUTE) if router else rows, batch_id)
+        routed = route(batch, router) if router else batch
+        for name, sink in sinks.items():
+            sink(routed.where(F.col(ROUTE) == name).drop(ROUTE) if router else batch, batch_id)
 
     return send
 

@@ -54,7 +54,7 @@ class RecordAssembler:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         now = F.lit(batch.agg(F.max("heard_at")).first()[0] if self.quiet else None).cast("timestamp")
-        carried = self._carried(spark, batch_id - 1)
+        carried = self._carried(spark, self.state.batch_before(spark, batch_id))
         lines = batch.select("file_path", "line_no", "line_text").dropna().distinct()
         unseen = join_lookup(lines, carried.select("file_path", "last_line_no"), ["file_path"])
         unseen = unseen.where("last_line_no is null or line_no > last_line_no")
@@ -77,8 +77,8 @@ class RecordAssembler:
             still_open = self.state.read_batch(spark, last, _OPEN_SCHEMA).dropna(subset="record_text")
             self.records.append(still_open.select(*_RECORD_COLUMNS), f"{last}-flush")
 
-    def _carried(self, spark: SparkSession, batch_id: int) -> DataFrame:
-        if batch_id < 0:
+    def _carried(self, spark: SparkSession, batch_id: int | None) -> DataFrame:
+        if batch_id is None:
             return empty_table(spark, _OPEN_SCHEMA)
         carried = self.state.read_batch(spark, batch_id, _OPEN_SCHEMA)
         flushed = self.records.has_batch(spark, f"{batch_id}-flush")
@@ -124,8 +124,9 @@ class SampleFollower:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        earlier = self.state.batch_before(spark, batch_id)
         # Carried samples are stored without their arrival time, which sorts them before the batch.
-        carried = self.state.read_batch(spark, batch_id - 1, batch.schema) if batch_id else batch.limit(0)
+        carried = batch.limit(0) if earlier is None else self.state.read_batch(spark, earlier, batch.schema)
         samples = batch.distinct().unionByName(carried)
         by_arrival = Ordering.by_time(self.keys, self.arrival, self.time)
         checked = with_earlier_max(samples, by_arrival, self.time, "_latest")

@@ -62,9 +62,10 @@ def with_pinned(df: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column that is evaluated once per row.
 
     Catalyst copies an ordinary column's expression into every later filter that mentions it, which
-    would repeat a whole parse for each condition. It does not look through a generator.
+    would repeat a whole parse for each condition. It does not look through a generator. The value
+    is computed by a projection before it, since those are always compiled and generators are not.
     """
-    return df.withColumn(name, F.explode(F.array(value)))
+    return df.withColumn(name, value).withColumn(name, F.expr(f"explode(array({quoted(name)}))"))
 
 
 def map_values(function: Callable, result_type: str, *inputs: Column) -> Column:

@@ -121,14 +121,29 @@ def objects(text: Column) -> Column:
     return let(parse(text), all_objects)
 
 
-def typed_objects(text: Column, schema: T.StructType) -> Column:
+def quick_reading(text: Column, schema: T.StructType) -> Column:
+    """What ``from_json`` makes of a single object, for :func:`typed_objects`.
+
+    As in :func:`parse`, the text is listed between seals, which show whether anything was left over.
+    """
+    mark = F.concat(F.lit(f'{{"{_SEAL}":'), F.xxhash64(text).cast("string"), F.lit("}"))
+    wrapped = F.concat(F.lit('{"sealed":['), mark, F.lit(","), text, F.lit(","), mark, F.lit("]}"))
+    shape = T.StructType().add("sealed", T.ArrayType(_as_read(schema).add(_SEAL, "long"))).add(_CORRUPT, "string")
+    return F.when(text.startswith("{") & text.endswith("}"), F.from_json(wrapped, shape, _STRICT_READING))
+
+
+def typed_objects(text: Column, schema: T.StructType, quick: Column | None = None) -> Column:
     """:func:`objects`, each read as by :func:`exact`.
 
-    Most lines are one object with the expected types, and ``from_json`` reads those three times
-    faster than a variant can. Its answer is taken wherever it provably is the exact one.
+    Most lines are one object with the expected types, which ``from_json`` reads three times faster than
+    a variant can. Given a column with the ``quick`` reading, that is taken wherever it is provably exact.
     """
     careful = F.transform(objects(text), lambda value: exact(value, schema))
-    return F.coalesce(_quick_object(text, schema), careful) if _is_plain(schema) else careful
+    if quick is None or not _is_plain(schema):
+        return careful
+    opening, found, closing = (F.get(quick["sealed"], index) for index in range(3))
+    sound = quick[_CORRUPT].isNull() & (opening[_SEAL] == F.xxhash64(text)) & (closing[_SEAL] == opening[_SEAL])
+    return F.when(sound & ~is_true(any_of(_doubts(found, schema))), F.array(_finish(found, schema))).otherwise(careful)
 
 
 def _is_plain(data_type: T.DataType) -> bool:
@@ -137,42 +152,30 @@ def _is_plain(data_type: T.DataType) -> bool:
     return isinstance(data_type, (T.StringType, T.LongType, T.DoubleType, T.BooleanType, T.TimestampType))
 
 
-def _quick_object(text: Column, schema: T.StructType) -> Column:
-    """A one-element array if ``text`` is one object and no field is in doubt; otherwise null.
+def _as_read(data_type: T.DataType) -> T.DataType:
+    """The type for ``from_json``, which would take too much for a time."""
+    if isinstance(data_type, T.StructType):
+        return T.StructType([T.StructField(field.name, _as_read(field.dataType)) for field in data_type])
+    return T.StringType() if isinstance(data_type, T.TimestampType) else data_type
 
-    As in :func:`parse`, seals prove that the text is a single value. ``from_json`` reports every wrong
-    type except where it expects a string, so a string that looks like another value is in doubt.
-    """
 
-    def as_read(data_type: T.DataType) -> T.DataType:
-        if isinstance(data_type, T.StructType):
-            return T.StructType([T.StructField(field.name, as_read(field.dataType)) for field in data_type])
-        return T.StringType() if isinstance(data_type, T.TimestampType) else data_type
-
-    def finish(value: Column, data_type: T.DataType, doubts: list[Column]) -> Column:
-        if isinstance(data_type, T.StructType):
-            fields = [finish(value[field.name], field.dataType, doubts).alias(field.name) for field in data_type]
-            return F.when(value.isNotNull(), F.struct(*fields))
-        if isinstance(data_type, T.StringType):
-            doubts.append(value.rlike(_LIKE_ANOTHER_VALUE))
-        if isinstance(data_type, T.TimestampType):
-            return RFC3339(value)
-        return casts.finite(value) if isinstance(data_type, T.DoubleType) else value
-
-    def accept(parsed: Column) -> Column:
-        doubts = [parsed[_CORRUPT].isNotNull()]
-        result = finish(F.get(parsed["sealed"], 1), schema, doubts)
-        seals = parsed["sealed"][_SEAL]
-        return F.when((F.get(seals, 0) == seal) & (F.get(seals, 2) == seal) & ~is_true(any_of(doubts)), F.array(result))
+def _doubts(value: Column, data_type: T.DataType) -> list[Column]:
+    """``from_json`` reports every wrong type except where it expects a string, which takes anything."""
+    if isinstance(data_type, T.StructType):
+        return [doubt for field in data_type for doubt in _doubts(value[field.name], field.dataType)]
+    return [value.rlike(_LIKE_ANOTHER_VALUE)] if isinstance(data_type, T.StringType) else []
 
-    seal = F.xxhash64(text)
-    mark = F.concat(F.lit(f'{{"{_SEAL}":'), seal.cast("string"), F.lit("}"))
-    wrapped = F.concat(F.lit('{"sealed":['), mark, F.lit(","), text, F.lit(","), mark, F.lit("]}"))
-    shape = T.StructType().add("sealed", T.ArrayType(as_read(schema).add(_SEAL, "long"))).add(_CORRUPT, "string")
-    return F.when(text.startswith("{"), let(F.from_json(wrapped, shape, _STRICT_READING), accept))
+
+def _finish(value: Column, data_type: T.DataType) -> Column:
+    if isinstance(data_type, T.StructType):
+        fields = (_finish(value[field.name], field.dataType).alias(field.name) for field in data_type)
+        return F.when(value.isNotNull(), F.struct(*fields))
+    if isinstance(data_type, T.TimestampType):
+        return RFC3339(value)
+    return casts.finite(value) if isinstance(data_type, T.DoubleType) else value
 
 
-def members_as_written(objects: Column) -> Column:
+def members_as_written(source: Column) -> Column:
     """For valid JSON text holding an object or an array of them: one map of member texts per object.
 
     A string gives its content and null gives null. Anything else gives compact JSON with keys in
@@ -180,7 +183,7 @@ def members_as_written(objects: Column) -> Column:
     numbers past Spark's parser, each is wrapped as the string ``"1.50|"`` while real strings are
     marked ``"|text"``; the marks come off afterwards.
     """
-    listed = F.when(objects.rlike(r"^\s*\["), objects).otherwise(F.concat(F.lit("["), objects, F.lit("]")))
+    listed = F.when(source.rlike(r"^\s*\["), source).otherwise(F.concat(F.lit("["), source, F.lit("]")))
     marked = F.regexp_replace(listed, rf'"({_STRING_BODY})"|(-?\d[\d.eE+-]*+)', '"$2|$1"')
 
     def unmark(text: Column) -> Column:

@@ -236,8 +236,10 @@ def parse_json_lines(
     """
     require(not (schema and as_written), "as_written serves events that stay whole")
     declared, text, parts, event = as_struct(schema), F.col(column), F.col(PARTS), F.col("event")
-    found = jsons.typed_objects(text, declared) if schema else jsons.objects(text)
-    lines = with_pinned(df.where(has_text(text)), PARTS, found)
+    lines = df.where(has_text(text))
+    if schema:
+        lines = lines.withColumn(PARTS, jsons.quick_reading(text, declared))
+    lines = with_pinned(lines, PARTS, jsons.typed_objects(text, declared, parts) if schema else jsons.objects(text))
     empty = is_true(F.size(parts) == 0)
     lines = note_error(lines, "parse", empty, "empty array", text) if ERRORS in df.columns else lines.where(~empty)
 
@@ -279,9 +281,8 @@ def parse_logfmt(
     Text that spans lines gives a row per line. A line with a malformed item or no pair fails.
     """
     text, pairs = F.col(column), F.col(PARTS)
-    lines = df.withColumn(
-        column, F.explode(F.when(text.contains("\n"), F.split(text, r"\r?\n")).otherwise(F.array(text)))
-    ).where(has_text(text))
+    embedded = F.when(text.contains("\n"), F.split(text, r"\r?\n")).otherwise(F.array(text))
+    lines = df.withColumn(column, F.explode(embedded)).where(has_text(text))
     declared = {each.name: casts.from_text(pairs[each.name], each.dataType, times) for each in as_struct(schema)}
     parsed = with_pinned(lines, PARTS, logfmt.pairs(text, splitter))
     return policy.apply(parsed, column, text, pairs.isNotNull(), declared or {"pairs": pairs})

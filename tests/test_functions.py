@@ -90,15 +90,18 @@ def test_quick_json_reading_never_differs_from_the_exact_one(spark):
     values = '1 -0 1.0 1e400 1e7 99999999999999999999 "1" "" "x" "true" "NaN" "[" true null [] [{}] {}'.split()
     values += ['{"s":"y"}', '{"s":2}', '"2024-02-29T00:00:00Z"']
 
+    def one():
+        members = ",".join(f'"{key}":{rng.choice(values)}' for key in rng.choices("sSldbto", k=rng.randint(0, 3)))
+        return "{" + members + "}" + rng.choice([""] * 16 + [" ", "}", ",{}", ",null", "]}", '],"sealed":[{},{}'])
+
     def line():
-        members = ",".join(f'"{rng.choice("sSldbto")}":{rng.choice(values)}' for _ in range(rng.randint(0, 3)))
-        return "{" + members + "}" + rng.choice([""] * 12 + [" ", "}", ",{}", "]}", '],"sealed":[{},{}'])
+        return one() if rng.random() < 0.7 else f"[{one()},{one()}]"
 
     schema = as_struct("s string, l bigint, d double, b boolean, t timestamp, o struct<s:string>")
-    exact = F.transform(jsons.objects(F.col("value")), lambda each: jsons.exact(each, schema))
-    both = frame(spark, "value string", [line() for _ in range(3000)]).select(
-        "value", jsons.typed_objects(F.col("value"), schema), exact
-    )
+    value = F.col("value")
+    given = frame(spark, "value string", [line() for _ in range(3000)])
+    read = given.withColumn("quick", jsons.quick_reading(value, schema))
+    both = read.select(value, jsons.typed_objects(value, schema, F.col("quick")), jsons.typed_objects(value, schema))
     assert [row for row in rows_of(both) if row[1] != row[2]] == []
 
 

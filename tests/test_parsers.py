@@ -122,6 +122,12 @@ def test_app_log_headers_can_be_chosen(spark):
     )
 
 
+def test_lenient_app_logs_know_levels_by_name(spark):
+    given = lines(spark, "2024/02/29 13:05:09 [WARN][store] a.go:7: x", "2024/02/29 13:05:09 [r1] [INFO] in b.go:8: y")
+    parsed = log_formats.parse_app_log(given, lenient=True).select("reqid", "level", "module", "location")
+    assert_same_rows(parsed, [(None, "WARN", "store", "a.go:7:"), ("r1", "INFO", None, "in b.go:8:")])
+
+
 def test_slow_log_blocks(spark):
     given = lines(
         spark,

@@ -12,7 +12,6 @@ from millrace.functions.columns import quoted, sql_text, with_pinned
 from millrace.functions.text import empty_to_null
 from millrace.operators import paths
 from millrace.operators.errors import note_error
-from millrace.operators.ordered import Ordering, with_previous
 from millrace.settings import require, require_one_of
 
 BROADCAST_BYTES = 32 * 1024 * 1024
@@ -63,7 +62,7 @@ def lookup_replace(
 # --- address ranges ---
 
 _NAMED_PLACES = ("country", "province", "city", "isp")
-_LAST_ADDRESS = 2**32 - 1
+_END = f"least(ip_end, {2**32 - 1})"
 _RANGES_PER_CELL = 256
 
 
@@ -95,8 +94,9 @@ def enrich_ip(
         value = F.col(quoted(name))
         return (F.coalesce(empty_to_null(value), F.lit("N/A")) if name in _NAMED_PLACES else value).alias(prefix + name)
 
-    size, crowded = _measure_ranges(ranges)
-    index, places = _index_ranges(ranges, crowded), ranges.select(F.expr("ip_end as _place"), *map(attribute, names))
+    size, crowded, highest_ends = _measure_ranges(ranges)
+    index = _index_ranges(ranges, crowded, highest_ends)
+    places = ranges.select(F.expr("ip_end as _place"), *map(attribute, names))
     if size <= broadcast_bytes:
         index, places = F.broadcast(index), F.broadcast(places)
 
@@ -113,25 +113,33 @@ def enrich_ip(
     return located.drop("_address", "_cell", "_first", "_last", "_place")
 
 
-def _measure_ranges(ranges: DataFrame) -> tuple[int, str]:
-    """The table's size in bytes, and its crowded /16 networks (65,536 at most) as a SQL list."""
-    sized = ranges.select(F.expr("ip_end >> 16 as network"), _row_bytes().alias("size"))
-    networks = sized.groupBy("network").agg(F.count("*").alias("ends"), F.sum("size").alias("size"))
-    is_crowded = f"ends > {_RANGES_PER_CELL} and network between 0 and {_LAST_ADDRESS >> 16}"
-    size, crowded = networks.selectExpr("sum(size)", f"collect_list(network) filter (where {is_crowded})").first()
-    return size or 0, f"({', '.join(map(str, sorted(crowded) or [-1]))})"
+def _measure_ranges(ranges: DataFrame) -> tuple[int, str, list[int]]:
+    """The table's size in bytes, its crowded /16 networks as a SQL list, and the highest end in each /8.
 
+    The address space bounds what is collected, however large the table.
+    """
+    sized = ranges.select(F.expr(f"{_END} as end"), _row_bytes().alias("size")).where("end >= 0")
+    networks = sized.groupBy(F.expr("end >> 16 as network")).agg(
+        F.expr("sum(size) as size"), F.expr(f"count(*) > {_RANGES_PER_CELL} as crowded"), F.expr("max(end) as end")
+    )
+    summary = networks.groupBy(F.expr("network >> 8")).agg(
+        F.expr("sum(size) as size"), F.expr("collect_list(if(crowded, network, null)) as crowded"), F.max("end")
+    )
+    rows = summary.collect()
+    crowded = sorted(network for row in rows for network in row.crowded) or [-1]
+    return sum(row.size for row in rows), f"({', '.join(map(str, crowded))})", [row[-1] for row in rows]
 
-def _index_ranges(ranges: DataFrame, crowded: str) -> DataFrame:
+
+def _index_ranges(ranges: DataFrame, crowded: str, highest_ends: Sequence[int]) -> DataFrame:
     """``_first`` and ``_last`` of each range for every ``_cell`` it touches. A cell is named by its first /24.
 
     Ranges do not overlap, so this adds at most one row per cell to the number of ranges.
     """
-    ordering = Ordering((), ("_last",), f"least(greatest(_last, -1), {_LAST_ADDRESS + 1}) >> 20")
-    ends = with_previous(ranges.selectExpr("ip_end as _last"), ordering, ["_last"])
-    spans = ends.selectExpr(
-        "greatest(previous._last + 1, 0) as _first", "_last", f"least(_last, {_LAST_ADDRESS}) as top"
-    )
+    highest_below = (max((end for end in highest_ends if end >> 24 < octet), default=-1) for octet in range(256))
+    ends_below = ", ".join(map(str, highest_below))
+    previous = f"coalesce(lag(_last) over (partition by octet order by _last), array({ends_below})[octet])"
+    ends = ranges.where("ip_end >= 0").selectExpr("ip_end as _last", f"{_END} as top", f"int({_END} >> 24) as octet")
+    spans = ends.selectExpr(f"{previous} + 1 as _first", "*")
     networks = spans.where("_first <= top").selectExpr("*", "explode(sequence(_first >> 16, top >> 16)) as network")
     small_cells = "sequence(greatest(_first >> 8, network << 8), least(top >> 8, (network << 8) + 255))"
     cells = f"explode(if(network in {crowded}, {small_cells}, array(network << 8))) as _cell"

@@ -13,6 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from millrace.functions.columns import quoted
+
 BLOCK = "_block"
 
 
@@ -41,15 +43,24 @@ class Ordering:
         return df.withColumn(BLOCK, F.struct(*self.keys, F.expr(self.block).alias("_number")))
 
     def place(self, df: DataFrame) -> DataFrame:
-        """Shuffle by block, once: windows, summaries and joins on ``_block`` all reuse this layout."""
-        return df if BLOCK in df.columns else self.label(df).repartition(BLOCK)
+        """Shuffle by block, once: windows, summaries and joins on ``_block`` all reuse this layout.
+
+        The keys travel only inside ``_block``, so a summary needs the same columns as the rows do.
+        """
+        if BLOCK in df.columns:
+            return df
+        restored = (f"{BLOCK}.{quoted(name)}" if name in self.keys else quoted(name) for name in df.columns)
+        return self.label(df).drop(*self.keys).repartition(BLOCK).selectExpr(*restored, BLOCK)
 
     def within_block(self) -> WindowSpec:
         return Window.partitionBy(BLOCK).orderBy(*self.by)
 
+    def summarize(self, labelled: DataFrame, *aggregates: Column) -> DataFrame:
+        """One row of ``aggregates`` per block, for windows :meth:`across_blocks`."""
+        return labelled.groupBy(BLOCK).agg(*aggregates).select("*", f"{BLOCK}.*")
+
     def across_blocks(self) -> WindowSpec:
-        """For a table with one row per block."""
-        return Window.partitionBy(*(f"{BLOCK}.{key}" for key in self.keys)).orderBy(f"{BLOCK}._number")
+        return Window.partitionBy(*self.keys).orderBy("_number")
 
     def position(self) -> Column:
         """One value that sorts like the sequence."""
@@ -72,7 +83,7 @@ def with_previous(df: DataFrame, ordering: Ordering, columns: Sequence[str], nam
     """
     placed = ordering.place(df)
     values = F.struct(*columns)
-    lasts = placed.groupBy(BLOCK).agg(F.max_by(values, ordering.position()).alias("_last"))
+    lasts = ordering.summarize(placed, F.max_by(values, ordering.position()).alias("_last"))
     carried = lasts.select(BLOCK, F.lag("_last").over(ordering.across_blocks()).alias("_carried"))
     previous = F.coalesce(F.lag(values).over(ordering.within_block()), "_carried")
     return placed.join(carried, BLOCK).withColumn(name, previous).drop("_carried")
@@ -81,7 +92,7 @@ def with_previous(df: DataFrame, ordering: Ordering, columns: Sequence[str], nam
 def with_running_sum(df: DataFrame, ordering: Ordering, value: Column, name: str) -> DataFrame:
     """Add the sum of ``value``, which must not be null, up to and including each row."""
     placed = ordering.place(df)
-    totals = placed.groupBy(BLOCK).agg(F.sum(value).alias("_total"))
+    totals = ordering.summarize(placed, F.sum(value).alias("_total"))
     carried = totals.select(BLOCK, F.sum("_total").over(before(ordering.across_blocks())).alias("_carried"))
     running = F.sum(value).over(so_far(ordering.within_block())) + F.zeroifnull("_carried")
     return placed.join(carried, BLOCK).withColumn(name, running).drop("_carried")
@@ -90,7 +101,7 @@ def with_running_sum(df: DataFrame, ordering: Ordering, value: Column, name: str
 def with_earlier_max(df: DataFrame, ordering: Ordering, value: Column | str, name: str) -> DataFrame:
     """Add the highest ``value`` among the rows before each row."""
     placed = ordering.place(df)
-    peaks = placed.groupBy(BLOCK).agg(F.max(value).alias("_peak"))
+    peaks = ordering.summarize(placed, F.max(value).alias("_peak"))
     carried = peaks.select(BLOCK, F.max("_peak").over(before(ordering.across_blocks())).alias("_carried"))
     highest = F.greatest(F.max(value).over(before(ordering.within_block())), "_carried")
     return placed.join(carried, BLOCK).withColumn(name, highest).drop("_carried")

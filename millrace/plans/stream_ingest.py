@@ -84,9 +84,12 @@ def grow_event_table(messages: DataFrame, output: Output, *, interval: str | Non
 
 
 def distribute_events(
-    messages: DataFrame, output: Output, sinks: Sequence[
-        str
-    ], router: Router | None = None, *, interval: str | None = None
+    messages: DataFrame,
+    output: Output,
+    sinks: Sequence[str],
+    router: Router | None = None,
+    *,
+    interval: str | None = None,
 ) -> StreamingQuery:
     """Append each event to the table that ``router`` picks by one of its keys, or without one to all ``sinks``.
 
@@ -184,9 +187,13 @@ def track_client_totals(lines: DataFrame, output: Output, *, interval: str | Non
     requests = parse_access(lines.select(LINE), ["remote_addr", "bytes_sent", "request_time"], DROP)
     measures = {"total_bytes": "bytes_sent", "total_seconds": "request_time"}
     return aggregates.accumulate_stream(
-        requests, [
-            "remote_addr"
-        ], measures, output.table("totals"), output.checkpoint, count="requests", interval=interval
+        requests,
+        ["remote_addr"],
+        measures,
+        output.table("totals"),
+        output.checkpoint,
+        count="requests",
+        interval=interval,
     )
 
 
@@ -209,11 +216,11 @@ def ingest_host_metrics(
 
 
 def track_counter_rates(
-    samples: DataFrame, output: Output, *, collectors: Sequence[str] = (
-        "cpu",
-        "net",
-        "diskio",
-    ), interval: str | None = None
+    samples: DataFrame,
+    output: Output,
+    *,
+    collectors: Sequence[str] = ("cpu", "net", "diskio"),
+    interval: str | None = None,
 ) -> StreamingQuery:
     """Append the change and rate of every counter of ``collectors`` to the table ``rates``."""
     series = ["host_name", "collector", "device"]

@@ -94,9 +94,9 @@ class TotalsTable:
     def read(self, spark: SparkSession, schema: Schema | None = None) -> DataFrame:
         """The current totals. With a ``schema``, a table that has none yet reads as empty."""
         versions = self._versions.batch_ids(spark)
-        return self._versions.read_batch(
-            spark, versions[-1], schema
-        ) if versions else self._versions.read(spark, schema)
+        if not versions:
+            return self._versions.read(spark, schema)
+        return self._versions.read_batch(spark, versions[-1], schema)
 
     @property
     def _versions(self) -> BatchTable:

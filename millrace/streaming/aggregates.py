@@ -104,6 +104,5 @@ def period_stats_stream(
         F.sum(value).alias("total"),
         F.count(value).alias("sample_count"),
     )
-    return statistics.where("sample_count > 0").withColumn(
-        "window", F.col("window.start")
-    ).withColumnRenamed("window", "period_start")
+    closed = statistics.where("sample_count > 0").withColumnRenamed("window", "period_start")
+    return closed.withColumn("period_start", F.col("period_start.start"))

@@ -93,10 +93,9 @@ class RecordAssembler:
             "max(heard_at) as heard_at",
         )
         ordering = Ordering.by_number(["file_path"], "first_line_no")
+        aggregates = [F.expr(figure) for figure in figures]
         records = assemble_multiline(
-            pieces, self.head, ordering, column="record_text", max_bytes=self.max_bytes, aggregates=list(
-                map(F.expr, figures)
-            )
+            pieces, self.head, ordering, column="record_text", max_bytes=self.max_bytes, aggregates=aggregates
         )
         ends = pieces.groupBy("file_path").agg(
             F.max("last_line_no").alias("last_line_no"), F.lit(True).alias("is_last")

@@ -54,10 +54,9 @@ def job_preview(tables):
     for number, row in enumerate(log_rows(tables, "access")[:10], 1):
         raw = row["line_text"].encode()[:16384].decode(errors="ignore")
         fields = access_fields(raw)
-        shown = (
-            *pick(fields, "remote_addr time_local request status"),
-            fields["request"].split(" "),
-        ) if fields else [None] * 5
+        shown = [None] * 5
+        if fields:
+            shown = *pick(fields, "remote_addr time_local request status"), fields["request"].split(" ")
         yield number, *pick(row, KEY), raw, bool(fields), *shown
 
 
@@ -146,9 +145,8 @@ def cache_log_parse(tables):
     for key, text in _trimmed(tables, "cache"):
         if found := match(r"(?:\[(\d+)\]|(\d+):(\S+)) (\S+ \S+ \S+) (\S+) (.+)", text):
             old_pid, pid, role, stamp, sign, message = found.groups()
-            yield *key, old_pid or pid, role and roles.get(
-                ascii_lower(role), "unknown"
-            ), stamp, levels.get(sign, "unknown"), message
+            role = role and roles.get(ascii_lower(role), "unknown")
+            yield *key, old_pid or pid, role, stamp, levels.get(sign, "unknown"), message
         else:
             yield *key, *[None] * 5
 
@@ -157,9 +155,8 @@ def colon_log_parse(tables):
     for key, text in _trimmed(tables, "colon"):
         if found := match(r"\[([^\]]*)\]([^:]*):([^:]*):([^:]*):([^:]*):\[([^\]]*)\](.*)", text):
             *plain, place, tail = found.groups()
-            yield *key, *plain, *(
-                place.split(":", 1) if ":" in place else ["unknown"] * 2
-            ), trim(tail.partition(":")[2]) or "unknown"
+            source = place.split(":", 1) if ":" in place else ["unknown"] * 2
+            yield *key, *plain, *source, trim(tail.partition(":")[2]) or "unknown"
         else:
             yield *key, *[None] * 8
 
@@ -176,9 +173,8 @@ def custom_pattern_parse(tables):
     for key, text in _trimmed(tables, "gate"):
         if found := re.search(decision, text, re.ASCII):
             time, action, client, rule, size, wait = found.groups()
-            yield *key, 1, moment(
-                time, HTTP_TIME
-            ), action, client, cleaned(rule), integer(size), decimal(wait), None, None
+            figures = integer(size), decimal(wait)
+            yield *key, 1, moment(time, HTTP_TIME), action, client, cleaned(rule), *figures, None, None
         elif found := re.search(head + "(.*)", text, re.ASCII):
             yield *key, 2, moment(found[1], HTTP_TIME), found[2], *[None] * 4, cleaned(found[3]), None
         else:
@@ -194,9 +190,8 @@ def web_log_parse(tables):
             parts = match(r"(\w+) (\S+)(?: HTTP/([+-]?(?:\d*\.)?\d+))?", call)
             shaped = (parts[1], parts[2], decimal(parts[3])) if parts else [None] * 3
             who = client, ident, auth, moment(time, HTTP_TIME)
-            yield *key, "combined" if more else "common", *who, *shaped, code, integer(size), *(
-                more or [None] * 2
-            ), None
+            log_format = "combined" if more else "common"
+            yield *key, log_format, *who, *shaped, code, integer(size), *(more or [None] * 2), None
         else:
             yield *key, *[None] * 12, text
 

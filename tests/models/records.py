@@ -81,9 +81,8 @@ def json_and_array_expand(tables):
         value = load_json(text)
         numbers = json_number(dig(value, "priority")), json_number(dig(value, "target", "copies"))
         bad = bool(trim(text)) and value is INVALID
-        yield task_id, *numbers, json_string(
-            dig(value, "target", "zone")
-        ), bad, *((chunks or []) + [None] * 4)[:4], chunks
+        first_four = ((chunks or []) + [None] * 4)[:4]
+        yield task_id, *numbers, json_string(dig(value, "target", "zone")), bad, *first_four, chunks
 
 
 def xml_field_expand(tables):
@@ -98,9 +97,8 @@ def xml_field_expand(tables):
         except ElementTree.ParseError:
             yield task_id, *[None] * 5, bool(trim(text))
             continue
-        fields = decimal(
-            trim(root.get("version"))
-        ), text_at(root, "name"), decimal(text_at(root, "size")), text_at(root, "dest", "zone")
+        version, size = decimal(trim(root.get("version"))), decimal(text_at(root, "size"))
+        fields = version, text_at(root, "name"), size, text_at(root, "dest", "zone")
         yield task_id, root.tag, *(fields if root.tag == "manifest" else [None] * 4), False
 
 
@@ -112,9 +110,8 @@ def type_convert(tables):
         tables, "size_text price_text urgent_text params_json chunk_sizes"
     ):
         listed = dig(load_json(params), "ports")
-        ports = [
-            cut(item) if isinstance(item, str) else None for item in listed
-        ] if isinstance(listed, list) else [None]
+        items = listed if isinstance(listed, list) else [None]
+        ports = [cut(item) if isinstance(item, str) else None for item in items]
         yield (
             task_id,
             -1 if size is not None and cut(size) is None else cut(size),
@@ -258,6 +255,5 @@ def snmp_port_table(tables):
             )
             tags, degrees = [text(cells.get(f"{root}.1.{n}.0")) for n in (1, 2)], number(heat, decimal)
             texts = text(name), text(mac, lambda data: data.hex(":")), text(ip, address)
-            yield *poll, index, *tags, *texts, None if degrees is None else degrees / 10, *(
-                number(each, integer) for each in octets
-            )
+            counts = [number(each, integer) for each in octets]
+            yield *poll, index, *tags, *texts, None if degrees is None else degrees / 10, *counts

@@ -167,9 +167,8 @@ def test_known_format(spark, name):
     samples = [(line, expected) for log_format, line, expected in SAMPLES if log_format == name]
     parsed = grok.parse_known_format(lines(spark, *(line for line, _ in samples)), name).toArrow().to_pylist()
     assert samples and [row["unparsed"] for row in parsed] == [None] * len(samples)
-    assert [
-        {key: row[key] for key in expected} for row, (_, expected) in zip(parsed, samples)
-    ] == [each for _, each in samples]
+    for row, (_, expected) in zip(parsed, samples):
+        assert {key: row[key] for key in expected} == expected
 
 
 def test_each_sample_is_detected_as_its_own_format(spark):
@@ -187,12 +186,8 @@ def test_catalog_recognises_the_fleets_standard_logs(spark, tables):
     result = stock_pattern_catalog(spark, tables.folder).toArrow().to_pylist()
     assert len(result) == len(log_rows(tables))
     assert all((row["log_format"] is None) != (row["unparsed"] is None) for row in result)
-    for kind, name in {
-        "balancer": "haproxy_http",
-        "cache": "redis",
-        "database": "postgresql",
-        "web_error": "httpd_error",
-    }.items():
+    expected = {"balancer": "haproxy_http", "cache": "redis", "database": "postgresql", "web_error": "httpd_error"}
+    for kind, name in expected.items():
         assert {row["log_format"] for row in result if row["log_kind"] == kind} - {None, "syslog"} == {name}
 
 

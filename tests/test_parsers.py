@@ -156,9 +156,8 @@ def test_a_parser_that_returns_the_wrong_type_fails_only_that_line(spark):
 
 
 def test_preview_takes_the_first_distinct_lines_across_files(spark):
-    given = lines(spark, "c", "d", path="b.log").union(
-        lines(spark, " ", "b", start=9_999)
-    ).union(lines(spark, "b", start=10_000))
+    first_file = lines(spark, " ", "b", start=9_999)
+    given = lines(spark, "c", "d", path="b.log").union(first_file).union(first_file)
     assert rows_of(preview(given, [], n=2).select("sample_no", "raw")) == [(1, "b"), (2, "c")]
     with pytest.raises(SettingError):
         preview(given, [], n=101)

@@ -28,6 +28,7 @@ def test_row_jobs_need_neither_a_shuffle_nor_python(spark, small_dir, job):
 @pytest.mark.parametrize(
     "job",
     [
+        web.address_location_lookup,
         web.user_agent_lookup,
         web.client_sessions,
         web.request_trace_join,
@@ -43,10 +44,11 @@ def test_keyed_jobs_have_no_single_task_step_no_nested_loop_and_no_python(spark,
 
 
 @pytest.mark.parametrize("job", [metrics.network_rates, monitoring.throughput_trend, services.java_trace_parse])
-def test_block_summaries_reuse_the_one_scan(spark, small_dir, job):
+def test_block_summaries_reuse_the_one_scan_and_shuffle(spark, small_dir, job):
     result = job(spark, small_dir)
     result.collect()
     assert plan_of(result).count("FileScan") == 1
+    assert len(re.findall(r"- Exchange .*REPARTITION_BY_COL", plan_of(result))) == 1
 
 
 def test_top_processes_are_cut_down_before_the_shuffle(spark, small_dir):
@@ -56,7 +58,3 @@ def test_top_processes_are_cut_down_before_the_shuffle(spark, small_dir):
 def test_filters_and_column_choice_reach_the_scan(spark, small_dir):
     plan = plan_of(services.web_log_parse(spark, small_dir))
     assert "EqualTo(log_kind,web)" in plan and "read_at" not in plan and "host_name" not in plan
-
-
-def test_address_ranges_are_joined_by_equality(spark, small_dir):
-    assert "NestedLoop" not in plan_of(web.address_location_lookup(spark, small_dir))

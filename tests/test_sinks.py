@@ -34,9 +34,8 @@ def test_a_failed_or_repeated_batch_leaves_a_table_as_it_was(spark, tmp_path):
 def test_totals_skip_replays_and_keep_absent_keys(spark, tmp_path):
     totals = TotalsTable(str(tmp_path / "t"), ["k"], {"sum": "v"}, count="n")
     batches = {"b": [("x", 1), (None, None)], "a": [(None, None), ("y", 2), ("y", 3)]}
-    assert [
-        totals.upsert(frame(spark, "k string, v bigint", batches[name]), name) for name in "bab"
-    ] == [True, True, False]
+    applied = [totals.upsert(frame(spark, "k string, v bigint", batches[name]), name) for name in "bab"]
+    assert applied == [True, True, False]
     assert_same_rows(totals.read(spark), [("x", 1, 1), (None, 2, None), ("y", 2, 5)])
 
 

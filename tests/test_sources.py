@@ -24,9 +24,8 @@ def test_name_rules_folders_and_compression(spark, tmp_path):
     found = read_logs(spark, LogFiles(str(root), ["host"], ignore_glob="web*"))
     plain = [(*place, text) for place in (("h1", "a b.log"), ("h2", "deep/c%41.log")) for text in ("one", "two")]
     assert_same_rows(found, [*plain, ("h2", "old.log.gz", "packed")])
-    assert values_of(
-        tag_source(spark.read.text(str(root / "h1/web.log"))), "log_source"
-    )[0].endswith("my logs+%/h1/web.log")
+    tagged = tag_source(spark.read.text(str(root / "h1/web.log")))
+    assert values_of(tagged, "log_source")[0].endswith("my logs+%/h1/web.log")
 
 
 def test_lines_keep_their_order_across_splits_and_pieces(spark, tmp_path):

@@ -92,9 +92,8 @@ def test_periods_close_by_arrival_time_whatever_a_wrong_clock_says(spark, tmp_pa
     ]
     for rows, emitted in waves:
         ingest_to_files(aggregates.period_stats_stream(inbox.add(*rows), ["k"]), output.path("t"), output.checkpoint)
-        assert rows_of(
-            output.table("t").read(spark, "k string, period_start timestamp, average double, sample_count bigint")
-        ) == emitted
+        stored = output.table("t").read(spark, "k string, period_start timestamp, average double, sample_count bigint")
+        assert rows_of(stored) == emitted
 
 
 def test_open_records_survive_restarts_failures_and_repeated_lines(spark, tmp_path, output):

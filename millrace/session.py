@@ -30,7 +30,6 @@ DEFAULT_SETTINGS = {
 
 # Likewise, but only on one machine, where these fixed costs would dominate small jobs.
 LOCAL_DEFAULT_SETTINGS = {
-    "spark.sql.shuffle.partitions": "8",
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
     "spark.sql.streaming.checkpointFileManagerClass": (
@@ -41,7 +40,9 @@ LOCAL_DEFAULT_SETTINGS = {
 # For a new session on one machine; they cannot be changed later. A cluster keeps its own.
 LOCAL_START_SETTINGS = {
     "spark.driver.memory": "6g",
-    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:MetaspaceSize=512m",
+    "spark.driver.extraJavaOptions": (
+        "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:MetaspaceSize=512m"
+    ),
     "spark.buffer.pageSize": "2m",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -64,12 +65,25 @@ def configure(spark: SparkSession) -> SparkSession:
     """Apply the settings that the operators rely on to an existing session."""
     for name, value in REQUIRED_SETTINGS.items():
         spark.conf.set(name, value)
-    on_one_machine = _is_local(spark.sparkContext.master)
-    for name, value in (DEFAULT_SETTINGS | (LOCAL_DEFAULT_SETTINGS if on_one_machine else {})).items():
+    context, defaults = spark.sparkContext, dict(DEFAULT_SETTINGS)
+    if _is_local(context.master):
+        defaults |= LOCAL_DEFAULT_SETTINGS | {"spark.sql.shuffle.partitions": str(context.defaultParallelism)}
+    for name, value in defaults.items():
         spark.conf.set(name, spark.conf.get(name, value))
     return spark
 
 
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change one setting for a while."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which every executor can reach."""
     context = spark.sparkContext

@@ -19,7 +19,7 @@ BatchId = int | str
 
 def empty_table(spark: SparkSession, schema: Schema) -> DataFrame:
     """No rows, in a form that the optimiser removes from unions and joins."""
-    return spark.read.schema(schema).parquet().limit(0)
+    return spark.createDataFrame([], as_struct(schema).toNullable()).limit(0)
 
 
 @dataclass(frozen=True)

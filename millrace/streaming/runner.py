@@ -16,7 +16,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from millrace.functions import jsons
 from millrace.operators.errors import count_errors, track_errors
 from millrace.operators.routing import ROUTE, Router, route
-from millrace.session import cached_compactly
+from millrace.session import cached_compactly, setting
+
+_ADAPTIVE = "spark.sql.adaptive.enabled"
 
 # Takes a batch and its id. After a failure it gets the same batch again, and should then add nothing.
 Sink = Callable[[DataFrame, int], object]
@@ -30,9 +32,11 @@ def ingest(
     The batch is computed and cached first. So the sink may read it many times, or not at all if it has
     it already, and the stream's own state moves on either way.
     """
+    # Spark turns adaptive execution off for a stateful stream, but the sink's own joins rely on it.
+    adaptive = stream.sparkSession.conf.get(_ADAPTIVE)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        with cached_compactly(batch) as rows:
+        with cached_compactly(batch) as rows, setting(batch.sparkSession, _ADAPTIVE, adaptive):
             if not rows.isEmpty():
                 sink(rows, batch_id)
 

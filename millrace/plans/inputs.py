@@ -39,7 +39,7 @@ USAGE_EVENT = (
 
 def access_lines(spark: SparkSession, data_dir: str, *more: str) -> DataFrame:
     lines = read_table(spark, data_dir, "access_lines").select(*LINE_KEY, LINE, *more)
-    return spread_if_single_file(lines, data_dir, "access_lines", LINE_KEY)
+    return spread_if_single_file(lines, data_dir, "access_lines")
 
 
 def service_lines(spark: SparkSession, data_dir: str, kind: str | None = None, *more: str) -> DataFrame:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.session import configure
@@ -19,14 +17,14 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return configure(spark).read.parquet(f"{folder}/{name}.parquet")
 
 
-def spread_if_single_file(rows: DataFrame, folder: str, name: str, keys: Sequence[str]) -> DataFrame:
+def spread_if_single_file(rows: DataFrame, folder: str, name: str) -> DataFrame:
     """Share the ``rows`` of a table among all cores before costly parsing, if it is one mid-sized file.
 
     Such a file has too few row groups to keep them busy. Any other table is left as it is read.
     """
     spark = rows.sparkSession
     cores, size = spark.sparkContext.defaultParallelism, Storage(spark).file_size(f"{folder}/{name}.parquet")
-    return rows.repartition(cores, *keys) if size and _WORTH_SPREADING < size < cores * _ROW_GROUP_BYTES else rows
+    return rows.repartition(cores) if size and _WORTH_SPREADING < size < cores * _ROW_GROUP_BYTES else rows
 
 
 def stream_table(

@@ -119,7 +119,7 @@ def test_key_value_pairs(spark):
     cases = {
         'a=1 b="x y" a=2': {"a": "2", "b": "x y"},
         'bare a= b="" c="\\u00e9"\nd=\x01\x02': {"c": "é", "d": "\x01\x02"},
-        "a=1 b=\x02": {"a": "1", "b": "\x02"},
+        "a=1 b=\x01": {"a": "1", "b": "\x01"},
     }
     check(spark, logfmt.pairs, cases | dict.fromkeys(["", "no pairs", 'a=1 b="open', "a=b=c"]))
     check(spark, lambda value: logfmt.pairs(value, ":"), {"a:b=c": {"a": "b=c"}})

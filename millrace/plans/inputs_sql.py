@@ -17,7 +17,8 @@ def decimal(text: str) -> str:
 
 
 def period_start(moment: str, seconds: int) -> str:
-    return f"make_timestamptz(epoch_us({moment}) - epoch_us({moment}) % {seconds * 1_000_000})"
+    width = seconds * 1_000_000
+    return f"make_timestamptz(epoch_us({moment}) - (epoch_us({moment}) % {width} + {width}) % {width})"
 
 
 def _number(field: str) -> str:

@@ -41,7 +41,8 @@ LOCAL_DEFAULT_SETTINGS = {
 LOCAL_START_SETTINGS = {
     "spark.driver.memory": "6g",
     "spark.driver.extraJavaOptions": (
-        "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:MetaspaceSize=512m"
+        "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:MetaspaceSize=512m "
+        "-Duser.timezone=UTC"
     ),
     "spark.buffer.pageSize": "2m",
     "spark.sql.codegen.cache.maxEntries": "2000",

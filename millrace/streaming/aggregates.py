@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from millrace.functions.columns import instant
 from millrace.functions.times import period_start
 from millrace.operators.aggregates import Measures, accumulate
 from millrace.settings import Schema, as_struct
@@ -29,7 +30,9 @@ def drop_replays(
     give or take ``delay``: an older one counts as a replay.
     """
     thinned = stream.where(_first_in_chunk(keys))
-    timed = thinned.withColumn("_seen_at", F.col(arrival) if arrival else F.current_timestamp())
+    # The watermark starts at the epoch, which would make a missing or zero time late from the outset.
+    seen_at = F.greatest(arrival, instant("1970-01-02")) if arrival else F.current_timestamp()
+    timed = thinned.withColumn("_seen_at", seen_at)
     return timed.withWatermark("_seen_at", delay).dropDuplicatesWithinWatermark(list(keys)).drop("_seen_at")
 
 

@@ -264,7 +264,14 @@ APP_TIME = r"\d{4}/\d\d/\d\d \d\d:\d\d:\d\d(?:\.\d{6})?"
 
 
 def app_records(tables):
-    return records(tables, "app", lambda text, _: match(APP_TIME + r" \[.*", text))
+    size = 0
+
+    def opens(text, record):
+        nonlocal size
+        size = len(record[-1]["line_text"].encode()) + (size + 1 if len(record) > 1 else 0)
+        return size > 20 * 2**20 or match(APP_TIME + r" \[.*", text)
+
+    return records(tables, "app", opens)
 
 
 def parsed_app_records(tables):

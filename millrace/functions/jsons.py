@@ -16,13 +16,13 @@ from millrace.functions import casts
 from millrace.functions.columns import any_of, is_true, let
 from millrace.functions.times import RFC3339, from_epoch_digits
 
-# Spark's JSON writer keeps only milliseconds unless it is told otherwise.
-WRITE_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+# Left to itself, Spark writes times only to the millisecond and reads no string over 20 million characters.
+OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX", "maxStringLen": str(2**31 - 1)}
 
 _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
 _LIKE_ANOTHER_VALUE = r'^(?:[{\[]|(?:true|false|-?\d+(?:\.\d+(?:E-?\d+)?)?|"-?Infinity")\z)'
 _SEAL, _CORRUPT = "_seal_of_text", "_corrupt_record"
-_STRICT_READING = {
+_STRICT_READING = OPTIONS | {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": _CORRUPT,
@@ -191,7 +191,7 @@ def members_as_written(source: Column) -> Column:
         return F.when(text.startswith("|"), F.substr(text, F.lit(2))).otherwise(F.rtrim(nested, F.lit("|")))
 
     return F.transform(
-        F.from_json(marked, "array<map<string,string>>"),
+        F.from_json(marked, "array<map<string,string>>", OPTIONS),
         lambda one: F.map_from_arrays(
             F.transform(F.map_keys(one), lambda key: F.substr(key, F.lit(2))), F.transform(F.map_values(one), unmark)
         ),
@@ -201,7 +201,7 @@ def members_as_written(source: Column) -> Column:
 def unquote(literal: Column) -> Column:
     """The content of a double-quoted string with JSON escapes."""
     listed = F.concat(F.lit("["), literal, F.lit("]"))
-    unescaped = F.get(F.from_json(listed, "array<string>", {"allowUnquotedControlChars": "true"}), 0)
+    unescaped = F.get(F.from_json(listed, "array<string>", OPTIONS | {"allowUnquotedControlChars": "true"}), 0)
     return F.when(literal.contains("\\"), unescaped).otherwise(F.btrim(literal, F.lit('"')))
 
 

@@ -91,7 +91,9 @@ class TimeReader:
         return F.coalesce(*readings)
 
     def _by_pattern(self, text: Column, pattern: str) -> Column:
-        moment = F.try_to_timestamp(text, F.lit(pattern))
+        parsed = F.try_to_timestamp(text, F.lit(pattern))
+        # A pattern's year also takes a sign, which in a log is damage and not antiquity.
+        moment = F.when(F.year(parsed).between(1, 9999), parsed)
         has_zone = re.search("[VzOXxZ]", re.sub("'[^']*'", "", pattern))
         return moment if has_zone or self.tz == "UTC" else F.to_utc_timestamp(moment, self.tz)
 

@@ -222,7 +222,7 @@ def skip_ingested(df: DataFrame, ledger: DataFrame, keys: Sequence[str]) -> Data
 def drop_boundary_repeats(df: DataFrame, seen: DataFrame, time_column: str, cursor: Column) -> DataFrame:
     """Drop the rows at the ``cursor`` time whose whole content is in ``seen``. All others pass unshuffled."""
     at_cursor = F.col(time_column).eqNullSafe(cursor)
-    content = F.to_json(F.struct(*map(quoted, df.columns)), jsons.WRITE_OPTIONS)
+    content = F.to_json(F.struct(*map(quoted, df.columns)), jsons.OPTIONS)
     boundary = df.where(at_cursor).withColumn("_content", content)
     fresh = boundary.join(seen.select(content.alias("_content")), "_content", "left_anti").drop("_content")
     return df.where(~at_cursor).unionByName(fresh)

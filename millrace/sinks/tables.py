@@ -31,13 +31,16 @@ class BatchTable:
     partition_by: Sequence[str] = ()
     batch_column: str = "batch"
 
+    @property
+    def _options(self) -> dict[str, str]:
+        return jsons.OPTIONS if self.format == "json" else {}
+
     def folder(self, batch_id: BatchId) -> str:
         return f"{self.path}/{self.batch_column}={batch_id}"
 
     def append(self, df: DataFrame, batch_id: BatchId) -> bool:
         """Write the batch and return true, unless it is there already."""
-        options = jsons.WRITE_OPTIONS if self.format == "json" else {}
-        writer = df.write.format(self.format).options(**options).partitionBy(*self.partition_by)
+        writer = df.write.format(self.format).options(**self._options).partitionBy(*self.partition_by)
         return Storage(df.sparkSession).publish(self.folder(batch_id), writer.save)
 
     def has_batch(self, spark: SparkSession, batch_id: BatchId) -> bool:
@@ -52,7 +55,7 @@ class BatchTable:
 
     def read(self, spark: SparkSession, schema: Schema | None = None) -> DataFrame:
         """All batches. With a ``schema`` exactly its columns, and no rows if there is no batch yet."""
-        reader = spark.read.format(self.format)
+        reader = spark.read.format(self.format).options(**self._options)
         if schema is None:
             return reader.option("mergeSchema", "true").load(self.path)
         if not Storage(spark).exists(self.path):
@@ -60,7 +63,7 @@ class BatchTable:
         return reader.schema(schema).load(self.path).selectExpr(*map(quoted, as_struct(schema).names))
 
     def read_batch(self, spark: SparkSession, batch_id: BatchId, schema: Schema | None = None) -> DataFrame:
-        reader = spark.read.format(self.format)
+        reader = spark.read.format(self.format).options(**self._options)
         return (reader.schema(schema) if schema else reader).load(self.folder(batch_id))
 
 

@@ -53,7 +53,7 @@ def ingest_to_files(
     interval: str | None = None,
 ) -> StreamingQuery:
     """Append ``stream`` to the table at ``path`` exactly once, through Spark's own file sink."""
-    options = jsons.WRITE_OPTIONS if format == "json" else {}
+    options = jsons.OPTIONS if format == "json" else {}
     return _start(
         stream.writeStream.format(format).options(path=path, **options).partitionBy(*partition_by), checkpoint, interval
     )

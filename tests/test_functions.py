@@ -71,7 +71,7 @@ def test_zone_and_year_fill_in_only_what_a_time_lacks(spark):
     noon = utc(2020, 2, 29, 12)
     local = ["Feb 29 20:00:00", "2020/02/29 20:00:00", "29.02.2020 20h"]
     zoned = ["2020-02-29t12:00:00z", "Saturday, 29-Feb-20 12:00:00 GMT", "20200229T140000+02", "1582977600000"]
-    check(spark, reader, dict.fromkeys(local + zoned, noon) | {"2021-02-29": None, "soon": None})
+    check(spark, reader, dict.fromkeys(local + zoned, noon) | {"2021-02-29": None, "29.02.-2020 20h": None})
 
 
 def test_periods_are_aligned_before_the_epoch_too(spark):

@@ -8,6 +8,7 @@ import pytest
 from pyspark import TaskContext
 from pyspark.errors import PythonException
 
+from millrace.operators.multiline import MAX_RECORD_BYTES
 from millrace.operators.parsers import DROP, parse_json_lines
 from millrace.sinks import broker, files, http, points, search
 from millrace.sinks.delivery import Delivery, Refused, deliver
@@ -109,6 +110,15 @@ def test_index_names_follow_the_send_time(spark, strategy, name):
     assert list(map(json.loads, payload.split("\n"))) == [{"index": {"_index": name}}, {"id": 0}]
 
 
+def test_a_record_of_the_greatest_size_survives_json(spark, tmp_path, spool):
+    rows = spark.range(1).selectExpr(f"repeat('x', {MAX_RECORD_BYTES}) as log", "timestamp_micros(1) as at")
+    search.write_search_index(rows, spool, "i")
+    table = BatchTable(str(tmp_path / "t"), "json")
+    table.append(rows, 0)
+    for stored in (search.read_bulk_requests(spark, spool, rows.schema), table.read(spark, rows.schema)):
+        assert rows_of(stored.selectExpr("length(log)", "unix_micros(at)")) == [(MAX_RECORD_BYTES, 1)]
+
+
 def test_requests_stay_within_their_limits_unless_a_row_is_alone(spark, spool):
     texts = [str(number) * (number % 7 + 1) for number in range(300)] + ["x" * 99]
     deliver(frame(spark, "payload string", texts), BodySender(spool), Delivery(max_rows=5, max_bytes=50))

@@ -56,6 +56,15 @@ def test_an_evolving_table_keeps_types_and_old_rows(spark, tmp_path):
     assert EvolvingTable(str(tmp_path / "none")).profile(spark).count() == 0
 
 
+def test_keys_beyond_the_column_limit_are_kept_and_counted(spark, tmp_path):
+    table = EvolvingTable(str(tmp_path / "t"), max_columns=1)
+    for batch_id, texts in enumerate([['{"z":1}', '{"z":2,"a":1}'], ['{"a":"x","b":[]}', '{"a":"3","c":null}']]):
+        table.append(parse_json_lines(lines(spark, *texts), policy=DROP), batch_id, ["line_no"])
+    assert [each.key for each in table.fields(spark)] == ["z"]
+    assert_same_rows(table.read(spark).selectExpr("string(_rest.a)"), [(None,), ("1",), ("x",), ("3",)])
+    assert_same_rows(table.profile(spark), [("z", "long", 2, 0), ("a", "long", 2, 1), ("b", "array", 1, 0)])
+
+
 def test_dated_files(spark, tmp_path):
     rows = frame(spark, "at string, raw string", [("2024-02-29T23:30:00-01:00", "a"), ("never", "b")])
     for _ in range(2):

@@ -108,10 +108,11 @@ class RecordAssembler:
 class SampleFollower:
     """A sink that runs an operator of :mod:`millrace.operators.counters` on batches of samples.
 
-    ``compare`` gets samples and their ordering, and its rows are appended to ``results``. Each series'
-    last sample is carried in ``state``, so no interval is lost between batches. Batches must come in
-    order of ``arrival``. A sample that arrives after a later one of its series is stale and ignored,
-    and so is a repeated one.
+    ``compare`` gets the samples, each with its ``previous`` one, and their ordering; its rows are appended
+    to ``results``. Each series' last sample is carried in ``state``, so no interval is lost between
+    batches. Batches must come in order of ``arrival``. A sample that arrives after a later one of its
+    series is stale and ignored, and so is a repeated one. Filter out beforehand any that must not serve
+    as a predecessor.
     """
 
     keys: Sequence[str]
@@ -126,14 +127,14 @@ class SampleFollower:
         earlier = self.state.batch_before(spark, batch_id)
         # Carried samples are stored without their arrival time, which sorts them before the batch.
         carried = batch.limit(0) if earlier is None else self.state.read_batch(spark, earlier, batch.schema)
+        values = [self.time, *(name for name in batch.columns if name not in (*self.keys, self.time, self.arrival))]
         samples = batch.distinct().unionByName(carried)
+
+        # Of all that arrived before a sample, the latest is both its predecessor and the test of its freshness.
         by_arrival = Ordering.by_time(self.keys, self.arrival, self.time)
-        checked = with_earlier_max(samples, by_arrival, self.time, "_latest")
-        fresh = checked.where(f"_latest is null or {self.time} > _latest").drop("_latest")
+        paired = with_earlier_max(samples, by_arrival, F.struct(*values), "previous")
+        fresh = paired.where(f"{self.arrival} is not null and (previous is null or {self.time} > previous.{self.time})")
+        self.results.append(self.compare(fresh, replace(by_arrival, by=[self.time])), batch_id)
 
-        # Fresh samples are in the same order by both times, so their blocks can stay as they are.
-        compared = self.compare(fresh, replace(by_arrival, by=[self.time]))
-        self.results.append(compared.join(carried, [*self.keys, self.time], "left_anti"), batch_id)
-        values = (name for name in batch.columns if name not in (*self.keys, self.arrival))
         latest = (F.max_by(name, self.time).alias(name) for name in values)
         self.state.append(batch.unionByName(carried).groupBy(*self.keys).agg(*latest), batch_id)

@@ -181,10 +181,7 @@ def enrich_user_agent(
     keyed = df.withColumn("_agent", paths.get_text(df, path))
     if df.isStreaming:
         return recognise(keyed).drop("_agent")
-    # A struct is never null, so no filter is inferred for one side and both can share an earlier shuffle.
-    keyed = keyed.withColumn("_key", F.struct("_agent")).drop("_agent")
-    answers = recognise(keyed.select("_key").distinct().select("_key", "_key._agent"))
-    return join_lookup(keyed, answers.drop("_agent"), ["_key"]).drop("_key")
+    return join_lookup(keyed, recognise(keyed.select("_agent").distinct()), ["_agent"]).drop("_agent")
 
 
 def _apply_rules(agents: DataFrame, kind: str, rules: Sequence[Row], details: bool) -> DataFrame:
@@ -206,7 +203,8 @@ def _apply_rules(agents: DataFrame, kind: str, rules: Sequence[Row], details: bo
     family = empty_to_null(F.replace(template, F.lit("$1"), group(1)))
     columns = {"family": F.when(F.expr("_rule is null and _agent is not null"), "Other").otherwise(family)}
     if details:
-        columns |= {"brand": empty_to_null(of_rule(rule.brand for rule in rules))} if kind == "device" else {}
+        if kind == "device":
+            columns["brand"] = empty_to_null(of_rule(rule.brand for rule in rules))
         columns |= {name: empty_to_null(group(number)) for name, number in groups.items()}
     return chosen.withColumns({f"{prefix}_{name}": value for name, value in columns.items()}).drop("_rule")
 

@@ -54,9 +54,8 @@ def ingest_to_files(
 ) -> StreamingQuery:
     """Append ``stream`` to the table at ``path`` exactly once, through Spark's own file sink."""
     options = jsons.OPTIONS if format == "json" else {}
-    return _start(
-        stream.writeStream.format(format).options(path=path, **options).partitionBy(*partition_by), checkpoint, interval
-    )
+    writer = stream.writeStream.format(format).options(path=path, **options).partitionBy(*partition_by)
+    return _start(writer, checkpoint, interval)
 
 
 def _start(writer: DataStreamWriter, checkpoint: str, interval: str | None) -> StreamingQuery:

@@ -33,6 +33,8 @@ DATABASE_PATTERN = (
     r"^(?P<logged_at>\S+ \S+) UTC \[(?P<pid>[^\]]*)\] (?P<db_user>[^@ ]*)@(?P<db_name>\S*) "
     r"(?P<level>[A-Z]+):(?P<message>.*)$"
 )
+# Far beyond any stack trace. It only keeps a file without heads from exhausting a task's memory.
+MAX_TRACE_BYTES = 256 * 1024 * 1024
 GATE_DEFINITIONS = {
     "HEAD": r"\[%{HTTPDATE:logged_at:date}\] %{WORD:action}",
     "WAIT": "%{NUMBER:wait_us:float}µs",
@@ -148,7 +150,7 @@ def balancer_log_parse(spark: SparkSession, data_dir: str) -> DataFrame:
 def java_trace_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Java log entries, each joined with its whole stack trace into one record."""
     lines = service_lines(spark, data_dir, "java").distinct()
-    records = assemble_multiline(lines, r"^\d{4}-\d\d-\d\d ", separator=" ", max_bytes=None)
+    records = assemble_multiline(lines, r"^\d{4}-\d\d-\d\d ", separator=" ", max_bytes=MAX_TRACE_BYTES)
     return grok.parse_known_format(records, "tomcat", column="record_text", skip_blank=False).drop("pattern_no")
 
 

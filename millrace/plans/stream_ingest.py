@@ -98,16 +98,11 @@ def distribute_events(
     keys = [router.key] if router else []
     events = parse_json_lines(_each_message_once(messages), as_written=keys, column="msg_text", policy=DROP)
     events = events.withColumn("event_id", jsons.exact(jsons.member(F.col("event"), "id"), LongType()))
-    for key in keys:
-        events = events.withColumn(
-            key, F.when(jsons.is_string_or_number(jsons.member(F.col("event"), key)), F.col(key))
-        )
-    return ingest(
-        events,
-        fan_out({name: output.table(name).append for name in sinks}, router),
-        output.checkpoint,
-        interval=interval,
-    )
+    if router:
+        can_match = jsons.is_string_or_number(jsons.member(F.col("event"), router.key))
+        events = events.withColumn(router.key, F.when(can_match, F.col(router.key)))
+    tables = {name: output.table(name).append for name in sinks}
+    return ingest(events, fan_out(tables, router), output.checkpoint, interval=interval)
 
 
 # --- lines and payloads ---
@@ -137,9 +132,8 @@ def ship_proxy_points(
         output.table("points", "text").append(batch.select("point"), batch_id)
 
     sinks = fan_out({"points": write_points, "sent": output.table("sent").append})
-    return ingest(
-        events.select(*LINE_KEY, "log_time", point.alias("point")), sinks, output.checkpoint, interval=interval
-    )
+    points = events.select(*LINE_KEY, "log_time", point.alias("point"))
+    return ingest(points, sinks, output.checkpoint, interval=interval)
 
 
 def ingest_pushed_bodies(bodies: DataFrame, output: Output, *, interval: str | None = None) -> StreamingQuery:

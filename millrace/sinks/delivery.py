@@ -20,6 +20,7 @@ from millrace.settings import require
 from millrace.storage import Storage
 
 PAYLOAD = "payload"
+REASON = "delivery_error"
 
 
 @dataclass(frozen=True)
@@ -65,7 +66,7 @@ def deliver(df: DataFrame, sender: Sender, delivery: Delivery = Delivery()) -> N
     """Hand every row to ``sender``, in batches.
 
     Only the rows that failed are sent again. A refused batch is halved until the rows at fault stand
-    alone. These, and rows that ran out of tries, are written with their ``error`` to the dead-letter
+    alone. These, and rows that ran out of tries, go with their ``delivery_error`` to the dead-letter
     table, or fail the job if there is none. No row is dropped. The dead-letter table also marks the
     delivery as done: if it exists, nothing is sent.
     """
@@ -85,7 +86,7 @@ def deliver(df: DataFrame, sender: Sender, delivery: Delivery = Delivery()) -> N
     # Rows leave a shuffle in no fixed order; sorting them lets a rerun task build the same batches.
     content = F.col(PAYLOAD) if PAYLOAD in df.columns else F.to_json(F.struct("*"))
     ordered = df.withColumn("_order", F.xxhash64(content)).sortWithinPartitions("_order").drop("_order")
-    failures = ordered.mapInArrow(send_partition, T.StructType([*df.schema, T.StructField("error", T.StringType())]))
+    failures = ordered.mapInArrow(send_partition, T.StructType([*df.schema, T.StructField(REASON, T.StringType())]))
     if delivery.dead_letters is None:
         failures.write.format("noop").mode("append").save()
     else:
@@ -126,4 +127,4 @@ def _send(sender: Sender, batch: Batch, delivery: Delivery, tries: int) -> Itera
     if tries > 1:
         yield from _send(sender, Batch(f"{batch.id}r", failed), delivery, tries - 1)
     else:
-        yield failed.append_column("error", pa.array(failures.values(), pa.string()))
+        yield failed.append_column(REASON, pa.array(failures.values(), pa.string()))

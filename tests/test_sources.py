@@ -1,3 +1,5 @@
+"""All file contents here are made up for the tests, and some are damaged on purpose."""
+
 import gzip
 import io
 import os

@@ -24,6 +24,8 @@ from millrace.storage import Storage
 # Endings of files that often lie beside logs but are none.
 IGNORED_SUFFIXES = (".pid", ".swap", ".go", ".conf", ".tar.gz", ".tar", ".zip", ".a", ".o", ".so")
 PIECE = "piece"
+# The columns that give a line's place in its file. They serve only for sorting.
+ORDER_COLUMNS = ("_split", "_line")
 _BLOCK_LINES = 10_000
 
 
@@ -93,7 +95,7 @@ def read_logs(
         lines = number_lines(lines)
     if skip_first_line:
         lines = drop_first(lines, files.ordering)
-    return lines if ordered else lines.where(has_text(LINE)).drop(PIECE, "_split", "_line")
+    return lines if ordered else lines.where(has_text(LINE)).drop(PIECE, *ORDER_COLUMNS)
 
 
 def stream_logs(
@@ -124,7 +126,7 @@ def stream_logs(
         earliest = as_datetime(started_at) - (max_age if read_from == "oldest" else timedelta())
         raw = raw.where(F.col("_metadata.file_modification_time") >= instant(earliest))
     lines = _tag_lines(raw, files)
-    return lines if ordered else lines.where(has_text(LINE)).drop(PIECE, "_split")
+    return lines if ordered else lines.where(has_text(LINE)).drop(PIECE, *ORDER_COLUMNS)
 
 
 def number_lines(lines: DataFrame) -> DataFrame:

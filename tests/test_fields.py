@@ -153,6 +153,9 @@ def test_xml_keeps_its_root_and_lists_repeated_elements(spark):
     given = frame(spark, "x string", ['<r id="7"><n>1</n><n> 2 </n><N>3</N></r>', "<r/><r/>"])
     expanded = expand.expand_xml(given, "x", "r struct<_id:int, n:array<int>>")
     assert values_of(expanded) == [{"r": {"_id": 7, "n": [1, 2]}}, None]
+    without_schema = expand.expand_xml(given, "x")
+    assert values_of(without_schema.select(F.to_json("x"))) == ['{"r":{"N":"3","_id":"7","n":["1","2"]}}', None]
+    assert values_of(without_schema.select(paths.get_text(without_schema, "x.r.N"))) == ["3", None]
 
 
 def test_records_inherit_from_their_document(spark):

@@ -26,6 +26,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Lets small cached results be coalesced, so that they are not written as many tiny files.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Keeps a batch of long texts small, in the JVM and in the Python worker alike.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
 }
 
 # Likewise, but only on one machine, where these fixed costs would dominate small jobs.

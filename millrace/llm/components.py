@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.llm.frames import store
+from millrace.llm.frames import store, summarize
 
 EDGES = "node long, root long"
 MAX_TASK_EDGES = 1_000_000
@@ -67,7 +67,7 @@ def _move_towards_roots(links: DataFrame) -> DataFrame:
     A node's edge to its smallest neighbour skips ahead to that neighbour's own. Its other edges are handed
     to that neighbour. Only minima are gathered per node, so a node with very many edges does no harm.
     """
-    parents = links.groupBy("node").agg(F.min("root").alias("parent"))
+    parents = summarize(links, "node", F.min("root").alias("parent"))
     joined = links.join(parents, "node").join(parents.toDF("root", "beyond"), "root", "left")
     is_main = F.col("root") == F.col("parent")
     near, far = F.when(is_main, F.col("node")).otherwise(F.col("parent")), F.coalesce("beyond", "root")

@@ -13,7 +13,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.llm.frames import column, removals_from, remove_rows, row_key, store, text_of
+from millrace.llm.frames import column, removals_from, remove_rows, row_key, store, summarize, text_of
 
 Normalizer = Callable[[Column], Column]
 
@@ -104,7 +104,7 @@ def _join_open_runs(marks: DataFrame) -> DataFrame:
     """Merge open runs of equal content. Only one row per run takes part, and no run exceeds a batch."""
     heads = marks.where(F.col("content").isNotNull())
     rank = F.struct(-F.col("length"), F.col("id").isNull(), "id", "row_key", "open_run")
-    groups = heads.groupBy("content").agg(F.sum("group_size").alias("whole_size"), F.min(rank).alias("best"))
+    groups = summarize(heads, "content", F.sum("group_size").alias("whole_size"), F.min(rank).alias("best"))
     merged = heads.select("open_run", "content").join(groups, "content").drop("content")
     rows = marks.drop("content", "length")
     mended = rows.join(merged, "open_run").withColumns(

@@ -62,6 +62,15 @@ def row_key(key: str, text: str) -> Column:
     return F.xxhash64(column(key), text_of(text))
 
 
+def summarize(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
+    """One row of ``aggregates`` per ``key``, fit to be joined back to rows among which one key is hot.
+
+    Adaptive execution splits a skewed join only if both sides come straight from a shuffle. Returning the key
+    as an aggregate hides that the summary is partitioned by it already, so that it gets one.
+    """
+    return rows.groupBy(F.col(key).alias("_key")).agg(F.min(key).alias(key), *aggregates).drop("_key")
+
+
 class KeyFilter:
     """A Bloom filter of bounded size over 64-bit hashes, built and probed with DataFrame operations only.
 

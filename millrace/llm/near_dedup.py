@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.llm.components import connected_components
-from millrace.llm.frames import KeyFilter, column, removals_from, remove_rows, row_key, store, text_of
+from millrace.llm.frames import KeyFilter, column, removals_from, remove_rows, row_key, store, summarize, text_of
 from millrace.llm.minhash import MinHash
 from millrace.llm.tokens import with_text_fields
 from millrace.llm.verification import BLOCK_WEIGHT, star_edges, verify_groups
@@ -73,7 +73,7 @@ def _mark(docs: DataFrame, minhash: MinHash, key: str, text: str, block_weight:
     clusters = store(verify_groups(candidates, minhash, block_weight), "clusters").table
 
     linked = clusters.join(sets.select("node", "first"), "node")
-    keepers = clusters.join(linked.groupBy("root").agg(F.min("first").alias("keeper")), "root")
+    keepers = clusters.join(summarize(linked, "root", F.min("first").alias("keeper")), "root")
     decided = sets.join(keepers, "node", "left").where(F.col("keeper").isNotNull() | (F.col("rows") > 1))
     marks = sketches.join(decided.select("digest", F.coalesce("keeper", "first").alias("keeper")), "digest", "left")
     return marks.withColumns({"has_copies": F.col("keeper").isNotNull(), "keeper": F.coalesce("keeper", itself)})
@@ -86,7 +86,7 @@ def _table_keys(sets: DataFrame) -> DataFrame:
     Most documents then have no key at all.
     """
     halves = sets.select("node", F.explode("halves").alias("half"))
-    shared = halves.groupBy("half").count().where(F.col("count") > 1)
+    shared = summarize(halves, "half", F.count("*").alias("holders")).where(F.col("holders") > 1)
     own = halves.join(shared, "half", "left_semi").groupBy("node").agg(F.collect_list("half").alias("halves"))
     pairs = own.withColumn("low", F.explode("halves")).withColumn("high", F.explode("halves"))
     return pairs.where(F.col("low") < F.col("high")).select("node", F.xxhash64("low", "high").alias("table_key"))

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.llm.components import EDGES, connected_components
-from millrace.llm.frames import store
+from millrace.llm.frames import store, summarize
 from millrace.llm.minhash import MinHash
 from millrace.llm.tokens import with_text_fields
 
@@ -28,7 +28,8 @@ BLOCK_WEIGHT = 1_000_000
 
 def verify_groups(candidates: DataFrame, minhash: MinHash, block_weight: int = BLOCK_WEIGHT) -> DataFrame:
     """``(node, root)`` with one root per linked cluster, from a stored table ``(node, group, n_shingles, text)``."""
-    crowded = store(_blocks(candidates, block_weight, "group").where(F.col("blocks") > 1), "crowded-groups")
+    sizes = summarize(candidates, "group", _blocks(block_weight).alias("blocks"))
+    crowded = store(sizes.where(F.col("blocks") > 1), "crowded-groups")
     if not crowded.rows:
         return _link_tiles(candidates, minhash, "group")
     ordinary = _link_tiles(candidates.join(crowded.table, "group", "left_anti"), minhash, "group")
@@ -41,14 +42,15 @@ def verify_groups(candidates: DataFrame, minhash: MinHash, block_weight: int = B
 
 def star_edges(members: DataFrame, bucket: str) -> DataFrame:
     """An edge from every ``node`` to the smallest one in its ``bucket``, in place of all pairs."""
-    leaders = members.groupBy(bucket).agg(F.min("node").alias("root"), F.max("node").alias("last"))
+    leaders = summarize(members, bucket, F.min("node").alias("root"), F.max("node").alias("last"))
     shared = leaders.where(F.col("root") < F.col("last")).drop("last")
-    return members.join(shared, bucket).select("node", "root")
+    return members.join(shared, bucket).groupBy("node").agg(F.explode(F.collect_set("root")).alias("root"))
 
 
-def _blocks(members: DataFrame, block_weight: int, *keys: str) -> DataFrame:
-    weight = F.sum(F.col("n_shingles") + _TEXT_WEIGHT)
-    return members.groupBy(*keys).agg(F.least(F.ceil(weight / block_weight), F.count("*")).alias("blocks"))
+def _blocks(block_weight: int, chosen: Column | bool = True) -> Column:
+    """How many blocks the ``chosen`` members of a group fill."""
+    weight = F.when(F.lit(chosen), F.col("n_shingles") + _TEXT_WEIGHT)
+    return F.least(F.ceil(F.sum(weight) / block_weight), F.count(weight))
 
 
 def _block_of(blocks: str) -> Column:
@@ -76,7 +78,7 @@ def _split_into_cells(members: DataFrame, minhash: MinHash) -> DataFrame:
     sets = with_text_fields(members, F.col("text"), "shingles array<long>", lambda texts: [minhash.shingle_sets(texts)])
     listed = sets.select("node", "group", "n_shingles", F.explode("shingles").alias("shingle"))
     postings = listed.select("node", "n_shingles", F.xxhash64("group", "shingle").alias("shingle"))
-    shared = postings.groupBy("shingle").agg(F.count("*").alias("holders")).where(F.col("holders") > 1)
+    shared = summarize(postings, "shingle", F.count("*").alias("holders")).where(F.col("holders") > 1)
 
     # The shingles that no other member has come first, and use up part of the prefix.
     room = F.count("*") - F.expr(f"(n_shingles * {minhash.percent} + 99) div 100") + 1
@@ -88,7 +90,7 @@ def _split_into_cells(members: DataFrame, minhash: MinHash) -> DataFrame:
 
     cells = connected_components(star_edges(hopeful.select("node", F.explode("prefix").alias("rare")), "rare"))
     placed = cells.toDF("node", "cell").join(hopeful.select("node", "typicality"), "node")
-    pivots = placed.groupBy("cell").agg(F.max_by("node", F.struct("typicality", "node")).alias("pivot"))
+    pivots = summarize(placed, "cell", F.max_by("node", F.struct("typicality", "node")).alias("pivot"))
     whole = members.join(placed.join(pivots, "cell"), "node")
     return store(whole.select("node", "cell", "pivot", "n_shingles", "text"), "cells").table
 
@@ -96,21 +98,19 @@ def _split_into_cells(members: DataFrame, minhash: MinHash) -> DataFrame:
 def _link_to_pivots(members: DataFrame, minhash: MinHash, block_weight: int) -> DataFrame:
     is_pivot = F.col("node") == F.col("pivot")
     tiles = F.when(is_pivot, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array(_block_of("blocks")))
-    blocked = members.join(_blocks(members, block_weight, "cell"), "cell").withColumn("is_pivot", is_pivot)
+    sizes = summarize(members, "cell", _blocks(block_weight).alias("blocks"))
+    blocked = members.join(sizes, "cell").withColumn("is_pivot", is_pivot)
     return _link_tiles(blocked.withColumn("block", F.explode(tiles)), minhash, "cell", "block").distinct()
 
 
 def _link_strays(members: DataFrame, minhash: MinHash, block_weight: int) -> DataFrame:
     """Pair every block of strays with every block of its cell. Blocks of the pivot's cluster never meet."""
-    sided = members.withColumn("is_stray", F.col("root") != F.col("pivot"))
-    counts = _blocks(sided, block_weight, "cell", "is_stray").groupBy("cell").agg(
-        F.max(F.when(F.col("is_stray"), F.col("blocks"))).alias("stray_blocks"),
-        F.max(F.when(~F.col("is_stray"), F.col("blocks"))).alias("core_blocks"),
-    )
-    unfinished = counts.dropna().join(_blocks(members, block_weight, "cell").where(F.col("blocks") > 1), "cell")
-    is_stray, strays = F.col("is_stray"), F.col("stray_blocks")
+    is_stray, strays = F.col("root") != F.col("pivot"), F.col("stray_blocks")
+    sides = {"blocks": True, "stray_blocks": is_stray, "core_blocks": ~is_stray}
+    sizes = summarize(members, "cell", *(_blocks(block_weight, chosen).alias(name) for name, chosen in sides.items()))
+    unfinished = sizes.where((F.col("blocks") > 1) & (strays > 0))
     own = F.when(is_stray, _block_of("stray_blocks")).otherwise(strays + _block_of("core_blocks"))
     partners = F.sequence(F.lit(0), F.when(is_stray, strays + F.col("core_blocks")).otherwise(strays) - 1)
-    paired = sided.join(unfinished, "cell").withColumn("partner", F.explode(partners))
+    paired = members.join(unfinished, "cell").withColumn("partner", F.explode(partners))
     tiled = paired.withColumns({"low": F.least(own, "partner"), "high": F.greatest(own, "partner")})
     return _link_tiles(tiled, minhash, "cell", "low", "high")

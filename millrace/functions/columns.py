@@ -79,6 +79,19 @@ def map_values(function: Callable, result_type: str, *inputs: Column) -> Column:
     return F.arrow_udf(apply, spark_type)(*inputs)
 
 
+def map_present(function: Callable, result_type: DataType | str, *inputs: Column) -> Column:
+    """Like :func:`map_values`, for the rare rows whose first input is not null. The others never become objects."""
+    spark_type = DataType.fromDDL(result_type) if isinstance(result_type, str) else result_type
+    arrow_type = to_arrow_type(spark_type)
+
+    def apply(*arrays: pa.Array) -> pa.Array:
+        present = arrays[0].is_valid().to_numpy(zero_copy_only=False)
+        results = pa.array([None, *map(function, *(array.filter(present).to_pylist() for array in arrays))], arrow_type)
+        return results.take(present.cumsum() * present)
+
+    return F.arrow_udf(apply, spark_type)(*inputs)
+
+
 def as_datetime(moment: Instant) -> datetime:
     """A moment given as a setting. Without a zone it is UTC, never the machine's local time."""
     value = datetime.fromisoformat(moment) if isinstance(moment, str) else moment

@@ -7,6 +7,7 @@ null one, refuses text after the value, and lets one bad field spoil no other.
 from __future__ import annotations
 
 import json
+import re
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,10 +17,16 @@ from millrace.functions import casts
 from millrace.functions.columns import any_of, is_true, let
 from millrace.functions.times import RFC3339, from_epoch_digits
 
-# Left to itself, Spark writes times only to the millisecond and reads no string over 20 million characters.
-OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX", "maxStringLen": str(2**31 - 1)}
+# Left to itself, Spark writes times only to the millisecond, and limits strings, numbers and nesting.
+OPTIONS = {
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX",
+    **dict.fromkeys(("maxStringLen", "maxNumLen", "maxNestingDepth"), str(2**31 - 1)),
+}
+# Spark walks variants by recursion, so a deeper one could overflow an executor's stack.
+MAX_DEPTH = 400
 
 _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
+TOKEN = re.compile(rf'"{_STRING_BODY}"|[{{}}\[\]]|[^\s{{}}\[\]:,"]++')
 _LIKE_ANOTHER_VALUE = r'^(?:[{\[]|(?:true|false|-?\d+(?:\.\d+(?:E-?\d+)?)?|"-?Infinity")\z)'
 _SEAL, _CORRUPT = "_seal_of_text", "_corrupt_record"
 _STRICT_READING = OPTIONS | {
@@ -34,15 +41,52 @@ _WHOLE_NUMBER_TYPES = r"^(?:BIGINT|DECIMAL\((?:19|[23]\d),0\))"
 def parse(text: Column) -> Column:
     """``text`` as a variant if it is exactly one JSON value.
 
-    Spark stops reading after the first value. Parsing ``[text, hash of text]`` and finding the hash
-    in second place proves that nothing followed it.
+    Spark stops reading after the first value. Parsing ``[text, hash of text]`` and finding the hash in second
+    place proves that nothing followed it. A long text that this refuses, or that may be very deep, is read
+    without limits; what lies below ``MAX_DEPTH`` levels is then kept as a string of its JSON text. Valid JSON
+    that is too large for any variant fails the job with that reason. It never passes for invalid.
     """
-    seal = F.xxhash64(text)
-    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
-    return let(
-        sealed,
+    seal, size = F.xxhash64(text), F.octet_length(text)
+    quick = let(
+        F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))),
         lambda both: F.when(F.try_variant_get(both, "$[1]", "long") == seal, F.variant_get(both, "$[0]", "variant")),
     )
+    is_long = size > 2 * MAX_DEPTH
+    may_be_deep = is_long & (size - F.octet_length(F.replace(F.replace(text, F.lit("{")), F.lit("["))) > MAX_DEPTH)
+    patient = F.from_json(F.concat(F.lit("["), _without_depths(text), F.lit("]")), "array<variant>", OPTIONS)
+    refusal = F.raise_error(F.concat(F.lit("valid JSON is too large for a variant: "), F.left(text, F.lit(80))))
+    return F.coalesce(
+        F.when(~may_be_deep, quick), F.when(is_long & _is_valid(text), F.coalesce(F.get(patient, 0), refusal))
+    )
+
+
+def _without_depths(text: Column) -> Column:
+    """Valid JSON in which each object or array below ``MAX_DEPTH`` levels has become a string."""
+    up_to_brackets = F.regexp_extract_all(text, F.lit(rf'\G(?:[^"\[\]{{}}]++|"{_STRING_BODY}")*+[\[\]{{}}]'), 0)
+
+    def step(state: Column, piece: Column) -> Column:
+        opens, end = F.right(piece, F.lit(1)).isin("{", "["), state["end"] + F.length(piece)
+        depth = state["depth"] + F.when(opens, 1).otherwise(-1)
+        crosses = F.least(depth, state["depth"]) == MAX_DEPTH
+        cuts = F.when(crosses, F.array_append(state["cuts"], end - opens.cast("int"))).otherwise(state["cuts"])
+        return F.struct(depth.alias("depth"), end.alias("end"), cuts.alias("cuts"))
+
+    def assemble(state: Column) -> Column:
+        def segment(start: Column, place: Column) -> Column:
+            part = F.substring(text, start + 1, F.coalesce(F.get(state["cuts"], place + 1), F.length(text)) - start)
+            return F.when(place % 2 == 0, part).otherwise(F.btrim(F.to_json(F.array(part)), F.lit("[]")))
+
+        return F.array_join(F.transform(state["cuts"], segment), "")
+
+    return F.aggregate(up_to_brackets, F.expr("struct(0 as depth, 0 as end, array(0) as cuts)"), step, assemble)
+
+
+def _is_valid(text: Column) -> Column:
+    """Whether ``text`` is one JSON value, of any size and depth: only that reads as both a member and an element."""
+    seal = F.xxhash64(text)
+    both = F.format_string(f'{{"member":%1$s,"element":[%1$s],"{_SEAL}":%2$d}}', text, seal)
+    reading = F.from_json(both, f"{_SEAL} long, {_CORRUPT} string", _STRICT_READING)
+    return let(reading, lambda found: found[_CORRUPT].isNull() & (found[_SEAL] == seal))
 
 
 def member(value: Column, *keys: str) -> Column:
@@ -205,25 +249,31 @@ def unquote(literal: Column) -> Column:
     return F.when(literal.contains("\\"), unescaped).otherwise(F.btrim(literal, F.lit('"')))
 
 
-class Number(str):
-    """A JSON number kept as the text it was written in."""
-
-
 def strict_decoder() -> json.JSONDecoder:
     """A decoder for use inside tasks that refuses ``NaN`` and leaves numbers as written."""
 
     def refuse(word: str) -> None:
         raise ValueError(f"{word} is not JSON")
 
-    return json.JSONDecoder(parse_int=Number, parse_float=Number, parse_constant=refuse)
-
-
-def compact(value: object) -> str:
-    """What :func:`strict_decoder` gave, as JSON again."""
-    if isinstance(value, str):
-        return value if isinstance(value, Number) else json.encoder.encode_basestring_ascii(value)
-    if isinstance(value, list):
-        return "[" + ",".join(map(compact, value)) + "]"
-    if isinstance(value, dict):
-        return "{" + ",".join(f"{compact(key)}:{compact(item)}" for key, item in value.items()) + "}"
-    return json.dumps(value)
+    return json.JSONDecoder(parse_int=str, parse_float=str, parse_constant=refuse)
+
+
+def end_of_value(decoder: json.JSONDecoder, text: str, start: int) -> int:
+    """Where the object or array at ``start`` ends, however deep it is. Raises ``ValueError`` if it is not valid."""
+    try:
+        return decoder.raw_decode(text, start)[1]
+    except RecursionError:
+        pass
+    # One level at a time, with a number standing in for each nested value that was found valid.
+    levels: list[list[str]] = [[]]
+    for bracket in (token for token in TOKEN.finditer(text, start) if token[0] in ("{", "[", "]", "}")):
+        levels[-1].append(text[start : bracket.start()])
+        start = bracket.end()
+        if bracket[0] in "{[":
+            levels.append([bracket[0]])
+            continue
+        decoder.decode("".join(levels.pop()) + bracket[0])
+        if len(levels) == 1:
+            return start
+        levels[-1].append(" 0 ")
+    raise ValueError("the value does not end")

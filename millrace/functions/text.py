@@ -8,6 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from millrace.functions import regex
+from millrace.functions.columns import let
 
 # The characters with the Unicode property White_Space.
 WHITE_SPACE = (
@@ -53,6 +54,12 @@ def ascii_upper(text: Column | str) -> Column:
     return F.translate(text, _LOWER, _LOWER.upper())
 
 
+def fold_case(text: Column | str) -> Column:
+    """One spelling for all texts that differ only in case. Lower case alone keeps apart the two Greek sigmas."""
+    # Nested directly, the inner conversion would be optimised away.
+    return let(F.lower(text), F.upper)
+
+
 def from_utf8(data: Column) -> Column:
     """Bytes as text, with U+FFFD for each invalid sequence."""
     return F.make_valid_utf8(data.cast("string"))
@@ -73,4 +80,4 @@ def clean_name(name: str) -> str:
 def clean_key(key: Column) -> Column:
     """:func:`clean_name` for names that are data, such as map keys."""
     cleaned = F.ltrim(F.regexp_replace(trim(key), "[^A-Za-z0-9]", "_"), F.lit("_"))
-    return F.regexp_replace(cleaned, "^(?![A-Za-z])", "K")
+    return F.when(key.rlike(r"^[A-Za-z]\w*\z"), key).otherwise(F.regexp_replace(cleaned, "^(?![A-Za-z])", "K"))

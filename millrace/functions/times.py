@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from millrace.functions import regex
-from millrace.functions.columns import first_match
+from millrace.functions.columns import first_match, translate
 from millrace.settings import require
 
 _YEAR = r"(?P<year>(?!0000)\d{4})"
@@ -28,6 +28,15 @@ _OFFSET = r"(?P<zone>[+-]\d{4})"
 _ZONE = r"(?P<zone>[+-]\d{4}|GMT|UTC)"
 _DATE = rf"{_YEAR}(?:-(?=\d\d-)|/(?=\d\d/)){_MONTH}.{_DAY}"
 _NAMED_OFFSET = rf"(?: {_OFFSET}(?: [A-Z][A-Za-z]{{1,4}})?)?"
+_HOUR_OF_TWELVE = r"(?P<hour>0?[1-9]|1[0-2]):(?P<minute>\d\d)"
+
+# Time zone abbreviations as PostgreSQL reads them by default, with their offsets.
+_ZONE_OFFSETS = {
+    **{"UTC": "+00", "GMT": "+00", "WET": "+00", "WEST": "+01", "BST": "+01", "CET": "+01", "CEST": "+02"},
+    **{"EET": "+02", "EEST": "+03", "MSK": "+03", "HKT": "+08", "JST": "+09", "KST": "+09", "AEST": "+10"},
+    **{"AEDT": "+11", "NZST": "+12", "NZDT": "+13", "EDT": "-04", "EST": "-05", "CDT": "-05", "CST": "-06"},
+    **{"MDT": "-06", "MST": "-07", "PDT": "-07", "PST": "-08"},
+}
 
 # Each layout is recognised by its shape, so a row costs one time parse however many are offered.
 LAYOUTS = {
@@ -41,9 +50,13 @@ LAYOUTS = {
     "ctime": rf"{_WEEKDAY} {_MONTH_NAME} {_LOOSE_DAY} {_CLOCK}(?: {_ZONE})? {_YEAR}",
     "rfc1123": rf"{_WEEKDAY}, {_DAY} {_MONTH_NAME} {_YEAR} {_CLOCK} {_ZONE}",
     "syslog": rf"{_MONTH_NAME} {_LOOSE_DAY} {_CLOCK}",
-    "rfc850": rf"[A-Z][a-z]+day, {_DAY}-{_MONTH_NAME}-{_SHORT_YEAR} {_CLOCK} {_ZONE}",
+    "rfc850": rf"{_WEEKDAY}[a-z]*day, {_DAY}-{_MONTH_NAME}-{_SHORT_YEAR} {_CLOCK} (?P<zone>GMT|UTC)",
     "iso8601": rf"{_YEAR}-{_MONTH}-{_DAY}[T \t]{_CLOCK}(?: ?(?P<zone>Z|UTC|GMT|[+-]\d\d(?::?\d\d)?))?",
     "month_name": rf"{_DAY}[-/ ]{_MONTH_NAME}[-/ ]{_YEAR}[: ]{_CLOCK}",
+    "named_zone": rf"{_DATE} {_CLOCK} (?P<zone>[A-Z]{{3,4}}|[+-]\d\d(?::?\d\d)?)",
+    "us_named_zone": rf"{_MONTH}[/-]{_DAY}[/-]{_YEAR}[- ]{_CLOCK} (?P<zone>[A-Z]{{3,4}})",
+    "twelve_hour": rf"{_HOUR_OF_TWELVE}(?P<half>[AP]M)",
+    "us_medium": rf"{_MONTH_NAME} {_LOOSE_DAY}, {_YEAR} {_HOUR_OF_TWELVE}:(?P<second>\d\d) (?P<half>[AP]M)",
 }
 EPOCH = "epoch"
 COMMON_FORMATS = (
@@ -58,11 +71,13 @@ COMMON_FORMATS = (
     "ctime",
     "rfc1123",
     "syslog",
+    "rfc850",
 )
 
 # The usual spelling of RFC 3339, which Spark's cast reads several times faster than a formatter.
 _CASTABLE = r"^(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|[+-]\d\d:\d\d)\z"
 _CANONICAL = "yyyy-[MM][MMM]-d HH:mm:ss.SSSSSSS [XXX][XX][X][VV]"
+_CANONICAL_EITHER_CLOCK = "yyyy-[MM][MMM]-d [h:mm:ss.SSSSSSSa][HH:mm:ss.SSSSSSS] [XXX][XX][X][VV]"
 _UNITS_PER_SECOND = {"s": 1, "ms": 10**3, "us": 10**6, "ticks": 10**7, "ns": 10**9}
 
 
@@ -87,7 +102,7 @@ class TimeReader:
         if EPOCH in formats:
             readings.append(from_epoch_digits(text))
         if layouts := [regex.prepare(f"^{LAYOUTS[each]}$") for each in formats if each in LAYOUTS]:
-            readings.append(self._by_shape(text, layouts))
+            readings.append(self._by_shape(text, layouts, any(each.endswith("named_zone") for each in formats)))
         return F.coalesce(*readings)
 
     def _by_pattern(self, text: Column, pattern: str) -> Column:
@@ -97,21 +112,28 @@ class TimeReader:
         has_zone = re.search("[VzOXxZ]", re.sub("'[^']*'", "", pattern))
         return moment if has_zone or self.tz == "UTC" else F.to_utc_timestamp(moment, self.tz)
 
-    def _by_shape(self, text: Column, layouts: Sequence[regex.Pattern]) -> Column:
+    def _by_shape(self, text: Column, layouts: Sequence[regex.Pattern], named_zones: bool) -> Column:
         canonical = first_match(
             (text.rlike(layout.text), F.regexp_replace(text, layout.text, self._template(layout))) for layout in layouts
         )
         if any("short_year" in layout.groups for layout in layouts):
             canonical = F.regexp_replace(canonical, r"^(?=(?:69|[7-9]\d)-)", "19")
             canonical = F.regexp_replace(canonical, r"^(?=\d\d-)", "20")
-        return F.try_to_timestamp(F.regexp_replace(canonical, " $", f" {self.tz}"), F.lit(_CANONICAL))
+        if named_zones:
+            zone = F.substring_index(canonical, " ", -1)
+            offset = F.coalesce(translate(zone, _ZONE_OFFSETS), zone)
+            canonical = F.concat(F.substring_index(canonical, " ", 2), F.lit(" "), offset)
+        pattern = _CANONICAL_EITHER_CLOCK if any("half" in layout.groups for layout in layouts) else _CANONICAL
+        return F.try_to_timestamp(F.regexp_replace(canonical, " $", f" {self.tz}"), F.lit(pattern))
 
     def _template(self, layout: regex.Pattern) -> str:
         """The replacement that rewrites a match of ``layout`` in the canonical layout."""
         found = {name: f"${numbers[0]}" for name, numbers in layout.groups.items()}
         year = found.get("short_year") or self.year or datetime.now(timezone.utc).year
-        defaults = {"year": year, "hour": "00", "minute": "00", "second": "00", "fraction": "", "zone": ""}
-        return r"{year}-{month}-{day} {hour}:{minute}:{second}.{fraction}\0 {zone}".format_map(defaults | found)
+        date = {"year": year, "month": "01", "day": "1"}
+        clock = {"hour": "00", "minute": "00", "second": "00", "fraction": "", "half": "", "zone": ""}
+        template = r"{year}-{month}-{day} {hour}:{minute}:{second}.{fraction}\0{half} {zone}"
+        return template.format_map(date | clock | found)
 
 
 ANY_TIME = TimeReader()

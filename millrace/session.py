@@ -11,11 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from millrace.settings import require
 
-# Results depend on these: days are UTC days, and the last of a repeated key wins.
+# Results depend on these: days are UTC days, the last of a repeated key wins, and any character set is decoded,
+# with U+FFFD for invalid bytes.
 REQUIRED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.mapKeyDedupPolicy": "LAST_WIN",
     "spark.sql.variant.allowDuplicateKeys": "true",
+    "spark.sql.legacy.javaCharsets": "true",
+    "spark.sql.legacy.codingErrorAction": "true",
 }
 
 # Applied unless the session has a value of its own.
@@ -28,6 +31,11 @@ DEFAULT_SETTINGS = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Keeps a batch of long texts small, in the JVM and in the Python worker alike.
     "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
+    # Keeps the state of streams off the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 # Likewise, but only on one machine, where these fixed costs would dominate small jobs.
@@ -79,12 +87,15 @@ def configure(spark: SparkSession) -> SparkSession:
 @contextmanager
 def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
     """Change one setting for a while."""
-    before = spark.conf.get(name)
+    before = spark.conf.get(name, None)
     spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(name, before)
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -32,8 +32,10 @@ class Output:
     def table(self, name: str, format: str = "parquet", partition_by: Sequence[str] = ()) -> BatchTable:
         return BatchTable(self.path(name), format, partition_by)
 
-    def delivery(self) -> Delivery:
-        return Delivery(dead_letters=self.path("dead_letters"))
+    def delivery(self, batch_id: int | None = None) -> Delivery:
+        """Of the whole job, or of one of its batches."""
+        dead_letters = self.table("dead_letters")
+        return Delivery(dead_letters.path if batch_id is None else dead_letters.folder(batch_id))
 
     def save(self, df: DataFrame, name: str) -> DataFrame:
         """Publish ``df`` as the table ``name``, unless an earlier run did, and return the stored table."""

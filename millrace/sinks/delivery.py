@@ -2,26 +2,38 @@
 
 from __future__ import annotations
 
+import posixpath
 import time
 import uuid
 from collections.abc import Callable, Iterator, Mapping
-from contextlib import AbstractContextManager, nullcontext
+from contextlib import AbstractContextManager, ExitStack, nullcontext
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from millrace.session import setting
 from millrace.settings import require
 from millrace.storage import Storage
 
 PAYLOAD = "payload"
 REASON = "delivery_error"
 
+_SLOT = "_slot"
+# One task reads one whole file of the outbox, in chunks that do not depend on how the session is set up.
+_OUTBOX_READING = {
+    "spark.sql.files.maxPartitionBytes": "1p",
+    "spark.sql.files.openCostInBytes": "1t",
+    "spark.sql.files.minPartitionNum": str(2**31 - 1),
+    "spark.sql.parquet.columnarReaderBatchSize": "1024",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "10000",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
+}
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -67,30 +79,43 @@ def deliver(df: DataFrame, sender: Sender, delivery: Delivery = Delivery()) -> N
 
     Only the rows that failed are sent again. A refused batch is halved until the rows at fault stand
     alone. These, and rows that ran out of tries, go with their ``delivery_error`` to the dead-letter
-    table, or fail the job if there is none. No row is dropped. The dead-letter table also marks the
-    delivery as done: if it exists, nothing is sent.
+    table, or fail the job if there is none. No row is dropped.
+
+    With a dead-letter table a delivery can be resumed. The rows are first fixed in an outbox beside it, so a
+    job that is restarted, even on another cluster, sends the same rows under the same ids. The table itself
+    marks the delivery as done: if it exists, nothing is sent.
     """
     # Batch ids differ between deliveries, but not between attempts at one that has a dead-letter table.
     name = (uuid.uuid5(uuid.NAMESPACE_URL, delivery.dead_letters) if delivery.dead_letters else uuid.uuid4()).hex[:16]
 
-    def send_partition(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        prefix = f"{name}-{TaskContext.get().partitionId():06d}"
+    def send_slot(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         batches = (rows for chunk in chunks for rows in _cut(chunk, delivery))
         with sender if isinstance(sender, AbstractContextManager) else nullcontext():
             for number, rows in enumerate(batches):
-                for failed in _send(sender, Batch(f"{prefix}-{number:06d}", rows), delivery, delivery.tries):
+                batch = Batch(f"{name}-{rows[_SLOT][0].as_py():06d}-{number:06d}", rows.drop_columns(_SLOT))
+                for failed in _send(sender, batch, delivery, delivery.tries):
                     if delivery.dead_letters is None:
                         raise Undeliverable(failed.columns[-1][0].as_py())
                     yield failed
 
-    # Rows leave a shuffle in no fixed order; sorting them lets a rerun task build the same batches.
-    content = F.col(PAYLOAD) if PAYLOAD in df.columns else F.to_json(F.struct("*"))
-    ordered = df.withColumn("_order", F.xxhash64(content)).sortWithinPartitions("_order").drop("_order")
-    failures = ordered.mapInArrow(send_partition, T.StructType([*df.schema, T.StructField(REASON, T.StringType())]))
+    spark = df.sparkSession
+    failure = T.StructType([*df.schema, T.StructField(REASON, T.StringType())]).toNullable()
     if delivery.dead_letters is None:
-        failures.write.format("noop").mode("append").save()
-    else:
-        Storage(df.sparkSession).publish(delivery.dead_letters, failures.write.parquet)
+        # Rows leave a shuffle in no fixed order; sorting them lets a rerun task build the same batches.
+        content = F.col(PAYLOAD) if PAYLOAD in df.columns else F.to_json(F.struct("*"))
+        ordered = df.withColumn("_order", F.xxhash64(content)).sortWithinPartitions("_order").drop("_order")
+        slotted = ordered.withColumn(_SLOT, F.spark_partition_id())
+        slotted.mapInArrow(send_slot, failure).write.format("noop").mode("append").save()
+        return
+
+    storage, outbox = Storage(spark), posixpath.join(posixpath.dirname(delivery.dead_letters), "_outbox", name)
+    storage.publish(outbox, df.write.option("maxRecordsPerFile", 0).parquet)
+    with ExitStack() as settings:
+        for pair in _OUTBOX_READING.items():
+            settings.enter_context(setting(spark, *pair))
+        file_number = F.regexp_extract("_metadata.file_name", r"\d+", 0).cast("int")
+        slotted = spark.read.schema(df.schema).parquet(outbox).withColumn(_SLOT, file_number)
+        storage.publish(delivery.dead_letters, slotted.mapInArrow(send_slot, failure).write.parquet)
 
 
 def _cut(rows: pa.RecordBatch, delivery: Delivery) -> Iterator[pa.RecordBatch]:

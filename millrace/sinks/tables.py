@@ -48,7 +48,10 @@ class BatchTable:
 
     def batch_before(self, spark: SparkSession, batch_id: int) -> int | None:
         """The latest of a stream's batches before ``batch_id`` that is in the table."""
-        return next((earlier for earlier in reversed(range(batch_id)) if self.has_batch(spark, earlier)), None)
+        if self.has_batch(spark, batch_id - 1):
+            return batch_id - 1
+        numbers = (int(name) for name in self.batch_ids(spark) if name.isdigit())
+        return max((earlier for earlier in numbers if earlier < batch_id), default=None)
 
     def batch_ids(self, spark: SparkSession) -> list[str]:
         return [name.partition("=")[2] for name in Storage(spark).names(self.path)]

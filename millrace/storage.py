@@ -13,11 +13,14 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from typing import Any
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
 from pyspark.sql import SparkSession
 
+from millrace.settings import require
+
 
 class Storage:
     """Any file system that the session can reach through Hadoop."""
@@ -39,11 +42,22 @@ class Storage:
         system, path = self._resolve(location)
         return system.exists(path)
 
-    def file_size(self, location: str) -> int | None:
-        """The size in bytes, or ``None`` for a folder."""
+    def qualified(self, location: str) -> str:
+        """``location`` with its scheme and host, so that a task finds the very place that the session means."""
+        system, path = self._resolve(location)
+        return system.makeQualified(path).toString()
+
+    def find(self, root: str, name_glob: str) -> Iterator[tuple[str, bool]]:
+        """The path of everything under ``root`` whose name fits, level by level, and whether it is a folder."""
+        system, _ = self._resolve(root)
+        while system.globStatus(self._path(f"{root}/*")):
+            for status in system.globStatus(self._path(f"{root}/{name_glob}")):
+                yield status.getPath().toString(), status.isDirectory()
+            root += "/*"
+
+    def set_modified(self, location: str, millis: int) -> None:
         system, path = self._resolve(location)
-        status = system.getFileStatus(path)
-        return status.getLen() if status.isFile() else None
+        system.setTimes(path, millis, -1)
 
     def names(self, folder: str) -> list[str]:
         """The sorted names in ``folder`` that Spark would read; none if it is missing."""
@@ -96,10 +110,11 @@ class Storage:
 
 
 def open_folder(folder: str) -> tuple[arrow_fs.FileSystem, str]:
-    """The Arrow file system and path of ``folder``, for code that runs inside a task."""
-    if folder.startswith(("/", "file:")):
+    """The Arrow file system and path of a ``folder`` from :meth:`Storage.qualified`, for code inside a task."""
+    if folder.startswith("file:"):
         return arrow_fs.LocalFileSystem(), "/" + folder.removeprefix("file:").lstrip("/")
-    return arrow_fs.FileSystem.from_uri(folder)
+    require("://" in folder, f"{folder} names no file system, and would be a different place on each executor")
+    return arrow_fs.FileSystem.from_uri(quote(folder, safe=":/@="))
 
 
 @contextmanager

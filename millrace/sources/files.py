@@ -19,6 +19,7 @@ from millrace.operators.parsers import LINE
 from millrace.session import configure
 from millrace.settings import require, require_one_of
 from millrace.sources.payloads import decode_charset
+from millrace.sources.tables import refuse_unlisted, stream_options
 from millrace.storage import Storage
 
 # Endings of files that often lie beside logs but are none.
@@ -37,8 +38,8 @@ class LogFiles:
     ``file_path``. A level named ``piece`` holds successive uploads of files that keep growing: equal
     paths in different pieces are one file, continued in the order of the pieces' names.
 
-    Spark never lists names that start with ``.`` or ``_``. Uploaders that must deliver such files
-    percent-encode their paths, which ``encoded_names`` undoes.
+    Spark never lists names that start with ``.`` or ``_``. If the rules want such a file, reading is refused
+    when it starts. Uploaders that must deliver them percent-encode their paths, which ``encoded_names`` undoes.
 
     The name rules apply to base names and leave unwanted files unopened. Files ending in ``.gz`` are
     unpacked.
@@ -60,6 +61,13 @@ class LogFiles:
         lead = [PIECE, "_split"] if PIECE in self.folders else ["_split"]
         return Ordering(keys, [*lead, "_line"], f"struct({', '.join(lead)}, _line div {_BLOCK_LINES})")
 
+    def check_listing(self, spark: SparkSession) -> None:
+        def is_wanted(name: str, is_folder: bool) -> bool:
+            fits = is_folder or fnmatch.fnmatchcase(name, self.glob) and not name.endswith(tuple(self.ignore_suffixes))
+            return fits and not fnmatch.fnmatchcase(name, self.ignore_glob or "")
+
+        refuse_unlisted(spark, self.root, "_" if self.ignore_hidden else "_.", is_wanted)
+
 
 def is_log_file(
     path: Column | str,
@@ -86,7 +94,7 @@ def read_logs(
     With ``ordered``, blank lines stay and the columns of ``files.ordering`` are added. Large files are
     still read in parallel splits: a line's place is its split's offset and its place within the split.
     """
-    configure(spark)
+    files.check_listing(configure(spark))
     lines = _tag_lines(spark.read.options(recursiveFileLookup="true").text(files.root), files)
     if ordered or skip_first_line:
         # Splits are sized by the number of executors unless this is set; two scans must cut alike.
@@ -112,15 +120,12 @@ def stream_logs(
 
     ``read_from="newest"`` reads only files modified from ``started_at`` on; ``"oldest"`` also reads
     earlier ones, unless they were then older than ``max_age``. ``started_at`` is the job's first
-    start and must be the same after a restart. ``max_bytes`` limits the input of one batch.
+    start and must be the same after a restart. ``max_bytes`` limits the input of one batch, and the rest waits.
     With ``ordered``, blank lines stay, and :func:`number_lines` completes the order in each batch.
     """
     require_one_of("read_from", read_from, ("oldest", "newest"))
-    # By default Spark would skip a late upload that is a week older than the newest file it has seen.
-    options = {"recursiveFileLookup": "true", "maxFileAge": "3650d"}
-    if max_bytes:
-        options["maxBytesPerTrigger"] = str(max_bytes)
-    raw = configure(spark).readStream.options(**options).text(files.root)
+    files.check_listing(spark)
+    raw = configure(spark).readStream.options(**stream_options(spark, max_bytes)).text(files.root)
     if read_from == "newest" or max_age is not None:
         require(started_at, "choosing files by age needs the time of the job's first start")
         earliest = as_datetime(started_at) - (max_age if read_from == "oldest" else timedelta())

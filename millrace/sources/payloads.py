@@ -3,42 +3,36 @@
 from __future__ import annotations
 
 import codecs
-import gzip
-import io
-import lzma
 import re
-import zipfile
-import zlib
 from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions import jsons
-from millrace.functions.columns import is_true, map_values, with_pinned
+from millrace.functions.columns import first_match, map_present, map_values
 from millrace.functions.text import WHITE_SPACE, ascii_upper, from_utf8, has_text
-from millrace.session import configure
 from millrace.settings import require_one_of
 
 LEGACY_CHARSETS = ("GBK", "GB18030", "ISO-8859-1")
-_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
-_GZIP_MAGIC = b"\x1f\x8b"
 _NEXT_VISIBLE = re.compile(f"[^{WHITE_SPACE}]")
 
 
 def decode_charset(data: Column, charset: Column | str, known: Collection[str] = LEGACY_CHARSETS) -> Column:
     """Bytes as text, with U+FFFD for invalid sequences.
 
-    ``charset`` is a Python codec name, or a column of names of which those in ``known`` count, in any
-    case. Every other name means UTF-8. Spark has no decoder for the legacy sets, so only their rows
-    pass through Python.
+    ``charset`` is a name, or a column of names of which those in ``known`` count, in any case. Every other name
+    means UTF-8. The JVM decodes. After an invalid byte it may swallow the next ones, even a line feed, so
+    damaged text alone is decoded again in Python.
     """
     if isinstance(charset, str):
         if not _is_legacy_codec(charset):
             return from_utf8(data)
         charset, known = F.lit(charset), [charset]
-    legacy = ascii_upper(charset).isin(*(name.upper() for name in known))
-    return F.coalesce(map_values(_decode, "string", F.when(legacy, data), charset), from_utf8(data))
+    name, charsets = ascii_upper(charset), SparkSession.active()._jvm.java.nio.charset.Charset
+    decoded = first_match((name == each.upper(), F.decode(data, each)) for each in known if charsets.isSupported(each))
+    doubtful = name.isin(*(each.upper() for each in known)) & F.coalesce(decoded.contains("\ufffd"), F.lit(True))
+    return F.coalesce(map_present(_decode, "string", F.when(doubtful, data), charset), decoded, from_utf8(data))
 
 
 def _is_legacy_codec(name: str) -> bool:
@@ -48,54 +42,8 @@ def _is_legacy_codec(name: str) -> bool:
         return False
 
 
-def _decode(data: bytes | None, charset: str | None) -> str | None:
-    return None if data is None else data.decode(charset, "replace")
-
-
-def packing_of(name: Column, data: Column) -> Column:
-    """``zip`` by the object's name, ``gzip`` by its first bytes whatever its name, otherwise null."""
-    return F.when(name.endswith(".zip"), "zip").when(F.substring(data, 1, 2) == F.lit(_GZIP_MAGIC), "gzip")
-
-
-def unpack(df: DataFrame, column: str, packing: Column) -> DataFrame:
-    """Add ``texts``, the UTF-8 content of each body or of each member of an archive, and ``damaged``.
-
-    ``packing`` is ``zip``, ``gzip`` or anything else for plain bodies. A damaged body gives no text at
-    all, not even the part before the damage.
-    """
-    body, packed = F.col(column), is_true(packing.isin("zip", "gzip"))
-    members = map_values(_unpack, "array<binary>", F.when(packed, body), packing)
-    contents = F.when(packed & body.isNotNull(), members).otherwise(F.array_compact(F.array(body)))
-    return with_pinned(df, "texts", F.transform(contents, from_utf8)).withColumn("damaged", F.isnull("texts"))
-
-
-def _unpack(data: bytes | None, packing: str | None) -> list[bytes] | None:
-    if data is None:
-        return None
-    try:
-        if packing == "gzip":
-            return [gzip.decompress(data)]
-        with zipfile.ZipFile(io.BytesIO(data)) as archive:
-            return [archive.read(member) for member in archive.infolist()]
-    except (OSError, EOFError, ValueError, RuntimeError, zlib.error, lzma.LZMAError, zipfile.BadZipFile):
-        return None
-
-
-def explode_lines(unpacked: DataFrame, new: str = "line_text") -> DataFrame:
-    """Replace the ``texts`` of :func:`unpack` by one row per non-blank line, or one null line if damaged."""
-    lines = F.flatten(F.transform("texts", lambda text: F.split(text, r"\r?\n")))
-    return unpacked.withColumn(new, F.explode_outer(lines)).where(F.col("damaged") | has_text(new)).drop("texts")
-
-
-def read_archives(spark: SparkSession, path: str, *, follow: bool = False) -> DataFrame:
-    """One row per object under ``path``, unpacked as by :func:`unpack`: ``origin``, ``texts`` and ``damaged``.
-
-    With ``follow`` this is a stream of the objects as they appear.
-    """
-    reader = configure(spark).readStream if follow else configure(spark).read
-    objects = reader.load(path, "binaryFile", _BINARY_FILE, recursiveFileLookup="true")
-    unpacked = unpack(objects, "content", packing_of(F.col("path"), F.col("content")))
-    return unpacked.select(F.col("path").alias("origin"), "texts", "damaged")
+def _decode(data: bytes, charset: str) -> str:
+    return data.decode(charset, "replace")
 
 
 def frame_payloads(df: DataFrame, text: Column, rule: str, *, keep_blank: bool = False) -> DataFrame:
@@ -121,8 +69,8 @@ def _json_frames(text: str | None) -> list[tuple[str, bool]]:
     while opening := _NEXT_VISIBLE.search(text or "", end):
         start = opening.start()
         try:
-            end = decoder.raw_decode(text, start)[1] if opening[0] in "{[" else None
-        except (ValueError, RecursionError):
+            end = jsons.end_of_value(decoder, text, start) if opening[0] in "{[" else None
+        except ValueError:
             end = None
         if end is None:
             return [*frames, (text[start:].rstrip(WHITE_SPACE), False)]

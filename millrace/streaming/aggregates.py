@@ -20,18 +20,15 @@ from millrace.sinks.tables import BatchTable
 from millrace.streaming.runner import ingest
 
 
-def drop_replays(
-    stream: DataFrame, keys: Sequence[str], arrival: str | None = None, delay: str = "10 minutes"
-) -> DataFrame:
-    """Pass each ``keys`` once, and forget it when the stream is ``delay`` past its arrival.
+def drop_replays(stream: DataFrame, keys: Sequence[str], arrival: str, delay: str = "10 minutes") -> DataFrame:
+    """Pass each ``keys`` once, and forget it when the stream is ``delay`` past its ``arrival``.
 
-    By default that is the time of its batch, and no row is ever too late. With an ``arrival`` column,
-    memory follows the data's own clock, which suits backfills. Rows must then come in that order,
-    give or take ``delay``: an older one counts as a replay.
+    Rows must come in the order of that column, give or take ``delay``: an older one counts as a replay. Where
+    they may not, or nothing may be forgotten, use :class:`millrace.streaming.ledger.KeyLedger`.
     """
     thinned = stream.where(_first_in_chunk(keys))
     # The watermark starts at the epoch, which would make a missing or zero time late from the outset.
-    seen_at = F.greatest(arrival, instant("1970-01-02")) if arrival else F.current_timestamp()
+    seen_at = F.greatest(arrival, instant("1970-01-02"))
     timed = thinned.withColumn("_seen_at", seen_at)
     return timed.withWatermark("_seen_at", delay).dropDuplicatesWithinWatermark(list(keys)).drop("_seen_at")
 
@@ -60,20 +57,39 @@ def accumulate_stream(
     *,
     count: str | None = None,
     interval: str | None = None,
+    compact_every: int = 20,
 ) -> StreamingQuery:
-    """Keep running totals by key, and after each batch publish those that changed. Nothing is too late."""
+    """Keep running totals by key, and after each batch publish those that changed. Nothing is too late.
+
+    Every ``compact_every`` batches all totals are published as a snapshot, so readers need no older changes.
+    """
+
+    def publish(changed: DataFrame, batch_id: int) -> None:
+        spark, snapshots = changed.sparkSession, _snapshots(changes)
+        changes.append(changed, batch_id)
+        if batch_id - (snapshots.batch_before(spark, batch_id) or 0) >= compact_every:
+            snapshots.append(current_totals(spark, changes, keys, changed.schema), batch_id)
+
     totals = accumulate(stream, keys, measures, count=count)
-    return ingest(totals, changes.append, checkpoint, interval=interval, output_mode="update")
+    return ingest(totals, publish, checkpoint, interval=interval, output_mode="update")
 
 
 def current_totals(spark: SparkSession, changes: BatchTable, keys: Sequence[str], schema: Schema) -> DataFrame:
     """The latest totals that :func:`accumulate_stream` published for each key."""
-    columns = as_struct(schema)
-    published = changes.read(spark, T.StructType([*columns, T.StructField(changes.batch_column, T.LongType())]))
-    latest = (F.max_by(name, changes.batch_column).alias(name) for name in columns.names if name not in keys)
+    columns, batch = as_struct(schema), changes.batch_column
+    published = changes.read(spark, T.StructType([*columns, T.StructField(batch, T.LongType())]))
+    if snapshot_ids := _snapshots(changes).batch_ids(spark):
+        newest = max(map(int, snapshot_ids))
+        snapshot = _snapshots(changes).read_batch(spark, newest, columns).withColumn(batch, F.lit(newest))
+        published = published.where(F.col(batch) > newest).union(snapshot)
+    latest = (F.max_by(name, batch).alias(name) for name in columns.names if name not in keys)
     return published.groupBy(*keys).agg(*latest)
 
 
+def _snapshots(changes: BatchTable) -> BatchTable:
+    return BatchTable(f"{changes.path}/_snapshots")
+
+
 def period_stats_stream(
     stream: DataFrame,
     keys: Sequence[str],

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from millrace.functions import jsons
-from millrace.operators.errors import count_errors, track_errors
+from millrace.functions.columns import quoted
+from millrace.operators.errors import ERRORS, count_errors, track_errors
 from millrace.operators.routing import ROUTE, Router, route
 from millrace.session import cached_compactly, setting
 
@@ -83,8 +84,17 @@ def fan_out(sinks: Mapping[str, Sink], router: Router | None = None) -> Sink:
     return send
 
 
+def discard(df: DataFrame, *kept: str) -> DataFrame:
+    """The sink that keeps nothing. Every record is written out as JSON and thrown away.
+
+    What is left of a row is its errors, the columns ``kept`` to report by, and whether it was ``sent``.
+    """
+    record = F.to_json(F.struct(*(quoted(name) for name in df.columns if name != ERRORS)), jsons.OPTIONS)
+    return track_errors(df).select(*kept, ERRORS, (F.octet_length(record) > 0).alias("sent"))
+
+
 def dry_run(df: DataFrame) -> dict[str, int]:
-    """Compute every column of a batch and keep nothing. Returns the numbers of ``rows`` and ``errors``."""
+    """Run a batch into :func:`discard`. Returns the numbers of ``rows`` and ``errors``."""
     counts = Observation()
-    count_errors(track_errors(df), counts).write.format("noop").mode("append").save()
+    count_errors(discard(df), counts).write.format("noop").mode("append").save()
     return counts.get

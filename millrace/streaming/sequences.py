@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from millrace.functions.columns import is_true
 from millrace.operators.lookups import join_lookup
 from millrace.operators.multiline import MAX_RECORD_BYTES, assemble_multiline
-from millrace.operators.ordered import Ordering, with_earlier_max
+from millrace.operators.ordered import BLOCK, Ordering, with_earlier_max
 from millrace.session import cached_compactly
 from millrace.sinks.tables import BatchTable, empty_table
 
@@ -121,6 +121,7 @@ class SampleFollower:
     state: BatchTable
     time: str = "sampled_at"
     arrival: str = "arrived_at"
+    block_rows: int = 100_000
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -132,9 +133,17 @@ class SampleFollower:
 
         # Of all that arrived before a sample, the latest is both its predecessor and the test of its freshness.
         by_arrival = Ordering.by_time(self.keys, self.arrival, self.time)
-        paired = with_earlier_max(samples, by_arrival, F.struct(*values), "previous")
+        paired = with_earlier_max(self._in_blocks(samples, by_arrival), by_arrival, F.struct(*values), "previous")
         fresh = paired.where(f"{self.arrival} is not null and (previous is null or {self.time} > previous.{self.time})")
         self.results.append(self.compare(fresh, replace(by_arrival, by=[self.time])), batch_id)
 
         latest = (F.max_by(name, self.time).alias(name) for name in values)
         self.state.append(batch.unionByName(carried).groupBy(*self.keys).agg(*latest), batch_id)
+
+    def _in_blocks(self, samples: DataFrame, by_arrival: Ordering) -> DataFrame:
+        """A backfilled series arrives all at once, so a crowded block is cut again by exact arrival and sample time."""
+        labelled = by_arrival.label(samples)
+        crowds = labelled.groupBy(BLOCK).agg((F.count("*") > self.block_rows).alias("_crowded")).where("_crowded")
+        finer = f"if(_crowded, struct({self.arrival}, {Ordering.by_time(self.keys, self.time).block}), null)"
+        marked = join_lookup(labelled, crowds, [BLOCK]).drop(BLOCK)
+        return replace(by_arrival, block=f"struct({by_arrival.block}, {finer})").place(marked).drop("_crowded")

@@ -11,9 +11,10 @@ from millrace.operators.counters import counter_changes
 from millrace.operators.routing import Router
 from millrace.plans.output import Output
 from millrace.streaming import aggregates
+from millrace.streaming.ledger import KeyLedger
 from millrace.streaming.runner import fan_out, ingest, ingest_to_files
 from millrace.streaming.sequences import RECORD_SCHEMA, RecordAssembler, SampleFollower, with_heartbeat
-from tests.support import Inbox, assert_same_rows, plan_of, rows_of, utc
+from tests.support import Inbox, assert_same_rows, frame, plan_of, rows_of, utc
 
 LINES = "file_path string, line_no bigint, line_text string"
 
@@ -67,23 +68,28 @@ def test_replays_are_dropped_across_batches_and_then_forgotten(spark, tmp_path,
     assert query.lastProgress.stateOperators[0].numRowsTotal == 1
 
 
-def test_replays_are_dropped_without_losing_late_rows_and_sinks_stay_adaptive(spark, tmp_path, output):
-    inbox, table = Inbox(spark, tmp_path, "id int, taken timestamp"), output.table("t")
+def test_the_sinks_of_a_stateful_stream_stay_adaptive(spark, tmp_path, output):
+    plans, stream = [], Inbox(spark, tmp_path, "id int, arrived timestamp").add((1, at(0)))
+    once = aggregates.drop_replays(stream, ["id"], "arrived")
+    ingest(once, lambda batch, _: plans.append(plan_of(batch.repartition(2))), output.checkpoint)
+    assert "AdaptiveSparkPlan" in plans[0]
 
-    def sink(batch, batch_id):
-        assert "AdaptiveSparkPlan" in plan_of(batch.repartition(2))
-        table.append(batch, batch_id)
 
-    for rows in ([(1, at(0))] * 25_000 + [(None, at(0))] * 2, [(1, at(0)), (2, at(-9999))]):
-        ingest(aggregates.drop_replays(inbox.add(*rows), ["id"]), sink, output.checkpoint)
-    assert_same_rows(table.read(spark, "id int"), [(1,), (2,), (None,)])
+def test_a_ledger_drops_copies_however_late_and_loses_no_late_row(spark, tmp_path, output):
+    inbox, table = Inbox(spark, tmp_path, "id int, taken timestamp"), output.table("t")
+    guarded = KeyLedger(output.path("ledger"), ["id"], "taken").guard(table.append)
+    with pytest.raises(StreamingQueryException):
+        ingest(inbox.add(*[(1, at(0))] * 25_000, (None, None)), stopping_after(guarded), output.checkpoint)
+    for rows in ([(3, at(99_999))], [(1, at(0)), (None, None), (2, at(-9999))]):
+        ingest(inbox.add(*rows), guarded, output.checkpoint)
+    assert_same_rows(table.read(spark, "id int"), [(1,), (2,), (3,), (None,)])
 
 
 def test_running_totals_count_a_repeated_batch_once(spark, tmp_path, output):
     inbox, changes = Inbox(spark, tmp_path, "k string, v bigint"), output.table("totals")
 
     def run(stream):
-        aggregates.accumulate_stream(stream, ["k"], {"total": "v"}, changes, output.checkpoint)
+        aggregates.accumulate_stream(stream, ["k"], {"total": "v"}, changes, output.checkpoint, compact_every=2)
 
     run(inbox.add(("a", 1), ("b", None)))
     with pytest.raises(StreamingQueryException):
@@ -94,6 +100,20 @@ def test_running_totals_count_a_repeated_batch_once(spark, tmp_path, output):
         aggregates.current_totals(spark, changes, ["k"], "k string, total bigint"), [("a", 7), ("b", None)]
     )
     assert rows_of(changes.read_batch(spark, 1)) == [("a", 3)]
+    assert output.table("totals/_snapshots").batch_ids(spark) == ["2"]
+
+
+def test_a_backfilled_series_is_cut_into_blocks(spark, output):
+    samples = [("s", at(10 * step), at(999), step * 600) for step in range(30)]
+    batch = frame(spark, "k string, sampled_at timestamp, arrived_at timestamp, n bigint", samples)
+    blocks = []
+
+    def compare(paired, ordering):
+        blocks.append(paired.select("_block").distinct().count())
+        return counter_changes(paired, ordering, ["n"])
+
+    SampleFollower(["k"], compare, output.table("rates"), output.table("last"), block_rows=10)(batch, 0)
+    assert blocks == [20] and rows_of(output.table("rates").read(spark).select("per_sec")) == [(1,)] * 29
 
 
 def test_periods_close_by_arrival_time_whatever_a_wrong_clock_says(spark, tmp_path, output):

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions import jsons
+from millrace.functions.text import has_text
 from millrace.operators.aggregates import accumulate
 from millrace.operators.expand import explode_records
 from millrace.operators.lookups import skip_ingested
@@ -15,7 +16,7 @@ from millrace.plans.output import Output
 from millrace.session import cached
 from millrace.settings import as_struct
 from millrace.sinks.tables import TotalsTable
-from millrace.sources.payloads import explode_lines, packing_of, unpack
+from millrace.sources.archives import packing_of, unpack_lines
 
 AUDIT_RECORD = (
     "eventID string, eventTime timestamp, eventName string, userIdentity struct<userName:string>, errorCode string, "
@@ -45,8 +46,8 @@ def load_audit_trails(objects: DataFrame, output: Output) -> None:
 
 def _load_listed_objects(objects: DataFrame, listed: DataFrame, output: Output, run: int) -> None:
     chosen = objects.join(listed, "payload_id", "left_semi")
-    unpacked = unpack(chosen, "body_bytes", packing_of(F.col("origin"), F.col("body_bytes")))
-    documents = explode_lines(unpacked.select("payload_id", "texts", "damaged"))
+    lines = unpack_lines(chosen.select("payload_id", "origin", "body_bytes"), "body_bytes", packing_of(F.col("origin")))
+    documents = lines.where(F.col("damaged") | has_text(LINE)).select("payload_id", "damaged", LINE)
     records = explode_records(documents, LINE).withColumn(
         "record", jsons.exact(F.col("record"), as_struct(AUDIT_RECORD))
     )
@@ -74,14 +75,26 @@ def usage_totals(output: Output) -> TotalsTable:
 
 
 def merge_daily_usage(messages: DataFrame, output: Output) -> list[str]:
-    """Add usage messages to :func:`usage_totals`, one batch per day of fetching, and return the days added.
+    """Add the messages that are new to :func:`usage_totals`, a batch per day of fetching, and return those days.
 
-    Days must be complete: one that was merged before is passed over. The messages are parsed and
-    summed once for all days, so each merge moves only sums.
+    A run first stores its events in the table ``counted``, which is also the ledger of messages, and then merges
+    exactly those. So late messages of a merged day count too, and a run that stopped is finished by the next.
     """
-    totals = usage_totals(output)
-    daily = messages.select(*MESSAGE_KEY, "msg_text", F.to_date("fetched_at").alias("day")).distinct()
-    measures = {"total_bytes": "bytes", "total_cost": "cost"}
-    with cached(accumulate(parse_usage(daily, DROP), ["day", *totals.keys], measures, count="events")) as sums:
+    spark, counted = messages.sparkSession, output.table("counted", partition_by=["day"])
+    daily = messages.select(*MESSAGE_KEY, "msg_text", F.to_date("fetched_at").alias("day"))
+
+    def events_in(rows: DataFrame) -> DataFrame:
+        return parse_usage(rows, DROP).select(*MESSAGE_KEY, "account_name", "service", "bytes", "cost", "day")
+
+    schema, runs = events_in(daily).schema, len(counted.batch_ids(spark))
+    finished = _merge_days(counted.read_batch(spark, runs, schema), output, runs) if runs else []
+    ledger = counted.read(spark, schema).where(F.col("day").isin(daily.agg(F.collect_set("day")).first()[0]))
+    counted.append(events_in(skip_ingested(daily.distinct(), ledger, MESSAGE_KEY)), runs + 1)
+    return finished + _merge_days(counted.read_batch(spark, runs + 1, schema), output, runs + 1)
+
+
+def _merge_days(events: DataFrame, output: Output, run: int) -> list[str]:
+    totals, measures = usage_totals(output), {"total_bytes": "bytes", "total_cost": "cost"}
+    with cached(accumulate(events, ["day", *totals.keys], measures, count="events")) as sums:
         days = sorted(day.isoformat() for day in sums.agg(F.collect_set("day")).first()[0])
-        return [day for day in days if totals.upsert(sums.where(F.col("day") == day), day)]
+        return [day for day in days if totals.upsert(sums.where(F.col("day") == day), f"{day}.{run}")]

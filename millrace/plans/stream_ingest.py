@@ -1,6 +1,7 @@
 """Jobs that consume a stream of messages, lines, payloads or samples, and resume where they stopped.
 
-The streams may repeat rows. A job that must count each row once remembers it for ten minutes.
+The streams may repeat rows. A job that must count each row once keeps their keys in its folder ``ledger``,
+and one that counts errors lists them in its table ``errors``.
 """
 
 from __future__ import annotations
@@ -15,28 +16,43 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType
 
 from millrace.functions import jsons
-from millrace.functions.columns import Instant
+from millrace.functions.columns import Instant, instant
 from millrace.operators.aggregates import dim_set
 from millrace.operators.counters import counter_changes, cpu_usage, union_metrics
-from millrace.operators.errors import count_errors, track_errors
+from millrace.operators.errors import ERRORS, failed_at, list_errors, track_errors
+from millrace.operators.expand import url_params
 from millrace.operators.log_formats import APP_LOG_HEAD, parse_rest_proxy_log
+from millrace.operators.lookups import enrich_ip, enrich_user_agent
 from millrace.operators.parsers import DROP, LINE, Policy, parse_json_lines, split_rejects
 from millrace.operators.routing import Router
 from millrace.plans.inputs import LINE_KEY, MESSAGE_KEY, parse_access, parse_usage
 from millrace.plans.output import Output
+from millrace.session import cached
 from millrace.sinks.evolving import EvolvingTable
 from millrace.sinks.files import with_time_folder
 from millrace.sinks.points import line_protocol
-from millrace.sources.payloads import frame_payloads, unpack
+from millrace.sources.archives import unpack_lines
+from millrace.sources.tables import stream_table
+from millrace.storage import Storage
 from millrace.streaming import aggregates
-from millrace.streaming.runner import fan_out, ingest, ingest_to_files
+from millrace.streaming.ledger import KeyLedger
+from millrace.streaming.runner import Sink, fan_out, ingest, ingest_to_files
 from millrace.streaming.sequences import RecordAssembler, SampleFollower, with_heartbeat
 
 SAMPLE_KEY = ("host_name", "sampled_at", "collector", "device")
+_END_OF_TIME = "9999-12-30"
 
 
-def _each_message_once(messages: DataFrame) -> DataFrame:
-    return aggregates.drop_replays(messages.select(*MESSAGE_KEY, "msg_text", "fetched_at"), MESSAGE_KEY)
+def _ingest_once(
+    stream: DataFrame, keys: Sequence[str], time: str, sink: Sink, output: Output, interval: str | None
+) -> StreamingQuery:
+    """``time`` is a column in which copies agree. If the stream has it, only those days of the ledger are read."""
+    ledger = KeyLedger(output.path("ledger"), keys, time if time in stream.columns else None)
+    return ingest(stream, ledger.guard(sink), output.checkpoint, interval=interval)
+
+
+def _ingest_messages(messages: DataFrame, sink: Sink, output: Output, interval: str | None) -> StreamingQuery:
+    return _ingest_once(messages, MESSAGE_KEY, "produced_at", sink, output, interval)
 
 
 # --- broker messages ---
@@ -60,27 +76,29 @@ def archive_usage_events(
 ) -> StreamingQuery:
     """Write the events of ``topics`` as JSON lines under ``events``, in a folder per day; undated ones under ``now``.
 
-    The stream's progress counts unparsed messages and empty arrays under ``message_errors``.
+    Unparsed messages and empty arrays are errors.
     """
-    subscribed = _each_message_once(messages.where(F.col("topic").isin(*topics))).drop("fetched_at")
-    parsed = parse_usage(track_errors(subscribed), Policy(labels={"machine": machine}))
-    events = count_errors(parsed, "message_errors").where("event_no is not null")
-    dated = with_time_folder(events, "event_time", "day", now)
-    return ingest_to_files(
-        dated, output.path("events"), output.checkpoint, format="json", partition_by=["day"], interval=interval
-    )
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        tracked = track_errors(batch.select(*MESSAGE_KEY, "msg_text"))
+        with cached(parse_usage(tracked, Policy(labels={"machine": machine}))) as parsed:
+            output.table("errors").append(list_errors(parsed, *MESSAGE_KEY), batch_id)
+            dated = with_time_folder(parsed.where("event_no is not null").drop(ERRORS), "event_time", "day", now)
+            output.table("events", "json", ["day"]).append(dated, batch_id)
+
+    return _ingest_messages(messages.where(F.col("topic").isin(*topics)), store, output, interval)
 
 
 def grow_event_table(messages: DataFrame, output: Output, *, interval: str | None = None) -> StreamingQuery:
     """Append events of any shape to the evolving table ``events``, and other messages to ``quarantine``."""
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        events, rejected = split_rejects(batch)
-        output.table("quarantine").append(rejected.select(*MESSAGE_KEY, "unparsed"), batch_id)
-        EvolvingTable(output.path("events")).append(events, batch_id, ["fetched_at", *MESSAGE_KEY, "event_no"])
+        with cached(parse_json_lines(batch, column="msg_text")) as parsed:
+            events, rejected = split_rejects(parsed)
+            output.table("quarantine").append(rejected.select(*MESSAGE_KEY, "unparsed"), batch_id)
+            EvolvingTable(output.path("events")).append(events, batch_id, ["fetched_at", *MESSAGE_KEY, "event_no"])
 
-    parsed = parse_json_lines(_each_message_once(messages), column="msg_text")
-    return ingest(parsed, store, output.checkpoint, interval=interval)
+    return _ingest_messages(messages, store, output, interval)
 
 
 def distribute_events(
@@ -95,14 +113,49 @@ def distribute_events(
 
     The router sees a string's text or a number as written. Rows hold the ``event_id`` and the whole ``event``.
     """
-    keys = [router.key] if router else []
-    events = parse_json_lines(_each_message_once(messages), as_written=keys, column="msg_text", policy=DROP)
-    events = events.withColumn("event_id", jsons.exact(jsons.member(F.col("event"), "id"), LongType()))
-    if router:
-        can_match = jsons.is_string_or_number(jsons.member(F.col("event"), router.key))
-        events = events.withColumn(router.key, F.when(can_match, F.col(router.key)))
-    tables = {name: output.table(name).append for name in sinks}
-    return ingest(events, fan_out(tables, router), output.checkpoint, interval=interval)
+    send = fan_out({name: output.table(name).append for name in sinks}, router)
+
+    def distribute(batch: DataFrame, batch_id: int) -> None:
+        texts, keys = batch.select(*MESSAGE_KEY, "msg_text", "fetched_at"), [router.key] if router else []
+        events = parse_json_lines(texts, as_written=keys, column="msg_text", policy=DROP)
+        events = events.withColumn("event_id", jsons.exact(jsons.member(F.col("event"), "id"), LongType()))
+        if router:
+            can_match = jsons.is_string_or_number(jsons.member(F.col("event"), router.key))
+            events = events.withColumn(router.key, F.when(can_match, F.col(router.key)))
+        with cached(events):
+            send(events, batch_id)
+
+    return _ingest_messages(messages, distribute, output, interval)
+
+
+def enrich_access_messages(
+    messages: DataFrame, ranges: DataFrame, rules: DataFrame, output: Output, *, interval: str | None = None
+) -> StreamingQuery:
+    """Append access lines from a broker to ``requests``, parsed and with their place, browser and URL fields.
+
+    A message's key names its line, as JSON with ``file_path`` and ``line_no``. An enrichment that fails is an
+    error of its stage, and spoils neither the others nor the row.
+    """
+    keyed = messages.withColumn("line", F.from_json("msg_key", "file_path string, line_no bigint"))
+    lines = keyed.select("line.*", F.col("msg_text").alias(LINE), "produced_at")
+    places = ranges.select("ip_end", "country", "city", "isp")
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        words = F.split("request", " ")
+        with cached(parse_access(track_errors(batch.drop("produced_at")))) as parsed:
+            enriched = (
+                parsed.withColumn("url", F.when(F.size(words) == 3, F.get(words, 1)))
+                .transform(enrich_user_agent, "http_user_agent", rules, details=False)
+                .transform(enrich_ip, "remote_addr", places)
+                .transform(url_params, "url")
+                # A line that did not parse never reached the later stages.
+                .withColumn(ERRORS, F.when(failed_at("parse"), F.slice(ERRORS, 1, 1)).otherwise(F.col(ERRORS)))
+            )
+            with cached(enriched):
+                output.table("errors").append(list_errors(enriched, *LINE_KEY), batch_id)
+                output.table("requests").append(enriched.drop(ERRORS), batch_id)
+
+    return _ingest_once(lines, LINE_KEY, "produced_at", store, output, interval)
 
 
 # --- lines and payloads ---
@@ -113,45 +166,39 @@ def ship_proxy_points(
 ) -> StreamingQuery:
     """Turn a REST proxy's lines into the line-protocol files ``points``.
 
-    The table ``sent`` records which line each point came from. The stream's progress counts lines that
-    are too short under ``proxy_errors``.
+    The table ``sent`` records which line each point came from. Lines that are too short are errors.
     """
-    once = aggregates.drop_replays(lines.select(*LINE_KEY, LINE), LINE_KEY)
-    parsed = parse_rest_proxy_log(track_errors(once), policy=Policy(labels={"host": host}))
-    events, _ = split_rejects(count_errors(parsed, "proxy_errors"))
-    point = line_protocol(
-        events,
-        "restproxy",
-        tags=["code", "host", "method", "source_ip", "topic"],
-        fields=["code", "duration", "error", "log_time", "method", "resp_len", "source_ip", "topic", "warn"],
-        time="log_time",
-        precision=1_000_000,
-    )
 
-    def write_points(batch: DataFrame, batch_id: int) -> None:
-        output.table("points", "text").append(batch.select("point"), batch_id)
-
-    sinks = fan_out({"points": write_points, "sent": output.table("sent").append})
-    points = events.select(*LINE_KEY, "log_time", point.alias("point"))
-    return ingest(points, sinks, output.checkpoint, interval=interval)
+    def ship(batch: DataFrame, batch_id: int) -> None:
+        tracked = track_errors(batch.select(*LINE_KEY, LINE))
+        with cached(parse_rest_proxy_log(tracked, policy=Policy(labels={"host": host}))) as parsed:
+            output.table("errors").append(list_errors(parsed, *LINE_KEY), batch_id)
+            events, _ = split_rejects(parsed)
+            point = line_protocol(
+                events,
+                "restproxy",
+                tags=["code", "host", "method", "source_ip", "topic"],
+                fields=["code", "duration", "error", "log_time", "method", "resp_len", "source_ip", "topic", "warn"],
+                time="log_time",
+                precision=1_000_000,
+            ).alias("point")
+            output.table("points", "text").append(events.select(point), batch_id)
+            output.table("sent").append(events.select(*LINE_KEY, "log_time", point), batch_id)
+
+    return _ingest_once(lines, LINE_KEY, "read_at", ship, output, interval)
 
 
 def ingest_pushed_bodies(bodies: DataFrame, output: Output, *, interval: str | None = None) -> StreamingQuery:
     """Append the non-empty lines of pushed request bodies to ``lines``, and damaged bodies to ``quarantine``."""
 
-    def write_lines(batch: DataFrame, batch_id: int) -> None:
-        frames = frame_payloads(batch, F.get("texts", 0), "line", keep_blank=True)
-        lines = frames.selectExpr("payload_id", "frame_no as line_no", "origin", "frame_text as raw")
-        output.table("lines").append(lines, batch_id)
-
-    def quarantine(batch: DataFrame, batch_id: int) -> None:
+    def store(batch: DataFrame, batch_id: int) -> None:
+        lines = batch.where("not damaged").selectExpr("payload_id", "int(line_position) as line_no", "origin", LINE)
+        output.table("lines").append(lines.withColumnRenamed(LINE, "raw"), batch_id)
         output.table("quarantine").append(batch.where("damaged").select("payload_id", "origin", "body_bytes"), batch_id)
 
-    unpacked = unpack(bodies, "body_bytes", F.when(F.col("content_encoding") == "gzip", "gzip"))
-    kept = unpacked.selectExpr(
-        "payload_id", "origin", "texts", "damaged", "if(damaged, body_bytes, null) as body_bytes"
-    )
-    return ingest(kept, fan_out({"lines": write_lines, "quarantine": quarantine}), output.checkpoint, interval=interval)
+    pushed = bodies.select("payload_id", "origin", "content_encoding", "body_bytes")
+    unpacked = unpack_lines(pushed, "body_bytes", F.when(F.col("content_encoding") == "gzip", "gzip"), skip_empty=True)
+    return ingest(unpacked, store, output.checkpoint, interval=interval)
 
 
 def assemble_app_records(
@@ -205,8 +252,7 @@ def ingest_host_metrics(
 ) -> StreamingQuery:
     """Append the samples of the enabled ``collectors`` to the wide table ``metrics``, however late they were taken."""
     wide = union_metrics(samples, SAMPLE_KEY, collectors, disabled=disabled, tags=tags)
-    once = aggregates.drop_replays(wide, SAMPLE_KEY)
-    return ingest_to_files(once, output.path("metrics"), output.checkpoint, interval=interval)
+    return _ingest_once(wide, SAMPLE_KEY, "sampled_at", output.table("metrics").append, output, interval)
 
 
 def track_counter_rates(
@@ -236,8 +282,21 @@ def track_cpu_usage(samples: DataFrame, output: Output, *, interval: str | None
     return ingest(complete, follower, output.checkpoint, interval=interval)
 
 
-def track_period_stats(points: DataFrame, output: Output, *, interval: str | None = None) -> StreamingQuery:
-    """Append five-minute statistics of cloud metrics to ``statistics``, five minutes after each period's end."""
-    series = ["metric_space", "metric_name", "dim_set"]
-    statistics = aggregates.period_stats_stream(points.withColumn("dim_set", dim_set()), series)
-    return ingest_to_files(statistics, output.path("statistics"), output.checkpoint, interval=interval)
+def track_period_stats(
+    points: DataFrame, output: Output, *, final: bool = False, interval: str | None = None
+) -> StreamingQuery:
+    """Append five-minute statistics of cloud metrics to ``statistics``, five minutes after each period's end.
+
+    A ``final`` run says that the input has ended for good, and also emits the periods that are still open.
+    """
+    spark, series, ends = points.sparkSession, ["metric_space", "metric_name", "dim_set"], output.table("end")
+    end_mark = spark.range(1).select(instant(_END_OF_TIME).alias("arrived_at"))
+    Storage(spark).make_folder(ends.path)
+    timed = points.unionByName(stream_table(spark, ends.path, end_mark.schema), allowMissingColumns=True)
+    statistics = aggregates.period_stats_stream(timed.withColumn("dim_set", dim_set()), series)
+    run = partial(ingest_to_files, statistics, output.path("statistics"), output.checkpoint, interval=interval)
+    query = run()
+    if final and not interval:
+        ends.append(end_mark, 0)
+        return run()
+    return query

@@ -154,24 +154,30 @@ _AGENT_KINDS = {
     "os": ("os", {"major": 2, "minor": 3, "patch": 4, "patch_minor": 5}),
     "device": ("device", {"model": 1}),
 }
-_MAX_RULES = 100_000
 
 
 def enrich_user_agent(
-    df: DataFrame, path: str, rules: DataFrame, *, kinds: Sequence[str] = tuple(_AGENT_KINDS), details: bool = True
+    df: DataFrame,
+    path: str,
+    rules: DataFrame,
+    *,
+    kinds: Sequence[str] = tuple(_AGENT_KINDS),
+    details: bool = True,
+    max_rules: int = 100_000,
 ) -> DataFrame:
     """Add browser, operating system and device by the first of the ordered ``rules`` that matches.
 
     ``rules`` has ``rule_id``, ``rule_kind``, ``regex_text``, ``family_name`` and ``brand``. Without a
     match the family is "Other". Without ``details`` only the families are added.
 
-    The rules become part of the plan, so each is compiled once per task. A batch tries them on each
-    distinct text only and joins the answers back; a stream tries them on every row.
+    The rules become part of the plan, so each is compiled once per task; more than ``max_rules`` are refused.
+    A stream tries them on every row. A batch tries them on each distinct text only and joins the answers back,
+    so it is read twice: store or cache it if it is costly.
     """
     for kind in kinds:
         require_one_of("rule kind", kind, _AGENT_KINDS)
-    listed = rules.where(F.col("rule_kind").isin(*kinds)).orderBy("rule_id").limit(_MAX_RULES + 1).collect()
-    require(len(listed) <= _MAX_RULES, f"more than {_MAX_RULES} user-agent rules")
+    listed = rules.where(F.col("rule_kind").isin(*kinds)).orderBy("rule_id").limit(max_rules + 1).collect()
+    require(len(listed) <= max_rules, f"more than max_rules = {max_rules} user-agent rules")
 
     def recognise(agents: DataFrame) -> DataFrame:
         for kind in kinds:

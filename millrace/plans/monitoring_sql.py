@@ -35,8 +35,8 @@ THROUGHPUT_TREND = f"""
 
 ERROR_HISTORY = """
     with errors as (
-        select distinct host_name, device, sampled_at, send_error, lower(send_error) as text,
-            nullif(lower(regexp_extract(send_error, 'ErrorMessage=[^:]*')), '') as code
+        select distinct host_name, device, sampled_at, send_error, upper(lower(send_error)) as text,
+            nullif(upper(lower(regexp_extract(send_error, 'ErrorMessage=[^:]*'))), '') as code
         from host_samples where collector = 'shipper' and send_error is not null
     ),
     marked as (

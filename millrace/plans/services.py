@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions import logfmt
 from millrace.functions.columns import with_pinned
+from millrace.functions.text import has_text
 from millrace.functions.times import TimeReader, from_epoch
 from millrace.operators import grok, log_formats
 from millrace.operators.aggregates import accumulate_by_time
@@ -27,14 +30,25 @@ from millrace.operators.templates import mine_templates, statement_shape
 from millrace.operators.values import k8s_tags, trim
 from millrace.plans.inputs import LINE_KEY, REQUEST_CELLS, service_lines
 from millrace.plans.output import Output
+from millrace.session import cached
+from millrace.sinks.wide import WideTable
 from millrace.sources.files import is_log_file
+from millrace.sources.tables import read_table
 
 DATABASE_PATTERN = (
     r"^(?P<logged_at>\S+ \S+) UTC \[(?P<pid>[^\]]*)\] (?P<db_user>[^@ ]*)@(?P<db_name>\S*) "
     r"(?P<level>[A-Z]+):(?P<message>.*)$"
 )
-# Far beyond any stack trace. It only keeps a file without heads from exhausting a task's memory.
-MAX_TRACE_BYTES = 256 * 1024 * 1024
+# The kinds of log that standard products write, with the stock formats that they are in.
+STOCK_FORMATS = {
+    "web": ("web_combined", "web_common"),
+    "web_error": ("httpd_error", "httpd_error_uncoded"),
+    "balancer": ("haproxy_http", "haproxy_tcp"),
+    "cache": ("redis",),
+    "database": ("postgresql",),
+    "java": ("tomcat", "catalina", "java_frame"),
+    "syslog": ("syslog",),
+}
 GATE_DEFINITIONS = {
     "HEAD": r"\[%{HTTPDATE:logged_at:date}\] %{WORD:action}",
     "WAIT": "%{NUMBER:wait_us:float}µs",
@@ -55,7 +69,7 @@ def lenient_delimited_parse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def json_cell_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """The header cell of request logs as typed columns, with the undeclared headers listed in ``rest``."""
-    lines = with_pinned(service_lines(spark, data_dir, "request"), "cells", F.split(LINE, "\t"))
+    lines = with_pinned(service_lines(spark, data_dir, "request").where(has_text(LINE)), "cells", F.split(LINE, "\t"))
     headers = track_errors(lines.where("size(cells) = 14").selectExpr(*LINE_KEY, "cells[5] as reqheader"))
     flat = flatten_json_cell(
         headers, "reqheader", "Host string, `Content-Length` bigint", rest="rest", auto_rename=True
@@ -81,12 +95,32 @@ def bucket_traffic_periods(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def logfmt_parse(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """One row per key of every key-value line, with its value typed. Lines without pairs go to ``quarantine``."""
-    parsed, rejected = split_rejects(parse_logfmt(service_lines(spark, data_dir, "logfmt").distinct()))
-    Output.at(spark, output).save(rejected.drop("pairs"), "quarantine")
+    folder, lines = Output.at(spark, output), service_lines(spark, data_dir, "logfmt").distinct()
+    parsed, rejected = split_rejects(folder.save(parse_logfmt(lines), "parsed"))
+    folder.save(rejected.drop("pairs"), "quarantine")
     fields = parsed.select(*LINE_KEY, F.explode("pairs").alias("field_name", "field_text"))
     return fields.withColumns(logfmt.guess_type(F.col("field_text")))
 
 
+def key_discovery(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store key-value lines and task options as the wide tables ``lines`` and ``options``, and list their cells.
+
+    Records that give no pairs go to ``quarantine``.
+    """
+    folder = Output.at(spark, output)
+    lines = service_lines(spark, data_dir, "logfmt").distinct().select(F.concat_ws(":", *LINE_KEY), LINE)
+    options = read_table(spark, data_dir, "transfer_tasks").selectExpr("string(task_id)", "options_kv")
+
+    def widen(name: str, texts: DataFrame) -> DataFrame:
+        table, records = WideTable(folder.path(name)), texts.toDF("record_id", "unparsed").where(has_text("unparsed"))
+        with cached(records.withColumn("pairs", logfmt.pairs(F.col("unparsed")))) as parsed:
+            folder.table("quarantine").append(parsed.where("pairs is null").drop("pairs"), name)
+            table.write(parsed.where("pairs is not null").drop("unparsed"), "pairs")
+        return table.cells(spark).select(F.lit(name).alias("table_name"), "*")
+
+    return widen("lines", lines).union(widen("options", options))
+
+
 def container_event_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON lines that container runtimes write, as typed events with their pod, namespace and container."""
     lines = service_lines(spark, data_dir, "container").distinct()
@@ -148,20 +182,17 @@ def balancer_log_parse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def java_trace_parse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Java log entries, each joined with its whole stack trace into one record."""
+    """Java log entries, each joined with its stack trace into one record. After 20 MiB a new record opens."""
     lines = service_lines(spark, data_dir, "java").distinct()
-    records = assemble_multiline(lines, r"^\d{4}-\d\d-\d\d ", separator=" ", max_bytes=MAX_TRACE_BYTES)
+    records = assemble_multiline(lines, r"^\d{4}-\d\d-\d\d ", separator=" ")
     return grok.parse_known_format(records, "tomcat", column="record_text", skip_blank=False).drop("pattern_no")
 
 
-def stock_pattern_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every service line with the first stock format that it fits, and that format's fields as JSON.
-
-    This shows which logs can be parsed by name with ``parse_known_format`` and which need patterns
-    of their own.
-    """
-    detected = grok.detect_format(service_lines(spark, data_dir, None, "log_kind").distinct())
-    return detected.withColumn("fields", F.to_json("fields"))
+def stock_pattern_catalog(
+    spark: SparkSession, data_dir: str, formats: Mapping[str, Sequence[str]] = STOCK_FORMATS
+) -> DataFrame:
+    """The lines of standard products as typed fields, each kind of log parsed by the stock formats named for it."""
+    return grok.parse_by_kind(service_lines(spark, data_dir, None, "log_kind").distinct(), "log_kind", formats)
 
 
 def slow_query_digest(spark: SparkSession, data_dir: str) -> DataFrame:

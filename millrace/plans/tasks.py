@@ -9,9 +9,9 @@ import re
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 
-from millrace.functions.times import TimeReader
+from millrace.functions.times import COMMON_FORMATS, TimeReader
 from millrace.operators import expand, fields, fitting, values
-from millrace.operators.errors import count_errors, failed_at, list_errors, track_errors
+from millrace.operators.errors import ERRORS, count_errors, failed_at, list_errors, track_errors
 from millrace.operators.lookups import lookup_replace
 from millrace.operators.user_code import apply_function
 from millrace.plans.output import Output
@@ -117,6 +117,12 @@ def xml_field_expand(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def xml_leaf_discovery(spark: SparkSession, data_dir: str, errors: Observation | str = "malformed_xml") -> DataFrame:
+    """Every leaf of each task's XML manifest with its path and typed value, without any declared element."""
+    manifests = _tasks(spark, data_dir, "manifest_xml")
+    return expand.explode_xml_leaves(manifests, "manifest_xml", ["task_id"], errors=errors)
+
+
 def type_convert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The text fields as their declared types. Each failure and its input goes to the table ``errors``."""
     types = {
@@ -133,15 +139,18 @@ def type_convert(spark: SparkSession, data_dir: str, output: str | None = None)
         .transform(fields.rename, "params.ports", "ports")
         .transform(values.convert, types, defaults={"size": -1})
     )
-    Output.at(spark, output).save(list_errors(converted, "task_id"), "errors")
-    return converted.select("task_id", *types)
+    folder = Output.at(spark, output)
+    stored = folder.save(converted.select("task_id", *types, ERRORS), "converted")
+    folder.save(list_errors(stored, "task_id"), "errors")
+    return stored.drop(ERRORS)
 
 
 def time_normalize(spark: SparkSession, data_dir: str, errors: Observation | str = "unreadable_times") -> DataFrame:
     """Due times, written in many layouts, as timestamps and as text for UTC+8."""
+    times = TimeReader((*COMMON_FORMATS, "twelve_hour"), year=2024)
     return (
         track_errors(_tasks(spark, data_dir, "due_text"))
-        .transform(values.normalize_time, "due_text", times=TimeReader(year=2024), new="due_at")
+        .transform(values.normalize_time, "due_text", times=times, new="due_at")
         .transform(count_errors, errors)
         .transform(
             values.normalize_time, "due_at", offset_hours=8, out_format="yyyy/MM/dd HH:mm:ss", new="shifted_text"

@@ -80,7 +80,7 @@ def lenient_delimited_parse(tables):
 
 
 def json_cell_flatten(tables):
-    for row in log_rows(tables, "request", distinct=False, blank=True):
+    for row in log_rows(tables, "request", distinct=False):
         if len(cells := request_cells(row["line_text"])) != 14:
             continue
         headers = load_json(cells[5] or "{}")
@@ -104,11 +104,41 @@ def bucket_traffic_periods(tables):
             yield width, *key, len(rows), sum(cells[7] >= 400 for cells in rows), sum(cells[10] for cells in rows)
 
 
+def guessed(text):
+    kind = "float" if decimal(text) is not None else "bool" if text in TRUTH else "string"
+    return kind, decimal(text), TRUTH.get(text)
+
+
+def key_discovery(tables):
+    inputs = {
+        "lines": [(f"{row['file_path']}:{row['line_no']}", row["line_text"]) for row in log_rows(tables, "logfmt")],
+        "options": [(str(row["task_id"]), row["options_kv"]) for row in tables["transfer_tasks"]],
+    }
+    for name, texts in inputs.items():
+        cells = [(record, *pair) for record, text in texts for pair in (pairs_in(text or "") or {}).items()]
+        for key, column in grouped(cells, lambda cell: cell[1]):
+            typed = {guessed(text)[0] for _, _, text in column} in ({"float"}, {"bool"})
+            for record, _, text in column:
+                yield name, record, key, *((*guessed(text), None) if typed else ("string", None, None, text))
+
+
+def rejected_line_replay(tables):
+    for row in log_rows(tables, "access"):
+        text, outcome, retry = trim(row["line_text"]), "loaded", None
+        fields = access_fields(text)
+        if not fields and (found := match('(.*" [^,"]*), ([^ ]*)((?: [^ ]*){3})', text)):
+            fields, outcome, retry = access_fields(found[1] + found[3]), "recovered", found[2]
+        if fields:
+            shown = pick(fields, "remote_addr time_local status upstream_addr")
+            yield *pick(row, KEY), outcome, *shown, retry, fields["request_id"], None
+        else:
+            yield *pick(row, KEY), "rejected", *[None] * 6, text
+
+
 def logfmt_parse(tables):
     for row in log_rows(tables, "logfmt"):
         for key, text in (pairs_in(row["line_text"]) or {}).items():
-            kind = "float" if decimal(text) is not None else "bool" if text in TRUTH else "string"
-            yield *pick(row, KEY), key, text, kind, decimal(text), TRUTH.get(text)
+            yield *pick(row, KEY), key, text, *guessed(text)
 
 
 def container_tags(path):

@@ -8,7 +8,9 @@ from collections import Counter
 from datetime import timedelta
 from decimal import Decimal
 from urllib.parse import quote_plus, unquote, unquote_plus
+from xml.dom import expatbuilder, minidom
 from xml.etree import ElementTree
+from xml.parsers.expat import ExpatError
 
 from tests.models.basics import (
     INVALID,
@@ -33,6 +35,7 @@ from tests.models.basics import (
     rfc3339,
     trim,
 )
+from tests.models.logs import guessed
 
 BAD_ESCAPE = re.compile("%(?![0-9a-fA-F]{2})")
 
@@ -54,19 +57,43 @@ def url_recode(tables):
         yield task_id, title and quote_plus(title), url if failed else url and unquote_plus(url), failed
 
 
+def url_parts(url):
+    if url is None or BAD_ESCAPE.search(url):
+        return None
+    address, mark, query = url.partition("?")
+    if not mark and "&" in url and not url.startswith("/"):
+        address, query = "", url
+    host, path = match(r"(?:[A-Za-z][A-Za-z0-9+.-]*://([^/]*))?(.*)", address).groups()
+    parts = [(part, "", text) for part, text in (("host", host), ("path", unquote(path))) if text]
+    pieces = [piece.partition("=") for piece in query.split("&") if piece]
+    for name, same in grouped(pieces, lambda piece: unquote_plus(piece[0])):
+        if value := "&".join(unquote_plus(piece[2]) for piece in same):
+            parts.append(("param", name, value))
+    return parts
+
+
 def url_params(tables):
-    for task_id, url in _tasks(tables, "target_url"):
-        if url is None or BAD_ESCAPE.search(url):
+    return [(task_id, *part) for task_id, url in _tasks(tables, "target_url") for part in url_parts(url) or ()]
+
+
+def xml_leaf_discovery(tables):
+    def leaves(element, path):
+        children = [node for node in element.childNodes if node.nodeType == node.ELEMENT_NODE]
+        own = trim("".join(node.data for node in element.childNodes if isinstance(node, minidom.Text)))
+        yield from [(path, own)] if own or not children else []
+        yield from ((f"{path}/-{name}", trim(value)) for name, value in element.attributes.items())
+        names = [child.tagName for child in children]
+        for place, (name, child) in enumerate(zip(names, children)):
+            yield from leaves(child, f"{path}/{name}" + f"[{names[:place].count(name)}]" * (names.count(name) > 1))
+
+    for task_id, text in _tasks(tables, "manifest_xml"):
+        try:
+            root = expatbuilder.parseString(trim(text) or "", namespaces=False).documentElement
+        except ExpatError:
             continue
-        address, mark, query = url.partition("?")
-        if not mark and "&" in url and not url.startswith("/"):
-            address, query = "", url
-        host, path = match(r"(?:[A-Za-z][A-Za-z0-9+.-]*://([^/]*))?(.*)", address).groups()
-        yield from ((task_id, part, "", text) for part, text in (("host", host), ("path", unquote(path))) if text)
-        pieces = [piece.partition("=") for piece in query.split("&") if piece]
-        for name, same in grouped(pieces, lambda piece: unquote_plus(piece[0])):
-            if value := "&".join(unquote_plus(piece[2]) for piece in same):
-                yield task_id, "param", name, value
+        found = [(path, path.rpartition("/")[2], text) for path, text in leaves(root, root.tagName)]
+        winners = {name: path for path, name, _ in found}
+        yield from ((task_id, path, name, text, *guessed(text), winners[name] == path) for path, name, text in found)
 
 
 def key_value_expand(tables):
@@ -134,8 +161,11 @@ def time_normalize(tables):
         f"%a %b %e {clock}(?: %Z)? %Y",
         f"%a, %d %b %Y {clock} %Z",
         f"%b %e {clock}",
+        f"%a[a-z]*day, %d-%b-%y {clock} (?:GMT|UTC)",
     ]
     for task_id, text in _tasks(tables, "due_text"):
+        if half_day := match(r"(0?[1-9]|1[0-2]):(\d\d)([AP])M", text):
+            text = f"2024-01-01 {int(half_day[1]) % 12 + 12 * (half_day[3] == 'P'):02}:{half_day[2]}:00"
         due = from_digits(text) or moment(text, *layouts)
         shifted = due and (due + timedelta(hours=8)).isoformat(" ")[:19].replace("-", "/")
         yield task_id, due, shifted

@@ -4,7 +4,7 @@ import pytest
 
 from millrace import SettingError
 from millrace.operators import grok
-from millrace.plans.services import stock_pattern_catalog
+from millrace.plans.services import STOCK_FORMATS, stock_pattern_catalog
 from tests.models.basics import log_rows
 from tests.support import lines, rows_of, utc
 
@@ -157,6 +157,11 @@ SAMPLES = [
         "Feb 29 12:00:00 box sshd[9]: pam_unix(sshd:session): session opened for user ann by (uid=0)",
         {"user": "ann"},
     ),
+    ("httpd_error_uncoded", "[Thu Feb 29 12:00:00 2024] [core:warn] [pid 1:tid 2] it broke", {"message": "it broke"}),
+    ("postgresql", "2024-02-29 13:00:00 CET [7] ann@shop LOG:  ready", {"logged_at": NOON, "zone": "CET"}),
+    ("postgresql", "02/29/2024 07:00:00 EST ann 65e0.1f 7", {"logged_at": NOON, "db_user": "ann", "pid": 7}),
+    ("catalina", "Feb 29, 2024 12:00:00 PM org.example.Server start", {"logged_at": NOON, "message": "start"}),
+    ("syslog", "2024-02-29T13:00:00.000+01:00 box app[3]: hello", {"logged_at": NOON, "pid": 3}),
     ("syslog", "<13>1 2024-02-29T12:00:00Z box app - - - hello", {"priority": 13, "logged_at": NOON}),
     ("syslog", "Feb  9 12:00:00 box app: hello", {"program": "app"}),
 ]
@@ -184,11 +189,11 @@ def test_every_stock_pattern_compiles(spark):
 
 def test_catalog_recognises_the_fleets_standard_logs(spark, tables):
     result = stock_pattern_catalog(spark, tables.folder).toArrow().to_pylist()
-    assert len(result) == len(log_rows(tables))
+    assert len(result) == sum(len(log_rows(tables, kind)) for kind in STOCK_FORMATS)
     assert all((row["log_format"] is None) != (row["unparsed"] is None) for row in result)
-    expected = {"balancer": "haproxy_http", "cache": "redis", "database": "postgresql", "web_error": "httpd_error"}
-    for kind, name in expected.items():
-        assert {row["log_format"] for row in result if row["log_kind"] == kind} - {None, "syslog"} == {name}
+    for kind, names in STOCK_FORMATS.items():
+        assert {names[0]} <= {row["log_format"] for row in result if row["log_kind"] == kind} <= {None, *names}
+    assert {type(row["time_total"]) for row in result if row["log_format"] == "haproxy_http"} <= {int, type(None)}
 
 
 def test_custom_definitions_types_and_multiline(spark):

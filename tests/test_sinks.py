@@ -3,18 +3,22 @@ import io
 import json
 import urllib.error
 import urllib.request
+from functools import partial
 
 import pytest
 from pyspark import TaskContext
 from pyspark.errors import PythonException
 
+from millrace import SettingError
 from millrace.operators.multiline import MAX_RECORD_BYTES
-from millrace.operators.parsers import DROP, parse_json_lines
+from millrace.operators.parsers import DROP, parse_delimited, parse_json_lines
 from millrace.sinks import broker, files, http, points, search
 from millrace.sinks.delivery import Delivery, Refused, deliver
 from millrace.sinks.evolving import EvolvingTable
+from millrace.sinks.quarantine import QuarantinedTable
 from millrace.sinks.tables import BatchTable, TotalsTable
 from millrace.sinks.transports import BodySender, HttpTransport, Request, Spool
+from millrace.storage import open_folder
 from tests.support import assert_same_rows, frame, lines, rows_of, utc, values_of
 
 
@@ -56,13 +60,46 @@ def test_an_evolving_table_keeps_types_and_old_rows(spark, tmp_path):
     assert EvolvingTable(str(tmp_path / "none")).profile(spark).count() == 0
 
 
-def test_keys_beyond_the_column_limit_are_kept_and_counted(spark, tmp_path):
-    table = EvolvingTable(str(tmp_path / "t"), max_columns=1)
-    for batch_id, texts in enumerate([['{"z":1}', '{"z":2,"a":1}'], ['{"a":"x","b":[]}', '{"a":"3","c":null}']]):
-        table.append(parse_json_lines(lines(spark, *texts), policy=DROP), batch_id, ["line_no"])
-    assert [each.key for each in table.fields(spark)] == ["z"]
-    assert_same_rows(table.read(spark).selectExpr("string(_rest.a)"), [(None,), ("1",), ("x",), ("3",)])
-    assert_same_rows(table.profile(spark), [("z", "long", 2, 0), ("a", "long", 2, 1), ("b", "array", 1, 0)])
+def test_every_key_becomes_a_column_unless_a_ceiling_refuses_the_batch(spark, tmp_path):
+    events = parse_json_lines(lines(spark, json.dumps({f"k{number}": number for number in range(520)})), policy=DROP)
+    with pytest.raises(SettingError, match="520 keys"):
+        EvolvingTable(str(tmp_path / "t"), max_columns=500).append(events, 0, ["line_no"])
+    table = EvolvingTable(str(tmp_path / "t"))
+    table.append(events, 0, ["line_no"])
+    assert sorted(rows_of(table.read(spark))[0][:520]) == list(range(520))
+
+
+def test_a_replay_that_stops_midway_loses_and_repeats_nothing(spark, tmp_path, monkeypatch):
+    table, append = QuarantinedTable(str(tmp_path / "t"), ["line_no"]), BatchTable.append
+    table.load(lines(spark, "1", "2,3", "x"), partial(parse_delimited, schema="a int", sep=","))
+    corrected = partial(parse_delimited, schema="a int, b int", sep=",")
+    with monkeypatch.context() as patched:
+        patched.setattr(BatchTable, "append", lambda self, *args: "quarantine" in self.path or append(self, *args))
+        table.replay(spark, corrected)
+    assert (table.records(spark).count(), table.quarantine(spark).count()) == (1, 2)
+    for _ in range(2):
+        table.replay(spark, corrected)
+    assert_same_rows(table.records(spark).select("a", "b", "pass_no"), [(1, None, 0), (2, 3, 1)])
+    assert rows_of(table.quarantine(spark)) == [(3, "x")]
+
+
+def test_a_delivery_resumed_with_other_partitions_stores_each_row_once(spark, tmp_path, spool):
+    def dying(request):
+        spool(request)
+        if request.id.endswith("2"):
+            raise RuntimeError("job stopped")
+
+    rows, delivery = spark.range(100).selectExpr("string(id) as payload"), Delivery(str(tmp_path / "dead"), max_rows=5)
+    with pytest.raises(Exception, match="job stopped"):
+        deliver(rows.repartition(5), BodySender(dying), delivery)
+    deliver(rows.repartition(2), BodySender(spool), delivery)
+    assert_same_rows(spool.read_lines(spark).select("line"), rows_of(rows))
+
+
+def test_spools_name_their_file_system(spark):
+    assert Spool("reports/today").folder == f"file:{spark._jvm.System.getProperty('user.dir')}/reports/today"
+    with pytest.raises(SettingError):
+        open_folder("/data/x")
 
 
 def test_dated_files(spark, tmp_path):

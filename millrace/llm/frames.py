@@ -4,33 +4,38 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from functools import reduce
-from typing import NamedTuple
+from dataclasses import dataclass
+from functools import cached_property, reduce
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.columns import quoted, with_pinned
 from millrace.session import configure, work_folder
 
 # A key filter has at most this many 64-bit words, however many keys it holds.
-MAX_FILTER_WORDS = 1 << 22
+MAX_FILTER_WORDS = 1 << 21
 _KEYS_PER_FILTER_WORD = 2
 
 
-class Stored(NamedTuple):
-    """A table in the shared folder. After a retried stage ``rows`` may count too many, but never too few."""
+@dataclass(frozen=True)
+class Stored:
+    """A table in the shared folder."""
 
     table: DataFrame
-    rows: int
+
+    @cached_property
+    def rows(self) -> int:
+        """Read from the files' footers."""
+        return self.table.count()
 
 
 def store(df: DataFrame, name: str) -> Stored:
     """Write ``df`` to the shared folder and read it back, which cuts its lineage and fixes its rows."""
-    spark, seen = configure(df.sparkSession), Observation()
+    spark = configure(df.sparkSession)
     path = work_folder(spark, name)
-    df.observe(seen, F.count("*").alias("rows")).write.parquet(path)
-    return Stored(spark.read.schema(df.schema).parquet(path), seen.get["rows"])
+    df.write.parquet(path)
+    return Stored(spark.read.schema(df.schema).parquet(path))
 
 
 def column(name: str) -> Column:

@@ -23,8 +23,9 @@ _FURNITURE_WORDS = frozenset(
     """nav navbar navigation menu menubar breadcrumb breadcrumbs pagination header masthead banner footer contentinfo
     sidebar complementary widget related recommended share sharing social cookie cookies consent notice alert
     alertdialog dialog modal popup newsletter subscribe signup search ad ads advert adverts advertisement sponsor
-    sponsored promo comment comments replies""".split()
+    sponsored promo""".split()
 )
+_COMMENT_WORDS = frozenset(("comment", "comments", "replies"))
 _ATTRIBUTE = re.compile(r"""([^\s=]++)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _STATE_CLASS = re.compile(r"\b(?:has|with|without|no|tag|category)[-_]\S*")
@@ -34,6 +35,8 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORE
 _RIVAL_SHARE = 0.4
 # Inside the content, a box with several links is a link list if they hold this share of its text.
 _LINK_LIST_SHARE = 0.7
+# It takes this much plain text to overrule what an element is called.
+_ARTICLE_CHARS = 200
 
 
 def extract_main_text(pages: DataFrame, *, html: str = "html") -> DataFrame:
@@ -52,9 +55,14 @@ def extract_main_text(pages: DataFrame, *, html: str = "html") -> DataFrame:
 
 
 def main_text(source: str) -> str:
-    page = _Page(parse_html(source))
-    blocks = (" ".join(block.split()) for block in page.blocks(page.content()))
-    return "\n".join(filter(None, blocks))
+    """Class names are believed, unless that leaves neither a headline nor anything like an article."""
+    elements = parse_html(source)
+    page = _Page(elements, _FURNITURE_WORDS | _COMMENT_WORDS)
+    text = page.text()
+    if page.has_headline or len(text) >= _ARTICLE_CHARS:
+        return text
+    by_density_alone = _Page(elements, _COMMENT_WORDS).text()
+    return by_density_alone if len(by_density_alone) >= len(text) + 2 * _ARTICLE_CHARS else text
 
 
 def composite_density(chars: int, tags: int, link_chars: int, link_tags: int, page_link_share: float) -> float:
@@ -84,13 +92,18 @@ class _Measures:
 
 
 class _Page:
-    def __init__(self, elements: list[Element]):
+    def __init__(self, elements: list[Element], furniture_words: frozenset[str]):
         self._of = {element: _Measures() for element in elements}
         self._body = elements[0]
-        self._measure(self._count_text())
+        self._measure(self._count_text(), furniture_words)
         for element in elements[1:]:
             self._of[element].dropped |= self._of[element.parent].dropped
         self._kept = [element for element, own in self._of.items() if not own.dropped]
+        self.has_headline = self._of[self._body].has_headline
+
+    def text(self) -> str:
+        blocks = (" ".join(block.split()) for block in self._blocks(self._content()))
+        return "\n".join(filter(None, blocks))
 
     def _count_text(self) -> float:
         """Count each element's own text, and return the share of link text on the whole page."""
@@ -102,7 +115,7 @@ class _Page:
         linked = sum(own.own_chars for own in self._of.values() if own.in_link)
         return linked / max(sum(own.own_chars for own in self._of.values()), 1)
 
-    def _measure(self, link_share: float) -> None:
+    def _measure(self, link_share: float, furniture_words: frozenset[str]) -> None:
         """From the leaves up. An element's own text counts as one more child in its density sum."""
         for element, own in reversed(self._of.items()):
             linked = own.own_chars * own.in_link
@@ -112,7 +125,7 @@ class _Page:
             own.has_headline |= element.tag in ("h1", "main")
             own.density = composite_density(own.chars, own.tags, own.link_chars, own.link_tags, link_share)
             own.density_sum += composite_density(own.own_chars, 0, linked, 0, link_share)
-            own.dropped = _is_furniture(element, own)
+            own.dropped = _is_furniture(element, own, furniture_words)
             if element.parent and not own.dropped:
                 above = self._of[element.parent]
                 above.chars += own.chars
@@ -122,7 +135,7 @@ class _Page:
                 above.has_headline |= own.has_headline
                 above.density_sum += own.density
 
-    def content(self) -> set[Element]:
+    def _content(self) -> set[Element]:
         """The subtree with the highest density sum, and the other parts that measure up to it.
 
         The threshold for those is the lowest density on the path from that subtree to the body.
@@ -159,7 +172,7 @@ class _Page:
     def _is_titled_text(own: _Measures, least_sum: float) -> bool:
         return own.has_headline and not own.dropped and own.tags > 1 and own.density_sum >= least_sum
 
-    def blocks(self, content: set[Element]) -> Iterator[str]:
+    def _blocks(self, content: set[Element]) -> Iterator[str]:
         """The text of ``content`` in page order, cut wherever a block begins or ends."""
         pieces: list[str] = []
         pending: list[tuple[Element | str | None, bool]] = [(self._body, False)]
@@ -177,7 +190,7 @@ class _Page:
                 pending += edge if skipped else edge + [(child, inside) for child in reversed(item.children)] + edge
 
 
-def _is_furniture(element: Element, own: _Measures) -> bool:
+def _is_furniture(element: Element, own: _Measures, words: frozenset[str]) -> bool:
     """A name alone does not condemn an element that holds the headline, nor does a form around the whole page."""
     if element.tag in _FURNITURE_TAGS:
         return not (element.tag == "header" and own.in_article and own.has_headline)
@@ -187,8 +200,8 @@ def _is_furniture(element: Element, own: _Measures) -> bool:
         if name == "hidden" or name == "style" and _INVISIBLE.search(value):
             return True
         if name in ("class", "id", "role") and element.tag in BLOCKS and element.tag not in HEADINGS:
-            named |= not _FURNITURE_WORDS.isdisjoint(map(str.lower, _NAME_WORD.findall(_STATE_CLASS.sub("", value))))
-    return named and not (own.has_headline and (own.in_article or own.chars - own.link_chars > 200))
+            named |= not words.isdisjoint(map(str.lower, _NAME_WORD.findall(_STATE_CLASS.sub("", value))))
+    return named and not (own.has_headline and (own.in_article or own.chars - own.link_chars >= _ARTICLE_CHARS))
 
 
 def _is_link_list(element: Element, own: _Measures) -> bool:

@@ -54,9 +54,11 @@ def assign_shards(
     rows, loads = _spread_heavy_repeats(rows, max_bytes)
     pages = _build_directory(loads, max_bytes)
 
-    tasks = sum(page.slots.table.select("shard_id").distinct().count() for page in pages)
-    placed = _look_up(rows, pages).repartitionById(max(tasks, 1), (F.col("shard_id") % max(tasks, 1)).cast("int"))
-    repeat = F.row_number().over(Window.partitionBy("shard_id", "hash").orderBy("hash"))
+    tasks = max(sum(page.slots.table.select("shard_id").distinct().count() for page in pages), 1)
+    routed = _look_up(rows, pages).withColumn("task", (F.col("shard_id") % tasks).cast("int"))
+    placed = routed.repartitionById(tasks, "task")
+    # With the task among its keys, the window needs no shuffle of its own.
+    repeat = F.row_number().over(Window.partitionBy("task", "hash").orderBy("hash"))
     ordered = placed.withColumn("order", F.xxhash64("hash", repeat)).sortWithinPartitions("shard_id", "order")
     prefix = F.substring(F.bin("shard_id"), 2, _HASH_BITS)
     return ordered.select("row.*", "shard_id", prefix.alias("shard_prefix"), "shard_bytes")

@@ -66,7 +66,9 @@ def _link_tiles(rows: DataFrame, minhash: MinHash, *tile: str) -> DataFrame:
         roots = minhash.link(members["text"].combine_chunks())
         return pa.table({"node": members["node"], "root": members["node"].take(roots)})
 
-    return rows.select(*tile, *dict(order), "node", "text").groupBy(*tile).applyInArrow(link, EDGES)
+    # As separate keys, rows that are partitioned by their cell already would stay in one task.
+    tiled = rows.select(F.struct(*tile).alias("tile"), *dict(order), "node", "text")
+    return tiled.groupBy("tile").applyInArrow(link, EDGES)
 
 
 def _split_into_cells(members: DataFrame, minhash: MinHash) -> DataFrame:

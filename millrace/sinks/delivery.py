@@ -109,6 +109,8 @@ def deliver(df: DataFrame, sender: Sender, delivery: Delivery = Delivery()) -> N
         return
 
     storage, outbox = Storage(spark), posixpath.join(posixpath.dirname(delivery.dead_letters), "_outbox", name)
+    if storage.exists(delivery.dead_letters):
+        return
     storage.publish(outbox, df.write.option("maxRecordsPerFile", 0).parquet)
     with ExitStack() as settings:
         for pair in _OUTBOX_READING.items():

@@ -12,11 +12,13 @@ import posixpath
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from fnmatch import fnmatchcase
 from typing import Any
 from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
+from pyspark.errors import IllegalArgumentException
 from pyspark.sql import SparkSession
 
 from millrace.settings import require
@@ -49,11 +51,24 @@ class Storage:
 
     def find(self, root: str, name_glob: str) -> Iterator[tuple[str, bool]]:
         """The path of everything under ``root`` whose name fits, level by level, and whether it is a folder."""
-        system, _ = self._resolve(root)
-        while system.globStatus(self._path(f"{root}/*")):
-            for status in system.globStatus(self._path(f"{root}/{name_glob}")):
-                yield status.getPath().toString(), status.isDirectory()
-            root += "/*"
+        system, level = self._resolve(root)[0], root
+        try:
+            while system.globStatus(self._path(f"{level}/*")):
+                for status in system.globStatus(self._path(f"{level}/{name_glob}")):
+                    yield status.getPath().toString(), status.isDirectory()
+                level += "/*"
+        except IllegalArgumentException:
+            # Hadoop cannot glob among names with a colon, which object stores allow. Walking is slower.
+            yield from self._walk(root, name_glob)
+
+    def _walk(self, folder: str, name_glob: str) -> Iterator[tuple[str, bool]]:
+        system, path = self._resolve(folder)
+        for status in system.listStatus(path):
+            location, is_folder = status.getPath().toString(), status.isDirectory()
+            if fnmatchcase(posixpath.basename(location), name_glob):
+                yield location, is_folder
+            if is_folder:
+                yield from self._walk(location, name_glob)
 
     def set_modified(self, location: str, millis: int) -> None:
         system, path = self._resolve(location)

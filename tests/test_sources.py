@@ -15,6 +15,7 @@ from millrace.operators.multiline import assemble_multiline
 from millrace.sources import archives, broker, payloads
 from millrace.sources.files import LogFiles, read_logs, stream_logs, tag_source
 from millrace.sources.shards import NameTemplate, union_dated_shards
+from millrace.storage import Storage
 from millrace.streaming.runner import ingest_to_files
 from tests.support import assert_same_rows, frame, rows_of, utc, values_of, write_text
 
@@ -70,6 +71,11 @@ def test_files_that_spark_cannot_list_are_refused_by_name(spark, tmp_path):
     assert read_logs(spark, LogFiles(str(tmp_path), ignore_glob="_*")).count() == 1
 
 
+def test_names_with_a_colon_do_not_stop_the_search(spark, tmp_path):
+    hidden = write_text(tmp_path / "12:00/_b.log", "text")
+    assert list(Storage(spark).find(str(tmp_path), "[_]*")) == [(f"file:{hidden}", False)]
+
+
 def test_a_late_file_of_any_age_is_read_and_batches_stay_small(spark, tmp_path):
     for wave in ({"a": 2024, "b": 2024}, {"c": 1973}):
         for name, year in wave.items():

@@ -16,7 +16,7 @@ from millrace.llm.frames import with_fields
 from millrace.settings import as_struct
 
 # Texts are tokenised this many bytes at a time, which bounds the memory of a task.
-SLICE_BYTES = 4 * 1024 * 1024
+SLICE_BYTES = 2 * 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -82,7 +82,9 @@ def slices(texts: pa.Array) -> Iterator[slice]:
     """Consecutive stretches of whole texts, each of about ``SLICE_BYTES`` plus at most one text."""
     numbers = offsets_of(pc.binary_length(texts).to_numpy())[:-1] // SLICE_BYTES
     starts = np.flatnonzero(np.diff(numbers, prepend=-1)).tolist()
-    return (slice(start, end) for start, end in zip(starts, [*starts[1:], len(texts)]))
+    yield from map(slice, starts, [*starts[1:], len(texts)])
+    # An executor keeps its idle Python workers, which should not sit on the memory of their last batch.
+    pa.default_memory_pool().release_unused()
 
 
 def with_text_fields(df: DataFrame, text: Column, schema: str, describe: Callable[[pa.Array], list]) -> DataFrame:

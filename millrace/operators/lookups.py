@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -63,7 +64,8 @@ def lookup_replace(
 
 _NAMED_PLACES = ("country", "province", "city", "isp")
 _END = f"least(ip_end, {2**32 - 1})"
-_RANGES_PER_CELL = 256
+_RANGES_PER_NETWORK = 16
+_INDEX_ROW_BYTES = 40
 
 
 def enrich_ip(
@@ -82,8 +84,8 @@ def enrich_ip(
     ``<field>_``.
 
     A range condition alone would be a nested loop, so this is an equi-join on cells of the address
-    space: /16 networks, or their /24s where many ranges crowd together. No row meets more than about
-    256 ranges. One job measures ``ranges`` first; they are broadcast if small, and shuffled if not.
+    space: /16 networks, or their /24s where more than 16 ranges end. No row meets more than 256 ranges.
+    One job measures ``ranges`` first; they and their index are each broadcast if small, and shuffled if not.
     """
     names = [name for name in ranges.columns if name != "ip_end"]
     if prefix is None:
@@ -94,14 +96,15 @@ def enrich_ip(
         value = F.col(quoted(name))
         return (F.coalesce(empty_to_null(value), F.lit("N/A")) if name in _NAMED_PLACES else value).alias(prefix + name)
 
-    size, crowded, highest_ends = _measure_ranges(ranges)
-    index = _index_ranges(ranges, crowded, highest_ends)
-    places = ranges.select(F.expr("ip_end as _place"), *map(attribute, names))
-    if size <= broadcast_bytes:
-        index, places = F.broadcast(index), F.broadcast(places)
+    def shared(table: DataFrame, size: int) -> DataFrame:
+        return F.broadcast(table) if size <= broadcast_bytes else table
+
+    layout = _measure_ranges(ranges)
+    index = shared(_index_ranges(ranges, layout.crowded, layout.highest_ends), layout.index_bytes)
+    places = shared(ranges.select(F.expr("ip_end as _place"), *map(attribute, names)), layout.table_bytes)
 
     address = paths.get_text(df, path)
-    cell = f"if(_address >> 16 in {crowded}, _address >> 8, _address >> 16 << 8)"
+    cell = f"if(_address >> 16 in {layout.crowded}, _address >> 8, _address >> 16 << 8)"
     located = (
         with_pinned(df, "_address", network.ip_to_number(address))
         .join(index, F.expr(f"_cell = {cell} and _address between _first and _last"), "left")
@@ -113,21 +116,29 @@ def enrich_ip(
     return located.drop("_address", "_cell", "_first", "_last", "_place")
 
 
-def _measure_ranges(ranges: DataFrame) -> tuple[int, str, list[int]]:
-    """The table's size in bytes, its crowded /16 networks as a SQL list, and the highest end in each /8.
-
-    The address space bounds what is collected, however large the table.
-    """
-    sized = ranges.select(F.expr(f"{_END} as end"), _row_bytes().alias("size")).where("end >= 0")
-    networks = sized.groupBy(F.expr("end >> 16 as network")).agg(
-        F.expr("sum(size) as size"), F.expr(f"count(*) > {_RANGES_PER_CELL} as crowded"), F.expr("max(end) as end")
-    )
-    summary = networks.groupBy(F.expr("network >> 8")).agg(
-        F.expr("sum(size) as size"), F.expr("collect_list(if(crowded, network, null)) as crowded"), F.max("end")
+class _RangeLayout(NamedTuple):
+    """Sizes of a range table and its index, its crowded /16 networks as a SQL list, and the highest end in each /8."""
+
+    table_bytes: int
+    index_bytes: int
+    crowded: str
+    highest_ends: list[int]
+
+
+def _measure_ranges(ranges: DataFrame) -> _RangeLayout:
+    """The address space bounds what is collected, however large the table."""
+    sized = ranges.select(F.expr(f"{_END} as end"), _row_bytes().alias("size"), F.lit(1).alias("ranges"))
+    totals = [F.expr(total) for total in ("sum(size) as size", "sum(ranges) as ranges", "max(end) as end")]
+    networks = sized.where("end >= 0").groupBy(F.expr("end >> 16 as network")).agg(*totals)
+    listed = F.expr(f"collect_list(if(ranges > {_RANGES_PER_NETWORK}, network, null)) as crowded")
+    rows = networks.groupBy(F.expr("network >> 8")).agg(*totals, listed).collect()
+    crowded = sorted(network for row in rows for network in row.crowded)
+    return _RangeLayout(
+        table_bytes=sum(row.size for row in rows),
+        index_bytes=(sum(row.ranges for row in rows) + 2**16 + 255 * len(crowded)) * _INDEX_ROW_BYTES,
+        crowded=f"({', '.join(map(str, crowded or [-1]))})",
+        highest_ends=[row.end for row in rows],
     )
-    rows = summary.collect()
-    crowded = sorted(network for row in rows for network in row.crowded) or [-1]
-    return sum(row.size for row in rows), f"({', '.join(map(str, crowded))})", [row[-1] for row in rows]
 
 
 def _index_ranges(ranges: DataFrame, crowded: str, highest_ends: Sequence[int]) -> DataFrame:

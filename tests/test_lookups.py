@@ -38,6 +38,20 @@ def test_ranges_equal_binary_search_whether_or_not_they_are_broadcast(no_broadca
     assert ("BroadcastHashJoin" in plan_of(located)) == bool(broadcast_bytes)
 
 
+def test_the_index_of_a_small_table_is_broadcast_only_if_it_is_small_too(no_broadcast):
+    ranges = no_broadcast.range(0, 2**28, 2**11).selectExpr("id as ip_end", "1 as zone")
+    rows = frame(no_broadcast, "ip string", ["1.2.3.4"])
+    located = lookups.enrich_ip(rows, "ip", ranges, broadcast_bytes=8 * 1024 * 1024)
+    assert plan_of(located).count("BroadcastHashJoin") == 1
+
+
+def test_an_octet_above_255_has_no_range_wherever_it_stands(spark):
+    addresses = ["256.0.0.1", "1.256.0.0", "1.0.300.0", "1.0.0.999", "1.0.0.0255", "1.2.3", "1.2.3.4.5", "+1.2.3.4"]
+    ranges = frame(spark, "ip_end bigint, city string", [(2**40, "any")])
+    located = lookups.enrich_ip(frame(spark, "ip string", [*addresses, "001.255.010.0"]), "ip", ranges)
+    assert_same_rows(located, [*((address, None) for address in addresses), ("001.255.010.0", "any")])
+
+
 def test_a_range_may_end_beyond_the_last_address(spark):
     ranges = frame(spark, "ip_end bigint, city string", [(5, "low"), (2**33, ""), (2**34, "unreachable")])
     located = lookups.enrich_ip(frame(spark, "ip string", ["0.0.0.0", "255.255.255.255", "::1"]), "ip", ranges)

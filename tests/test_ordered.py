@@ -11,7 +11,7 @@ from millrace.operators.multiline import assemble_multiline
 from millrace.operators.ordered import Ordering
 from millrace.operators.trees import tree_totals
 from tests.models.basics import grouped
-from tests.support import assert_same_rows, frame, rows_of
+from tests.support import assert_same_rows, frame, plan_of, rows_of
 
 
 @pytest.mark.parametrize("block_rows", [1, 7, 10_000])
@@ -61,6 +61,22 @@ def test_records_equal_sequential_assembly(spark, max_lines, max_bytes):
     assert_same_rows(records, sequential_records(rows, max_lines, max_bytes))
 
 
+def test_one_long_record_is_cut_without_numbering_all_lines_twice(spark):
+    rows = [(path, number, "H" if number % 3 == 0 else "x") for path in "ab" for number in range(200)]
+    rows += [("c", number, "H" if number in (0, 4, 57, 58, 190) else "x" * 9) for number in range(200)]
+    given = frame(spark, "file_path string, line_no bigint, line_text string", rows)
+    ordering = Ordering.by_number(["file_path"], "line_no", 11)
+    cut, whole = (assemble_multiline(given, "^H", ordering, max_bytes=limit) for limit in (300, None))
+    assert plan_of(cut).count("Window") == plan_of(whole).count("Window")
+    assert_same_rows(cut, sequential_records(rows, None, 300))
+
+
+def test_null_lines_in_a_long_record_weigh_nothing(spark):
+    rows = [("a", 1, "Haaa"), ("a", 2, None), ("a", 3, "bbb"), ("a", 4, "c")]
+    given = frame(spark, "file_path string, line_no bigint, line_text string", rows)
+    assert_same_rows(assemble_multiline(given, "^H", max_bytes=5), [("a", 1, 3, "Haaa\nbbb"), ("a", 2, 1, "c")])
+
+
 @pytest.mark.parametrize("task_rows", [1000, 30])
 def test_tree_totals_in_memory_and_by_joins(spark, task_rows):
     rng = random.Random(5)

@@ -17,7 +17,7 @@ class LicenseRule(NamedTuple):
 
 
 # A sentence is looked at only if it has one of these word stems.
-LEGAL_STEMS = ("licen", "right", "warrant", "permission", "distribut", "released", "domain", "gpl", "commons")
+LEGAL_STEMS = tuple("licen right warrant permission distribut released domain gpl commons advertis misrepres".split())
 
 _GRANT = (
     r"(?:(?<!not )(?<!not be )(?<!no longer )\b(?:licensed|released|distributed|published|available|provided|"
@@ -30,7 +30,9 @@ _NC, _ND, _SA = r" (?:nc|non ?commercial)", r" (?:nd|no ?deriv\w*)", r" (?:sa|sh
 
 # The names by which a one-sentence notice grants a licence, in normalised spelling.
 _LICENSE_NAMES = {
-    "cc-by-nc": _CC_BY + _NC,
+    "cc-by-nc-nd": _CC_BY + _NC + _ND,
+    "cc-by-nc-sa": _CC_BY + _NC + _SA,
+    "cc-by-nc": rf"{_CC_BY}{_NC}(?!(?:{_ND}|{_SA})\b)",
     "cc-by-nd": _CC_BY + _ND,
     "cc-by-sa": _CC_BY + _SA,
     "cc-by": rf"{_CC_BY}(?!(?:{_NC}|{_ND}|{_SA})\b)",
@@ -45,6 +47,8 @@ _LICENSE_NAMES = {
     "apache-2": r"apache(?: software)?(?: license)? 2",
     "bsd-3": r"(?:bsd 3 clause|3 clause bsd|new bsd)",
     "bsd-2": r"(?:bsd 2 clause|2 clause bsd|simplified bsd)",
+    "boost": r"(?:boost software license|bsl 1(?! 1))",
+    "zlib": r"zlib",
     "isc": r"isc",
     "mit": r"mit",
 }
@@ -58,13 +62,21 @@ SENTENCES = {f"{name}-notice": rf"{_GRANT}{pattern}\b" for name, pattern in _LIC
     "bsd-grant": r"redistribution and use in source and binary forms with or without modification are permitted",
     "bsd-source": r"redistributions of source code must retain the (?:above )?copyright notice",
     "bsd-binary": r"redistributions in binary form must reproduce the (?:above )?copyright notice",
+    "bsd-advertising": r"all advertising materials mentioning features or use of this software must display",
     "bsd-no-endorsement": r"be used to endorse or promote products derived from this software",
+    "boost-grant": r"permission is hereby granted free of charge to any person or organization obtaining a copy",
+    "boost-keep-notice": r"copyright notices in the software and this entire statement",
+    "zlib-grant": r"permission is granted to anyone to use this software for any purpose",
+    "zlib-origin": r"origin of this software must not be misrepresented",
+    "zlib-altered": r"altered source versions must be plainly marked as such",
     "unlicense-grant": r"this is free and unencumbered software released into the public domain",
     "as-is": r"\bis provided (?:by .{0,80})?as is\b",
 }
 
 # The most restrictive licences come first, and a sequence comes before any shorter one that it contains.
 RULES = (
+    LicenseRule("CC-BY-NC-ND", NONCOMMERCIAL, "cc-by-nc-nd-notice"),
+    LicenseRule("CC-BY-NC-SA", NONCOMMERCIAL, "cc-by-nc-sa-notice"),
     LicenseRule("CC-BY-NC", NONCOMMERCIAL, "cc-by-nc-notice"),
     LicenseRule("CC-BY-ND", NO_DERIVATIVES, "cc-by-nd-notice"),
     LicenseRule("AGPL", COPYLEFT, "agpl-notice"),
@@ -77,6 +89,7 @@ RULES = (
     LicenseRule("EPL", COPYLEFT, "epl-notice"),
     LicenseRule("Apache-2.0", PERMISSIVE, "apache-2-notice"),
     LicenseRule("CC-BY", PERMISSIVE, "cc-by-notice"),
+    LicenseRule("BSD-4-Clause", PERMISSIVE, "bsd-grant bsd-source bsd-binary bsd-advertising bsd-no-endorsement"),
     LicenseRule("BSD-3-Clause", PERMISSIVE, "bsd-grant bsd-source bsd-binary bsd-no-endorsement"),
     LicenseRule("BSD-3-Clause", PERMISSIVE, "bsd-3-notice"),
     LicenseRule("BSD-2-Clause", PERMISSIVE, "bsd-grant bsd-source bsd-binary"),
@@ -85,6 +98,10 @@ RULES = (
     LicenseRule("MIT", PERMISSIVE, "mit-notice"),
     LicenseRule("ISC", PERMISSIVE, "isc-grant as-is"),
     LicenseRule("ISC", PERMISSIVE, "isc-notice"),
+    LicenseRule("Zlib", PERMISSIVE, "zlib-grant zlib-origin zlib-altered"),
+    LicenseRule("Zlib", PERMISSIVE, "zlib-notice"),
+    LicenseRule("BSL-1.0", PERMISSIVE, "boost-grant boost-keep-notice"),
+    LicenseRule("BSL-1.0", PERMISSIVE, "boost-notice"),
     LicenseRule("MIT-0", PERMISSIVE, "mit-grant as-is"),
     LicenseRule("CC0-1.0", PUBLIC_DOMAIN, "cc0-notice"),
     LicenseRule("Unlicense", PUBLIC_DOMAIN, "unlicense-grant"),

@@ -55,7 +55,8 @@ _DOUBTFUL = (
 _SELDOM_DOUBLED = 0.005
 _LONE_SIGN = r"""^["'(]?[\pL0-9@$€!][.,;:!?"')]*$"""
 _SHORTEST_SPACED_RUN = 3
-_CACHE_ENTRIES = 200_000
+# Long spans, such as encoded blobs, seldom recur and would let the cache grow to any size.
+_CACHE_ENTRIES, _LONGEST_CACHED_SPAN = 200_000, 100
 
 
 def train_character_model(docs: DataFrame, *, text: str = "text", max_grams: int = 300_000) -> CharacterModel:
@@ -88,7 +89,7 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 class Restorer:
-    """Decodes texts inside a task, and remembers a bounded number of spans and transitions."""
+    """Decodes texts inside a task, and remembers a bounded number of short spans and of transitions."""
 
     def __init__(self, model: Broadcast):
         self._model = model
@@ -131,7 +132,10 @@ class Restorer:
         while path:
             path, reading = path
             readings.append(reading)
-        return self._spans.setdefault(span, "".join(reversed(readings)))
+        restored = "".join(reversed(readings))
+        if len(span) <= _LONGEST_CACHED_SPAN:
+            self._spans[span] = restored
+        return restored
 
     def _step(self, state: str, reading: str) -> tuple[str, float]:
         """The next state and the model's cost. Anything but a letter ends the word."""

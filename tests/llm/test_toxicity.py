@@ -1,8 +1,12 @@
 """The insults and their disguises here are made up for the tests."""
 
+import pickle
+from types import SimpleNamespace
+
+import pyarrow as pa
 import pytest
 
-from millrace.llm.deobfuscation import restore_text, train_character_model
+from millrace.llm.deobfuscation import Restorer, restore_text, train_character_model
 from millrace.llm.queries import toxicity_scores
 from millrace.llm.toxicity import drop_toxic, score_toxicity, train_toxicity_model
 from millrace.sources.tables import read_table
@@ -36,6 +40,17 @@ def test_disguises_are_undone_and_plain_text_is_left_alone(spark, model):
     assert values_of(restored, "restored") == [*DISGUISES.values(), *plain.values()]
 
 
+def test_long_spans_are_decoded_whole_and_not_remembered(model):
+    restorer = Restorer(SimpleNamespace(value=model.characters))
+
+    def size_after(repeats):
+        assert restorer.restore(pa.array(["1d10t," * repeats])).joined().to_pylist() == ["idiot," * repeats]
+        return len(pickle.dumps(restorer))
+
+    before = size_after(2000)
+    assert size_after(3000) - before < 1000
+
+
 def test_a_disguised_insult_scores_like_the_plain_one(spark, model):
     disguised, plain = (rows_of(score_toxicity(texts(spark, *each), model)) for each in zip(*DISGUISES.items()))
     assert [row[2:] for row in disguised] == [row[2:] for row in plain]

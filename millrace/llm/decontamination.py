@@ -14,7 +14,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.columns import let
+from millrace.functions.columns import is_true, let, with_pinned
 from millrace.llm.frames import KeyFilter, column, remove_rows, row_key, store, text_of, unused_name
 from millrace.settings import require
 
@@ -159,12 +159,14 @@ def _surroundings(overlap: Overlap) -> Column:
 
 
 def _verify(hits: DataFrame, overlap: Overlap) -> DataFrame:
-    """Keep the hits that lie in a window with enough equal words. Bit ``n`` stands for word ``n`` around a hit."""
-    equal = (
-        F.when(F.get("doc_words", at) == F.get("item_words", at), F.lit(1 << at).cast("long")).otherwise(0)
-        for at in range(2 * overlap.window - 1)
-    )
-    compared = hits.withColumn("equal", F.explode(F.array(reduce(Column.bitwiseOR, equal))))
+    """Keep the hits that lie in a window with enough equal words. Bit ``n`` stands for word ``n`` around a hit.
+
+    Spark fuses no code across a higher-order function, so the comparison also parts verification from seeding.
+    Together they are too long to compile, and seeding that is not fused copies a whole stretch for every seed.
+    """
+    same = F.zip_with("doc_words", "item_words", lambda ours, theirs: is_true(ours == theirs).cast("long"))
+    equal = F.aggregate(F.reverse(same), F.lit(0).cast("long"), lambda bits, bit: F.shiftleft(bits, 1).bitwiseOR(bit))
+    compared = with_pinned(hits, "equal", equal)
     windows = [F.col("equal").bitwiseAND(((1 << overlap.window) - 1) << start) for start in range(overlap.window)]
     passing = (F.when(F.bit_count(window) >= F.col("needed"), window).otherwise(0) for window in windows)
     best = F.greatest(F.lit(0), *(F.bit_count(window) for window in windows))

@@ -16,8 +16,12 @@ class LicenseRule(NamedTuple):
     sentences: str
 
 
-# A sentence is looked at only if it has one of these word stems.
-LEGAL_STEMS = tuple("licen right warrant permission distribut released domain gpl commons advertis misrepres".split())
+# Every match of a pattern in SENTENCES holds one of these stems, so a sentence without any can be skipped.
+# A new pattern, or a new alternative in _GRANT, needs a stem from the words that it cannot match without.
+LEGAL_STEMS = (
+    *("licen", "released", "distribut", "published", "available", "provided", "modify", "governed", "subject"),
+    *("right", "permission", "advertis", "endorse", "misrepres", "altered"),
+)
 
 _GRANT = (
     r"(?:(?<!not )(?<!not be )(?<!no longer )\b(?:licensed|released|distributed|published|available|provided|"

@@ -35,13 +35,16 @@ def scan_licenses(
     text: str = "text",
     sentences: Mapping[str, str] = SENTENCES,
     rules: Sequence[LicenseRule] = RULES,
-    stems: Sequence[str] = LEGAL_STEMS,
+    stems: Sequence[str] | None = None,
 ) -> DataFrame:
     """Add ``license_sentences``, all ``licenses`` found, and the first of them as ``license`` and ``license_kind``.
 
-    Each sentence with one of the ``stems`` is normalised and replaced by the identifiers of the known
-    ``sentences`` in it. The ``rules`` then take their sequences out of that list, in order, so a sentence
-    counts for one licence only. With the stock rules the first licence is the most restrictive one.
+    Each sentence is normalised and replaced by the identifiers of the known ``sentences`` in it. The ``rules``
+    then take their sequences out of that list, in order, so a sentence counts for one licence only. With the
+    stock rules the first licence is the most restrictive one.
+
+    ``stems`` only save time: a sentence without any is skipped, so every known sentence must hold one in lower
+    case. The stock sentences bring their own. With other sentences and no stems, nothing is skipped.
 
     A null or empty text, like any without a licence, gives empty lists and nulls. Whole texts are scanned, each
     row on its own and without a shuffle.
@@ -50,9 +53,11 @@ def scan_licenses(
     require(all(name.split() == [name] for name in sentences), "a sentence identifier must be one word")
     for rule in rules:
         require(rule.sentences.split() and set(rule.sentences.split()) <= set(sentences), f"bad sentences in {rule}")
+    if stems is None and set(sentences.values()) <= set(SENTENCES.values()):
+        stems = LEGAL_STEMS
 
     def is_legal(lowered: Column) -> Column:
-        return any_of(lowered.contains(stem) for stem in stems)
+        return any_of(lowered.contains(stem) for stem in stems) if stems else F.lit(True)
 
     def identify_all(lowered: Column) -> Column:
         legal = F.filter(F.split(lowered, _SENTENCE_END), is_legal)

@@ -3,7 +3,7 @@
 import pytest
 
 from millrace import SettingError
-from millrace.llm.license_catalog import LicenseRule
+from millrace.llm.license_catalog import SENTENCES, LicenseRule
 from millrace.llm.licenses import scan_licenses
 from millrace.llm.queries import document_licenses
 from tests.llm.support import assert_clashing_columns_survive, assert_no_python, texts, with_clashing_columns
@@ -78,6 +78,42 @@ def test_own_catalogue(spark):
         scan_licenses(docs, sentences=known)
 
 
+def test_own_sentences_need_no_stems(spark):
+    docs, rules = texts(spark, "Never sell it!"), [LicenseRule("Home", "own", "sale")]
+    assert values_of(scan_licenses(docs, sentences={"sale": "never sell"}, rules=rules), "license") == ["Home"]
+
+
+def test_notices_that_never_say_licence_are_found(spark):
+    expected = {
+        "Content is available under CC BY-NC-SA 4.0 unless otherwise noted.": "CC-BY-NC-SA",
+        "Published under CC BY-NC 4.0.": "CC-BY-NC",
+        "This file is subject to the terms of the MPL 2.0.": "MPL-2.0",
+        "Released under the MIT License. Pictures are provided under CC BY-ND.": "CC-BY-ND",
+        BSD_2 + " * 3. No name may be used to endorse or promote products derived from this software.": "BSD-3-Clause",
+    }
+    assert values_of(scan_licenses(texts(spark, *expected)), "license") == list(expected.values())
+
+
+def test_stems_lose_no_sentence_of_the_catalogue(spark):
+    verbs = ("Licensed", "Licenced", "Released", "Distributed", "Published", "Available", "Provided", "Modify it")
+    grants = [f"{verb}\n * under" for verb in verbs]
+    grants += ["Governed by", "Subject to the terms of", "SPDX-License-Identifier:", "License:"]
+    names = [f"CC BY{terms}" for terms in ("", "-NC", "-ND", "-SA", "-NC-ND", "-NC-SA")]
+    names += "CC0 AGPL LGPL GPLv3 GPLv2 GPL MPL-2.0 EPL Apache-2.0 BSD-3-Clause BSD-2-Clause BSL-1 zlib ISC MIT".split()
+    notices = [f"{grant} {name}" for grant in grants for name in names] + ["All rights reserved", "Is provided as is"]
+    notices += [pattern for pattern in SENTENCES.values() if pattern.replace(" ", "").isalpha()]
+    notices += [
+        "Copyright notice and this permission notice shall be included in all copies",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without",
+        "Redistributions of source code must retain the copyright notice",
+        "Redistributions in binary form must reproduce the copyright notice",
+    ]
+    docs = texts(spark, *notices)
+    unfiltered = values_of(scan_licenses(docs, stems=[""]), "license_sentences")
+    assert all(unfiltered) and {name for found in unfiltered for name in found} == set(SENTENCES)
+    assert values_of(scan_licenses(docs), "license_sentences") == unfiltered
+
+
 def test_job_finds_the_licence_lines_of_the_corpus(spark, corpus):
     found = dict(rows_of(document_licenses(spark, corpus.folder).select("doc_id", "licenses")))
     for row in corpus["documents"]:

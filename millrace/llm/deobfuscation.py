@@ -7,8 +7,8 @@ that lattice which is cheapest together with a character language model counted
 from __future__ import annotations
 
 import math
-from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass
 from string import ascii_lowercase
 
 import numpy as np
@@ -22,9 +22,6 @@ from pyspark.sql import functions as F
 from millrace.llm.frames import text_of
 from millrace.llm.tokens import Tokens, offsets_of, ranges, slices, with_text_fields
 
-# Counts of the runs of four characters in words, with three spaces before each word and one after it.
-CharacterModel = Mapping[str, int]
-
 _ORDER = 4
 _WORD_START = " " * (_ORDER - 1)
 _BACKOFF_WEIGHT = 0.15
@@ -59,12 +56,53 @@ _SHORTEST_SPACED_RUN = 3
 _CACHE_ENTRIES, _LONGEST_CACHED_SPAN = 200_000, 100
 
 
-def train_character_model(docs: DataFrame, *, text: str = "text", max_grams: int = 300_000) -> CharacterModel:
-    """Count over every text of ``docs``, and keep the ``max_grams`` most frequent grams."""
+@dataclass(frozen=True, eq=False)
+class CharacterModel(Mapping[str, int]):
+    """Counts of the runs of four characters in words, with three spaces before each word and one after it.
+
+    ``runs`` is sorted, and also holds the shorter runs to back off to. A row of ``totals`` says how often its run
+    ends a gram, and how often it stands before a gram's last character. Together they take 32 bytes a run.
+    """
+
+    runs: np.ndarray
+    totals: np.ndarray
+
+    def totals_of(self, runs: Sequence[str]) -> list[list[int]]:
+        """Each run's count as a gram and as a history; zeros for one that was never seen."""
+        places = zip(self.runs.searchsorted(runs).tolist(), runs)
+        size = len(self.runs)
+        return [self.totals[at].tolist() if at < size and self.runs.item(at) == run else [0, 0] for at, run in places]
+
+    def __getitem__(self, gram: str) -> int:
+        if len(gram) == _ORDER and (count := self.totals_of([gram])[0][0]):
+            return count
+        raise KeyError(gram)
+
+    def __iter__(self) -> Iterator[str]:
+        return (str(run) for run in self.runs if len(run) == _ORDER)
+
+    def __len__(self) -> int:
+        return int(np.count_nonzero(np.char.str_len(self.runs) == _ORDER))
+
+
+def train_character_model(docs: DataFrame, *, text: str = "text") -> CharacterModel:
+    """Count over every text of ``docs``. Every gram is kept, so the model grows with the distinct ones."""
     partial = docs.select(text_of(text).alias("text")).mapInArrow(_count_grams, "gram binary, n long")
-    counts = partial.groupBy("gram").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "gram").limit(max_grams)
-    grams, totals = counts.toArrow().to_pydict().values()
-    return {gram.decode("utf-32-le"): total for gram, total in zip(grams, totals)}
+    counts = partial.groupBy("gram").agg(F.sum("n").alias("n"))
+    # Grams are UTF-32, at four bytes a character. NumPy pads shorter strings with zeros.
+    parts = (
+        F.struct(
+            F.rpad(F.substring("gram", 4 * start + 1, 4 * (end - start)), 4 * _ORDER, F.lit(b"\0")).alias("run"),
+            (F.col("n") if end == _ORDER else F.lit(0)).alias("as_gram"),
+            (F.lit(0) if end == _ORDER else F.col("n")).alias("as_history"),
+        )
+        for end in (_ORDER, _ORDER - 1)
+        for start in range(_ORDER)
+    )
+    table = counts.select(F.inline(F.array(*parts))).groupBy("run").sum("as_gram", "as_history").toArrow()
+    runs = np.frombuffer(b"".join(b"".join(chunk.to_pylist()) for chunk in table["run"].chunks), f"<U{_ORDER}")
+    order = runs.argsort()
+    return CharacterModel(runs[order], np.column_stack([total.to_numpy()[order] for total in table.columns[1:]]))
 
 
 def restore_text(df: DataFrame, model: CharacterModel, *, text: str = "text") -> DataFrame:
@@ -93,19 +131,13 @@ class Restorer:
 
     def __init__(self, model: Broadcast):
         self._model = model
-        self._grams: Counter[str] = Counter()
-        self._histories: Counter[str] = Counter()
         self._transitions: dict[tuple[str, str], tuple[str, float]] = {}
         self._spans: dict[str, str] = {}
 
     def restore(self, texts: pa.Array) -> Tokens:
-        if not self._grams:
-            for gram, count in self._model.value.items():
-                for start in range(_ORDER):
-                    self._grams[gram[start:]] += count
-                    self._histories[gram[start:-1]] += count
         tokens = _join_spaced_runs(Tokens.split(texts).lower())
-        doubles = [each * 2 for each in ascii_lowercase if self._grams[each * 2] <= _SELDOM_DOUBLED * self._grams[each]]
+        uses = {each * 2: self._model.value.totals_of([each, each * 2]) for each in ascii_lowercase}
+        doubles = [pair for pair, (single, double) in uses.items() if double[0] <= _SELDOM_DOUBLED * single[0]]
         doubtful = pc.match_substring_regex(tokens.vocabulary, "|".join([*_DOUBTFUL, *doubles]))
         spans = tokens.vocabulary.filter(doubtful).to_numpy(zero_copy_only=False)
         decoded = pa.array([self._spans.get(span) or self._decode(span) for span in spans], tokens.vocabulary.type)
@@ -139,13 +171,17 @@ class Restorer:
 
     def _step(self, state: str, reading: str) -> tuple[str, float]:
         """The next state and the model's cost. Anything but a letter ends the word."""
+        if known := self._transitions.get((state, reading)):
+            return known
         symbol = reading if reading.isalpha() else " "
         if not reading or symbol == " " and state == _WORD_START:
             return self._transitions.setdefault((state, reading), (state, 0.0))
         probability = _UNSEEN_CHARACTER
-        for start in reversed(range(_ORDER)):
-            if seen := self._histories[state[start:]]:
-                probability += (1 - _BACKOFF_WEIGHT) * (self._grams[state[start:] + symbol] / seen - probability)
+        histories = [state[start:] for start in reversed(range(_ORDER))]
+        totals = self._model.value.totals_of(histories + [history + symbol for history in histories])
+        for (_, seen), (count, _) in zip(totals[:_ORDER], totals[_ORDER:]):
+            if seen:
+                probability += (1 - _BACKOFF_WEIGHT) * (count / seen - probability)
         following = _WORD_START if symbol == " " else state[1:] + symbol
         return self._transitions.setdefault((state, reading), (following, -math.log(probability)))
 

@@ -1,6 +1,8 @@
 """The insults and their disguises here are made up for the tests."""
 
 import pickle
+from collections import Counter
+from itertools import product
 from types import SimpleNamespace
 
 import pyarrow as pa
@@ -34,6 +36,22 @@ def test_character_model_counts_every_word(spark):
     assert counts == {"   a": 2, "  ab": 2, " ab ": 2, "   é": 1, "  é ": 1}
 
 
+def test_character_model_keeps_rare_grams_at_every_order(spark):
+    # Made-up words of two Chinese characters, for their many distinct grams.
+    words = ["".join(pair) for pair in product(map(chr, range(0x4E00, 0x4E00 + 400)), repeat=2)] * 2 + ["idiot"]
+    grams = Counter(f"   {word} "[at : at + 4] for word in words for at in range(len(word) + 1))
+    counts = train_character_model(texts(spark, " ".join(words)))
+    assert len(counts) == len(grams) > 320_000
+    assert counts == grams
+    endings, histories = Counter(), Counter()
+    for (gram, count), start in product(grams.items(), range(4)):
+        endings[gram[start:]] += count
+        histories[gram[start:-1]] += count
+    runs = [*endings, *histories, "none", "\uffff"]
+    assert counts.totals_of(runs) == [[endings[run], histories[run]] for run in runs]
+    assert values_of(restore_text(texts(spark, "1d10t"), counts), "restored") == ["idiot"]
+
+
 def test_disguises_are_undone_and_plain_text_is_left_alone(spark, model):
     plain = {"The end, of it! 2024 (3.5)": "the end, of it! 2024 (3.5)", "i d": "i d", "i": "i", "": "", None: ""}
     restored = restore_text(texts(spark, *DISGUISES, *plain), model.characters)

@@ -7,6 +7,7 @@ that lattice which is cheapest together with a character language model counted
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from string import ascii_lowercase
@@ -41,7 +42,7 @@ _DISGUISED, _SPACED, _STRETCHED, _DOUBLED = 1.5, 1.0, 0.5, 6.0
 _SIGN_AT_EDGE, _SIGN_IN_WORD, _BREAK_IN_WORD = 7.0, 9.0, 1.0
 
 # Tokens, and runs of lone characters, whose lattice has more than one path worth trying. So has any token with
-# a double letter that the corpus seldom doubles. All others stay as they are.
+# a double letter that the decoder might undo. All others stay as they are.
 _DOUBTFUL = (
     r"[ 0-9@$€]",
     r"[-._*~/!|+\x{ad}\x{200b}-\x{200d}]\pL|\pL\(\pL",
@@ -49,7 +50,9 @@ _DOUBTFUL = (
     f"(?:{'|'.join(letter * 2 for letter in ascii_lowercase)}){{2}}",
     *(letter * 3 for letter in ascii_lowercase),
 )
-_SELDOM_DOUBLED = 0.005
+_DOUBLE_LETTER = re.compile(r"([^\W\d_])(?=\1)")
+# Arrow's patterns cannot refer back, so this one also takes any two characters beyond ASCII.
+_MAYBE_DOUBLE_LETTER = "|".join([*(letter * 2 for letter in ascii_lowercase), r"[^\x00-\x7f]{2}"])
 _LONE_SIGN = r"""^["'(]?[\pL0-9@$€!][.,;:!?"')]*$"""
 _SHORTEST_SPACED_RUN = 3
 # Long spans, such as encoded blobs, seldom recur and would let the cache grow to any size.
@@ -136,9 +139,7 @@ class Restorer:
 
     def restore(self, texts: pa.Array) -> Tokens:
         tokens = _join_spaced_runs(Tokens.split(texts).lower())
-        uses = {each * 2: self._model.value.totals_of([each, each * 2]) for each in ascii_lowercase}
-        doubles = [pair for pair, (single, double) in uses.items() if double[0] <= _SELDOM_DOUBLED * single[0]]
-        doubtful = pc.match_substring_regex(tokens.vocabulary, "|".join([*_DOUBTFUL, *doubles]))
+        doubtful = self._doubtful(tokens.vocabulary)
         spans = tokens.vocabulary.filter(doubtful).to_numpy(zero_copy_only=False)
         decoded = pa.array([self._spans.get(span) or self._decode(span) for span in spans], tokens.vocabulary.type)
         for cache in (self._spans, self._transitions):
@@ -146,6 +147,39 @@ class Restorer:
                 cache.clear()
         return Tokens(pc.replace_with_mask(tokens.vocabulary, doubtful, decoded), tokens.ids, tokens.offsets)
 
+    def _doubtful(self, vocabulary: pa.Array) -> pa.Array:
+        """Which tokens to decode."""
+        doubtful, doubled = (
+            pc.match_substring_regex(vocabulary, pattern).to_numpy(zero_copy_only=False)
+            for pattern in ("|".join(_DOUBTFUL), _MAYBE_DOUBLE_LETTER)
+        )
+        places = np.flatnonzero(doubled & ~doubtful)
+        doubtful[places] = [self._may_undouble(span) for span in vocabulary.take(places).to_numpy(zero_copy_only=False)]
+        return pa.array(doubtful)
+
+    def _may_undouble(self, span: str) -> bool:
+        """False only if the cheapest reading surely keeps every double letter.
+
+        With one double letter and no look-alike there are two paths to compare. They reach the same state two
+        characters after the letter, so the rest of the span costs both the same.
+        """
+        double = _DOUBLE_LETTER.search(span)
+        if not double:
+            return False
+        at = double.end()
+        if _DOUBLE_LETTER.search(span, at) or not _LOOK_ALIKES.keys().isdisjoint(span):
+            return True
+        state, _ = self._walk(_WORD_START, span[:at][1 - _ORDER :])
+        after = f"{span} "[at + 1 : at + _ORDER - 1]
+        return self._walk(state, span[at] + after)[1] >= self._walk(state, after)[1] + _DOUBLED
+
+    def _walk(self, state: str, signs: str) -> tuple[str, float]:
+        total = 0.0
+        for sign in signs:
+            state, cost = self._transitions.get((state, sign)) or self._step(state, sign)
+            total += cost
+        return state, total
+
     def _decode(self, span: str) -> str:
         """The cheapest reading. A state is the last three letters, and a path is a chain of its readings."""
         if not any(map(str.isalpha, span)):

@@ -58,6 +58,22 @@ def test_disguises_are_undone_and_plain_text_is_left_alone(spark, model):
     assert values_of(restored, "restored") == [*DISGUISES.values(), *plain.values()]
 
 
+def test_one_doubled_letter_is_undone(spark):
+    usual = "aardvark skiing less all good book"
+    characters = train_character_model(texts(spark, f"idiot trash stupid loser blöd {usual}"))
+    restored = restore_text(texts(spark, "iidiot traash, sstupid lloser! blööd", usual), characters)
+    assert values_of(restored, "restored") == ["idiot trash, stupid loser! blöd", usual]
+
+
+def test_double_letters_are_read_as_if_every_token_were_decoded(model, corpus):
+    words = sorted({word for row in corpus["documents"] for word in row["text"].lower().split() if word.isalpha()})
+    # Words of the corpus, deliberately corrupted for this test.
+    doubled = [word[: at + 1] + word[at:] for word in words[::50] for at in range(len(word))]
+    spans = words + [form.format(word) for word in doubled for form in ("{}", "{},", "l'{}.", "({}!")]
+    restorer = Restorer(SimpleNamespace(value=model.characters))
+    assert restorer.restore(pa.array(spans)).joined().to_pylist() == [restorer._decode(span) for span in spans]
+
+
 def test_long_spans_are_decoded_whole_and_not_remembered(model):
     restorer = Restorer(SimpleNamespace(value=model.characters))
 

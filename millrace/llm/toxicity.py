@@ -62,6 +62,7 @@ def train_toxicity_model(
     """Count the character model over all ``docs``, and fit the classifier to those that ``labels`` marks 0 or 1.
 
     The classifier sees the texts of at most ``rows_per_class`` ids of each class, chosen by a hash of the id.
+    They are weighted back to their class's number of ids, so that sampling does not shift the scores.
     Null labels and ids teach nothing, an id with both labels is toxic, and copies of a text count once.
     Without a toxic example no text is found toxic.
     """
@@ -69,10 +70,13 @@ def train_toxicity_model(
     characters = train_character_model(docs, text=text)
     texts = docs.select(column(key).alias("id"), text_of(text).alias("text"))
     marks = labels.select(column(key).alias("id"), (column(label).cast("int") > 0).alias("toxic")).dropna()
-    restored = restore_text(_sample(texts, marks, rows_per_class), characters)
+    verdicts = marks.groupBy("id").agg(F.max("toxic").alias("toxic"))
+    restored = restore_text(_sample(texts, verdicts, rows_per_class), characters)
     examples = store(restored.select("toxic", "restored"), "toxicity-examples").table
     cues = _select_cues(examples, max_cues)
-    weights, bias = _fit(_cue_patterns(examples, cues), len(cues))
+    stands_for = {toxic: max(ids / rows_per_class, 1.0) for toxic, ids in verdicts.groupBy("toxic").count().collect()}
+    patterns = [(found, toxic, count * stands_for[toxic]) for found, toxic, count in _cue_patterns(examples, cues)]
+    weights, bias = _fit(patterns, len(cues))
     return ToxicityModel(characters, {cue: weight for cue, weight in zip(cues, weights.tolist()) if weight}, bias)
 
 
@@ -134,8 +138,7 @@ def _occurrences(words: Tokens, stems: pa.Array, wanted: pa.Array) -> tuple[np.n
     return owners, numbers, (counts > 1) & (counts * _FREQUENT_WITHIN >= np.diff(words.offsets)[owners])
 
 
-def _sample(texts: DataFrame, marks: DataFrame, rows_per_class: int) -> DataFrame:
-    verdicts = marks.groupBy("id").agg(F.max("toxic").alias("toxic"))
+def _sample(texts: DataFrame, verdicts: DataFrame, rows_per_class: int) -> DataFrame:
     toxic, clean = (
         verdicts.where(F.col("toxic") == side).orderBy(F.xxhash64("id"), "id").limit(rows_per_class)
         for side in (True, False)
@@ -185,7 +188,7 @@ def _cue_patterns(examples: DataFrame, cues: list[Cue]) -> list[tuple[list[int],
     return sorted(map(tuple, found.groupBy("cues", "toxic").count().collect()))
 
 
-def _fit(patterns: list[tuple[list[int], bool, int]], width: int) -> tuple[np.ndarray, float]:
+def _fit(patterns: list[tuple[list[int], bool, float]], width: int) -> tuple[np.ndarray, float]:
     """Non-negative elastic-net logistic regression, by projected gradient steps that adapt to their sign.
 
     The bias stays below 0, so that it takes a cue to call a text toxic.

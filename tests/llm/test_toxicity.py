@@ -110,6 +110,14 @@ def test_without_toxic_examples_nothing_is_toxic(spark):
     assert values_of(score_toxicity(docs, untaught), "predicted") == [0, 0, 0]
 
 
+@pytest.mark.parametrize("rows_per_class", [20, 100, 1000])
+def test_a_text_without_cues_scores_the_toxic_share_at_any_sample_size(spark, rows_per_class):
+    docs = texts(spark, *(f"note {number}" for number in range(500)))
+    marks = [(number, int(number < 50)) for number in range(500)]
+    sampled = train_toxicity_model(docs, frame(spark, LABELS, marks + marks[:50]), rows_per_class=rows_per_class)
+    assert values_of(score_toxicity(texts(spark, "note"), sampled), "score") == [pytest.approx(0.1)]
+
+
 def test_held_out_documents_are_judged_well(spark, data_root):
     tables = Tables(data_root / "sf0.1")
     truth = {row["doc_id"]: row["toxic"] for row in tables["labels"]}

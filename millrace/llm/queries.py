@@ -1,4 +1,4 @@
-"""Ready-made corpus jobs. Each takes a session and a folder of Parquet tables, and reads whole tables.
+"""Ready-made corpus jobs. Most take a session and a folder of Parquet tables, and read whole tables.
 
 The tables are ``documents (doc_id, text, lang, source)``, ``pages (page_id, url, html)``,
 ``labels (doc_id, toxic)`` and ``benchmark (item_id, text)``.
@@ -9,9 +9,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.llm.conversation_trie import build_conversation_trie
 from millrace.llm.decontamination import find_overlaps, mark_contaminated
 from millrace.llm.exact_dedup import mark_exact_copies
+from millrace.llm.fill_in_middle import fill_in_middle, restore_text
 from millrace.llm.html_extraction import extract_main_text
+from millrace.llm.jaccard_join import join_similar_texts
 from millrace.llm.language_id import identify_language, train_language_model
 from millrace.llm.licenses import scan_licenses
 from millrace.llm.minhash import MinHash
@@ -95,5 +98,27 @@ def near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
     return mark_near_copies(read_table(spark, sf_dir, "documents"), MinHash(shingle_words=4))
 
 
+def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's component in the exact join on five-word shingles at a similarity of 0.8."""
+    return join_similar_texts(read_table(spark, sf_dir, "documents")).members.drop("class_id")
+
+
+def infilling_examples(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How each document is cut for filling in the middle, with digests of the result and of the text it restores."""
+    examples = fill_in_middle(read_table(spark, sf_dir, "documents"))
+    return examples.select(
+        *("doc_id", "n", "form", "prefix_chars", "middle_chars"),
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restore_text(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
+def shared_prefix_report(conversations: DataFrame) -> DataFrame:
+    """For each node of the trie of ``conversations (conv_id, turns)``: who shares it, and what sharing saves."""
+    tallies = ("n_convs", "n_children", "n_leaves", "saved_tokens")
+    nodes = build_conversation_trie(conversations).with_ends_digest()
+    return nodes.select("conv_id", "depth", "parent_conv_id", *tallies, "ends_sha256")
+
+
 def _in_fold(fold: int, *, of: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)

@@ -15,7 +15,7 @@ from millrace.plans.inputs import MESSAGE_KEY, parse_usage
 from millrace.plans.output import Output
 from millrace.session import cached
 from millrace.settings import as_struct
-from millrace.sinks.tables import TotalsTable
+from millrace.sinks.totals import TotalsTable
 from millrace.sources.archives import packing_of, unpack_lines
 
 AUDIT_RECORD = (

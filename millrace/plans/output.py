@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from millrace.session import work_folder
 from millrace.sinks.delivery import Delivery
-from millrace.sinks.tables import BatchTable
+from millrace.sinks.tables import BatchTable, StateTable
 from millrace.storage import Storage
 
 
@@ -32,6 +32,9 @@ class Output:
     def table(self, name: str, format: str = "parquet", partition_by: Sequence[str] = ()) -> BatchTable:
         return BatchTable(self.path(name), format, partition_by)
 
+    def state(self, name: str) -> StateTable:
+        return StateTable(self.path(name))
+
     def delivery(self, batch_id: int | None = None) -> Delivery:
         """Of the whole job, or of one of its batches."""
         dead_letters = self.table("dead_letters")

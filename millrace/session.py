@@ -6,10 +6,12 @@ import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.settings import require
+from millrace.storage import Scratch, Storage
 
 # Results depend on these: days are UTC days, the last of a repeated key wins, and any character set is decoded,
 # with U+FFFD for invalid bytes.
@@ -61,6 +63,8 @@ LOCAL_START_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+_batch_scratch: ContextVar[Scratch | None] = ContextVar("batch_scratch", default=None)
+
 
 def get_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Leave ``master`` out under ``spark-submit``."""
@@ -134,8 +138,23 @@ def cached_compactly(df: DataFrame, partition_bytes: int = 4 * 1024 * 1024) -> I
 
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared folder, so that it outlives any executor."""
-    shared_folder(df.sparkSession)
-    return df.checkpoint()
+    spark, folder = df.sparkSession, work_folder(df.sparkSession, "held")
+    if (scratch := _batch_scratch.get()) is None:
+        return df.checkpoint()
+    scratch.publish(Storage(spark), folder, df.write.parquet)
+    return spark.read.schema(df.schema).parquet(folder)
+
+
+@contextmanager
+def reclaiming() -> Iterator[None]:
+    """On leaving, free what :func:`cut_lineage` has written meanwhile. Every batch of a stream runs in this."""
+    scratch = Scratch()
+    token = _batch_scratch.set(scratch)
+    try:
+        yield
+    finally:
+        _batch_scratch.reset(token)
+        scratch.release()
 
 
 def _is_local(master: str) -> bool:

@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from millrace.session import setting
 from millrace.settings import require
-from millrace.storage import Storage
+from millrace.storage import Scratch, Storage
 
 PAYLOAD = "payload"
 REASON = "delivery_error"
@@ -83,7 +83,7 @@ def deliver(df: DataFrame, sender: Sender, delivery: Delivery = Delivery()) -> N
 
     With a dead-letter table a delivery can be resumed. The rows are first fixed in an outbox beside it, so a
     job that is restarted, even on another cluster, sends the same rows under the same ids. The table itself
-    marks the delivery as done: if it exists, nothing is sent.
+    marks the delivery as done: if it exists, nothing is sent, and the call that wrote the outbox removes it.
     """
     # Batch ids differ between deliveries, but not between attempts at one that has a dead-letter table.
     name = (uuid.uuid5(uuid.NAMESPACE_URL, delivery.dead_letters) if delivery.dead_letters else uuid.uuid4()).hex[:16]
@@ -111,13 +111,15 @@ def deliver(df: DataFrame, sender: Sender, delivery: Delivery = Delivery()) -> N
     storage, outbox = Storage(spark), posixpath.join(posixpath.dirname(delivery.dead_letters), "_outbox", name)
     if storage.exists(delivery.dead_letters):
         return
-    storage.publish(outbox, df.write.option("maxRecordsPerFile", 0).parquet)
+    scratch = Scratch()
+    scratch.publish(storage, outbox, df.write.option("maxRecordsPerFile", 0).parquet)
     with ExitStack() as settings:
         for pair in _OUTBOX_READING.items():
             settings.enter_context(setting(spark, *pair))
         file_number = F.regexp_extract("_metadata.file_name", r"\d+", 0).cast("int")
         slotted = spark.read.schema(df.schema).parquet(outbox).withColumn(_SLOT, file_number)
         storage.publish(delivery.dead_letters, slotted.mapInArrow(send_slot, failure).write.parquet)
+    scratch.release()
 
 
 def _cut(rows: pa.RecordBatch, delivery: Delivery) -> Iterator[pa.RecordBatch]:

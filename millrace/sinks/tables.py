@@ -2,17 +2,15 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from millrace.functions import jsons
 from millrace.functions.columns import quoted
-from millrace.operators.aggregates import Measures, accumulate
-from millrace.settings import Schema, as_struct, require
-from millrace.storage import Storage
+from millrace.settings import Schema, as_struct
+from millrace.storage import Scratch, Storage
 
 BatchId = int | str
 
@@ -40,8 +38,10 @@ class BatchTable:
 
     def append(self, df: DataFrame, batch_id: BatchId) -> bool:
         """Write the batch and return true, unless it is there already."""
-        writer = df.write.format(self.format).options(**self._options).partitionBy(*self.partition_by)
-        return Storage(df.sparkSession).publish(self.folder(batch_id), writer.save)
+        return Storage(df.sparkSession).publish(self.folder(batch_id), self._writer(df).save)
+
+    def _writer(self, df: DataFrame) -> DataFrameWriter:
+        return df.write.format(self.format).options(**self._options).partitionBy(*self.partition_by)
 
     def has_batch(self, spark: SparkSession, batch_id: BatchId) -> bool:
         return Storage(spark).exists(self.folder(batch_id))
@@ -71,39 +71,26 @@ class BatchTable:
 
 
 @dataclass(frozen=True)
-class TotalsTable:
-    """Sums by key that grow batch by batch.
+class StateTable(BatchTable):
+    """What each batch of a stream hands to the next.
 
-    Every merge publishes a new version, named by its number and its batch. So the names record which
-    batches are applied, and the version before stays readable until the new one is whole.
+    A batch may be repeated, so the version before it must stay. Older ones that this object wrote are removed.
     """
 
-    path: str
-    keys: Sequence[str]
-    measures: Measures
-    count: str | None = None
-
-    def upsert(self, df: DataFrame, batch_id: BatchId) -> bool:
-        """Add the batch's sums, creating missing keys, and return true; unless it was applied before."""
-        require(re.fullmatch(r"[\w.-]+", str(batch_id)), f"{batch_id!r} cannot be part of a folder name")
-        spark, table = df.sparkSession, self._versions
-        versions = table.batch_ids(spark)
-        if str(batch_id) in (version.partition("_")[2] for version in versions):
-            return False
-        totals = accumulate(df, self.keys, self.measures, count=self.count)
-        if versions:
-            both = totals.unionByName(table.read_batch(spark, versions[-1], totals.schema))
-            totals = accumulate(both, self.keys, {name: name for name in totals.columns[len(self.keys) :]})
-        number = int(versions[-1].partition("_")[0]) + 1 if versions else 1
-        return table.append(totals, f"{number:09d}_{batch_id}")
+    _scratch: Scratch = field(default_factory=Scratch, init=False, repr=False, compare=False)
 
-    def read(self, spark: SparkSession, schema: Schema | None = None) -> DataFrame:
-        """The current totals. With a ``schema``, a table that has none yet reads as empty."""
-        versions = self._versions.batch_ids(spark)
-        if not versions:
-            return self._versions.read(spark, schema)
-        return self._versions.read_batch(spark, versions[-1], schema)
+    def before(self, batch_id: int, like: DataFrame) -> DataFrame:
+        """The state that a batch starts from, with the columns of ``like``; at first no rows."""
+        spark = like.sparkSession
+        earlier = self.batch_before(spark, batch_id)
+        return empty_table(spark, like.schema) if earlier is None else self.read_batch(spark, earlier, like.schema)
 
-    @property
-    def _versions(self) -> BatchTable:
-        return BatchTable(self.path, batch_column="version")
+    def append(self, df: DataFrame, batch_id: int) -> bool:
+        spark = df.sparkSession
+        published = self._scratch.publish(Storage(spark), self.folder(batch_id), self._writer(df).save)
+        self._scratch.release(keep=map(self.folder, (batch_id, self.batch_before(spark, batch_id))))
+        return published
+
+    def release(self) -> None:
+        """Remove every version that this object wrote."""
+        self._scratch.release()

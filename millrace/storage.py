@@ -1,7 +1,7 @@
 """Small operations on shared storage: listing, job state, and publishing a folder in one step.
 
-Nothing here deletes or replaces a table. Output is written beside its final place and then renamed,
-so readers see all of it or none, and work that is repeated after a failure finds it already there.
+No table is ever replaced. Output is written beside its final place and then renamed, so readers see all of it
+or none, and work that is repeated after a failure finds it already there.
 """
 
 from __future__ import annotations
@@ -9,16 +9,15 @@ from __future__ import annotations
 import json
 import logging
 import posixpath
+import re
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
-from fnmatch import fnmatchcase
 from typing import Any
 from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
-from pyspark.errors import IllegalArgumentException
 from pyspark.sql import SparkSession
 
 from millrace.settings import require
@@ -35,11 +34,6 @@ class Storage:
         path = self._path(location)
         return path.getFileSystem(self._conf), path
 
-    def absolute_path(self, location: str) -> str:
-        """``location`` from the top of its file system, without scheme or host."""
-        system, path = self._resolve(location)
-        return system.makeQualified(path).toUri().getPath()
-
     def exists(self, location: str) -> bool:
         system, path = self._resolve(location)
         return system.exists(path)
@@ -49,38 +43,22 @@ class Storage:
         system, path = self._resolve(location)
         return system.makeQualified(path).toString()
 
-    def find(self, root: str, name_glob: str) -> Iterator[tuple[str, bool]]:
-        """The path of everything under ``root`` whose name fits, level by level, and whether it is a folder."""
-        system, level = self._resolve(root)[0], root
-        try:
-            while system.globStatus(self._path(f"{level}/*")):
-                for status in system.globStatus(self._path(f"{level}/{name_glob}")):
-                    yield status.getPath().toString(), status.isDirectory()
-                level += "/*"
-        except IllegalArgumentException:
-            # Hadoop cannot glob among names with a colon, which object stores allow. Walking is slower.
-            yield from self._walk(root, name_glob)
-
-    def _walk(self, folder: str, name_glob: str) -> Iterator[tuple[str, bool]]:
-        system, path = self._resolve(folder)
-        for status in system.listStatus(path):
-            location, is_folder = status.getPath().toString(), status.isDirectory()
-            if fnmatchcase(posixpath.basename(location), name_glob):
-                yield location, is_folder
-            if is_folder:
-                yield from self._walk(location, name_glob)
+    def size(self, location: str) -> int:
+        """The bytes of a file, or of all files in a folder."""
+        system, path = self._resolve(location)
+        return system.getContentSummary(path).getLength()
 
     def set_modified(self, location: str, millis: int) -> None:
         system, path = self._resolve(location)
         system.setTimes(path, millis, -1)
 
-    def names(self, folder: str) -> list[str]:
-        """The sorted names in ``folder`` that Spark would read; none if it is missing."""
+    def names(self, folder: str, hidden: bool = False) -> list[str]:
+        """The sorted names in ``folder``, none if it is missing. Those that start with ``_`` or ``.`` are hidden."""
         system, path = self._resolve(folder)
         if not system.exists(path):
             return []
         found = (status.getPath().getName() for status in system.listStatus(path))
-        return sorted(name for name in found if not name.startswith(("_", ".")))
+        return sorted(name for name in found if hidden or not name.startswith(("_", ".")))
 
     def make_folder(self, folder: str) -> None:
         system, path = self._resolve(folder)
@@ -124,12 +102,41 @@ class Storage:
             stream.close()
 
 
+class Scratch:
+    """Intermediate data that a run has published for itself, and may free when it is done with it.
+
+    Only what this very object wrote can be removed through it. What was there before, such as the last state of an
+    earlier run, is read but always left in place.
+    """
+
+    def __init__(self) -> None:
+        self._made: dict[str, Storage] = {}
+
+    def publish(self, storage: Storage, target: str, write: Callable[[str], None]) -> bool:
+        if published := storage.publish(target, write):
+            self._made[target] = storage
+        return published
+
+    def release(self, keep: Iterable[str] = ()) -> None:
+        for target in self._made.keys() - set(keep):
+            self._remove(self._made.pop(target), target)
+
+    def release_part(self, target: str, name: str) -> None:
+        if target in self._made:
+            self._remove(self._made[target], f"{target}/{name}")
+
+    @staticmethod
+    def _remove(storage: Storage, location: str) -> None:
+        system, path = storage._resolve(location)
+        system.delete(path, True)
+
+
 def open_folder(folder: str) -> tuple[arrow_fs.FileSystem, str]:
     """The Arrow file system and path of a ``folder`` from :meth:`Storage.qualified`, for code inside a task."""
     if folder.startswith("file:"):
         return arrow_fs.LocalFileSystem(), "/" + folder.removeprefix("file:").lstrip("/")
     require("://" in folder, f"{folder} names no file system, and would be a different place on each executor")
-    return arrow_fs.FileSystem.from_uri(quote(folder, safe=":/@="))
+    return arrow_fs.FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", folder), safe=":/@="))
 
 
 @contextmanager

@@ -16,7 +16,8 @@ from millrace.sinks import broker, files, http, points, search
 from millrace.sinks.delivery import Delivery, Refused, deliver
 from millrace.sinks.evolving import EvolvingTable
 from millrace.sinks.quarantine import QuarantinedTable
-from millrace.sinks.tables import BatchTable, TotalsTable
+from millrace.sinks.tables import BatchTable
+from millrace.sinks.totals import TotalsTable
 from millrace.sinks.transports import BodySender, HttpTransport, Request, Spool
 from millrace.storage import open_folder
 from tests.support import assert_same_rows, frame, lines, rows_of, utc, values_of

@@ -58,6 +58,29 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), lambda bound: body(bound)), 0)
 
 
+def scan(items: Column, start: Column, step: Callable[[Column, Column], Column]) -> Column:
+    """The state after each of ``items``, an array that is cheap to evaluate again.
+
+    Appending to an array copies it, so a long one is taken in chunks of about its square root.
+    """
+    width = F.greatest(F.sqrt(F.size(items)).cast("int"), F.lit(64))
+
+    def states(over: Column, first: Column, advance: Callable[[Column, Column], Column]) -> Column:
+        def extend(past: Column, item: Column) -> Column:
+            return F.array_append(past, advance(F.element_at(past, -1), item))
+
+        # Sliced like this, the first array has the type of the later ones, which may hold nulls.
+        return F.aggregate(over, F.slice(F.array(first, F.lit(None)), 1, 1), extend)
+
+    def through(chunks: Column) -> Column:
+        earlier = F.slice(chunks, 1, F.size(chunks) - 1)
+        firsts = states(earlier, start, lambda state, chunk: F.aggregate(chunk, state, step))
+        return F.flatten(F.zip_with(chunks, firsts, lambda chunk, first: F.slice(states(chunk, first, step), 2, width)))
+
+    offsets = F.sequence(F.lit(1), F.greatest(F.size(items), F.lit(1)), width)
+    return let(F.transform(offsets, lambda offset: F.slice(items, offset, width)), through)
+
+
 def with_pinned(df: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column that is evaluated once per row.
 

@@ -1,39 +1,28 @@
 """JSON that is parsed once into a variant and then read field by field.
 
 Unlike ``from_json``, this tells the string ``"52"`` from the number ``52`` and an absent key from a
-null one, refuses text after the value, and lets one bad field spoil no other.
+null one, refuses text after the value, and lets one bad field spoil no other. A variant keeps values, not their
+spelling; where the text itself must survive, use :mod:`millrace.functions.json_text`.
 """
 
 from __future__ import annotations
 
-import json
-import re
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from millrace.functions import casts
+from millrace.functions import casts, json_text
 from millrace.functions.columns import any_of, is_true, let
+from millrace.functions.json_text import CORRUPT, OPTIONS, SEAL, STRICT_READING, STRING
 from millrace.functions.times import RFC3339, from_epoch_digits
 
-# Left to itself, Spark writes times only to the millisecond, and limits strings, numbers and nesting.
-OPTIONS = {
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX",
-    **dict.fromkeys(("maxStringLen", "maxNumLen", "maxNestingDepth"), str(2**31 - 1)),
-}
 # Spark walks variants by recursion, so a deeper one could overflow an executor's stack.
 MAX_DEPTH = 400
+# A variant holds 128 MiB, and is at most four times as large as its text.
+SURE_TO_FIT_BYTES = 32 * 1024 * 1024
+TOO_LARGE = "valid JSON is too large for a variant"
 
-_STRING_BODY = r'(?:[^"\\]++|\\.)*+'
-TOKEN = re.compile(rf'"{_STRING_BODY}"|[{{}}\[\]]|[^\s{{}}\[\]:,"]++')
 _LIKE_ANOTHER_VALUE = r'^(?:[{\[]|(?:true|false|-?\d+(?:\.\d+(?:E-?\d+)?)?|"-?Infinity")\z)'
-_SEAL, _CORRUPT = "_seal_of_text", "_corrupt_record"
-_STRICT_READING = OPTIONS | {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": _CORRUPT,
-}
 _NUMBER_TYPES = "^(?:BIGINT|DECIMAL|DOUBLE)"
 _WHOLE_NUMBER_TYPES = r"^(?:BIGINT|DECIMAL\((?:19|[23]\d),0\))"
 
@@ -43,8 +32,8 @@ def parse(text: Column) -> Column:
 
     Spark stops reading after the first value. Parsing ``[text, hash of text]`` and finding the hash in second
     place proves that nothing followed it. A long text that this refuses, or that may be very deep, is read
-    without limits; what lies below ``MAX_DEPTH`` levels is then kept as a string of its JSON text. Valid JSON
-    that is too large for any variant fails the job with that reason. It never passes for invalid.
+    without limits; what lies below ``MAX_DEPTH`` levels is then kept as a string of its JSON text. The only valid
+    JSON that gives null is one that :func:`is_too_large` for any variant.
     """
     seal, size = F.xxhash64(text), F.octet_length(text)
     quick = let(
@@ -53,16 +42,49 @@ def parse(text: Column) -> Column:
     )
     is_long = size > 2 * MAX_DEPTH
     may_be_deep = is_long & (size - F.octet_length(F.replace(F.replace(text, F.lit("{")), F.lit("["))) > MAX_DEPTH)
-    patient = F.from_json(F.concat(F.lit("["), _without_depths(text), F.lit("]")), "array<variant>", OPTIONS)
-    refusal = F.raise_error(F.concat(F.lit("valid JSON is too large for a variant: "), F.left(text, F.lit(80))))
-    return F.coalesce(
-        F.when(~may_be_deep, quick), F.when(is_long & _is_valid(text), F.coalesce(F.get(patient, 0), refusal))
-    )
+
+    def patient(shallow: Column) -> Column:
+        return F.coalesce(_read_variant(shallow), F.when(size <= SURE_TO_FIT_BYTES, _build_variant(shallow)))
+
+    patiently = F.when(is_long & json_text.is_valid(text), let(_without_depths(text), patient))
+    return F.coalesce(F.when(~may_be_deep, quick), patiently)
+
+
+def is_too_large(text: Column) -> Column:
+    """Of a text that :func:`parse` refused: whether it is valid JSON all the same."""
+    return (F.octet_length(text) > SURE_TO_FIT_BYTES) & json_text.is_valid(text)
+
+
+def _read_variant(text: Column) -> Column:
+    return F.get(F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<variant>", OPTIONS), 0)
+
+
+def _build_variant(text: Column) -> Column:
+    """Valid JSON as a variant, token by token, for keys that are too long for Spark's parsers."""
+    tokens = F.regexp_extract_all(json_text.compact(text), F.lit(rf'{STRING}:?|[\[\]{{}}]|[^,\[\]{{}}]++'), 0)
+    opened = F.expr("cast(array(struct(array(), array())) as array<struct<keys:array<string>, items:array<variant>>>)")
+
+    def add(stack: Column, field: str, value: Column) -> Column:
+        top = stack[0].withField(field, F.array_append(stack[0][field], value))
+        return F.concat(F.array(top), F.slice(stack, 2, MAX_DEPTH))
+
+    def step(stack: Column, token: Column) -> Column:
+        keys, items = stack[0]["keys"], stack[0]["items"]
+        whole = F.when(token == "}", F.to_variant_object(F.map_from_arrays(keys, items)))
+        value = whole.when(token == "]", F.to_variant_object(items)).otherwise(_read_variant(token))
+        outer = F.when(token.isin("}", "]"), F.slice(stack, 2, MAX_DEPTH)).otherwise(stack)
+        return (
+            F.when(token.isin("{", "["), F.concat(opened, stack))
+            .when(token.endswith(":"), add(stack, "keys", json_text.unquote(F.rtrim(token, F.lit(":")))))
+            .otherwise(add(outer, "items", F.coalesce(value, F.parse_json(F.lit("null")))))
+        )
+
+    return F.aggregate(tokens, opened, step)[0]["items"][0]
 
 
 def _without_depths(text: Column) -> Column:
     """Valid JSON in which each object or array below ``MAX_DEPTH`` levels has become a string."""
-    up_to_brackets = F.regexp_extract_all(text, F.lit(rf'\G(?:[^"\[\]{{}}]++|"{_STRING_BODY}")*+[\[\]{{}}]'), 0)
+    up_to_brackets = F.regexp_extract_all(text, F.lit(rf'\G(?:[^"\[\]{{}}]++|{STRING})*+[\[\]{{}}]'), 0)
 
     def step(state: Column, piece: Column) -> Column:
         opens, end = F.right(piece, F.lit(1)).isin("{", "["), state["end"] + F.length(piece)
@@ -74,21 +96,13 @@ def _without_depths(text: Column) -> Column:
     def assemble(state: Column) -> Column:
         def segment(start: Column, place: Column) -> Column:
             part = F.substring(text, start + 1, F.coalesce(F.get(state["cuts"], place + 1), F.length(text)) - start)
-            return F.when(place % 2 == 0, part).otherwise(F.btrim(F.to_json(F.array(part)), F.lit("[]")))
+            return F.when(place % 2 == 0, part).otherwise(json_text.quote(part))
 
         return F.array_join(F.transform(state["cuts"], segment), "")
 
     return F.aggregate(up_to_brackets, F.expr("struct(0 as depth, 0 as end, array(0) as cuts)"), step, assemble)
 
 
-def _is_valid(text: Column) -> Column:
-    """Whether ``text`` is one JSON value, of any size and depth: only that reads as both a member and an element."""
-    seal = F.xxhash64(text)
-    both = F.format_string(f'{{"member":%1$s,"element":[%1$s],"{_SEAL}":%2$d}}', text, seal)
-    reading = F.from_json(both, f"{_SEAL} long, {_CORRUPT} string", _STRICT_READING)
-    return let(reading, lambda found: found[_CORRUPT].isNull() & (found[_SEAL] == seal))
-
-
 def member(value: Column, *keys: str) -> Column:
     """The variant under a chain of object keys: SQL null if absent, variant null if written as null."""
     if all(key and '"' not in key and "?" not in key for key in keys):
@@ -170,10 +184,10 @@ def quick_reading(text: Column, schema: T.StructType) -> Column:
 
     As in :func:`parse`, the text is listed between seals, which show whether anything was left over.
     """
-    mark = F.concat(F.lit(f'{{"{_SEAL}":'), F.xxhash64(text).cast("string"), F.lit("}"))
+    mark = F.concat(F.lit(f'{{"{SEAL}":'), F.xxhash64(text).cast("string"), F.lit("}"))
     wrapped = F.concat(F.lit('{"sealed":['), mark, F.lit(","), text, F.lit(","), mark, F.lit("]}"))
-    shape = T.StructType().add("sealed", T.ArrayType(_as_read(schema).add(_SEAL, "long"))).add(_CORRUPT, "string")
-    return F.when(text.startswith("{") & text.endswith("}"), F.from_json(wrapped, shape, _STRICT_READING))
+    shape = T.StructType().add("sealed", T.ArrayType(_as_read(schema).add(SEAL, "long"))).add(CORRUPT, "string")
+    return F.when(text.startswith("{") & text.endswith("}"), F.from_json(wrapped, shape, STRICT_READING))
 
 
 def typed_objects(text: Column, schema: T.StructType, quick: Column | None = None) -> Column:
@@ -186,7 +200,7 @@ def typed_objects(text: Column, schema: T.StructType, quick: Column | None = Non
     if quick is None or not _is_plain(schema):
         return careful
     opening, found, closing = (F.get(quick["sealed"], index) for index in range(3))
-    sound = quick[_CORRUPT].isNull() & (opening[_SEAL] == F.xxhash64(text)) & (closing[_SEAL] == opening[_SEAL])
+    sound = quick[CORRUPT].isNull() & (opening[SEAL] == F.xxhash64(text)) & (closing[SEAL] == opening[SEAL])
     return F.when(sound & ~is_true(any_of(_doubts(found, schema))), F.array(_finish(found, schema))).otherwise(careful)
 
 
@@ -223,57 +237,10 @@ def members_as_written(source: Column) -> Column:
     """For valid JSON text holding an object or an array of them: one map of member texts per object.
 
     A string gives its content and null gives null. Anything else gives compact JSON with keys in
-    their order and numbers as written, which a variant loses (``1.50`` becomes ``1.5``). To get
-    numbers past Spark's parser, each is wrapped as the string ``"1.50|"`` while real strings are
-    marked ``"|text"``; the marks come off afterwards.
+    their order and numbers as written, which a variant loses (``1.50`` becomes ``1.5``).
     """
-    listed = F.when(source.rlike(r"^\s*\["), source).otherwise(F.concat(F.lit("["), source, F.lit("]")))
-    marked = F.regexp_replace(listed, rf'"({_STRING_BODY})"|(-?\d[\d.eE+-]*+)', '"$2|$1"')
-
-    def unmark(text: Column) -> Column:
-        nested = F.regexp_replace(text, rf'(")\|({_STRING_BODY}")|"([^"|]++)\|"', "$1$2$3")
-        return F.when(text.startswith("|"), F.substr(text, F.lit(2))).otherwise(F.rtrim(nested, F.lit("|")))
-
-    return F.transform(
-        F.from_json(marked, "array<map<string,string>>", OPTIONS),
-        lambda one: F.map_from_arrays(
-            F.transform(F.map_keys(one), lambda key: F.substr(key, F.lit(2))), F.transform(F.map_values(one), unmark)
-        ),
-    )
 
+    def of_object(one: Column) -> Column:
+        return F.transform_values(json_text.members(one), lambda _, value: json_text.content(value))
 
-def unquote(literal: Column) -> Column:
-    """The content of a double-quoted string with JSON escapes."""
-    listed = F.concat(F.lit("["), literal, F.lit("]"))
-    unescaped = F.get(F.from_json(listed, "array<string>", OPTIONS | {"allowUnquotedControlChars": "true"}), 0)
-    return F.when(literal.contains("\\"), unescaped).otherwise(F.btrim(literal, F.lit('"')))
-
-
-def strict_decoder() -> json.JSONDecoder:
-    """A decoder for use inside tasks that refuses ``NaN`` and leaves numbers as written."""
-
-    def refuse(word: str) -> None:
-        raise ValueError(f"{word} is not JSON")
-
-    return json.JSONDecoder(parse_int=str, parse_float=str, parse_constant=refuse)
-
-
-def end_of_value(decoder: json.JSONDecoder, text: str, start: int) -> int:
-    """Where the object or array at ``start`` ends, however deep it is. Raises ``ValueError`` if it is not valid."""
-    try:
-        return decoder.raw_decode(text, start)[1]
-    except RecursionError:
-        pass
-    # One level at a time, with a number standing in for each nested value that was found valid.
-    levels: list[list[str]] = [[]]
-    for bracket in (token for token in TOKEN.finditer(text, start) if token[0] in ("{", "[", "]", "}")):
-        levels[-1].append(text[start : bracket.start()])
-        start = bracket.end()
-        if bracket[0] in "{[":
-            levels.append([bracket[0]])
-            continue
-        decoder.decode("".join(levels.pop()) + bracket[0])
-        if len(levels) == 1:
-            return start
-        levels[-1].append(" 0 ")
-    raise ValueError("the value does not end")
+    return F.transform(json_text.objects(source), of_object)

@@ -15,6 +15,8 @@ WHITE_SPACE = (
     "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
     "\u2028\u2029\u202f\u205f\u3000"
 )
+# The names that any table accepts.
+CLEAN_NAME = r"[A-Za-z]\w*+"
 _VISIBLE = r"\P{IsWhite_Space}"
 _LOWER = "abcdefghijklmnopqrstuvwxyz"
 
@@ -80,4 +82,4 @@ def clean_name(name: str) -> str:
 def clean_key(key: Column) -> Column:
     """:func:`clean_name` for names that are data, such as map keys."""
     cleaned = F.ltrim(F.regexp_replace(trim(key), "[^A-Za-z0-9]", "_"), F.lit("_"))
-    return F.when(key.rlike(r"^[A-Za-z]\w*\z"), key).otherwise(F.regexp_replace(cleaned, "^(?![A-Za-z])", "K"))
+    return F.when(key.rlike(rf"^{CLEAN_NAME}\z"), key).otherwise(F.regexp_replace(cleaned, "^(?![A-Za-z])", "K"))

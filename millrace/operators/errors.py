@@ -14,7 +14,7 @@ def track_errors(df: DataFrame) -> DataFrame:
     return df if ERRORS in df.columns else df.withColumn(ERRORS, F.expr(_NO_ERRORS))
 
 
-def note_error(df: DataFrame, stage: str, failed: Column, message: str, bad_input: Column) -> DataFrame:
+def note_error(df: DataFrame, stage: str, failed: Column, message: Column | str, bad_input: Column) -> DataFrame:
     """Append an error to the rows where ``failed`` holds, if errors are tracked."""
     if ERRORS not in df.columns:
         return df

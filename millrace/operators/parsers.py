@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from millrace.functions import casts, jsons, logfmt, regex
+from millrace.functions import casts, json_text, jsons, logfmt, regex
 from millrace.functions.columns import Instant, all_of, instant, is_true, with_pinned
 from millrace.functions.text import has_text, only_plain_spaces, split_literal, trim
 from millrace.functions.times import ANY_TIME, TimeReader
@@ -26,6 +26,7 @@ LINE = "line_text"
 UNPARSED = "unparsed"
 PARTS = "_parts"
 
+_NO_FIT = "line does not fit the format"
 _VARIABLE = re.compile(r"\$(?:\{(\w+)\}|(\w+))")
 
 
@@ -53,6 +54,7 @@ class Policy:
         ok: Column,
         fields: Mapping[str, Column],
         labels_win: bool = False,
+        reason: Column | str = _NO_FIT,
     ) -> DataFrame:
         """Replace ``column`` by ``fields``, which must be null wherever ``ok`` is false."""
         failed, added = ~ok, dict(fields)
@@ -65,7 +67,7 @@ class Policy:
             added["raw_data"] = text
         elif self.on_error == "drop":
             df = df.where(ok)
-        parsed = note_error(df, "parse", failed, "line does not fit the format", text).withColumns(added)
+        parsed = note_error(df, "parse", failed, reason, text).withColumns(added)
         return parsed.drop(*({PARTS, column} - added.keys()))
 
 
@@ -253,10 +255,29 @@ def parse_json_lines(
         fields |= {key: F.coalesce(texts[key], jsons.member(event, key).cast("string")) for key in as_written}
     events = lines.withColumn("_failed", F.when(parts.isNull(), text))
     events = events.select("*", F.posexplode_outer(parts).alias("event_no", "event"))
-    parsed = policy.apply(events, column, text if policy.keep_raw else F.col("_failed"), ok, fields)
+    reason = F.when(jsons.is_too_large(F.col("_failed")), jsons.TOO_LARGE).otherwise(_NO_FIT)
+    parsed = policy.apply(events, column, text if policy.keep_raw else F.col("_failed"), ok, fields, reason=reason)
     return parsed.drop("_failed", "_texts", *({"event"} - fields.keys() if schema else ()))
 
 
+def split_json_events(df: DataFrame, *, column: str = LINE, policy: Policy = KEEP) -> DataFrame:
+    """Like :func:`parse_json_lines`, but each object stays its source text, without white space between tokens.
+
+    Rows get ``event_no`` and ``event_text``, of any length and depth. A line without an event fails, be it
+    invalid, an empty array or another value, and its error says which.
+    """
+    text, parts = F.col(column), F.col(PARTS)
+    lines = with_pinned(df.where(has_text(text)), "_valid", json_text.is_valid(text))
+    lines = with_pinned(lines, PARTS, F.when(F.col("_valid"), json_text.objects(text)))
+    refusals = F.when(~F.col("_valid"), "invalid JSON").when(parts.isNull(), "neither an object nor an array of them")
+    lines = lines.withColumn("_reason", refusals.when(F.size(parts) == 0, "empty array"))
+    # The text of a long array must not be copied for each of its events.
+    lines = lines.withColumn(column, F.when(F.isnotnull("_reason") | policy.keep_raw, text))
+    events = lines.select("*", F.posexplode_outer(parts).alias("event_no", "event_text"))
+    parsed = policy.apply(events, column, text, F.isnull("_reason"), {}, reason=F.col("_reason"))
+    return parsed.drop("_valid", "_reason")
+
+
 def _holds_non_strings(events: Column, keys: Sequence[str]) -> Column:
     """Whether the slower, exact reading is needed: a variant already gives strings as written."""
 

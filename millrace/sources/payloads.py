@@ -3,19 +3,17 @@
 from __future__ import annotations
 
 import codecs
-import re
 from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.functions import jsons
-from millrace.functions.columns import first_match, map_present, map_values
-from millrace.functions.text import WHITE_SPACE, ascii_upper, from_utf8, has_text
+from millrace.functions import json_text
+from millrace.functions.columns import first_match, map_present
+from millrace.functions.text import ascii_upper, from_utf8, has_text
 from millrace.settings import require_one_of
 
 LEGACY_CHARSETS = ("GBK", "GB18030", "ISO-8859-1")
-_NEXT_VISIBLE = re.compile(f"[^{WHITE_SPACE}]")
 
 
 def decode_charset(data: Column, charset: Column | str, known: Collection[str] = LEGACY_CHARSETS) -> Column:
@@ -55,24 +53,10 @@ def frame_payloads(df: DataFrame, text: Column, rule: str, *, keep_blank: bool =
     """
     require_one_of("framing rule", rule, ("packet", "line", "json"))
     if rule == "json":
-        frames = map_values(_json_frames, "array<struct<frame_text:string, valid:boolean>>", text)
+        frames = json_text.frames(text)
     else:
         pieces = F.split(text, r"\r?\n") if rule == "line" else F.array(text)
         kept = F.filter(pieces, lambda piece: piece != "" if keep_blank else has_text(piece))
         frames = F.transform(kept, lambda piece: F.struct(piece.alias("frame_text"), F.lit(True).alias("valid")))
     numbered = df.select("*", F.posexplode(frames).alias("_index", "_frame"))
     return numbered.selectExpr("*", "_index + 1 as frame_no", "_frame.*").drop("_index", "_frame")
-
-
-def _json_frames(text: str | None) -> list[tuple[str, bool]]:
-    decoder, frames, end = jsons.strict_decoder(), [], 0
-    while opening := _NEXT_VISIBLE.search(text or "", end):
-        start = opening.start()
-        try:
-            end = jsons.end_of_value(decoder, text, start) if opening[0] in "{[" else None
-        except ValueError:
-            end = None
-        if end is None:
-            return [*frames, (text[start:].rstrip(WHITE_SPACE), False)]
-        frames.append((text[start:end], True))
-    return frames

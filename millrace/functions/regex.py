@@ -79,10 +79,16 @@ def captures(text: Column, pattern: str, groups: Sequence[int]) -> Column:
     by one ``regexp_replace`` and split again, where ``regexp_extract`` would match once per group.
     A text that holds the usual separator is split by its own digest, which it cannot hold.
     """
+    separator, template = capture_template(text, groups)
+    return F.split(F.regexp_replace(text, pattern, template), separator)
+
+
+def capture_template(text: Column, groups: Sequence[int]) -> tuple[Column, Column]:
+    """A separator that ``text`` does not hold, and the replacement that sets it around each of ``groups``."""
     usual = F.lit(_SEPARATOR)
     separator = F.when(F.contains(text, usual), F.concat(usual, F.md5(text))).otherwise(usual)
     template = _SEPARATOR.join(["", *(f"${group}" for group in groups), ""])
-    return F.split(F.regexp_replace(text, pattern, F.replace(F.lit(template), usual, separator)), separator)
+    return separator, F.replace(F.lit(template), usual, separator)
 
 
 def _java_class(posix: re.Match) -> str:

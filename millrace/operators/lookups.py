@@ -8,8 +8,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from millrace.functions import jsons, network, regex
+from millrace.functions import jsons, network
 from millrace.functions.columns import quoted, sql_text, with_pinned
+from millrace.functions.rule_index import LOOKED_UP, RuleIndex
 from millrace.functions.text import empty_to_null
 from millrace.operators import paths
 from millrace.operators.errors import note_error
@@ -181,49 +182,39 @@ def enrich_user_agent(
     ``rules`` has ``rule_id``, ``rule_kind``, ``regex_text``, ``family_name`` and ``brand``. Without a
     match the family is "Other". Without ``details`` only the families are added.
 
-    The rules become part of the plan, so each is compiled once per task; more than ``max_rules`` are refused.
-    A stream tries them on every row. A batch tries them on each distinct text only and joins the answers back,
-    so it is read twice: store or cache it if it is costly.
+    The rules become part of the plan, and more than ``max_rules`` are refused. A row tries only the few whose
+    required literals it holds, so batches and streams alike are enriched in one pass, without a shuffle.
     """
     for kind in kinds:
         require_one_of("rule kind", kind, _AGENT_KINDS)
     listed = rules.where(F.col("rule_kind").isin(*kinds)).orderBy("rule_id").limit(max_rules + 1).collect()
     require(len(listed) <= max_rules, f"more than max_rules = {max_rules} user-agent rules")
+    by_kind = {kind: [rule for rule in listed if rule.rule_kind == kind] for kind in kinds}
+    index = RuleIndex([rule.regex_text for own in by_kind.values() for rule in own], groups=5 if details else 1)
 
-    def recognise(agents: DataFrame) -> DataFrame:
-        for kind in kinds:
-            agents = _apply_rules(agents, kind, [rule for rule in listed if rule.rule_kind == kind], details)
-        return agents
+    agents, first = index.look_up(df, paths.get_text(df, path)), 0
+    for kind, own in by_kind.items():
+        matched = with_pinned(agents, "_match", index.first_match(range(first, first + len(own))))
+        agents, first = matched.withColumns(_agent_columns(kind, own, first, details)), first + len(own)
+    return agents.drop(*LOOKED_UP, "_match")
 
-    keyed = df.withColumn("_agent", paths.get_text(df, path))
-    if df.isStreaming:
-        return recognise(keyed).drop("_agent")
-    return join_lookup(keyed, recognise(keyed.select("_agent").distinct()), ["_agent"]).drop("_agent")
-
-
-def _apply_rules(agents: DataFrame, kind: str, rules: Sequence[Row], details: bool) -> DataFrame:
-    patterns = [regex.prepare(rule.regex_text).text for rule in rules]
-    tests = " ".join(f"when _agent rlike {sql_text(pattern)} then {index}" for index, pattern in enumerate(patterns))
-    chosen = with_pinned(agents, "_rule", F.expr(f"case when _agent is null then cast(null as int) {tests} end"))
 
+def _agent_columns(kind: str, rules: Sequence[Row], first: int, details: bool) -> dict[str, Column]:
     def of_rule(values: Iterable[str | None]) -> Column:
-        return F.expr(f"get(cast(array({', '.join(map(sql_text, values))}) as array<string>), _rule)")
-
-    # Empty groups are appended, so that a group which a rule lacks reads as empty.
-    pattern = of_rule(f"(?:{each})()()()()()" for each in patterns)
+        return F.expr(f"get(cast(array({', '.join(map(sql_text, values))}) as array<string>), _match.rule - {first})")
 
     def group(number: int) -> Column:
-        return F.call_function("regexp_extract", "_agent", pattern, F.lit(number))
+        return F.get("_match.groups", number)
 
     prefix, groups = _AGENT_KINDS[kind]
     template = of_rule("$1" if rule.family_name is None else rule.family_name for rule in rules)
     family = empty_to_null(F.replace(template, F.lit("$1"), group(1)))
-    columns = {"family": F.when(F.expr("_rule is null and _agent is not null"), "Other").otherwise(family)}
+    columns = {"family": F.when(F.expr("_match is null and _subject is not null"), "Other").otherwise(family)}
     if details:
         if kind == "device":
-            columns["brand"] = empty_to_null(of_rule(rule.brand for rule in rules))
+            columns["brand"] = of_rule(rule.brand or None for rule in rules)
         columns |= {name: empty_to_null(group(number)) for name, number in groups.items()}
-    return chosen.withColumns({f"{prefix}_{name}": value for name, value in columns.items()}).drop("_rule")
+    return {f"{prefix}_{name}": value for name, value in columns.items()}
 
 
 # --- ledgers and inherited tags ---

@@ -1,72 +1,46 @@
-"""Lines of log files that have landed in shared storage, as a batch or as a stream."""
+"""Lines of log files that have landed in shared storage, as a batch or as a stream.
+
+Both start from a table of byte ranges, with the ranges of one task in each partition, and read those in Arrow.
+"""
 
 from __future__ import annotations
 
 import fnmatch
-from collections.abc import Sequence
-from dataclasses import dataclass
+import json
+import posixpath
+from collections import Counter
+from collections.abc import Iterator, Sequence
+from dataclasses import asdict, replace
 from datetime import timedelta
+from urllib.parse import unquote
+from weakref import WeakSet
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from millrace.functions import regex
-from millrace.functions.columns import Instant, as_datetime, instant
+from millrace.functions.columns import Instant, as_datetime
 from millrace.functions.text import has_text
 from millrace.functions.urls import decode_path
-from millrace.operators.ordered import Ordering, drop_first
+from millrace.operators.ordered import before
 from millrace.operators.parsers import LINE
 from millrace.session import configure
-from millrace.settings import require, require_one_of
+from millrace.settings import as_struct, require, require_one_of
+from millrace.sources.byte_ranges import RANGE_SCHEMA, ByteRange, TaskSizes, deal, read_stretches, split_lines
+from millrace.sources.intake import SOURCE_NAME, Pace, RangeSource
+from millrace.sources.listing import IGNORED_SUFFIXES, ORDER_COLUMNS, LogFiles, Root, list_files
 from millrace.sources.payloads import decode_charset
-from millrace.sources.tables import refuse_unlisted, stream_options
-from millrace.storage import Storage
-
-# Endings of files that often lie beside logs but are none.
-IGNORED_SUFFIXES = (".pid", ".swap", ".go", ".conf", ".tar.gz", ".tar", ".zip", ".a", ".o", ".so")
-PIECE = "piece"
-# The columns that give a line's place in its file. They serve only for sorting.
-ORDER_COLUMNS = ("_split", "_line")
-_BLOCK_LINES = 10_000
-
-
-@dataclass(frozen=True)
-class LogFiles:
-    """The log files anywhere under the folder ``root``.
-
-    ``folders`` names the leading folder levels, which become columns; the rest of the path becomes
-    ``file_path``. A level named ``piece`` holds successive uploads of files that keep growing: equal
-    paths in different pieces are one file, continued in the order of the pieces' names.
-
-    Spark never lists names that start with ``.`` or ``_``. If the rules want such a file, reading is refused
-    when it starts. Uploaders that must deliver them percent-encode their paths, which ``encoded_names`` undoes.
-
-    The name rules apply to base names and leave unwanted files unopened. Files ending in ``.gz`` are
-    unpacked.
-    """
-
-    root: str
-    folders: Sequence[str] = ()
-    glob: str = "*"
-    ignore_glob: str | None = None
-    ignore_hidden: bool = True
-    ignore_suffixes: Sequence[str] = IGNORED_SUFFIXES
-    encoded_names: bool = False
-    charset: str = "UTF-8"
-
-    @property
-    def ordering(self) -> Ordering:
-        """The order of the lines within each file, for the output of ``read_logs(ordered=True)``."""
-        keys = [*(name for name in self.folders if name != PIECE), "file_path"]
-        lead = [PIECE, "_split"] if PIECE in self.folders else ["_split"]
-        return Ordering(keys, [*lead, "_line"], f"struct({', '.join(lead)}, _line div {_BLOCK_LINES})")
+from millrace.sources.tables import batch_bytes
+from millrace.storage import Storage, open_folder
 
-    def check_listing(self, spark: SparkSession) -> None:
-        def is_wanted(name: str, is_folder: bool) -> bool:
-            fits = is_folder or fnmatch.fnmatchcase(name, self.glob) and not name.endswith(tuple(self.ignore_suffixes))
-            return fits and not fnmatch.fnmatchcase(name, self.ignore_glob or "")
+# Marks the row, without a line, by which an ordered stream says that a continued log has gone quiet.
+QUIET = "_quiet"
 
-        refuse_unlisted(spark, self.root, "_" if self.ignore_hidden else "_.", is_wanted)
+_sessions_with_source: WeakSet[SparkSession] = WeakSet()
 
 
 def is_log_file(
@@ -87,77 +61,154 @@ def is_log_file(
 
 
 def read_logs(
-    spark: SparkSession, files: LogFiles, *, ordered: bool = False, skip_first_line: bool = False
+    spark: SparkSession,
+    files: LogFiles,
+    *,
+    ordered: bool = False,
+    numbered: bool = False,
+    skip_first_line: bool = False,
 ) -> DataFrame:
     """The non-blank lines of ``files`` as ``line_text``, tagged with ``file_path`` and the folder columns.
 
-    With ``ordered``, blank lines stay and the columns of ``files.ordering`` are added. Large files are
-    still read in parallel splits: a line's place is its split's offset and its place within the split.
+    Large files are read in parallel, and gzip, bzip2, zstd and lz4 files are unpacked. With ``ordered``, blank
+    lines stay and the columns of ``files.ordering`` are added. If ``numbered``, a line gets its ``line_position``
+    in its log, from 1, and its ``byte_offset`` in its file. No line is shuffled for that: the ranges that others
+    follow are counted first.
     """
-    files.check_listing(configure(spark))
-    lines = _tag_lines(spark.read.options(recursiveFileLookup="true").text(files.root), files)
-    if ordered or skip_first_line:
-        # Splits are sized by the number of executors unless this is set; two scans must cut alike.
-        if spark.conf.get("spark.sql.files.minPartitionNum", None) is None:
-            spark.conf.set("spark.sql.files.minPartitionNum", spark.sparkContext.defaultParallelism)
-        lines = number_lines(lines)
+    root = Root.of(configure(spark), files)
+    ranges = list_ranges(spark, root, files, numbered=numbered)
+    lines = _read_ranges(ranges, root, files, placed=ordered or numbered or skip_first_line)
     if skip_first_line:
-        lines = drop_first(lines, files.ordering)
-    return lines if ordered else lines.where(has_text(LINE)).drop(PIECE, *ORDER_COLUMNS)
+        lines = lines.where("_part > 0 or _offset > 0")
+    if numbered:
+        lines = lines.withColumn("byte_offset", F.col("_offset"))
+    return lines if ordered else lines.where(has_text(LINE)).drop(*ORDER_COLUMNS)
 
 
 def stream_logs(
     spark: SparkSession,
     files: LogFiles,
+    state: str,
     *,
     ordered: bool = False,
     read_from: str = "oldest",
     started_at: Instant | None = None,
     max_age: timedelta | None = None,
     max_bytes: int | None = None,
+    once: bool = False,
+    final: bool = False,
+    quiet_seconds: float | None = 60,
+    gap_seconds: float | None = None,
 ) -> DataFrame:
-    """Keep discovering complete files, and give their non-blank lines as :func:`read_logs` does.
+    """Keep discovering files, and give their non-blank lines as :func:`read_logs` does.
+
+    The folder ``state`` records what is read, and belongs to the query's checkpoint. ``read_from="newest"`` reads
+    only files modified from ``started_at`` on; ``"oldest"`` also reads earlier ones, unless they were then older
+    than ``max_age``. ``started_at`` is the job's first start and must be the same after a restart. ``max_bytes``
+    limits the input of one batch, and the rest waits. With ``once``, only the files there at the start are read.
 
-    ``read_from="newest"`` reads only files modified from ``started_at`` on; ``"oldest"`` also reads
-    earlier ones, unless they were then older than ``max_age``. ``started_at`` is the job's first
-    start and must be the same after a restart. ``max_bytes`` limits the input of one batch, and the rest waits.
-    With ``ordered``, blank lines stay, and :func:`number_lines` completes the order in each batch.
+    No line comes in an earlier batch than one before it in its log. A numbered piece waits for the one before it,
+    for ``gap_seconds`` at most. With ``ordered``, blank lines stay, and a file that is a log by itself lies in one
+    batch. A continued log instead gives a row marked :data:`QUIET` once nothing of it has landed for
+    ``quiet_seconds``, or after its last line if the input is ``final``.
     """
     require_one_of("read_from", read_from, ("oldest", "newest"))
-    files.check_listing(spark)
-    raw = configure(spark).readStream.options(**stream_options(spark, max_bytes)).text(files.root)
+    require(once or not final, "a stream that keeps running has no final input; its quiet logs are closed instead")
+    pace = Pace(batch_bytes(spark, max_bytes), ordered and not files.continued, gap_seconds=gap_seconds, final=final)
+    if ordered and not once:
+        pace = replace(pace, quiet_seconds=quiet_seconds)
     if read_from == "newest" or max_age is not None:
         require(started_at, "choosing files by age needs the time of the job's first start")
         earliest = as_datetime(started_at) - (max_age if read_from == "oldest" else timedelta())
-        raw = raw.where(F.col("_metadata.file_modification_time") >= instant(earliest))
-    lines = _tag_lines(raw, files)
-    return lines if ordered else lines.where(has_text(LINE)).drop(PIECE, *ORDER_COLUMNS)
-
-
-def number_lines(lines: DataFrame) -> DataFrame:
-    """Add ``_line``, which rises within each split. It must come before any shuffle, while tasks read in file order."""
-    return lines.withColumn("_line", F.monotonically_increasing_id())
+        pace = replace(pace, earliest=earliest.timestamp())
+    root = Root.of(configure(spark), files)
+    lines = _read_ranges(stream_ranges(spark, root, files, state, pace, once=once), root, files, placed=ordered)
+    if not ordered:
+        return lines.where(has_text(LINE))
+    return lines.withColumn(QUIET, F.isnull("_offset")) if files.continued else lines
 
 
 def tag_source(df: DataFrame, name: str = "log_source") -> DataFrame:
-    """Record which file each row of any file-based DataFrame came from."""
+    """Record which file each row of any of Spark's own file sources came from."""
     return df.withColumn(name, decode_path(F.col("_metadata.file_path")))
 
 
-def _tag_lines(raw: DataFrame, files: LogFiles) -> DataFrame:
-    def decoded(text: Column) -> Column:
-        """Undo the URI's escapes, and the uploader's. Most names have neither."""
-        plain = decode_path(decode_path(text)) if files.encoded_names else decode_path(text)
-        return F.when(text.contains("%"), plain).otherwise(text)
-
-    uri = F.col("_metadata.file_path")
-    name = F.substring_index(uri, "/", -1)
-    wanted = is_log_file(decoded(name), files.glob, files.ignore_glob, files.ignore_hidden, files.ignore_suffixes)
-    depth = len([each for each in Storage(raw.sparkSession).absolute_path(files.root).split("/") if each])
-    below_root = F.regexp_replace(uri, f"^[^/]*(?://[^/]*)?{'/[^/]+' * depth}/", "")
-    levels = F.split(below_root, "/", len(files.folders) + 1)
-    return raw.where(wanted).select(
-        *(decoded(F.get(levels, index)).alias(each) for index, each in enumerate([*files.folders, "file_path"])),
-        F.col("_metadata.file_block_start").alias("_split"),
-        decode_charset(F.col("value").cast("binary"), files.charset).alias(LINE),
-    )
+def list_ranges(
+    spark: SparkSession, root: Root, files: LogFiles, *, split: bool = True, numbered: bool = False
+) -> DataFrame:
+    """The byte ranges of all files, a task to a partition. If ``numbered``, each has its log's ``lines_before`` it."""
+    parts, whole = Counter(), []
+    for each in list_files(root, files):
+        whole.append(ByteRange(each.name, each.log, parts[each.log], 0, each.size))
+        parts[each.log] += each.size > 0
+    tasks, schema = deal(whole, TaskSizes.of(spark), split), as_struct(f"{RANGE_SCHEMA}, task int, is_last boolean")
+    last = {each.log: each for task in tasks for each in task}
+    rows = [
+        each._asdict() | {"task": number, "is_last": each == last[each.log]}
+        for number, task in enumerate(tasks)
+        for each in task
+    ]
+
+    def by_task(ranges: DataFrame) -> DataFrame:
+        return ranges.repartitionById(len(tasks) or 1, "task")
+
+    ranges = by_task(spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(schema)), schema))
+    return by_task(_with_lines_before(ranges, root)) if numbered else ranges
+
+
+def stream_ranges(
+    spark: SparkSession, root: Root, files: LogFiles, state: str, pace: Pace, *, split: bool = True, once: bool
+) -> DataFrame:
+    """The byte ranges of the files as they land, a task to a partition."""
+    if spark not in _sessions_with_source:
+        spark.dataSource.register(RangeSource)
+        _sessions_with_source.add(spark)
+    settings = {"root": root, "files": asdict(files), "pace": asdict(pace), "sizes": TaskSizes.of(spark)}
+    settings |= {"state": Storage(spark).qualified(state), "split": split, "once": once}
+    return spark.readStream.load(format=SOURCE_NAME, settings=json.dumps(settings))
+
+
+def _with_lines_before(ranges: DataFrame, root: Root) -> DataFrame:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, folder = open_folder(root.folder)
+
+        def lines_in(row: dict) -> int:
+            stretches = read_stretches(system, f"{folder}/{row['name']}", row["start"], row["stop"])
+            return 0 if row["is_last"] else sum(stretch.count(b"\n") for _, stretch in stretches)
+
+        for batch in batches:
+            yield batch.append_column("lines", pa.array(map(lines_in, batch.to_pylist()), pa.int64()))
+
+    counted = ranges.mapInArrow(count, T.StructType([*ranges.schema, T.StructField("lines", T.LongType())]))
+    earlier = before(Window.partitionBy("log").orderBy("part", "start"))
+    return counted.withColumn("lines_before", F.zeroifnull(F.sum("lines").over(earlier)))
+
+
+def _read_ranges(ranges: DataFrame, root: Root, files: LogFiles, placed: bool) -> DataFrame:
+    texts = [*files.keys, *["file_name"] * files.rotated]
+    numbers = [*ORDER_COLUMNS * placed, *["line_position"] * ("lines_before" in ranges.columns)]
+    types = dict.fromkeys(texts, T.StringType()) | dict.fromkeys(numbers, T.LongType()) | {LINE: T.BinaryType()}
+    schema = T.StructType([T.StructField(name, kind) for name, kind in types.items()])
+    arrow_schema, keys, keep_mark = to_arrow_schema(schema), files.keys, files.keep_byte_order_mark
+    decode = unquote if files.encoded_names else str
+
+    def as_batch(row: dict, size: int, arrays: dict[str, pa.Array]) -> pa.RecordBatch:
+        same = dict(zip(keys, row["log"]), _part=row["part"], file_name=decode(posixpath.basename(row["name"] or "")))
+        repeated = (each for each in arrow_schema if each.name not in arrays)
+        arrays |= {each.name: pa.repeat(pa.scalar(same.get(each.name), each.type), size) for each in repeated}
+        return pa.RecordBatch.from_pydict(arrays, arrow_schema)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, folder = open_folder(root.folder)
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            if row["name"] is None:
+                yield as_batch(row, 1, {})
+                continue
+            position = row.get("lines_before", 0) + 1
+            for offset, stretch in read_stretches(system, f"{folder}/{row['name']}", row["start"], row["stop"]):
+                starts, lines = split_lines(stretch, drop_byte_order_mark=offset == 0 and not keep_mark)
+                positions = position + np.arange(len(lines))
+                yield as_batch(row, len(lines), {"_offset": offset + starts, "line_position": positions, LINE: lines})
+                position += len(lines)
+
+    return ranges.mapInArrow(read, schema).withColumn(LINE, decode_charset(F.col(LINE), files.charset))

@@ -1,22 +1,15 @@
-"""Parquet tables, as batches or as streams of arriving files, and the rules that all file sources share."""
+"""Parquet tables, as batches or as streams of arriving files."""
 
 from __future__ import annotations
 
-import posixpath
-from collections.abc import Callable
-from itertools import islice
-
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.session import configure
 from millrace.settings import Schema, require
-from millrace.storage import Storage
 
 BATCH_BYTES_PER_CORE = 256 * 1024 * 1024
 # Spark skips a late file that is much older than the newest one it has seen; no file is as old as this.
 _ANY_AGE = "100000000d"
-# How the bookkeeping of writers is named.
-_BOOKKEEPING = ("_SUCCESS", "_temporary", "_spark_metadata", "_started_", "_committed_", "_draft-")
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -29,24 +22,11 @@ def stream_table(
 ) -> DataFrame:
     """Follow the Parquet files that appear anywhere under ``path``, oldest first, ``max_bytes`` per batch."""
     schema = schema or spark.read.parquet(path, recursiveFileLookup=True).schema
-    return configure(spark).readStream.schema(schema).options(**stream_options(spark, max_bytes)).parquet(path)
-
-
-def stream_options(spark: SparkSession, max_bytes: int | None) -> dict[str, str]:
-    """Take files of any age, and leave what exceeds ``max_bytes``, by default a share per core, to later batches."""
-    limit = max_bytes or BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    return {"recursiveFileLookup": "true", "maxFileAge": _ANY_AGE, "maxBytesPerTrigger": str(limit)}
-
-
-def refuse_unlisted(
-    spark: SparkSession, root: str, first_signs: str = "_", is_wanted: Callable[[str, bool], bool] = lambda *_: True
-) -> None:
-    """Fail, and name them, if wanted files or folders under ``root`` are hidden from Spark by their first sign."""
+    options = {"recursiveFileLookup": True, "maxFileAge": _ANY_AGE, "maxBytesPerTrigger": batch_bytes(spark, max_bytes)}
+    return configure(spark).readStream.schema(schema).options(**options).parquet(path)
 
-    def is_lost(path: str, is_folder: bool) -> bool:
-        name = posixpath.basename(path)
-        listed_anyway = name.startswith("_") and "=" in name
-        return not listed_anyway and not name.startswith(_BOOKKEEPING) and is_wanted(name, is_folder)
 
-    lost = list(islice((found[0] for found in Storage(spark).find(root, f"[{first_signs}]*") if is_lost(*found)), 10))
-    require(not lost, f"Spark cannot list {', '.join(lost)}: rename or percent-encode them, or ignore them by a rule")
+def batch_bytes(spark: SparkSession, max_bytes: int | None) -> int:
+    """How much input one batch takes: by default a share per core."""
+    require(max_bytes is None or max_bytes > 0, "max_bytes must be positive")
+    return max_bytes or BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -17,7 +17,8 @@ from millrace.functions import jsons
 from millrace.functions.columns import quoted
 from millrace.operators.errors import ERRORS, count_errors, track_errors
 from millrace.operators.routing import ROUTE, Router, route
-from millrace.session import cached_compactly, setting
+from millrace.session import cached_compactly, reclaiming, setting
+from millrace.sources.intake import SOURCE_NAME
 
 _ADAPTIVE = "spark.sql.adaptive.enabled"
 
@@ -31,17 +32,17 @@ def ingest(
     """Hand each batch that has rows to ``sink``.
 
     The batch is computed and cached first. So the sink may read it many times, or not at all if it has
-    it already, and the stream's own state moves on either way.
+    it already, and the stream's own state moves on either way. Its intermediate data is freed afterwards.
     """
     # Spark turns adaptive execution off for a stateful stream, but the sink's own joins rely on it.
     adaptive = stream.sparkSession.conf.get(_ADAPTIVE)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        with cached_compactly(batch) as rows, setting(batch.sparkSession, _ADAPTIVE, adaptive):
+        with cached_compactly(batch) as rows, setting(batch.sparkSession, _ADAPTIVE, adaptive), reclaiming():
             if not rows.isEmpty():
                 sink(rows, batch_id)
 
-    return _start(stream.writeStream.outputMode(output_mode).foreachBatch(handle), checkpoint, interval)
+    return _start(stream, stream.writeStream.outputMode(output_mode).foreachBatch(handle), checkpoint, interval)
 
 
 def ingest_to_files(
@@ -56,15 +57,46 @@ def ingest_to_files(
     """Append ``stream`` to the table at ``path`` exactly once, through Spark's own file sink."""
     options = jsons.OPTIONS if format == "json" else {}
     writer = stream.writeStream.format(format).options(path=path, **options).partitionBy(*partition_by)
-    return _start(writer, checkpoint, interval)
+    return _start(stream, writer, checkpoint, interval)
 
 
-def _start(writer: DataStreamWriter, checkpoint: str, interval: str | None) -> StreamingQuery:
+def ticks(spark: SparkSession) -> DataFrame:
+    """A stream without columns that has one row for every trigger."""
+    return spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load().select()
+
+
+def ingest_every_trigger(stream: DataFrame, sink: Sink, checkpoint: str, *, interval: str | None) -> StreamingQuery:
+    """Like :func:`ingest`, but ``sink`` also gets a batch, without rows, when nothing has come."""
+    beating = stream.unionByName(ticks(stream.sparkSession).withColumn("_tick", F.lit(True)), allowMissingColumns=True)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        sink(batch.where("_tick is null").drop("_tick"), batch_id)
+
+    return ingest(beating, handle, checkpoint, interval=interval)
+
+
+def repeat(
+    spark: SparkSession, action: Callable[[], object], checkpoint: str, *, interval: str | None = None
+) -> StreamingQuery:
+    """Call ``action`` on every trigger, for input that Spark cannot stream by itself."""
+    stream = ticks(spark)
+    return _start(stream, stream.writeStream.foreachBatch(lambda *_: action()), checkpoint, interval)
+
+
+def _start(stream: DataFrame, writer: DataStreamWriter, checkpoint: str, interval: str | None) -> StreamingQuery:
     writer = writer.option("checkpointLocation", checkpoint)
     if interval:
         return writer.trigger(processingTime=interval).start()
-    query = writer.trigger(availableNow=True).start()
-    query.awaitTermination()
+    if SOURCE_NAME not in stream._jdf.queryExecution().analyzed().collectLeaves().toString():
+        query = writer.trigger(availableNow=True).start()
+        query.awaitTermination()
+        return query
+    # Of a source written in Python, that trigger would take only the first batch.
+    query = writer.start()
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
     return query
 
 

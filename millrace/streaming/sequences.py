@@ -21,6 +21,7 @@ from millrace.operators.multiline import MAX_RECORD_BYTES, assemble_multiline
 from millrace.operators.ordered import BLOCK, Ordering, with_earlier_max
 from millrace.session import cached_compactly
 from millrace.sinks.tables import BatchTable, empty_table
+from millrace.streaming.runner import ticks
 
 RECORD_SCHEMA = "file_path string, first_line_no bigint, line_count bigint, record_text string"
 _OPEN_SCHEMA = f"{RECORD_SCHEMA}, last_line_no bigint, heard_at timestamp"
@@ -29,8 +30,8 @@ _RECORD_COLUMNS = ("file_path", "first_line_no", "line_count", "record_text")
 
 def with_heartbeat(stream: DataFrame) -> DataFrame:
     """Add ``heard_at``, the batch's time, and rows of nulls that keep batches coming when input is quiet."""
-    ticks = stream.sparkSession.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load().select()
-    return stream.unionByName(ticks, allowMissingColumns=True).withColumn("heard_at", F.current_timestamp())
+    beating = stream.unionByName(ticks(stream.sparkSession), allowMissingColumns=True)
+    return beating.withColumn("heard_at", F.current_timestamp())
 
 
 @dataclass(frozen=True)

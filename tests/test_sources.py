@@ -1,5 +1,6 @@
 """All file contents here are made up for the tests, and some are damaged on purpose."""
 
+import bz2
 import gzip
 import io
 import os
@@ -12,10 +13,11 @@ from pyspark.sql import functions as F
 
 from millrace import SettingError, configure
 from millrace.operators.multiline import assemble_multiline
+from millrace.session import reclaiming
 from millrace.sources import archives, broker, payloads
-from millrace.sources.files import LogFiles, read_logs, stream_logs, tag_source
+from millrace.sources.files import read_logs, stream_logs, tag_source
+from millrace.sources.listing import LogFiles
 from millrace.sources.shards import NameTemplate, union_dated_shards
-from millrace.storage import Storage
 from millrace.streaming.runner import ingest_to_files
 from tests.support import assert_same_rows, frame, rows_of, utc, values_of, write_text
 
@@ -52,35 +54,57 @@ def test_files_in_other_character_sets(spark, tmp_path, charset, expected):
 @pytest.mark.parametrize("read_from, expected", [("oldest", ["recent", "new"]), ("newest", ["new"])])
 def test_streams_choose_files_by_age_and_read_each_once(spark, tmp_path, read_from, expected):
     start, files = utc(2024, 3, 1), LogFiles(str(tmp_path / "logs"))
-    # The expired file is no valid gzip, so opening it would fail the stream.
+    # The expired file is a cut gzip, so opening it would fail the stream.
     for wave in ({"expired.gz": -25, "recent": -24}, {"later/new": 0}):
         for name, hours in wave.items():
             moment = (start + timedelta(hours=hours)).timestamp()
-            os.utime(write_text(tmp_path / "logs" / name, os.path.basename(name)), (moment, moment))
-        stream = stream_logs(spark, files, read_from=read_from, started_at=start, max_age=timedelta(hours=24))
+            content = gzip.compress(b"old")[:-9] if name.endswith(".gz") else os.path.basename(name)
+            os.utime(write_text(tmp_path / "logs" / name, content), (moment, moment))
+        by_age = {"read_from": read_from, "started_at": start, "max_age": timedelta(hours=24)}
+        stream = stream_logs(spark, files, str(tmp_path / "state"), **by_age)
         ingest_to_files(stream, str(tmp_path / "out"), str(tmp_path / "checkpoint"))
     assert_same_rows(spark.read.parquet(str(tmp_path / "out")).select("line_text"), zip(expected))
 
 
-def test_files_that_spark_cannot_list_are_refused_by_name(spark, tmp_path):
-    for name in ("a.log", "_SUCCESS", "deep/_b.log"):
+@pytest.mark.parametrize(
+    "root, rules, expected",
+    [
+        ("", {}, ["a.log", "_deep/_b.log", "12:00/_b.log"]),
+        ("", {"ignore_glob": "_*", "ignore_hidden": False}, ["a.log", ".c.log"]),
+        ("_deep/_b.log", {}, ["_b.log"]),
+        ("*:*", {}, ["12:00/_b.log"]),
+        ("*/_?.log", {}, ["_deep/_b.log", "12:00/_b.log"]),
+        ("none*", {}, []),
+    ],
+)
+def test_files_of_any_name_are_found_by_path_folder_or_pattern(spark, tmp_path, root, rules, expected):
+    for name in ("a.log", ".c.log", ".a.log.crc", "_SUCCESS", "_temporary/d.log", "_deep/_b.log", "12:00/_b.log"):
         write_text(tmp_path / name, "text")
-    for read in (read_logs, stream_logs):
-        with pytest.raises(SettingError, match="deep/_b.log"):
-            read(spark, LogFiles(str(tmp_path)))
-    assert read_logs(spark, LogFiles(str(tmp_path), ignore_glob="_*")).count() == 1
+    assert_same_rows(read_logs(spark, LogFiles(str(tmp_path / root), **rules)).select("file_path"), zip(expected))
+    with pytest.raises(SettingError):
+        read_logs(spark, LogFiles(str(tmp_path / "missing" / root)))
 
 
-def test_names_with_a_colon_do_not_stop_the_search(spark, tmp_path):
-    hidden = write_text(tmp_path / "12:00/_b.log", "text")
-    assert list(Storage(spark).find(str(tmp_path), "[_]*")) == [(f"file:{hidden}", False)]
+def test_positions_and_offsets_do_not_depend_on_how_files_are_divided(spark, tmp_path):
+    session = configure(spark.newSession())
+    session.conf.set("spark.sql.files.maxPartitionBytes", 500)
+    texts = ["é" * (number % 7) * (400 if number == 50 else 1) for number in range(300)]
+    content = "\ufeff" + "".join(f"{text}\r\n" for text in texts)
+    write_text(tmp_path / "plain.gz", content)
+    write_text(tmp_path / "large.log", content)
+    write_text(tmp_path / "packed.bz2", bz2.compress(content.encode()))
+    found = read_logs(session, LogFiles(str(tmp_path)), numbered=True)
+    offsets = [3 + len("".join(texts[:count]).encode()) + 2 * count for count in range(len(texts))]
+    expected = [(number, offset, text) for number, (offset, text) in enumerate(zip(offsets, texts), 1) if text]
+    assert_same_rows(found.select("line_position", "byte_offset", "line_text"), expected * 3)
+    assert found.where("file_path = 'large.log'").select(F.spark_partition_id()).distinct().count() > 4
 
 
 def test_a_late_file_of_any_age_is_read_and_batches_stay_small(spark, tmp_path):
     for wave in ({"a": 2024, "b": 2024}, {"c": 1973}):
         for name, year in wave.items():
             os.utime(write_text(tmp_path / "logs" / name, name), (utc(year, 1, 1).timestamp(),) * 2)
-        stream = stream_logs(spark, LogFiles(str(tmp_path / "logs")), max_bytes=1)
+        stream = stream_logs(spark, LogFiles(str(tmp_path / "logs")), str(tmp_path / "state"), max_bytes=1)
         query = ingest_to_files(stream, str(tmp_path / "out"), str(tmp_path / "checkpoint"))
     assert_same_rows(spark.read.parquet(str(tmp_path / "out")).select("line_text"), zip("abc"))
     assert query.lastProgress.batchId == 2
@@ -104,12 +128,30 @@ def test_archives_are_unpacked_whole_or_not_at_all(spark, tmp_path):
         "x.zip": archive.getvalue(),
         "unlabelled": gzip.compress(b"d"),
         "cut": gzip.compress(b"e")[:-3],
-        "plain.gz": b"f",
+        "_plain": b"f",
+        "first byte.gz": b"?" + gzip.compress(b"g")[1:],
+        "empty.zip": b"",
+        "empty.gz": b"",
     }
     for name, content in contents.items():
         write_text(tmp_path / name, content)
     found = archives.read_archives(spark, str(tmp_path))
-    assert_same_rows(found.select("damaged", "line_text"), [(True, None), *((False, text) for text in "abcdf")])
+    assert_same_rows(found.select("damaged", "line_text"), [(True, None)] * 4 + [(False, text) for text in "abcdf"])
+
+
+def test_the_members_of_a_zip_are_inflated_by_many_tasks_and_one_bad_checksum_spoils_all(spark, tmp_path):
+    archive = io.BytesIO()
+    with zipfile.ZipFile(archive, "w") as packed:
+        for member in range(40):
+            packed.writestr(str(-member), "".join(f"line {3 * member + line}\n" for line in (1, 2, 3)))
+    write_text(tmp_path / "sound.zip", archive.getvalue())
+    write_text(tmp_path / "spoilt.zip", archive.getvalue().replace(b"line 100", b"line 999"))
+    expected = [(False, number, f"line {number}") for number in range(1, 121)]
+    with reclaiming():
+        found = archives.read_archives(spark, str(tmp_path))
+        assert_same_rows(found.select("damaged", "line_position", "line_text"), [*expected, (True, None, None)])
+        tasks = found.where("not damaged").select(F.spark_partition_id()).distinct().count()
+    assert tasks >= min(spark.sparkContext.defaultParallelism, 8) // 2
 
 
 @pytest.mark.parametrize(

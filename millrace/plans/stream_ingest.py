@@ -1,41 +1,45 @@
 """Jobs that consume a stream of messages, lines, payloads or samples, and resume where they stopped.
 
-The streams may repeat rows. A job that must count each row once keeps their keys in its folder ``ledger``,
+The streams may repeat rows. A job that must count each row once keeps their offsets in its folder ``ledger``,
 and one that counts errors lists them in its table ``errors``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType
 
-from millrace.functions import jsons
-from millrace.functions.columns import Instant, instant
+from millrace.functions import casts, json_text, jsons
+from millrace.functions.columns import Instant, instant, with_pinned
 from millrace.operators.aggregates import dim_set
 from millrace.operators.counters import counter_changes, cpu_usage, union_metrics
 from millrace.operators.errors import ERRORS, failed_at, list_errors, track_errors
 from millrace.operators.expand import url_params
+from millrace.operators.json_keys import clean_json_keys
 from millrace.operators.log_formats import APP_LOG_HEAD, parse_rest_proxy_log
 from millrace.operators.lookups import enrich_ip, enrich_user_agent
-from millrace.operators.parsers import DROP, LINE, Policy, parse_json_lines, split_rejects
+from millrace.operators.parsers import DROP, LINE, Policy, parse_json_lines, split_json_events, split_rejects
 from millrace.operators.routing import Router
 from millrace.plans.inputs import LINE_KEY, MESSAGE_KEY, parse_access, parse_usage
 from millrace.plans.output import Output
 from millrace.session import cached
+from millrace.sinks.delivery import PAYLOAD, deliver
 from millrace.sinks.evolving import EvolvingTable
 from millrace.sinks.files import with_time_folder
 from millrace.sinks.points import line_protocol
+from millrace.sinks.transports import BodySender, Spool, Transport
 from millrace.sources.archives import unpack_lines
 from millrace.sources.tables import stream_table
 from millrace.storage import Storage
 from millrace.streaming import aggregates
-from millrace.streaming.ledger import KeyLedger
+from millrace.streaming.ledger import KeyLedger, OffsetLedger, first_sightings
+from millrace.streaming.polling import FollowedTable, follow_database
 from millrace.streaming.runner import Sink, fan_out, ingest, ingest_to_files
 from millrace.streaming.sequences import RecordAssembler, SampleFollower, with_heartbeat
 
@@ -44,15 +48,20 @@ _END_OF_TIME = "9999-12-30"
 
 
 def _ingest_once(
-    stream: DataFrame, keys: Sequence[str], time: str, sink: Sink, output: Output, interval: str | None
+    stream: DataFrame, keys: Sequence[str], sink: Sink, output: Output, interval: str | None
 ) -> StreamingQuery:
-    """``time`` is a column in which copies agree. If the stream has it, only those days of the ledger are read."""
-    ledger = KeyLedger(output.path("ledger"), keys, time if time in stream.columns else None)
-    return ingest(stream, ledger.guard(sink), output.checkpoint, interval=interval)
+    """The last of the ``keys`` is the row's offset in the source that the others name."""
+    return ingest(stream, _ledger(stream, keys, output).guard(sink), output.checkpoint, interval=interval)
+
+
+def _ledger(stream: DataFrame, keys: Sequence[str], output: Output) -> OffsetLedger:
+    ledger = OffsetLedger(output.path("ledger"), keys[:-1], keys[-1])
+    ledger.check(stream.schema)
+    return ledger
 
 
 def _ingest_messages(messages: DataFrame, sink: Sink, output: Output, interval: str | None) -> StreamingQuery:
-    return _ingest_once(messages, MESSAGE_KEY, "produced_at", sink, output, interval)
+    return _ingest_once(messages, MESSAGE_KEY, sink, output, interval)
 
 
 # --- broker messages ---
@@ -128,6 +137,41 @@ def distribute_events(
     return _ingest_messages(messages, distribute, output, interval)
 
 
+def relay_events(
+    messages: DataFrame,
+    output: Output,
+    *,
+    id_key: str = "id",
+    transport: Transport | None = None,
+    interval: str | None = None,
+) -> StreamingQuery:
+    """Send each event on once per integer id, with table-safe keys and every value exactly as written.
+
+    Of the events with one id the first to be fetched passes, and events without an id all do. Requests are JSON
+    lines, which are spooled in ``requests`` without a ``transport``. Messages without an event go to ``quarantine``.
+    """
+    sender = BodySender(transport or Spool(output.path("requests")), "application/x-ndjson")
+    ids = KeyLedger("event_id", order=["fetched_at", *MESSAGE_KEY, "event_no"])
+    texts = messages.select(*MESSAGE_KEY, "msg_text", "fetched_at")
+    event_id = casts.to_long(F.col("event_id"))
+
+    def events_in(rows: DataFrame) -> DataFrame:
+        events = split_json_events(rows, column="msg_text")
+        written = with_pinned(events, "event_id", json_text.members(F.col("event_text"))[id_key])
+        return written.withColumn("event_id", event_id)
+
+    def relay(fresh: DataFrame, batch_id: int, first_per_id: Callable[[DataFrame], DataFrame]) -> None:
+        with cached(events_in(track_errors(fresh))) as parsed:
+            refused = list_errors(parsed, *MESSAGE_KEY).selectExpr(*MESSAGE_KEY, "message as reason", "input unparsed")
+            output.table("quarantine").append(refused, batch_id)
+            passed = clean_json_keys(first_per_id(split_rejects(parsed)[0].drop(ERRORS)))
+            payload = F.to_json(F.struct(*MESSAGE_KEY, "event_no", "event_id", "event_text"))
+            deliver(passed.select(payload.alias(PAYLOAD)), sender, output.delivery(batch_id))
+
+    sink = ids.guard(_ledger(texts, MESSAGE_KEY, output).guard(relay))
+    return ingest(ids.watch(texts, events_in(texts)), sink, output.checkpoint, interval=interval)
+
+
 def enrich_access_messages(
     messages: DataFrame, ranges: DataFrame, rules: DataFrame, output: Output, *, interval: str | None = None
 ) -> StreamingQuery:
@@ -137,12 +181,12 @@ def enrich_access_messages(
     error of its stage, and spoils neither the others nor the row.
     """
     keyed = messages.withColumn("line", F.from_json("msg_key", "file_path string, line_no bigint"))
-    lines = keyed.select("line.*", F.col("msg_text").alias(LINE), "produced_at")
+    lines = keyed.select("line.*", F.col("msg_text").alias(LINE))
     places = ranges.select("ip_end", "country", "city", "isp")
 
     def store(batch: DataFrame, batch_id: int) -> None:
         words = F.split("request", " ")
-        with cached(parse_access(track_errors(batch.drop("produced_at")))) as parsed:
+        with cached(parse_access(track_errors(batch))) as parsed:
             enriched = (
                 parsed.withColumn("url", F.when(F.size(words) == 3, F.get(words, 1)))
                 .transform(enrich_user_agent, "http_user_agent", rules, details=False)
@@ -155,7 +199,17 @@ def enrich_access_messages(
                 output.table("errors").append(list_errors(enriched, *LINE_KEY), batch_id)
                 output.table("requests").append(enriched.drop(ERRORS), batch_id)
 
-    return _ingest_once(lines, LINE_KEY, "produced_at", store, output, interval)
+    return _ingest_once(lines, LINE_KEY, store, output, interval)
+
+
+# --- database tables ---
+
+
+def copy_inserted_rows(
+    spark: SparkSession, source: FollowedTable, output: Output, *, interval: str | None = None
+) -> StreamingQuery:
+    """Append the rows of a live database table to the table ``rows``, each once, as they are inserted."""
+    return follow_database(spark, source, output.table("rows").append, output.checkpoint, interval=interval)
 
 
 # --- lines and payloads ---
@@ -185,7 +239,7 @@ def ship_proxy_points(
             output.table("points", "text").append(events.select(point), batch_id)
             output.table("sent").append(events.select(*LINE_KEY, "log_time", point), batch_id)
 
-    return _ingest_once(lines, LINE_KEY, "read_at", ship, output, interval)
+    return _ingest_once(lines, LINE_KEY, ship, output, interval)
 
 
 def ingest_pushed_bodies(bodies: DataFrame, output: Output, *, interval: str | None = None) -> StreamingQuery:
@@ -215,7 +269,7 @@ def assemble_app_records(
     run keeps open records for the next, unless it is the ``final`` one.
     """
     assembler = RecordAssembler(
-        APP_LOG_HEAD, output.table("records"), output.table("open"), quiet if interval else None
+        APP_LOG_HEAD, output.table("records"), output.state("open"), quiet if interval else None
     )
     query = ingest(with_heartbeat(lines) if interval else lines, assembler, output.checkpoint, interval=interval)
     if final and not interval:
@@ -252,7 +306,8 @@ def ingest_host_metrics(
 ) -> StreamingQuery:
     """Append the samples of the enabled ``collectors`` to the wide table ``metrics``, however late they were taken."""
     wide = union_metrics(samples, SAMPLE_KEY, collectors, disabled=disabled, tags=tags)
-    return _ingest_once(wide, SAMPLE_KEY, "sampled_at", output.table("metrics").append, output, interval)
+    once = first_sightings(wide, SAMPLE_KEY)
+    return ingest(once, output.table("metrics").append, output.checkpoint, interval=interval)
 
 
 def track_counter_rates(
@@ -270,7 +325,7 @@ def track_counter_rates(
         *series, "sampled_at", "arrived_at", *counters
     )
     compare = partial(counter_changes, counters=list(owners))
-    follower = SampleFollower(series, compare, output.table("rates"), output.table("last_samples"))
+    follower = SampleFollower(series, compare, output.table("rates"), output.state("last_samples"))
     return ingest(flat, follower, output.checkpoint, interval=interval)
 
 
@@ -278,7 +333,7 @@ def track_cpu_usage(samples: DataFrame, output: Output, *, interval: str | None
     """Append each CPU's usage per mode and interval to the table ``usage``. Incomplete samples are ignored."""
     series = ["host_name", "device"]
     complete = samples.where("collector = 'cpu'").select(*series, "sampled_at", "arrived_at", "cpu.*").dropna()
-    follower = SampleFollower(series, cpu_usage, output.table("usage"), output.table("last_samples"))
+    follower = SampleFollower(series, cpu_usage, output.table("usage"), output.state("last_samples"))
     return ingest(complete, follower, output.checkpoint, interval=interval)
 
 

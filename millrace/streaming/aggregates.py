@@ -4,10 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -17,6 +14,7 @@ from millrace.functions.times import period_start
 from millrace.operators.aggregates import Measures, accumulate
 from millrace.settings import Schema, as_struct
 from millrace.sinks.tables import BatchTable
+from millrace.streaming.ledger import first_in_chunk
 from millrace.streaming.runner import ingest
 
 
@@ -24,30 +22,15 @@ def drop_replays(stream: DataFrame, keys: Sequence[str], arrival: str, delay: st
     """Pass each ``keys`` once, and forget it when the stream is ``delay`` past its ``arrival``.
 
     Rows must come in the order of that column, give or take ``delay``: an older one counts as a replay. Where
-    they may not, or nothing may be forgotten, use :class:`millrace.streaming.ledger.KeyLedger`.
+    they may not, or nothing may be forgotten, use a ledger of :mod:`millrace.streaming.ledger`.
     """
-    thinned = stream.where(_first_in_chunk(keys))
+    thinned = stream.where(first_in_chunk(keys))
     # The watermark starts at the epoch, which would make a missing or zero time late from the outset.
     seen_at = F.greatest(arrival, instant("1970-01-02"))
     timed = thinned.withColumn("_seen_at", seen_at)
     return timed.withWatermark("_seen_at", delay).dropDuplicatesWithinWatermark(list(keys)).drop("_seen_at")
 
 
-def _first_in_chunk(keys: Sequence[str]) -> Column:
-    """Whether no earlier row of the same Arrow batch has these ``keys``.
-
-    Spark's streaming deduplication has no map-side step, so all copies of a row would go to one task.
-    Only the keys pass through Python.
-    """
-
-    def mark(*columns: pa.Array) -> pa.Array:
-        rows = pa.array(np.arange(len(columns[0])))
-        groups = pa.table([*columns, rows], [*keys, "_row"]).group_by(list(keys), use_threads=False)
-        return pc.is_in(rows, groups.aggregate([("_row", "min")])["_row_min"])
-
-    return F.arrow_udf(mark, T.BooleanType()).asNondeterministic()(*keys)
-
-
 def accumulate_stream(
     stream: DataFrame,
     keys: Sequence[str],

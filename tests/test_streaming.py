@@ -11,7 +11,7 @@ from millrace.operators.counters import counter_changes
 from millrace.operators.routing import Router
 from millrace.plans.output import Output
 from millrace.streaming import aggregates
-from millrace.streaming.ledger import KeyLedger
+from millrace.streaming.ledger import OffsetLedger
 from millrace.streaming.runner import fan_out, ingest, ingest_to_files
 from millrace.streaming.sequences import RECORD_SCHEMA, RecordAssembler, SampleFollower, with_heartbeat
 from tests.support import Inbox, assert_same_rows, frame, plan_of, rows_of, utc
@@ -77,10 +77,10 @@ def test_the_sinks_of_a_stateful_stream_stay_adaptive(spark, tmp_path, output):
 
 def test_a_ledger_drops_copies_however_late_and_loses_no_late_row(spark, tmp_path, output):
     inbox, table = Inbox(spark, tmp_path, "id int, taken timestamp"), output.table("t")
-    guarded = KeyLedger(output.path("ledger"), ["id"], "taken").guard(table.append)
+    guarded = OffsetLedger(output.path("ledger"), [], "id").guard(table.append)
     with pytest.raises(StreamingQueryException):
         ingest(inbox.add(*[(1, at(0))] * 25_000, (None, None)), stopping_after(guarded), output.checkpoint)
-    for rows in ([(3, at(99_999))], [(1, at(0)), (None, None), (2, at(-9999))]):
+    for rows in ([(3, at(99_999))], [(1, at(0)), (3, at(0)), (None, None), (2, at(-9999))]):
         ingest(inbox.add(*rows), guarded, output.checkpoint)
     assert_same_rows(table.read(spark, "id int"), [(1,), (2,), (3,), (None,)])
 

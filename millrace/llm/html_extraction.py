@@ -1,6 +1,9 @@
 """The main text of web pages, found by composite text density.
 
-The measure is that of Sun, Song and Liao, "DOM Based Content Extraction via Text Density" (2011).
+The measure is that of Sun, Song and Liao, "DOM Based Content Extraction via Text Density" (2011). One pass
+measures every page, and density chooses its content. What a box is called only makes its density count for less.
+Two things are set aside beforehand, because no density tells them from an article: elements that HTML itself
+defines as furniture or as hidden, and readers' comments.
 """
 
 from __future__ import annotations
@@ -17,8 +20,9 @@ from millrace.llm.frames import text_of
 from millrace.llm.html_tree import BLOCKS, CONTAINERS, HEADINGS, PARAGRAPHS, Element, parse_html
 from millrace.llm.tokens import with_text_fields
 
-# Elements, roles, and words in a class or id, by which a page declares a part not to be its article.
+# The elements that HTML defines as something other than content.
 _FURNITURE_TAGS = frozenset("nav header footer aside menu dialog button select template svg object".split())
+# Words in a class, id or role that cast doubt on a box.
 _FURNITURE_WORDS = frozenset(
     """nav navbar navigation menu menubar breadcrumb breadcrumbs pagination header masthead banner footer contentinfo
     sidebar complementary widget related recommended share sharing social cookie cookies consent notice alert
@@ -26,6 +30,7 @@ _FURNITURE_WORDS = frozenset(
     sponsored promo""".split()
 )
 _COMMENT_WORDS = frozenset(("comment", "comments", "replies"))
+_NAMED_BOXES = CONTAINERS - {"td"} | {"ul", "ol"}
 _ATTRIBUTE = re.compile(r"""([^\s=]++)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _STATE_CLASS = re.compile(r"\b(?:has|with|without|no|tag|category)[-_]\S*")
@@ -35,8 +40,8 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORE
 _RIVAL_SHARE = 0.4
 # Inside the content, a box with several links is a link list if they hold this share of its text.
 _LINK_LIST_SHARE = 0.7
-# It takes this much plain text to overrule what an element is called.
-_ARTICLE_CHARS = 200
+# The density in a box with a doubtful name counts this much.
+_DOUBT = 0.05
 
 
 def extract_main_text(pages: DataFrame, *, html: str = "html") -> DataFrame:
@@ -44,7 +49,8 @@ def extract_main_text(pages: DataFrame, *, html: str = "html") -> DataFrame:
 
     Character references are decoded, white space within a block becomes one space, and blocks are joined in
     page order by line feeds. A page that is null, or has no article, gives an empty text. Broken markup is read
-    the way a browser roughly would, at any length and depth, and repeated rows stay repeated.
+    the way a browser roughly would, at any length and depth, and repeated rows stay repeated. Of subtrees with
+    the same density sum the first is the main one, and the others are its rivals.
     """
 
     def extract(sources: pa.Array) -> list:
@@ -55,14 +61,7 @@ def extract_main_text(pages: DataFrame, *, html: str = "html") -> DataFrame:
 
 
 def main_text(source: str) -> str:
-    """Class names are believed, unless that leaves neither a headline nor anything like an article."""
-    elements = parse_html(source)
-    page = _Page(elements, _FURNITURE_WORDS | _COMMENT_WORDS)
-    text = page.text()
-    if page.has_headline or len(text) >= _ARTICLE_CHARS:
-        return text
-    by_density_alone = _Page(elements, _COMMENT_WORDS).text()
-    return by_density_alone if len(by_density_alone) >= len(text) + 2 * _ARTICLE_CHARS else text
+    return _Page(parse_html(source)).text()
 
 
 def composite_density(chars: int, tags: int, link_chars: int, link_tags: int, page_link_share: float) -> float:
@@ -76,12 +75,15 @@ def composite_density(chars: int, tags: int, link_chars: int, link_tags: int, pa
 
 @dataclass(slots=True)
 class _Measures:
-    """What lies below one element. Declared furniture does not count towards its ancestors."""
+    """What lies below one element. What is set aside does not count towards its ancestors."""
 
     in_link: bool = False
-    in_article: bool = False
     dropped: bool = False
+    trust: float = 1.0
+    inherited_trust: float = 1.0
     has_headline: bool = False
+    has_heading: bool = False
+    has_paragraph: bool = False
     own_chars: int = 0
     chars: int = 0
     link_chars: int = 0
@@ -92,14 +94,20 @@ class _Measures:
 
 
 class _Page:
-    def __init__(self, elements: list[Element], furniture_words: frozenset[str]):
+    def __init__(self, elements: list[Element]):
         self._of = {element: _Measures() for element in elements}
         self._body = elements[0]
-        self._measure(self._count_text(), furniture_words)
+        self._measure(self._count_text())
         for element in elements[1:]:
-            self._of[element].dropped |= self._of[element.parent].dropped
+            own, above = self._of[element], self._of[element.parent]
+            own.dropped |= above.dropped
+            own.inherited_trust = own.trust * above.inherited_trust
         self._kept = [element for element, own in self._of.items() if not own.dropped]
-        self.has_headline = self._of[self._body].has_headline
+        self._best = max(self._kept, key=self._score)
+        self._threshold = min(self._of[element].density for element in self._best.lineage())
+
+    def _score(self, element: Element) -> float:
+        return self._of[element].density_sum * self._of[element].inherited_trust
 
     def text(self) -> str:
         blocks = (" ".join(block.split()) for block in self._blocks(self._content()))
@@ -110,12 +118,11 @@ class _Page:
         for element, own in self._of.items():
             above = self._of.get(element.parent, own)
             own.in_link = above.in_link or element.tag == "a" and "href" in element.attributes.lower()
-            own.in_article = above.in_article or element.tag in ("article", "main")
             own.own_chars = sum([len(child.strip()) for child in element.children if isinstance(child, str)])
         linked = sum(own.own_chars for own in self._of.values() if own.in_link)
         return linked / max(sum(own.own_chars for own in self._of.values()), 1)
 
-    def _measure(self, link_share: float, furniture_words: frozenset[str]) -> None:
+    def _measure(self, link_share: float) -> None:
         """From the leaves up. An element's own text counts as one more child in its density sum."""
         for element, own in reversed(self._of.items()):
             linked = own.own_chars * own.in_link
@@ -123,9 +130,11 @@ class _Page:
             own.link_chars += linked
             own.tags += element.children.count(None)
             own.has_headline |= element.tag in ("h1", "main")
+            own.has_heading |= element.tag in HEADINGS
+            own.has_paragraph |= element.tag in PARAGRAPHS or element.tag == "table"
             own.density = composite_density(own.chars, own.tags, own.link_chars, own.link_tags, link_share)
             own.density_sum += composite_density(own.own_chars, 0, linked, 0, link_share)
-            own.dropped = _is_furniture(element, own, furniture_words)
+            own.dropped, own.trust = _judge_markup(element, own)
             if element.parent and not own.dropped:
                 above = self._of[element.parent]
                 above.chars += own.chars
@@ -133,24 +142,24 @@ class _Page:
                 above.tags += own.tags + 1
                 above.link_tags += own.link_tags + (element.tag == "a" and own.in_link)
                 above.has_headline |= own.has_headline
-                above.density_sum += own.density
+                above.has_heading |= own.has_heading
+                above.has_paragraph |= own.has_paragraph
+                above.density_sum += own.density * own.trust
 
     def _content(self) -> set[Element]:
         """The subtree with the highest density sum, and the other parts that measure up to it.
 
         The threshold for those is the lowest density on the path from that subtree to the body.
         """
-        best = max(self._kept, key=lambda element: self._of[element].density_sum)
-        threshold = min(self._of[element].density for element in best.lineage())
-        least_sum = _RIVAL_SHARE * self._of[best].density_sum
-        main = self._whole_of(best, least_sum)
+        least_sum = _RIVAL_SHARE * self._score(self._best)
+        main = self._whole_of(self._best, least_sum)
 
         reached = set(main.lineage())
         for element in self._kept[1:]:
-            if element.parent in reached and self._of[element].density >= threshold:
+            if element.parent in reached and self._of[element].density >= self._threshold:
                 reached.add(element)
         others = reached.difference(main.lineage())
-        rivals = {each for each in others if self._of[each].density_sum >= least_sum and self._of[each].tags > 1}
+        rivals = {each for each in others if self._score(each) >= least_sum and self._of[each].tags > 1}
         if main.tag == "article":
             return {main, *(each for each in rivals if each.tag == "article")}
         siblings = [each for each in self._kept if each.parent is main.parent]
@@ -162,19 +171,27 @@ class _Page:
         box = next((element for element in boxes if element.tag == "article"), boxes[0])
         while box.tag != "article":
             inner = (each for each in box.children if isinstance(each, Element) and each.tag in CONTAINERS)
-            titled = [each for each in inner if self._is_titled_text(self._of[each], least_sum)]
+            titled = [each for each in inner if self._is_titled_text(each, least_sum)]
             if len(titled) != 1:
                 break
             box = titled[0]
         return box
 
-    @staticmethod
-    def _is_titled_text(own: _Measures, least_sum: float) -> bool:
-        return own.has_headline and not own.dropped and own.tags > 1 and own.density_sum >= least_sum
+    def _is_titled_text(self, element: Element, least_sum: float) -> bool:
+        own = self._of[element]
+        return own.has_headline and not own.dropped and own.tags > 1 and self._score(element) > least_sum
+
+    def _is_noise(self, element: Element) -> bool:
+        """Inside the content: a form, a list of links, or a doubtful box of loose text below the threshold."""
+        own = self._of[element]
+        is_loose = own.trust < 1 and element.tag != "section" and not own.has_paragraph
+        is_thin = is_loose and own.density * own.trust < self._threshold
+        return is_thin or element.tag == "form" or _is_link_list(element, own)
 
     def _blocks(self, content: set[Element]) -> Iterator[str]:
         """The text of ``content`` in page order, cut wherever a block begins or ends."""
         pieces: list[str] = []
+        spared = set(self._best.lineage())
         pending: list[tuple[Element | str | None, bool]] = [(self._body, False)]
         while pending:
             item, inside = pending.pop()
@@ -185,23 +202,24 @@ class _Page:
                 pieces.append(item if inside else "")
             else:
                 edge = [(None, inside)] if item.tag in BLOCKS else []
-                skipped = self._of[item].dropped or _is_link_list(item, self._of[item]) and inside
+                skipped = self._of[item].dropped or inside and item not in spared and self._is_noise(item)
                 inside = inside or item in content
                 pending += edge if skipped else edge + [(child, inside) for child in reversed(item.children)] + edge
 
 
-def _is_furniture(element: Element, own: _Measures, words: frozenset[str]) -> bool:
-    """A name alone does not condemn an element that holds the headline, nor does a form around the whole page."""
+def _judge_markup(element: Element, own: _Measures) -> tuple[bool, float]:
+    """Whether an element is set aside, and how much its density counts. A header with a title belongs to its box."""
     if element.tag in _FURNITURE_TAGS:
-        return not (element.tag == "header" and own.in_article and own.has_headline)
-    named = element.tag == "form"
+        return not (element.tag == "header" and own.has_heading and element.parent.tag != "body"), 1.0
+    words = set()
     for name, value in _ATTRIBUTE.findall(element.attributes):
         name = name.lower()
         if name == "hidden" or name == "style" and _INVISIBLE.search(value):
-            return True
-        if name in ("class", "id", "role") and element.tag in BLOCKS and element.tag not in HEADINGS:
-            named |= not words.isdisjoint(map(str.lower, _NAME_WORD.findall(_STATE_CLASS.sub("", value))))
-    return named and not (own.has_headline and (own.in_article or own.chars - own.link_chars >= _ARTICLE_CHARS))
+            return True, 1.0
+        if name in ("class", "id", "role") and element.tag in _NAMED_BOXES:
+            words.update(map(str.lower, _NAME_WORD.findall(_STATE_CLASS.sub("", value))))
+    is_comment = not words.isdisjoint(_COMMENT_WORDS) and not own.has_headline
+    return is_comment, _DOUBT if element.tag == "form" or not words.isdisjoint(_FURNITURE_WORDS) else 1.0
 
 
 def _is_link_list(element: Element, own: _Measures) -> bool:
@@ -213,5 +231,5 @@ def _continues(sibling: Element, main: Element) -> bool:
     """Whether a neighbour is the content's headline, a loose paragraph of it, or another box of the same make."""
     if sibling.tag in PARAGRAPHS:
         return sibling.tag == "h1" or sibling.tag not in ("ul", "ol") and sibling.parent.tag != "body"
-    same_make = (sibling.tag, sibling.attributes) == (main.tag, main.attributes)
-    return same_make and (main.tag == "section" or "class" in main.attributes)
+    same_class = sibling.attributes == main.attributes and "class" in main.attributes
+    return sibling.tag == main.tag and (main.tag == "section" and main.parent.tag != "body" or same_class)

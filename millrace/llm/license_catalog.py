@@ -20,13 +20,17 @@ class LicenseRule(NamedTuple):
 # A new pattern, or a new alternative in _GRANT, needs a stem from the words that it cannot match without.
 LEGAL_STEMS = (
     *("licen", "released", "distribut", "published", "available", "provided", "modify", "governed", "subject"),
-    *("right", "permission", "advertis", "endorse", "misrepres", "altered"),
+    *("right", "permission", "advertis", "endorse", "misrepres", "altered", "bound"),
 )
 
-_GRANT = (
-    r"(?:(?<!not )(?<!not be )(?<!no longer )\b(?:licensed|released|distributed|published|available|provided|"
-    r"modify it) under|\bgoverned by|\bsubject to the terms of|\bspdx license identifier|^license)\b.{0,80}?\b"
-)
+# The verbs by which a sentence grants a licence, and the small words that may stand between them and its name.
+GRANT_VERBS = r"(?:licensed|released|distributed|published|available|provided|modify|governed|subject|bound)"
+_GRANT = rf"\b{GRANT_VERBS} (?:(?:it )?under|(?<=governed )by|(?<=bound )by|(?<=subject )to(?= the terms))"
+_FIELD = r"(?:\bspdx license identifier|\blicense field|^license)"
+_LEAD_IN = r"(?: (?:the|an?|this|either|both|terms|and conditions|of|gnu)\b)*+"
+# These names are also words or institutions, so only a sentence's end or a word of the trade may follow them.
+_AMBIGUOUS_NAMES = ("zlib", "isc", "mit")
+_NAME_END = r"(?=$| (?:licenses?|or|and|unless|see)\b)"
 _GPL = r"(?<!lesser )(?<!library )(?<!affero )(?:general public license|gpl)"
 _PUBLISHED = r"(?: a?l?gpl)?(?: license)?(?: as published by the free software foundation)?(?: either)?"
 _CC_BY = r"(?:cc by|creative commons attribution)"
@@ -57,8 +61,34 @@ _LICENSE_NAMES = {
     "mit": r"mit",
 }
 
-# Identifiers, and the telling words of each sentence after normalisation. The longer ones are from the licences.
-SENTENCES = {f"{name}-notice": rf"{_GRANT}{pattern}\b" for name, pattern in _LICENSE_NAMES.items()} | {
+
+def _notice(identifier: str) -> str:
+    """The sentences that name a licence: "licensed under the X", "License: X" and "is X licensed".
+
+    Every word from the verb to the name is accounted for; other licences may be listed before it.
+    """
+    name, others = _LICENSE_NAMES[identifier], "|".join(_LICENSE_NAMES.values())
+    listed = rf"{_LEAD_IN}(?: (?:{others})(?: \d+| license| only| or later)*(?: or| and){_LEAD_IN})*? {name}\b"
+    ending = _NAME_END if identifier in _AMBIGUOUS_NAMES else ""
+    return rf"{_GRANT}{listed}{ending}|{_FIELD}{listed}|(?:^|\b(?:is|are) )(?:gnu )?{name}(?: \d+)* licensed$"
+
+
+# Identifiers, and each sentence's words after normalisation. All but the notices are from the licences' own texts.
+SENTENCES = {f"{identifier}-notice": _notice(identifier) for identifier in _LICENSE_NAMES} | {
+    "apache-2-title": r"apache license 2 january 2004",
+    "apache-definition": r"license shall mean the terms and conditions for use reproduction and distribution",
+    "apache-copyright-grant": r"worldwide non exclusive no charge royalty free irrevocable copyright license",
+    "apache-patent-grant": r"no charge royalty free irrevocable except as stated in this section patent license",
+    "agpl-title": r"gnu affero general public license 3 19 november 2007",
+    "lgpl-title": r"gnu (?:lesser|library) general public license (?:3 29 june 2007|2 1 february 1999|2 june 1991)",
+    "gpl-3-title": r"gnu general public license 3 29 june 2007",
+    "gpl-2-title": r"gnu general public license 2 june 1991",
+    "gnu-verbatim": r"everyone is permitted to copy and distribute verbatim copies of this license document",
+    "gpl-3-preamble": r"the gnu general public license is a free copyleft license for software and other kinds",
+    "gpl-2-preamble": r"gnu general public license is intended to guarantee your freedom to share and change free",
+    "mpl-2-title": r"^mozilla public license 2(?:$| 1 definitions)",
+    "mpl-grant": r"each contributor hereby grants you a world wide royalty free non exclusive license",
+    "cc0-waiver": r"unconditionally waives abandons and surrenders all of affirmer s copyright and related rights",
     "rights-reserved": r"\ball rights reserved\b",
     "mit-grant": r"permission is hereby granted free of charge to any person obtaining a copy",
     "mit-keep-notice": r"copyright notice and this permission notice .{0,40}shall be included in all copies",
@@ -83,14 +113,23 @@ RULES = (
     LicenseRule("CC-BY-NC-SA", NONCOMMERCIAL, "cc-by-nc-sa-notice"),
     LicenseRule("CC-BY-NC", NONCOMMERCIAL, "cc-by-nc-notice"),
     LicenseRule("CC-BY-ND", NO_DERIVATIVES, "cc-by-nd-notice"),
+    LicenseRule("AGPL", COPYLEFT, "agpl-title"),
     LicenseRule("AGPL", COPYLEFT, "agpl-notice"),
+    LicenseRule("GPL-3.0", COPYLEFT, "gpl-3-title"),
+    LicenseRule("GPL-3.0", COPYLEFT, "gnu-verbatim gpl-3-preamble"),
     LicenseRule("GPL-3.0", COPYLEFT, "gpl-3-notice"),
+    LicenseRule("GPL-2.0", COPYLEFT, "gpl-2-title"),
+    LicenseRule("GPL-2.0", COPYLEFT, "gnu-verbatim gpl-2-preamble"),
     LicenseRule("GPL-2.0", COPYLEFT, "gpl-2-notice"),
     LicenseRule("GPL", COPYLEFT, "gpl-notice"),
     LicenseRule("CC-BY-SA", COPYLEFT, "cc-by-sa-notice"),
+    LicenseRule("LGPL", COPYLEFT, "lgpl-title"),
     LicenseRule("LGPL", COPYLEFT, "lgpl-notice"),
+    LicenseRule("MPL-2.0", COPYLEFT, "mpl-2-title mpl-grant"),
     LicenseRule("MPL-2.0", COPYLEFT, "mpl-2-notice"),
     LicenseRule("EPL", COPYLEFT, "epl-notice"),
+    LicenseRule("Apache-2.0", PERMISSIVE, "apache-2-title"),
+    LicenseRule("Apache-2.0", PERMISSIVE, "apache-definition apache-copyright-grant apache-patent-grant"),
     LicenseRule("Apache-2.0", PERMISSIVE, "apache-2-notice"),
     LicenseRule("CC-BY", PERMISSIVE, "cc-by-notice"),
     LicenseRule("BSD-4-Clause", PERMISSIVE, "bsd-grant bsd-source bsd-binary bsd-advertising bsd-no-endorsement"),
@@ -107,6 +146,7 @@ RULES = (
     LicenseRule("BSL-1.0", PERMISSIVE, "boost-grant boost-keep-notice"),
     LicenseRule("BSL-1.0", PERMISSIVE, "boost-notice"),
     LicenseRule("MIT-0", PERMISSIVE, "mit-grant as-is"),
+    LicenseRule("CC0-1.0", PUBLIC_DOMAIN, "cc0-waiver"),
     LicenseRule("CC0-1.0", PUBLIC_DOMAIN, "cc0-notice"),
     LicenseRule("Unlicense", PUBLIC_DOMAIN, "unlicense-grant"),
     # Open licences often carry this phrase too, so it decides only where nothing is granted.

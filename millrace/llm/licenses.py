@@ -13,19 +13,22 @@ from pyspark.sql import functions as F
 
 from millrace.functions.columns import any_of, let
 from millrace.llm.frames import text_of, with_fields
-from millrace.llm.license_catalog import LEGAL_STEMS, RULES, SENTENCES, LicenseRule
+from millrace.llm.license_catalog import GRANT_VERBS, LEGAL_STEMS, RULES, SENTENCES, LicenseRule
 from millrace.settings import require
 
 # A sentence ends at its punctuation, but not at the "v." of a version, or at a line without a word.
 _SENTENCE_END = r"[.!?](?<!\bv\.)\s|\n[^\p{L}\p{N}\n]*+\n"
 
 # Applied in this order to a lower-case sentence: "GNU GPLv3.0 Licence," becomes "gnu gpl 3 license".
+# A label becomes "license field", and a denied verb gains "un", after which it grants nothing.
 _SPELLINGS = (
     (r"licenc", "licens"),
+    (r"\blicenses?[\s\"'*]*:", " license field "),
     (r"(?<=\d)\.0\b", ""),
     (r"[^\p{L}\p{N}]+", " "),
     (r"(?<=pl)v?(?=\d)", " "),
     (r"\b(?:version|v) ?(?=\d)", ""),
+    (rf"(?:\b(?:not|cannot|never|neither|nor|no longer)|(?<=n )t)(?: (?:be|been|yet|\w+ly))* (?={GRANT_VERBS})", "un"),
 )
 
 

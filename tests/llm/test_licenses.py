@@ -1,9 +1,11 @@
 """The notices here are made up for the tests, in the customary wording; none applies to this file."""
 
+import random
+
 import pytest
 
 from millrace import SettingError
-from millrace.llm.license_catalog import SENTENCES, LicenseRule
+from millrace.llm.license_catalog import RULES, SENTENCES, LicenseRule
 from millrace.llm.licenses import scan_licenses
 from millrace.llm.queries import document_licenses
 from tests.llm.support import assert_clashing_columns_survive, assert_no_python, texts, with_clashing_columns
@@ -22,6 +24,9 @@ ENDORSEMENT = """ * 3. No name may be used to endorse or promote products
 MIT = "# Permission is hereby granted, free of charge, to any person\n# obtaining a copy of this software. "
 KEEP_NOTICE = "The above copyright notice and this permission notice shall be included in all copies. "
 AS_IS = 'THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND.'
+APACHE_TERMS = """"License" shall mean the terms and conditions for use, reproduction, and distribution.
+Each Contributor grants a worldwide, non-exclusive, no-charge, royalty-free, irrevocable copyright license.
+Each grants a no-charge, royalty-free, irrevocable (except as stated in this section) patent license."""
 
 CASES = [
     (BSD_2, ["BSD-2-Clause", "All-Rights-Reserved"]),
@@ -41,6 +46,15 @@ CASES = [
     ("Released under the MIT License. Pictures are licensed under CC BY-NC-SA 4.0.", ["CC-BY-NC-SA", "MIT"]),
     ("Text is available under the Creative Commons Attribution-ShareAlike License", ["CC-BY-SA"]),
     ("This is not licensed under the MIT License.", []),
+    ("This is never licensed under the GPL. It isn't currently available under CC BY.", []),
+    ("Licensed under the MIT License, not the GPL.", ["MIT"]),
+    ("Dual licensed under either the MIT License or the GPL v2.", ["GPL-2.0", "MIT"]),
+    ("The lab is governed by a board of MIT professors. It is provided under MIT supervision.", []),
+    ("This project is MIT licensed.", ["MIT"]),
+    ("Name: mill\nLicense: MIT\nAuthor: nobody", ["MIT"]),
+    ("GNU GENERAL PUBLIC LICENSE\n   Version 3, 29 June 2007", ["GPL-3.0"]),
+    (APACHE_TERMS, ["Apache-2.0"]),
+    ("You agree to be bound by the terms and conditions of this Creative Commons Attribution 4.0 License.", ["CC-BY"]),
     ("She has a driving licence. It was released under pressure. MIT is a school.", []),
     ("word " * 300_000 + "Released under the MIT License. Released under the MIT License.", ["MIT"]),
     ("", []),
@@ -70,6 +84,27 @@ def test_the_first_licence_is_reported_with_its_kind_and_evidence(spark):
     assert_clashing_columns_survive(scanned)
 
 
+def test_rules_apply_as_in_a_plain_matcher(spark):
+    def matched(identifiers):
+        rest, found = list(identifiers), []
+        for rule in RULES:
+            wanted = rule.sentences.split()
+            for at in range(len(rest)):
+                if rest[at : at + len(wanted)] == wanted:
+                    rest[at : at + len(wanted)] = [None] * len(wanted)
+                    found += [] if rule.license in found else [rule.license]
+        return found
+
+    generator = random.Random(9)
+    spelt = {name: words for name, words in SENTENCES.items() if words.replace(" ", "").isalnum()}
+    spelt |= {"as-is": AS_IS, "mit-keep-notice": KEEP_NOTICE, "mit-notice": "Licensed under the MIT licence"}
+    runs = [rule.sentences.split() for rule in RULES if set(rule.sentences.split()) <= set(spelt)]
+    drawn = ([name for run in generator.choices(runs, k=3) for name in run] for _ in range(200))
+    sequences = [[name for name in names if generator.random() < 0.8] for names in drawn]
+    docs = texts(spark, *(". Some words. ".join(spelt[name].upper() for name in names) for names in sequences))
+    assert rows_of(scan_licenses(docs).select("license_sentences", "licenses")) == [(s, matched(s)) for s in sequences]
+
+
 def test_own_catalogue(spark):
     docs, known = texts(spark, "Use it at home. Never sell it!"), {"home": "use it at home", "sale": "never sell"}
     scanned = scan_licenses(docs, sentences=known, rules=[LicenseRule("Home", "own", "home sale")], stems=[" it"])
@@ -101,12 +136,14 @@ def test_stems_lose_no_sentence_of_the_catalogue(spark):
     names = [f"CC BY{terms}" for terms in ("", "-NC", "-ND", "-SA", "-NC-ND", "-NC-SA")]
     names += "CC0 AGPL LGPL GPLv3 GPLv2 GPL MPL-2.0 EPL Apache-2.0 BSD-3-Clause BSD-2-Clause BSL-1 zlib ISC MIT".split()
     notices = [f"{grant} {name}" for grant in grants for name in names] + ["All rights reserved", "Is provided as is"]
-    notices += [pattern for pattern in SENTENCES.values() if pattern.replace(" ", "").isalpha()]
+    notices += [pattern for pattern in SENTENCES.values() if pattern.replace(" ", "").isalnum()]
     notices += [
         "Copyright notice and this permission notice shall be included in all copies",
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without",
         "Redistributions of source code must retain the copyright notice",
         "Redistributions in binary form must reproduce the copyright notice",
+        "GNU Lesser General Public License, Version 2.1, February 1999",
+        "Mozilla Public License Version 2.0",
     ]
     docs = texts(spark, *notices)
     unfiltered = values_of(scan_licenses(docs, stems=[""]), "license_sentences")

@@ -13,7 +13,7 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.columns import translate
@@ -26,8 +26,9 @@ MAX_LANGUAGES = 1000
 
 # Features of size 0 are whole words; the others are n-grams of a word with a space at each end.
 _WORD = 0
-# A feature that a language lacks counts as this many times rarer than the rarest one that is kept.
-_ABSENCE_FACTOR = 10
+# A feature that a language lacks counts as this many times rarer than one that was seen once in the largest
+# language, whose sample is taken to have at least this many features.
+_ABSENCE_FACTOR, _LEAST_SAMPLE = 10, 100_000
 
 
 @dataclass(frozen=True)
@@ -47,16 +48,16 @@ def train_language_model(
     label: str = "lang",
     rows_per_language: int = 10_000,
     longest_gram: int = 5,
-    min_frequency: float = 1e-5,
+    min_frequency: float = 0.0,
     max_entries: int = 5_000_000,
 ) -> LanguageModel:
     """Count words and their n-grams per language. Rows with a null label teach nothing.
 
     A language with more than ``rows_per_language`` rows is sampled down to about that many by a hash of the
-    text. A feature is kept if it makes up ``min_frequency`` of its kind in a language, which bounds the model
-    whatever the corpus; one that still has more than ``max_entries`` entries is refused.
+    text. Every word and n-gram of that sample is kept, unless you ask for those that make up ``min_frequency`` of
+    their kind. A model of more than ``max_entries`` entries is refused before it leaves the executors.
     """
-    require(rows_per_language > 0 and longest_gram > 0 and 0 < min_frequency < 1, "bad language model settings")
+    require(rows_per_language > 0 and longest_gram > 0 and 0 <= min_frequency < 1, "bad language model settings")
     rows = labelled.select(column(label).cast("string").alias("lang"), text_of(text).alias("text"))
     partial = _sample(rows, rows_per_language).mapInArrow(_count_words, "lang string, feature string, n long")
     words = partial.groupBy("lang", "feature").agg(F.sum("n").alias("n"))
@@ -69,10 +70,12 @@ def train_language_model(
     features = sized.withColumn("start", F.explode(starts)).withColumn("feature", feature)
     counts = store(features.groupBy("lang", "size", "feature").agg(F.sum("n").alias("n")), "language-counts").table
 
-    totals = counts.groupBy("lang", "size").agg(F.sum("n").alias("total"))
-    relative = F.col("n") / F.col("total") / min_frequency
-    kept = counts.join(F.broadcast(totals), ["lang", "size"]).where(relative >= 1)
-    entries = kept.select("size", "feature", "lang", F.log(relative * _ABSENCE_FACTOR).alias("gain"))
+    largest = F.greatest(F.max("total").over(Window.partitionBy("size")), F.lit(_LEAST_SAMPLE))
+    totals = counts.groupBy("lang", "size").agg(F.sum("n").alias("total")).withColumn("largest", largest)
+    frequency = F.col("n") / F.col("total")
+    kept = counts.join(F.broadcast(totals), ["lang", "size"]).where(frequency >= min_frequency)
+    gain = F.log(frequency * F.col("largest") * _ABSENCE_FACTOR)
+    entries = kept.select("size", "feature", "lang", gain.alias("gain"))
     require(entries.count() <= max_entries, f"more than {max_entries} entries; raise min_frequency or max_entries")
     return LanguageModel(entries.toArrow())
 

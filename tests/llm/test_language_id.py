@@ -1,3 +1,8 @@
+import math
+import random
+from collections import Counter
+from statistics import fmean
+
 import pytest
 
 from millrace import SettingError
@@ -66,3 +71,35 @@ def test_sample_and_model_are_bounded(spark, labelled):
     assert 60 < sum(entry["size"] == 0 for entry in entries) < 140
     with pytest.raises(SettingError):
         train_language_model(labelled, max_entries=5)
+
+
+def test_a_word_seen_once_in_a_large_sample_is_still_known(spark):
+    labelled = frame(spark, "text string, lang string", [("the " * 200_000 + "zeitung", "en"), ("leitung zeit", "de")])
+    assert values_of(identify_language(texts(spark, "zeitung"), train_language_model(labelled)), "lang_pred") == ["en"]
+
+
+def test_a_tie_goes_to_the_first_language(spark, model):
+    assert values_of(identify_language(texts(spark, "the die", "die the"), model), "lang_pred") == ["de", "de"]
+
+
+def test_equals_a_plain_dictionary_scorer(spark, model):
+    def features(word, size):
+        return [f" {word} "[at : at + size] for at in range(len(word) + 3 - size)] if size else [word]
+
+    def gain(word, lang):
+        for size in (0, 5, 4, 3, 2, 1):
+            own, anywhere = counts[lang, size], counts["de", size] + counts["en", size]
+            if known := [each for each in features(word, size) if each in anywhere]:
+                return fmean(math.log(own[each] / own.total() * 1e6) if own[each] else 0 for each in known)
+
+    counts = {
+        (lang, size): Counter(each for word in text.split() for each in features(word, size))
+        for text, lang in TRAINING[:2]
+        for size in range(6)
+    }
+    generator, parts = random.Random(3), ["the", "die", "ung", "thing", "sch", "x", "ö", " ", " ", " "]
+    samples = ["w " + "".join(generator.choices(parts, k=12)) for _ in range(100)]
+    for _, text, predicted, score in rows_of(identify_language(texts(spark, *samples), model)):
+        likelihoods = {lang: math.exp(fmean(gain(word, lang) for word in text.split())) for lang in ("de", "en")}
+        assert predicted == max(likelihoods, key=likelihoods.get)
+        assert score == pytest.approx(likelihoods[predicted] / sum(likelihoods.values()))

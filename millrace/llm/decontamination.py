@@ -7,6 +7,7 @@ proven to miss nothing that the check would accept. Everything is done with Data
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property, reduce
 from itertools import combinations
@@ -30,13 +31,13 @@ class Overlap:
     """What counts as a leak: ``window`` aligned words of which at most ``substitutions`` differ or are missing.
 
     By default that is 13 equal words out of 17, which includes every exact run of 13. An item shorter than
-    the window must match as a whole, with as many substitutions as the masks are sure to see through. An item
-    of fewer than ``min_item_words`` words is ignored, as clean text holds such phrases by chance.
+    the window must match as a whole, with as many substitutions as the masks are sure to see through. Clean text
+    holds very short phrases by chance, so you may have items of fewer than ``min_item_words`` words ignored.
     """
 
     window: int = 17
     substitutions: int = 4
-    min_item_words: int = 8
+    min_item_words: int = 1
     masks: tuple[str, ...] = ("1110111", "111001011", "1101001011", "1110000001011")
 
     def __post_init__(self) -> None:
@@ -44,7 +45,7 @@ class Overlap:
         require(0 < self.min_item_words <= self.window, "min_item_words must be between 1 and the window")
         shaped = all(mask[:1] == mask[-1:] == "1" and set(mask) <= {"0", "1"} for mask in self.masks)
         require(self.masks and shaped, "a mask consists of 1 and 0, and begins and ends with 1")
-        lossless = self._sees_through(self.window, self.substitutions) and self._sees_through(self.min_item_words, 0)
+        lossless = self._sees_through(self.window, self.substitutions)
         require(lossless, "these masks would miss some overlaps; use more or lighter masks")
 
     def _sees_through(self, words: int, substitutions: int) -> bool:
@@ -58,7 +59,7 @@ class Overlap:
         """By the number of words in the item, up to the window."""
         allowed = range(self.substitutions, -1, -1)
         sizes = range(self.min_item_words, self.window + 1)
-        return {size: size - next(k for k in allowed if k < size and self._sees_through(size, k)) for size in sizes}
+        return {n: n - next((k for k in allowed if k < n and self._sees_through(n, k)), 0) for n in sizes}
 
 
 def find_overlaps(
@@ -77,7 +78,14 @@ def find_overlaps(
     the document's matching words, and ``matches`` is the count in the best window. Null and empty texts, on
     either side, match nothing. Repeated documents and repeated items count once.
     """
-    items = _seeds(benchmark, item_text, overlap, item_id=column(item_key))
+    # An item too short for every mask gets a solid one of its own length.
+    size, shortest = F.size(_words(item_text)), min(map(len, overlap.masks))
+    sizes = benchmark.agg(F.collect_set(F.when(size.between(overlap.min_item_words, shortest - 1), size))).first()[0]
+    items = _seeds(benchmark, item_text, overlap, overlap.masks, item_id=column(item_key))
+    solid = ["1" * words for words in sorted(sizes)]
+    for mask in solid:
+        own = benchmark.where(size == len(mask))
+        items = items.union(_seeds(own, item_text, overlap, [mask], item_id=column(item_key)))
     needed = F.lit([overlap.matches_needed.get(words, 0) for words in range(overlap.window + 1)])
     usable = items.where(F.col("words") >= overlap.min_item_words).select(
         "seed",
@@ -88,10 +96,14 @@ def find_overlaps(
     )
     wanted = store(usable.distinct(), "benchmark-seeds")
 
-    seeded = _seeds(docs, text, overlap, id=column(key), row_key=row_key(key, text))
-    likely, _ = KeyFilter(wanted, "seed").split(seeded, "seed")
-    hits = likely.select("id", "row_key", "seed", "position", _surroundings(overlap).alias("doc_words"))
-    verified = _verify(hits.join(wanted.table, "seed"), overlap)
+    def verified_hits(masks: Sequence[str]) -> DataFrame:
+        seeded = _seeds(docs, text, overlap, masks, id=column(key), row_key=row_key(key, text))
+        likely, _ = KeyFilter(wanted, "seed").split(seeded, "seed")
+        hits = likely.select("id", "row_key", "seed", "position", _surroundings(overlap).alias("doc_words"))
+        return _verify(hits.join(wanted.table, "seed"), overlap)
+
+    # The solid masks get a pass of their own, because more masks in one would be too long to compile.
+    verified = reduce(DataFrame.union, (verified_hits(masks) for masks in (overlap.masks, solid) if masks))
     shift = (F.col("position") - F.col("item_position")).alias("shift")
     alignments = verified.groupBy("id", "row_key", "item_id", shift)
     extent = F.min("first_word").alias("first_word"), F.max("last_word").alias("last_word")
@@ -122,12 +134,15 @@ def drop_contaminated(docs: DataFrame, overlaps: DataFrame, *, key: str = "doc_i
     return remove_rows(docs, leaks, key=key, text=text)
 
 
-def _seeds(df: DataFrame, text: str, overlap: Overlap, **carried: Column) -> DataFrame:
+def _words(text: str) -> Column:
+    return F.regexp_extract_all(F.lower(text_of(text)), F.lit(_WORD), 0)
+
+
+def _seeds(df: DataFrame, text: str, overlap: Overlap, masks: Sequence[str], **carried: Column) -> DataFrame:
     """A ``seed`` for each mask and ``position`` at which it fits, beside the ``stretch`` of hashed words there."""
     margin = overlap.window - 1
     padding = F.array_repeat(F.lit(None).cast("long"), margin)
-    words = F.regexp_extract_all(F.lower(text_of(text)), F.lit(_WORD), 0)
-    padded = F.concat(padding, F.transform(words, lambda word: F.xxhash64(word)), padding)
+    padded = F.concat(padding, F.transform(_words(text), lambda word: F.xxhash64(word)), padding)
 
     def cut(hashes: Column) -> Column:
         count = F.size(hashes) - 2 * margin
@@ -141,15 +156,15 @@ def _seeds(df: DataFrame, text: str, overlap: Overlap, **carried: Column) -> Dat
             ),
         )
 
-    def seed(number: int, mask: str) -> Column:
+    def seed(mask: str) -> Column:
         read = (F.get("stretch", F.col("offset") + margin + at) for at, sign in enumerate(mask) if sign == "1")
-        return F.when(F.col("position") + len(mask) <= F.col("words"), F.xxhash64(F.lit(number), *read))
+        return F.when(F.col("position") + len(mask) <= F.col("words"), F.xxhash64(F.lit(int(mask, 2)), *read))
 
     stretches = df.select(*(value.alias(name) for name, value in carried.items()), F.inline(let(padded, cut)))
     last = F.greatest(F.least(F.col("words") - F.col("start"), F.lit(_STRETCH_WORDS)) - 1, F.lit(0))
     places = stretches.withColumn("offset", F.explode(F.sequence(F.lit(0), last)))
     placed = places.withColumn("position", F.col("start") + F.col("offset"))
-    seeds = F.array(*(seed(number, mask) for number, mask in enumerate(overlap.masks)))
+    seeds = F.array(*map(seed, masks))
     return placed.withColumn("seed", F.explode(seeds)).where(F.col("seed").isNotNull())
 
 

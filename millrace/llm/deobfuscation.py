@@ -20,8 +20,9 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.llm.frames import text_of
+from millrace.llm.frames import store, text_of
 from millrace.llm.tokens import Tokens, offsets_of, ranges, slices, with_text_fields
+from millrace.settings import require
 
 _ORDER = 4
 _WORD_START = " " * (_ORDER - 1)
@@ -36,6 +37,10 @@ _LOOK_ALIKES = {
 }
 _PUNCTUATION = "!|+(*"
 _SPACERS = " .-_*~/\u00ad\u200b\u200c\u200d"
+# In a folded model, letters beyond the channel's own stand for their kind: Latin up to the first of these code
+# points, Cyrillic between the other two, or any other.
+_SCRIPT_BOUNDS, _SCRIPT_LETTERS = (0x250, 0x400, 0x530), "é字ж字"
+MAX_MODEL_RUNS = 3_000_000
 
 # Costs of the channel, as negative log probabilities.
 _DISGUISED, _SPACED, _STRETCHED, _DOUBLED = 1.5, 1.0, 0.5, 6.0
@@ -69,6 +74,7 @@ class CharacterModel(Mapping[str, int]):
 
     runs: np.ndarray
     totals: np.ndarray
+    folded: bool = False
 
     def totals_of(self, runs: Sequence[str]) -> list[list[int]]:
         """Each run's count as a gram and as a history; zeros for one that was never seen."""
@@ -88,9 +94,16 @@ class CharacterModel(Mapping[str, int]):
         return int(np.count_nonzero(np.char.str_len(self.runs) == _ORDER))
 
 
-def train_character_model(docs: DataFrame, *, text: str = "text") -> CharacterModel:
-    """Count over every text of ``docs``. Every gram is kept, so the model grows with the distinct ones."""
-    partial = docs.select(text_of(text).alias("text")).mapInArrow(_count_grams, "gram binary, n long")
+def train_character_model(
+    docs: DataFrame, *, text: str = "text", fold_scripts: bool = False, max_runs: int = MAX_MODEL_RUNS
+) -> CharacterModel:
+    """Count every gram of every text of ``docs``. A model of more than ``max_runs`` runs is refused, not cut.
+
+    With ``fold_scripts``, each letter that no disguise involves counts as one of three kinds. That leaves 38
+    symbols, so the model of any corpus stays within the default bound.
+    """
+    texts = docs.select(text_of(text).alias("text"))
+    partial = texts.mapInArrow(lambda batches: _count_grams(batches, fold_scripts), "gram binary, n long")
     counts = partial.groupBy("gram").agg(F.sum("n").alias("n"))
     # Grams are UTF-32, at four bytes a character. NumPy pads shorter strings with zeros.
     parts = (
@@ -102,19 +115,30 @@ def train_character_model(docs: DataFrame, *, text: str = "text") -> CharacterMo
         for end in (_ORDER, _ORDER - 1)
         for start in range(_ORDER)
     )
-    table = counts.select(F.inline(F.array(*parts))).groupBy("run").sum("as_gram", "as_history").toArrow()
+    summed = store(counts.select(F.inline(F.array(*parts))).groupBy("run").sum("as_gram", "as_history"), "grams")
+    require(summed.rows <= max_runs, f"the character model has over {max_runs} runs; fold scripts or raise max_runs")
+    table = summed.table.toArrow()
     runs = np.frombuffer(b"".join(b"".join(chunk.to_pylist()) for chunk in table["run"].chunks), f"<U{_ORDER}")
     order = runs.argsort()
-    return CharacterModel(runs[order], np.column_stack([total.to_numpy()[order] for total in table.columns[1:]]))
+    totals = np.column_stack([total.to_numpy()[order] for total in table.columns[1:]])
+    return CharacterModel(runs[order], totals, fold_scripts)
 
 
 def restore_text(df: DataFrame, model: CharacterModel, *, text: str = "text") -> DataFrame:
-    """Add ``restored``: the text in lower case, with single spaces and without disguises. Null gives ``""``."""
+    """Add ``restored``: the text in lower case, with single spaces and without disguises. Null gives ``""``.
+
+    Of readings that cost the same, the one that was found first wins; a character is first tried as written.
+    """
     restorer = Restorer(df.sparkSession.sparkContext.broadcast(model))
     return with_text_fields(df, text_of(text), "restored string", lambda texts: [restorer.restore(texts).joined()])
 
 
-def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _fold(signs: np.ndarray) -> np.ndarray:
+    kinds = np.array(list(map(ord, _SCRIPT_LETTERS)), np.uint32)[np.searchsorted(_SCRIPT_BOUNDS, signs, "right")]
+    return np.where((signs < 128) | np.isin(signs, list(map(ord, _LOOK_ALIKES))), signs, kinds)
+
+
+def _count_grams(batches: Iterator[pa.RecordBatch], fold_scripts: bool) -> Iterator[pa.RecordBatch]:
     for texts in (batch["text"][part] for batch in batches for part in slices(batch["text"])):
         words = Tokens.split(texts).lower().words()
         if not len(words.ids):
@@ -122,7 +146,8 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         padded = _WORD_START + f" {_WORD_START}".join(words.vocabulary.to_numpy(zero_copy_only=False)) + " "
         per_word = pc.utf8_length(words.vocabulary).to_numpy() + 1
         starts = ranges(offsets_of(per_word + _ORDER - 1)[:-1], per_word)
-        windows = sliding_window_view(np.frombuffer(padded.encode("utf-32-le"), np.uint32), _ORDER)[starts]
+        signs = np.frombuffer(padded.encode("utf-32-le"), np.uint32)
+        windows = sliding_window_view(_fold(signs) if fold_scripts else signs, _ORDER)[starts]
         grams = pa.Array.from_buffers(pa.binary(4 * _ORDER), len(starts), [None, pa.py_buffer(windows)])
         coded = pc.dictionary_encode(grams)
         counts = np.bincount(coded.indices.to_numpy(), np.repeat(words.counts(), per_word)).astype(np.int64)
@@ -210,6 +235,8 @@ class Restorer:
         symbol = reading if reading.isalpha() else " "
         if not reading or symbol == " " and state == _WORD_START:
             return self._transitions.setdefault((state, reading), (state, 0.0))
+        if self._model.value.folded and not symbol.isascii():
+            symbol = chr(_fold(np.array([ord(symbol)]))[0])
         probability = _UNSEEN_CHARACTER
         histories = [state[start:] for start in reversed(range(_ORDER))]
         totals = self._model.value.totals_of(histories + [history + symbol for history in histories])

@@ -64,10 +64,10 @@ def train_toxicity_model(
     The classifier sees the texts of at most ``rows_per_class`` ids of each class, chosen by a hash of the id.
     They are weighted back to their class's number of ids, so that sampling does not shift the scores.
     Null labels and ids teach nothing, an id with both labels is toxic, and copies of a text count once.
-    Without a toxic example no text is found toxic.
+    Without a toxic example no text is found toxic. No cue is dropped: more than ``max_cues`` are refused.
     """
     require(rows_per_class > 0 and max_cues > 0, "rows_per_class and max_cues must be positive")
-    characters = train_character_model(docs, text=text)
+    characters = train_character_model(docs, text=text, fold_scripts=True)
     texts = docs.select(column(key).alias("id"), text_of(text).alias("text"))
     marks = labels.select(column(key).alias("id"), (column(label).cast("int") > 0).alias("toxic")).dropna()
     verdicts = marks.groupBy("id").agg(F.max("toxic").alias("toxic"))
@@ -161,7 +161,7 @@ def _count_stems(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _select_cues(examples: DataFrame, max_cues: int) -> list[Cue]:
-    """The best attested cues first, for as long as the matrix of examples and cues stays within its bound."""
+    """All cues, the best attested first. Their number and their matrix with the examples are checked, not cut."""
     all_toxic, all_clean = examples.agg(F.count_if("toxic") + 1, F.count_if(~F.col("toxic")) + 1).first()
     partial = examples.mapInArrow(_count_stems, "stem string, frequent boolean, toxic long, clean long")
     counts = partial.groupBy("stem", "frequent").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
@@ -171,9 +171,11 @@ def _select_cues(examples: DataFrame, max_cues: int) -> list[Cue]:
     relief = F.when(F.col("frequent"), _FREQUENT_RELIEF).otherwise(0)
     attested = evidence + relief >= max(_MIN_EVIDENCE, _EVIDENCE_GROWTH * math.log(all_toxic))
     telling = counts.where(attested & (toxic > 1) & (toxic / all_toxic >= _MIN_LIFT * (clean + 0.5) / all_clean))
-    ranked = telling.orderBy(F.desc(evidence), "stem", "frequent").limit(max_cues).collect()
-    cells = np.cumsum([row.toxic + row.clean for row in ranked])
-    return [Cue(row.stem, row.frequent) for row, total in zip(ranked, cells) if total <= _MAX_TRAINING_CELLS]
+    ranked = telling.orderBy(F.desc(evidence), "stem", "frequent").limit(max_cues + 1).collect()
+    require(len(ranked) <= max_cues, f"the examples give more than {max_cues} cues; raise max_cues")
+    cells = sum(row.toxic + row.clean for row in ranked)
+    require(cells <= _MAX_TRAINING_CELLS, "the examples hold too many cues to be fitted; lower rows_per_class")
+    return [Cue(row.stem, row.frequent) for row in ranked]
 
 
 def _cue_patterns(examples: DataFrame, cues: list[Cue]) -> list[tuple[list[int], bool, int]]:

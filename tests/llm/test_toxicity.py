@@ -1,6 +1,7 @@
 """The insults and their disguises here are made up for the tests."""
 
 import pickle
+import random
 from collections import Counter
 from itertools import product
 from types import SimpleNamespace
@@ -8,7 +9,8 @@ from types import SimpleNamespace
 import pyarrow as pa
 import pytest
 
-from millrace.llm.deobfuscation import Restorer, restore_text, train_character_model
+from millrace import SettingError
+from millrace.llm.deobfuscation import Restorer, _readings, restore_text, train_character_model
 from millrace.llm.queries import toxicity_scores
 from millrace.llm.toxicity import drop_toxic, score_toxicity, train_toxicity_model
 from millrace.sources.tables import read_table
@@ -52,6 +54,34 @@ def test_character_model_keeps_rare_grams_at_every_order(spark):
     assert values_of(restore_text(texts(spark, "1d10t"), counts), "restored") == ["idiot"]
 
 
+def test_the_model_of_a_large_alphabet_is_folded_or_refused(spark, model):
+    generator, signs = random.Random(1), list(map(chr, range(0x4E00, 0x5E00)))
+    small, large = (" ".join("".join(generator.choices(signs, k=6)) for _ in range(size)) for size in (10, 5000))
+    folded = [train_character_model(texts(spark, f"{each} idiot"), fold_scripts=True) for each in (small, large)]
+    assert len(folded[0].runs) == len(folded[1].runs) and folded[1]["字字字字"] == 15_000 and model.characters.folded
+    assert values_of(restore_text(texts(spark, f"1d10t {signs[7]}"), folded[1]), "restored") == [f"idiot {signs[7]}"]
+    with pytest.raises(SettingError):
+        train_character_model(texts(spark, large), max_runs=1000)
+
+
+def test_too_many_cues_are_refused_and_not_dropped(spark):
+    docs = texts(spark, *(f"{'idiot' if number < 30 else 'fine'} {number}" for number in range(60)))
+    with pytest.raises(SettingError):
+        train_toxicity_model(docs, frame(spark, LABELS, [(n, int(n < 30)) for n in range(60)]), max_cues=2)
+
+
+def test_viterbi_finds_the_cheapest_of_all_paths(model):
+    generator, restorer = random.Random(2), Restorer(SimpleNamespace(value=model.characters))
+    for _ in range(300):
+        span = "".join(generator.sample(["t", *generator.choices("tthhee013$!*. ", k=5)], 6))
+        costs = {}
+        for path in product(*(_readings(span, at) for at in range(len(span)))):
+            text = "".join(reading for reading, _ in path)
+            cost = sum(cost for _, cost in path) + restorer._walk("   ", f"{text} ")[1]
+            costs[text] = min(cost, costs.get(text, cost))
+        assert costs[restorer._decode(span)] == pytest.approx(min(costs.values()))
+
+
 def test_disguises_are_undone_and_plain_text_is_left_alone(spark, model):
     plain = {"The end, of it! 2024 (3.5)": "the end, of it! 2024 (3.5)", "i d": "i d", "i": "i", "": "", None: ""}
     restored = restore_text(texts(spark, *DISGUISES, *plain), model.characters)

@@ -14,7 +14,8 @@ from millrace.functions.times import TimeReader, from_epoch
 from millrace.operators import grok, log_formats
 from millrace.operators.aggregates import accumulate_by_time
 from millrace.operators.errors import failed_at, track_errors
-from millrace.operators.expand import expand_array, flatten_json_cell
+from millrace.operators.expand import expand_array, expand_json, flatten_json_cell
+from millrace.operators.fields import sanitize_names
 from millrace.operators.multiline import assemble_multiline
 from millrace.operators.parsers import (
     DROP,
@@ -49,6 +50,18 @@ STOCK_FORMATS = {
     "java": ("tomcat", "catalina", "java_frame"),
     "syslog": ("syslog",),
 }
+PRODUCT_FORMATS = {
+    "firewall": ("cisco_asa",),
+    "web_proxy": ("squid",),
+    "cloud_balancer": ("elb",),
+    "mail": ("exim",),
+    "dns": ("bind",),
+    "docstore": ("mongodb",),
+    "ruby": ("ruby",),
+    "backup": ("bacula",),
+    "monitor": ("nagios",),
+}
+REQUEST_HEADERS = "struct<Host:string, `Content-Length`:bigint, `X-Try`:bigint, `Keep-Alive`:boolean>"
 GATE_DEFINITIONS = {
     "HEAD": r"\[%{HTTPDATE:logged_at:date}\] %{WORD:action}",
     "WAIT": "%{NUMBER:wait_us:float}µs",
@@ -83,6 +96,13 @@ def json_cell_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def request_header_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The request and response headers of request logs as nested columns, under names that any table accepts."""
+    cells = parse_delimited(service_lines(spark, data_dir, "request"), REQUEST_CELLS, policy=DROP)
+    headers = expand_json(cells.select(*LINE_KEY, "reqheader", "respheader"), "reqheader", REQUEST_HEADERS)
+    return sanitize_names(expand_json(headers, "respheader", "map<string,string>"))
+
+
 def bucket_traffic_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests, failures and bytes per storage bucket, in five-minute and one-day periods."""
     lines = service_lines(spark, data_dir, "request").where(is_log_file("file_path"))
@@ -195,6 +215,14 @@ def stock_pattern_catalog(
     return grok.parse_by_kind(service_lines(spark, data_dir, None, "log_kind").distinct(), "log_kind", formats)
 
 
+def product_log_parse(
+    spark: SparkSession, data_dir: str, formats: Mapping[str, Sequence[str]] = PRODUCT_FORMATS
+) -> DataFrame:
+    """The logs of firewalls, proxies, balancers, mail, DNS and other products, each by its stock format."""
+    lines = read_table(spark, data_dir, "product_lines").select(*LINE_KEY, LINE, "log_kind")
+    return grok.parse_by_kind(lines.distinct(), "log_kind", formats, mixed_as_text=True)
+
+
 def slow_query_digest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Slow statements grouped by shape, with their calls, time, rows examined and users."""
     blocks = log_formats.parse_slow_log(service_lines(spark, data_dir, "slow").distinct())

@@ -189,13 +189,17 @@ def event_texts(text):
     return ["".join(each) for each in found]
 
 
+def table_safe(key):
+    name = re.sub("[^A-Za-z0-9]", "_", trim(key)).lstrip("_")
+    return name if name[:1].isalpha() else f"K{name}"
+
+
 def with_clean_keys(event):
     tokens, arrays = json_tokens(event), 0
     for place, token in enumerate(tokens):
         arrays += (token == "[") - (token == "]")
         if token == ":" and not arrays:
-            name = re.sub("[^A-Za-z0-9]", "_", trim(json.loads(tokens[place - 1]))).lstrip("_")
-            tokens[place - 1] = f'"{name}"' if name[:1].isalpha() else f'"K{name}"'
+            tokens[place - 1] = f'"{table_safe(json.loads(tokens[place - 1]))}"'
     return "".join(tokens)
 
 

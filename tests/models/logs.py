@@ -14,6 +14,7 @@ from tests.models.basics import (
     grouped,
     integer,
     is_ignored,
+    json_number,
     json_string,
     json_text,
     load_json,
@@ -24,6 +25,7 @@ from tests.models.basics import (
     pairs_in,
     pick,
     rfc3339,
+    table_safe,
     trim,
 )
 
@@ -94,6 +96,20 @@ def json_cell_flatten(tables):
         yield *pick(row, KEY), None, None, None, True
 
 
+def request_header_table(tables):
+    for row in log_rows(tables, "request", distinct=False):
+        if len(cells := request_cells(row["line_text"])) == 14 and None not in cells:
+            asked, answered = (value if isinstance(value, dict) else None for value in map(load_json, cells[5:9:3]))
+            if asked is not None:
+                asked = {
+                    "Host": json_string(asked.get("Host")),
+                    "Content_Length": json_number(asked.get("Content-Length")),
+                    "X_Try": json_number(asked.get("X-Try")),
+                    "Keep_Alive": asked["Keep-Alive"] if isinstance(asked.get("Keep-Alive"), bool) else None,
+                }
+            yield *pick(row, KEY), asked, answered and {table_safe(k): json_string(v) for k, v in answered.items()}
+
+
 def bucket_traffic_periods(tables):
     accepted = [cells for _, cells in checked_requests(tables) if cells and cells[2] > 0]
     for width in (300, 86400):

@@ -1,6 +1,7 @@
 """Lines of log files that have landed in shared storage, as a batch or as a stream.
 
 Both start from a table of byte ranges, with the ranges of one task in each partition, and read those in Arrow.
+As in Spark, a listed file that has vanished fails the job unless ``spark.sql.files.ignoreMissingFiles`` is set.
 """
 
 from __future__ import annotations
@@ -191,6 +192,7 @@ def _read_ranges(ranges: DataFrame, root: Root, files: LogFiles, placed: bool) -
     schema = T.StructType([T.StructField(name, kind) for name, kind in types.items()])
     arrow_schema, keys, keep_mark = to_arrow_schema(schema), files.keys, files.keep_byte_order_mark
     decode = unquote if files.encoded_names else str
+    may_vanish = ranges.sparkSession.conf.get("spark.sql.files.ignoreMissingFiles") == "true"
 
     def as_batch(row: dict, size: int, arrays: dict[str, pa.Array]) -> pa.RecordBatch:
         same = dict(zip(keys, row["log"]), _part=row["part"], file_name=decode(posixpath.basename(row["name"] or "")))
@@ -204,8 +206,10 @@ def _read_ranges(ranges: DataFrame, root: Root, files: LogFiles, placed: bool) -
             if row["name"] is None:
                 yield as_batch(row, 1, {})
                 continue
-            position = row.get("lines_before", 0) + 1
-            for offset, stretch in read_stretches(system, f"{folder}/{row['name']}", row["start"], row["stop"]):
+            path, position = f"{folder}/{row['name']}", row.get("lines_before", 0) + 1
+            if may_vanish and not system.get_file_info(path).is_file:
+                continue
+            for offset, stretch in read_stretches(system, path, row["start"], row["stop"]):
                 starts, lines = split_lines(stretch, drop_byte_order_mark=offset == 0 and not keep_mark)
                 positions = position + np.arange(len(lines))
                 yield as_batch(row, len(lines), {"_offset": offset + starts, "line_position": positions, LINE: lines})

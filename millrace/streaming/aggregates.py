@@ -13,7 +13,7 @@ from millrace.functions.columns import instant
 from millrace.functions.times import period_start
 from millrace.operators.aggregates import Measures, accumulate
 from millrace.settings import Schema, as_struct
-from millrace.sinks.tables import BatchTable
+from millrace.sinks.tables import BatchTable, StateTable
 from millrace.streaming.ledger import first_in_chunk
 from millrace.streaming.runner import ingest
 
@@ -46,9 +46,10 @@ def accumulate_stream(
 
     Every ``compact_every`` batches all totals are published as a snapshot, so readers need no older changes.
     """
+    snapshots = _snapshots(changes)
 
     def publish(changed: DataFrame, batch_id: int) -> None:
-        spark, snapshots = changed.sparkSession, _snapshots(changes)
+        spark = changed.sparkSession
         changes.append(changed, batch_id)
         if batch_id - (snapshots.batch_before(spark, batch_id) or 0) >= compact_every:
             snapshots.append(current_totals(spark, changes, keys, changed.schema), batch_id)
@@ -69,8 +70,8 @@ def current_totals(spark: SparkSession, changes: BatchTable, keys: Sequence[str]
     return published.groupBy(*keys).agg(*latest)
 
 
-def _snapshots(changes: BatchTable) -> BatchTable:
-    return BatchTable(f"{changes.path}/_snapshots")
+def _snapshots(changes: BatchTable) -> StateTable:
+    return StateTable(f"{changes.path}/_snapshots")
 
 
 def period_stats_stream(

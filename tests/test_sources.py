@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from millrace import SettingError, configure
 from millrace.operators.multiline import assemble_multiline
-from millrace.session import reclaiming
+from millrace.session import reclaiming, setting
 from millrace.sources import archives, broker, payloads
 from millrace.sources.files import read_logs, stream_logs, tag_source
 from millrace.sources.listing import LogFiles
@@ -100,6 +100,14 @@ def test_positions_and_offsets_do_not_depend_on_how_files_are_divided(spark, tmp
     assert found.where("file_path = 'large.log'").select(F.spark_partition_id()).distinct().count() > 4
 
 
+def test_a_file_that_vanishes_after_the_listing_can_be_passed_over(spark, tmp_path):
+    gone, _ = (write_text(tmp_path / name, name) for name in ("gone", "there"))
+    with setting(spark, "spark.sql.files.ignoreMissingFiles", "true"):
+        found = read_logs(spark, LogFiles(str(tmp_path)))
+    gone.unlink()
+    assert values_of(found, "line_text") == ["there"]
+
+
 def test_a_late_file_of_any_age_is_read_and_batches_stay_small(spark, tmp_path):
     for wave in ({"a": 2024, "b": 2024}, {"c": 1973}):
         for name, year in wave.items():

@@ -1,6 +1,7 @@
 """Block-wise operators must give what one sequential pass gives, wherever the block borders fall."""
 
 import random
+import re
 
 import pytest
 from pyspark.sql import Window
@@ -67,10 +68,30 @@ def test_one_long_record_is_cut_without_numbering_all_lines_twice(spark):
     given = frame(spark, "file_path string, line_no bigint, line_text string", rows)
     ordering = Ordering.by_number(["file_path"], "line_no", 11)
     cut, whole = (assemble_multiline(given, "^H", ordering, max_bytes=limit) for limit in (300, None))
-    assert plan_of(cut).count("Window") == plan_of(whole).count("Window")
+    # The windows of the search for cuts see only block summaries and the blocks of long stretches.
+    over_all_lines = re.findall("Window(?!.*(?:_stretch|_ends))", plan_of(cut))
+    assert len(over_all_lines) == plan_of(whole).count("Window")
     assert_same_rows(cut, sequential_records(rows, None, 300))
 
 
+@pytest.mark.parametrize("max_bytes", [40, 100_000])
+def test_lines_are_read_once_and_only_when_records_are_wanted(spark, max_bytes):
+    rows = [(path, number, "H" if number % 50 == 0 else "xyz") for path in "ab" for number in range(200)]
+    given = frame(spark, "file_path string, line_no bigint, line_text string", rows)
+    lines_read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            lines_read.add(len(batch))
+            yield batch
+
+    ordering = Ordering.by_number(["file_path"], "line_no", 11)
+    records = assemble_multiline(given.mapInArrow(counting, given.schema), "^H", ordering, max_bytes=max_bytes)
+    assert lines_read.value == 0
+    assert_same_rows(records, sequential_records(rows, None, max_bytes))
+    assert lines_read.value == len(rows)
+
+
 def test_null_lines_in_a_long_record_weigh_nothing(spark):
     rows = [("a", 1, "Haaa"), ("a", 2, None), ("a", 3, "bbb"), ("a", 4, "c")]
     given = frame(spark, "file_path string, line_no bigint, line_text string", rows)

@@ -31,7 +31,6 @@ def test_row_jobs_need_neither_a_shuffle_nor_python(spark, small_dir, job):
         web.address_location_lookup,
         web.user_agent_lookup,
         web.client_sessions,
-        web.request_trace_join,
         events.schema_conform,
         tasks.spread_equal_times,
         metrics.fleet_load_periods,
@@ -43,6 +42,14 @@ def test_keyed_jobs_have_no_single_task_step_no_nested_loop_and_no_python(spark,
     assert not re.search("SinglePartition|NestedLoop|Cartesian|Python|Arrow", plan_of(job(spark, small_dir)))
 
 
+def test_records_of_ordinary_size_are_joined_without_python_in_one_scan_per_table(spark, small_dir):
+    result = web.request_trace_join(spark, small_dir)
+    assert not re.search("SinglePartition|NestedLoop|Cartesian", plan_of(result))
+    result.collect()
+    assert not re.search("SinglePartition|NestedLoop|Cartesian|Python|Arrow", plan_of(result))
+    assert plan_of(result).count("FileScan") == 2
+
+
 @pytest.mark.parametrize("job", [metrics.network_rates, monitoring.throughput_trend, services.java_trace_parse])
 def test_block_summaries_reuse_the_one_scan_and_shuffle(spark, small_dir, job):
     result = job(spark, small_dir)

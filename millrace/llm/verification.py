@@ -6,24 +6,30 @@ A group that fits a tile is done in one. A larger one goes through three exact s
 1. It falls apart into cells, since two sets can only be linked if their rarest shingles overlap. That separates
    documents which merely share a popular passage.
 2. Each cell is cut into blocks, and each block is compared with itself and with the cell's most typical text.
-   That joins a mass of close copies in linear time.
-3. Only the texts that did not reach that pivot meet the rest of their cell, block by block.
+   That joins a mass of close copies in linear time. The strays, which did not reach that pivot, get pivots of
+   their own, for any further masses.
+3. A text meets another block only if that holds a text of another cluster, with one of its rarest shingles and
+   of a size that allows a link.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.llm.components import EDGES, connected_components
-from millrace.llm.frames import store, summarize
+from millrace.llm.frames import Stored, store, summarize
 from millrace.llm.minhash import MinHash
 from millrace.llm.tokens import with_text_fields
 
 # A text weighs its shingles plus this much, which bounds both the bytes and the number of texts in a block.
 _TEXT_WEIGHT = 1000
 BLOCK_WEIGHT = 1_000_000
+# Another round of pivots is worth trying after one that settled this share of its texts.
+_MIN_SETTLED_SHARE = 0.2
 
 
 def verify_groups(candidates: DataFrame, minhash: MinHash, block_weight: int = BLOCK_WEIGHT) -> DataFrame:
@@ -34,10 +40,13 @@ def verify_groups(candidates: DataFrame, minhash: MinHash, block_weight: int = B
         return _link_tiles(candidates, minhash, "group")
     ordinary = _link_tiles(candidates.join(crowded.table, "group", "left_anti"), minhash, "group")
 
-    members = _split_into_cells(candidates.join(crowded.table, "group", "left_semi"), minhash)
-    near_pivot = store(_link_to_pivots(members, minhash, block_weight), "pivot-links").table
-    strays = _link_strays(members.join(near_pivot, "node"), minhash, block_weight)
-    return ordinary.union(connected_components(near_pivot.union(strays)))
+    cells = _split_into_cells(candidates.join(crowded.table, "group", "left_semi"), minhash)
+    clusters = connected_components(_gather_masses(cells, minhash, block_weight))
+    meetings = store(_meetings(cells.table, clusters, minhash, block_weight), "meetings")
+    if not meetings.rows:
+        return ordinary.union(clusters)
+    across = _link_tiles(cells.table.join(meetings.table, "node"), minhash, "cell", "low", "high")
+    return ordinary.union(connected_components(clusters.union(across)))
 
 
 def star_edges(members: DataFrame, bucket: str) -> DataFrame:
@@ -71,8 +80,8 @@ def _link_tiles(rows: DataFrame, minhash: MinHash, *tile: str) -> DataFrame:
     return tiled.groupBy("tile").applyInArrow(link, EDGES)
 
 
-def _split_into_cells(members: DataFrame, minhash: MinHash) -> DataFrame:
-    """``(node, cell, pivot, n_shingles, text)`` for the members that can still have a link.
+def _split_into_cells(members: DataFrame, minhash: MinHash) -> Stored:
+    """The members that can still have a link, with their ``cell``, its ``pivot``, and their own ``prefix``.
 
     With shingles ordered by rarity, two linked sets share one among the first ``n - ceil(t * n) + 1`` of each.
     The pivot is the member with the highest cosine to the sum of the group's sets.
@@ -87,14 +96,14 @@ def _split_into_cells(members: DataFrame, minhash: MinHash) -> DataFrame:
     by_rarity = F.sort_array(F.collect_list(F.struct("holders", "shingle")))["shingle"]
     prefix = F.slice(by_rarity, 1, F.greatest(room, F.lit(0)).cast("int")).alias("prefix")
     typicality = (F.sum("holders") / F.sqrt("n_shingles")).alias("typicality")
-    profiles = postings.join(shared, "shingle").groupBy("node", "n_shingles").agg(prefix, typicality)
+    n_shared = F.count("*").alias("n_shared")
+    profiles = postings.join(shared, "shingle").groupBy("node", "n_shingles").agg(prefix, n_shared, typicality)
     hopeful = store(profiles.where(F.size("prefix") > 0), "prefixes").table
 
     cells = connected_components(star_edges(hopeful.select("node", F.explode("prefix").alias("rare")), "rare"))
-    placed = cells.toDF("node", "cell").join(hopeful.select("node", "typicality"), "node")
+    placed = cells.toDF("node", "cell").join(hopeful.drop("n_shingles"), "node")
     pivots = summarize(placed, "cell", F.max_by("node", F.struct("typicality", "node")).alias("pivot"))
-    whole = members.join(placed.join(pivots, "cell"), "node")
-    return store(whole.select("node", "cell", "pivot", "n_shingles", "text"), "cells").table
+    return store(members.select("node", "n_shingles", "text").join(placed.join(pivots, "cell"), "node"), "cells")
 
 
 def _link_to_pivots(members: DataFrame, minhash: MinHash, block_weight: int) -> DataFrame:
@@ -105,14 +114,54 @@ def _link_to_pivots(members: DataFrame, minhash: MinHash, block_weight: int) ->
     return _link_tiles(blocked.withColumn("block", F.explode(tiles)), minhash, "cell", "block").distinct()
 
 
-def _link_strays(members: DataFrame, minhash: MinHash, block_weight: int) -> DataFrame:
-    """Pair every block of strays with every block of its cell. Blocks of the pivot's cluster never meet."""
-    is_stray, strays = F.col("root") != F.col("pivot"), F.col("stray_blocks")
-    sides = {"blocks": True, "stray_blocks": is_stray, "core_blocks": ~is_stray}
-    sizes = summarize(members, "cell", *(_blocks(block_weight, chosen).alias(name) for name, chosen in sides.items()))
-    unfinished = sizes.where((F.col("blocks") > 1) & (strays > 0))
-    own = F.when(is_stray, _block_of("stray_blocks")).otherwise(strays + _block_of("core_blocks"))
-    partners = F.sequence(F.lit(0), F.when(is_stray, strays + F.col("core_blocks")).otherwise(strays) - 1)
-    paired = members.join(unfinished, "cell").withColumn("partner", F.explode(partners))
-    tiled = paired.withColumns({"low": F.least(own, "partner"), "high": F.greatest(own, "partner")})
-    return _link_tiles(tiled, minhash, "cell", "low", "high")
+def _gather_masses(cells: Stored, minhash: MinHash, block_weight: int) -> DataFrame:
+    """Links from rounds of pivots. A later pivot comes from the largest cluster that a block found among strays.
+
+    The rounds end once one of the later ones settles few texts, so that together they stay linear.
+    """
+    rounds, members = [], cells
+    while True:
+        rounds.append(store(_link_to_pivots(members.table, minhash, block_weight), "pivot-links").table)
+        strays = members.table.join(rounds[-1], "node").where(F.col("root") != F.col("pivot"))
+        ranked = strays.join(summarize(strays, "root", F.count("*").alias("company")), "root")
+        best = F.max(F.struct("company", "typicality", "node")).alias("best")
+        left = summarize(ranked, "cell", best, _blocks(block_weight).alias("blocks"))
+        pivots = store(left.where("blocks > 1 and best.company > 1").selectExpr("cell", "best.node as pivot"), "pivots")
+        if not pivots.rows:
+            break
+        before, members = members, store(strays.drop("pivot", "root").join(pivots.table, "cell"), "strays")
+        if len(rounds) > 1 and members.rows > (1 - _MIN_SETTLED_SHARE) * before.rows:
+            break
+    return reduce(DataFrame.union, rounds)
+
+
+def _meetings(members: DataFrame, clusters: DataFrame, minhash: MinHash, block_weight: int) -> DataFrame:
+    """``(node, low, high)``: the pairs of blocks in whose tile a text may still find a link to another cluster.
+
+    Two linked sets have their rarest common shingle in both prefixes, and all that they share follows it. That
+    gives a set a ``reach`` at each shingle: the size of the largest partner that it can first meet there. Texts
+    are matched with one summary per shingle and block, never with each other, and the members of a shingle's
+    main cluster see only the summaries of the rest.
+    """
+    sizes = summarize(members, "cell", _blocks(block_weight).alias("blocks")).where(F.col("blocks") > 1)
+    placed = members.join(sizes, "cell").join(clusters, "node", "left")
+    listed = placed.select("*", F.posexplode("prefix").alias("at", "rare")).select(
+        *("node", "n_shingles", "rare"),
+        F.coalesce("root", "node").alias("cluster"),
+        _block_of("blocks").alias("block"),
+        F.expr(f"(n_shared - at) * {100 + minhash.percent} div {minhash.percent} - n_shingles").alias("reach"),
+    )
+    shares = listed.groupBy("rare", "cluster").count()
+    mains = summarize(shares, "rare", F.max(F.struct("count", "cluster")).alias("main"), F.count("*").alias("clusters"))
+    disputed = listed.join(mains.where("clusters > 1"), "rare")
+    postings = store(disputed.select(*listed.columns, F.expr("cluster = main.cluster as in_main")), "postings").table
+
+    def partners(own: DataFrame, others: DataFrame) -> DataFrame:
+        bounds = "min(n_shingles) as smallest", "max(reach) as farthest", "min(cluster) as one", "max(cluster) as other"
+        sites = others.groupBy("rare", F.col("block").alias("partner")).agg(*map(F.expr, bounds))
+        fits = "smallest <= reach and n_shingles <= farthest and (cluster != one or cluster != other)"
+        return own.join(sites, "rare").where(f"block != partner and {fits}")
+
+    main, rest = postings.where("in_main"), postings.where("not in_main")
+    paired = partners(main, rest).union(partners(rest, postings))
+    return paired.selectExpr("node", "least(block, partner) as low", "greatest(block, partner) as high").distinct()

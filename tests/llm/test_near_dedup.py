@@ -5,6 +5,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from millrace.llm import verification
 from millrace.llm.components import connected_components
 from millrace.llm.minhash import MinHash
 from millrace.llm.near_dedup import drop_near_copies, mark_near_copies
@@ -87,6 +88,33 @@ def test_groups_far_larger_than_a_tile_lose_no_link(spark):
     assert_same_rows(mark_near_copies(documents(spark, rows), block_weight=25_000), brute_force(rows, 5))
 
 
+def chain_of_texts(size: int) -> list[list[str]]:
+    ribbon = random_words(random.Random(11), 7 * size + 100)
+    return [ribbon[start : start + 100] for start in range(0, 7 * size, 7)]
+
+
+def two_masses(size: int) -> list[list[str]]:
+    """Close copies of the two ends of a short chain, which keeps them in one cell."""
+    bridge = chain_of_texts(8)
+    return bridge + [[*bridge[-(number % 2)], f"own{number}"] for number in range(size)]
+
+
+@pytest.mark.parametrize("shape, fewer", [(chain_of_texts, 600), (two_masses, 200)])
+def test_twice_the_strays_are_about_twice_the_texts_in_tiles(spark, monkeypatch, shape, fewer):
+    """A text meets at most one block per neighbour, so the chain needs more blocks than a text has neighbours."""
+    link_tiles, shipped = verification._link_tiles, Counter()
+
+    def counting(tiled, *arguments):
+        shipped[size] += tiled.count()
+        return link_tiles(tiled, *arguments)
+
+    monkeypatch.setattr(verification, "_link_tiles", counting)
+    for size in (fewer, 2 * fewer):
+        rows = list(enumerate(map(" ".join, shape(size))))
+        assert_same_rows(mark_near_copies(documents(spark, rows), block_weight=11_000), brute_force(rows, 5))
+    assert shipped[2 * fewer] < 2.5 * shipped[fewer]
+
+
 def test_half_keys_agree_as_often_as_predicted():
     minhash, generator = MinHash(shingle_words=1), random.Random(5)
     wholes = [random_words(generator, 100, 10**9) for _ in range(600)]

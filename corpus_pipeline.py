@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millrace.llm.decontamination import drop_contaminated, find_overlaps
+from millrace.llm.decontamination import drop_contaminated, find_leaks
 from millrace.llm.frames import store
 from millrace.llm.mixing import cycled_weights, mix_sources
 from millrace.llm.near_dedup import drop_near_copies
@@ -32,7 +32,7 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def remove_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold a passage of the folder's ``benchmark``."""
-    return drop_contaminated(docs, find_overlaps(docs, read_table(spark, sf_dir, "benchmark")))
+    return drop_contaminated(docs, find_leaks(docs, read_table(spark, sf_dir, "benchmark")).passages)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

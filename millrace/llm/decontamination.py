@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.columns import is_true, let, with_pinned
-from millrace.llm.frames import KeyFilter, column, remove_rows, row_key, store, text_of, unused_name
+from millrace.llm.frames import KeyFilter, Stored, column, remove_rows, row_key, store, summarize, text_of, unused_name
 from millrace.settings import require
 
 # Chinese and Japanese, which are written without spaces, count one word per character.
@@ -62,6 +62,19 @@ class Overlap:
         return {n: n - next((k for k in allowed if k < n and self._sees_through(n, k)), 0) for n in sizes}
 
 
+@dataclass(frozen=True)
+class Leaks:
+    """Which documents hold passages of which classes of items.
+
+    ``passages`` has the columns of :func:`find_overlaps` and a ``class_id``. Its ``item_id`` is the smallest of the
+    class, and its positions enclose words that all of the class have. ``classes (class_id, item_id)`` lists the
+    members. An item with a shared instruction and a question of its own belongs to a large class and to one by itself.
+    """
+
+    passages: DataFrame
+    classes: DataFrame
+
+
 def find_overlaps(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -77,61 +90,143 @@ def find_overlaps(
     Words are runs of letters and digits, compared in lower case. The two positions, counted from 0, enclose
     the document's matching words, and ``matches`` is the count in the best window. Null and empty texts, on
     either side, match nothing. Repeated documents and repeated items count once.
+
+    This is the detailed view, to inspect chosen documents with. For a whole corpus use :func:`find_leaks`.
     """
-    # An item too short for every mask gets a solid one of its own length.
-    size, shortest = F.size(_words(item_text)), min(map(len, overlap.masks))
-    sizes = benchmark.agg(F.collect_set(F.when(size.between(overlap.min_item_words, shortest - 1), size))).first()[0]
-    items = _seeds(benchmark, item_text, overlap, overlap.masks, item_id=column(item_key))
-    solid = ["1" * words for words in sorted(sizes)]
-    for mask in solid:
-        own = benchmark.where(size == len(mask))
-        items = items.union(_seeds(own, item_text, overlap, [mask], item_id=column(item_key)))
-    needed = F.lit([overlap.matches_needed.get(words, 0) for words in range(overlap.window + 1)])
-    usable = items.where(F.col("words") >= overlap.min_item_words).select(
-        "seed",
-        "item_id",
-        F.col("position").alias("item_position"),
-        F.get(needed, F.least("words", F.lit(overlap.window))).alias("needed"),
-        _surroundings(overlap).alias("item_words"),
-    )
-    wanted = store(usable.distinct(), "benchmark-seeds")
+    wanted, passes = _item_seeds(benchmark, overlap, item_key, item_text)
+    hits = (_hits(docs, wanted, overlap, masks, key, text).join(wanted.table, "seed") for masks in passes)
+    return _alignments(reduce(DataFrame.union, (_confirm(_compare(each), overlap) for each in hits)), "item_id")
 
-    def verified_hits(masks: Sequence[str]) -> DataFrame:
-        seeded = _seeds(docs, text, overlap, masks, id=column(key), row_key=row_key(key, text))
-        likely, _ = KeyFilter(wanted, "seed").split(seeded, "seed")
-        hits = likely.select("id", "row_key", "seed", "position", _surroundings(overlap).alias("doc_words"))
-        return _verify(hits.join(wanted.table, "seed"), overlap)
 
-    # The solid masks get a pass of their own, because more masks in one would be too long to compile.
-    verified = reduce(DataFrame.union, (verified_hits(masks) for masks in (overlap.masks, solid) if masks))
-    shift = (F.col("position") - F.col("item_position")).alias("shift")
-    alignments = verified.groupBy("id", "row_key", "item_id", shift)
-    extent = F.min("first_word").alias("first_word"), F.max("last_word").alias("last_word")
-    return alignments.agg(*extent, F.max("matches").alias("matches")).drop("shift")
+def find_leaks(
+    docs: DataFrame,
+    benchmark: DataFrame,
+    overlap: Overlap = Overlap(),
+    *,
+    key: str = "doc_id",
+    text: str = "text",
+    item_key: str = "item_id",
+    item_text: str = "text",
+) -> Leaks:
+    """The links of :func:`find_overlaps`, all of them, without a row for every item that shares a passage.
+
+    Benchmarks repeat instructions in thousands of items, and a document that quotes one matches them all. So the
+    items that have the same run of words around a seed are verified as one, on the words common to them. If those
+    suffice, the hit names their whole class. Only if the words in which they differ could tip the balance are
+    they compared one by one. Odd rows count as in :func:`find_overlaps`. The documents are read right away, once.
+    """
+    wanted, passes = _item_seeds(benchmark, overlap, item_key, item_text)
+    members = store(_with_runs(wanted.table, overlap), "benchmark-runs").table
+    cores = store(_cores(members, overlap), "benchmark-cores").table
+
+    def screen(masks: Sequence[str]) -> DataFrame:
+        compared = _compare(_hits(docs, wanted, overlap, masks, key, text).join(cores, "seed"))
+        hopeful = compared.where(_most_matches(F.col("equal").bitwiseOR(F.col("varied")), overlap) >= F.col("needed"))
+        is_open = _most_matches(F.col("equal"), overlap) < F.col("needed")
+        return hopeful.withColumn("doc_words", F.when(is_open, F.col("doc_words"))).drop("seed", "item_words", "varied")
+
+    hits = store(reduce(DataFrame.union, map(screen, passes)), "benchmark-hits").table
+    settled = hits.where(F.col("doc_words").isNull()).drop("doc_words")
+    undecided = hits.where(F.col("doc_words").isNotNull()).select("id", "row_key", "position", "doc_words", "run")
+    singly = _compare(undecided.join(members, "run")).withColumn("class_id", F.xxhash64("item_id"))
+    passages = _alignments(_confirm(settled.union(singly.select(settled.columns)), overlap), "class_id", "item_id")
+    found = store(passages, "leaks").table
+
+    names = F.explode(F.array("class_id", F.xxhash64("item_id"))).alias("class_id")
+    classes = members.join(cores.select("run", "class_id"), "run").select(names, "item_id").distinct()
+    return Leaks(found, classes.join(found.select("class_id").distinct(), "class_id"))
 
 
 def mark_contaminated(docs: DataFrame, overlaps: DataFrame, *, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Add ``contaminated``, the sorted ``item_ids`` found in the text, and the ``longest_overlap`` in words."""
+    return _mark(docs, overlaps, key, text, item_ids="item_id")
+
+
+def mark_leaks(docs: DataFrame, leaks: Leaks, *, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """Like :func:`mark_contaminated`, with ``class_ids``, and in ``item_ids`` the smallest item of each class.
+
+    Each class is spelled out once, in the ``members (class_id, item_id)`` of the first document that has it.
+    """
+    firsts = summarize(leaks.passages, "class_id", F.min(F.struct("id", "row_key")).alias("first"))
+    listed = leaks.classes.join(firsts, "class_id").select("first.*", F.struct("class_id", "item_id").alias("member"))
+    rows = leaks.passages.unionByName(listed, allowMissingColumns=True)
+    return _mark(docs, rows, key, text, item_ids="item_id", class_ids="class_id", members="member")
+
+
+def drop_contaminated(docs: DataFrame, overlaps: DataFrame, *, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """The rows without ``overlaps``, which may also be the ``passages`` of :func:`find_leaks`."""
+    leaks = overlaps.select("id", "row_key", F.lit(False).alias("keep_one")).distinct()
+    return remove_rows(docs, leaks, key=key, text=text)
+
+
+def _mark(docs: DataFrame, overlaps: DataFrame, key: str, text: str, **lists: str) -> DataFrame:
+    """Add the verdict, and as ``lists`` the sorted distinct values that some columns of ``overlaps`` have."""
     which, found = unused_name(docs, "which"), unused_name(docs, "found")
     summary = F.struct(
-        F.sort_array(F.collect_set("item_id")).alias("item_ids"),
+        *(F.sort_array(F.collect_set(values)).alias(name) for name, values in lists.items()),
         F.max(F.col("last_word") - F.col("first_word") + 1).alias("longest_overlap"),
     )
     leaks = overlaps.groupBy("id", "row_key").agg(summary.alias(found))
     named = docs.withColumn(which, F.struct(column(key).alias("id"), row_key(key, text).alias("row_key")))
     marks = {
         "contaminated": F.col(found).isNotNull(),
-        "item_ids": F.coalesce(F.col(found)["item_ids"], F.array()),
+        **{name: F.coalesce(F.col(found)[name], F.array()) for name in lists},
         "longest_overlap": F.zeroifnull(F.col(found)["longest_overlap"]),
     }
     joined = named.join(leaks.select(F.struct("id", "row_key").alias(which), found), which, "left")
     return joined.withColumns(marks).drop(which, found)
 
 
-def drop_contaminated(docs: DataFrame, overlaps: DataFrame, *, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """The rows in which :func:`find_overlaps` found nothing."""
-    leaks = overlaps.select("id", "row_key", F.lit(False).alias("keep_one")).distinct()
-    return remove_rows(docs, leaks, key=key, text=text)
+def _item_seeds(benchmark: DataFrame, overlap: Overlap, key: str, text: str) -> tuple[Stored, list[Sequence[str]]]:
+    """The items' seeds with their surroundings, and the masks of each pass that the documents need."""
+    # An item too short for every mask gets a solid one of its own length.
+    size, shortest = F.size(_words(text)), min(map(len, overlap.masks))
+    sizes = benchmark.agg(F.collect_set(F.when(size.between(overlap.min_item_words, shortest - 1), size))).first()[0]
+    items = _seeds(benchmark, text, overlap, overlap.masks, item_id=column(key))
+    solid = ["1" * words for words in sorted(sizes)]
+    for mask in solid:
+        items = items.union(_seeds(benchmark.where(size == len(mask)), text, overlap, [mask], item_id=column(key)))
+    needed = F.lit([overlap.matches_needed.get(words, 0) for words in range(overlap.window + 1)])
+    usable = items.where(F.col("words") >= overlap.min_item_words).select(
+        "seed",
+        "item_id",
+        F.col("position").alias("item_position"),
+        F.get(needed, F.least("words", F.lit(overlap.window))).alias("needed"),
+        _surroundings(overlap).alias("item_words"),
+    )
+    # The solid masks get a pass of their own, because more masks in one would be too long to compile.
+    return store(usable.distinct(), "benchmark-seeds"), [masks for masks in (overlap.masks, solid) if masks]
+
+
+def _hits(docs: DataFrame, wanted: Stored, overlap: Overlap, masks: Sequence[str], key: str, text: str) -> DataFrame:
+    """The documents' seeds that are likely to be ``wanted``, with their surroundings."""
+    seeded = _seeds(docs, text, overlap, masks, id=column(key), row_key=row_key(key, text))
+    likely, _ = KeyFilter(wanted, "seed").split(seeded, "seed")
+    return likely.select("id", "row_key", "seed", "position", _surroundings(overlap).alias("doc_words"))
+
+
+def _with_runs(seeds: DataFrame, overlap: Overlap) -> DataFrame:
+    """Add ``run``, a hash of the ``needed`` consecutive words around a seed that most other items have there too."""
+    counted = seeds.join(summarize(seeds, "seed", F.count("*").alias("holders")), "seed")
+    earliest = F.when(F.col("holders") > 1, overlap.window + 1 - F.col("needed")).otherwise(overlap.window)
+    words = F.slice("item_words", "start", "needed")
+    starts = counted.withColumn("start", F.explode(F.sequence(earliest, F.lit(overlap.window))))
+    runs = starts.withColumn("run", F.xxhash64("seed", "needed", "start", words))
+    ranked = runs.join(summarize(runs, "run", F.count("*").alias("sharers")), "run")
+    best = F.max(F.struct(F.size(F.array_compact(words)), "sharers", "run"))["run"]
+    return ranked.groupBy(*seeds.columns).agg(best.alias("run"))
+
+
+def _cores(members: DataFrame, overlap: Overlap) -> DataFrame:
+    """Per run: its class, its first item, the ``item_words`` of all its members, and a bit for each that ``varied``."""
+    words = [F.zeroifnull(F.get("item_words", at)) for at in range(2 * overlap.window - 1)]
+    common = F.array(*(F.when(F.min(word) == F.max(word), F.nullifzero(F.min(word))) for word in words))
+    varied = sum(F.when(F.min(word) < F.max(word), 1 << at).otherwise(0).cast("long") for at, word in enumerate(words))
+    first = F.min(F.struct("item_id", "item_position")).alias("first")
+    cores = members.groupBy("run", "seed", "needed").agg(first, common.alias("item_words"), varied.alias("varied"))
+    items = members.select("run", "item_id").distinct()
+    classes = items.groupBy("run").agg(F.bit_xor(F.xxhash64("item_id")).alias("class_id"))
+    return cores.join(classes, "run").select("*", "first.*").drop("first")
 
 
 def _words(text: str) -> Column:
@@ -173,18 +268,29 @@ def _surroundings(overlap: Overlap) -> Column:
     return F.slice("stretch", F.col("offset") + 1, 2 * overlap.window - 1)
 
 
-def _verify(hits: DataFrame, overlap: Overlap) -> DataFrame:
-    """Keep the hits that lie in a window with enough equal words. Bit ``n`` stands for word ``n`` around a hit.
+def _compare(hits: DataFrame) -> DataFrame:
+    """Add ``equal``, whose bit ``n`` says that document and item agree in word ``n`` around the hit.
 
     Spark fuses no code across a higher-order function, so the comparison also parts verification from seeding.
     Together they are too long to compile, and seeding that is not fused copies a whole stretch for every seed.
     """
     same = F.zip_with("doc_words", "item_words", lambda ours, theirs: is_true(ours == theirs).cast("long"))
     equal = F.aggregate(F.reverse(same), F.lit(0).cast("long"), lambda bits, bit: F.shiftleft(bits, 1).bitwiseOR(bit))
-    compared = with_pinned(hits, "equal", equal)
-    windows = [F.col("equal").bitwiseAND(((1 << overlap.window) - 1) << start) for start in range(overlap.window)]
+    return with_pinned(hits, "equal", equal)
+
+
+def _windows(bits: Column, overlap: Overlap) -> list[Column]:
+    return [bits.bitwiseAND(((1 << overlap.window) - 1) << start) for start in range(overlap.window)]
+
+
+def _most_matches(bits: Column, overlap: Overlap) -> Column:
+    return F.greatest(F.lit(0), *map(F.bit_count, _windows(bits, overlap)))
+
+
+def _confirm(compared: DataFrame, overlap: Overlap) -> DataFrame:
+    """Keep the hits that lie in a window with enough equal words."""
+    windows, best = _windows(F.col("equal"), overlap), _most_matches(F.col("equal"), overlap)
     passing = (F.when(F.bit_count(window) >= F.col("needed"), window).otherwise(0) for window in windows)
-    best = F.greatest(F.lit(0), *(F.bit_count(window) for window in windows))
     confirmed = compared.withColumn("matches", best).where(F.col("matches") >= F.col("needed"))
     covered, origin = F.col("covered"), F.col("position") - overlap.window
     return confirmed.withColumn("covered", reduce(Column.bitwiseOR, passing)).withColumns(
@@ -193,3 +299,11 @@ def _verify(hits: DataFrame, overlap: Overlap) -> DataFrame:
             "last_word": origin + F.length(F.bin(covered)),
         }
     )
+
+
+def _alignments(confirmed: DataFrame, *item: str) -> DataFrame:
+    """Merge the hits that lay the same item over the same words of a document."""
+    shift = (F.col("position") - F.col("item_position")).alias("shift")
+    extent = F.min("first_word").alias("first_word"), F.max("last_word").alias("last_word")
+    alignments = confirmed.groupBy("id", "row_key", *item, shift)
+    return alignments.agg(*extent, F.max("matches").alias("matches")).drop("shift")

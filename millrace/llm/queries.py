@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.llm.conversation_trie import build_conversation_trie
-from millrace.llm.decontamination import find_overlaps, mark_contaminated
+from millrace.llm.decontamination import find_leaks, mark_leaks
 from millrace.llm.exact_dedup import mark_exact_copies
 from millrace.llm.fill_in_middle import fill_in_middle, restore_text
 from millrace.llm.html_extraction import extract_main_text
@@ -75,10 +75,10 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Whether each document holds a passage of the benchmark, and of which items."""
+    """Whether each document holds a passage of the benchmark, and of which classes of items, with their members."""
     docs = read_table(spark, sf_dir, "documents")
-    marked = mark_contaminated(docs, find_overlaps(docs, read_table(spark, sf_dir, "benchmark")))
-    return marked.select("doc_id", "contaminated", "item_ids", "longest_overlap")
+    marked = mark_leaks(docs, find_leaks(docs, read_table(spark, sf_dir, "benchmark")))
+    return marked.select("doc_id", "contaminated", "item_ids", "longest_overlap", "class_ids", "members")
 
 
 def exact_copies(spark: SparkSession, sf_dir: str) -> DataFrame:

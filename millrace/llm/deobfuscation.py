@@ -1,15 +1,17 @@
-"""Undo disguised spelling with a noisy channel: "1d10t", "i d i o t" and "idioooot" all become "idiot".
+"""Undo disguised spelling with a noisy channel: "1d10t", "i d i o t", "id iot" and "idioooot" all become "idiot".
 
 Each character of a doubtful span has a few readings, each at a cost. Viterbi decoding finds the path through
 that lattice which is cheapest together with a character language model counted from the corpus itself.
+A second lattice, over the text so restored, then decides for every space whether it splits a word.
 """
 
 from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from string import ascii_lowercase
 
 import numpy as np
@@ -21,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.llm.frames import store, text_of
+from millrace.llm.spacing import SpaceScreen, space_readings
 from millrace.llm.tokens import Tokens, offsets_of, ranges, slices, with_text_fields
 from millrace.settings import require
 
@@ -40,17 +43,18 @@ _SPACERS = " .-_*~/\u00ad\u200b\u200c\u200d"
 # In a folded model, letters beyond the channel's own stand for their kind: Latin up to the first of these code
 # points, Cyrillic between the other two, or any other.
 _SCRIPT_BOUNDS, _SCRIPT_LETTERS = (0x250, 0x400, 0x530), "é字ж字"
+_FOLDED_ALPHABET = " " + "".join(sorted({*ascii_lowercase, *_SCRIPT_LETTERS, *filter(str.isalpha, _LOOK_ALIKES)}))
 MAX_MODEL_RUNS = 3_000_000
 
 # Costs of the channel, as negative log probabilities.
 _DISGUISED, _SPACED, _STRETCHED, _DOUBLED = 1.5, 1.0, 0.5, 6.0
-_SIGN_AT_EDGE, _SIGN_IN_WORD, _BREAK_IN_WORD = 7.0, 9.0, 1.0
+_SIGN_AT_EDGE, _SIGN_IN_WORD, _BREAK_IN_WORD, _OPENING_BRACKET = 7.0, 9.0, 1.0, 1.0
 
 # Tokens, and runs of lone characters, whose lattice has more than one path worth trying. So has any token with
 # a double letter that the decoder might undo. All others stay as they are.
 _DOUBTFUL = (
     r"[ 0-9@$€]",
-    r"[-._*~/!|+\x{ad}\x{200b}-\x{200d}]\pL|\pL\(\pL",
+    r"[-._*~/!|+(\x{ad}\x{200b}-\x{200d}]\pL",
     r"[a-z]\p{Cyrillic}|\p{Cyrillic}[a-z]",
     f"(?:{'|'.join(letter * 2 for letter in ascii_lowercase)}){{2}}",
     *(letter * 3 for letter in ascii_lowercase),
@@ -63,6 +67,9 @@ _SHORTEST_SPACED_RUN = 3
 # Long spans, such as encoded blobs, seldom recur and would let the cache grow to any size.
 _CACHE_ENTRIES, _LONGEST_CACHED_SPAN = 200_000, 100
 
+# Gives the readings of the character at a place of a span, each with its cost.
+Lattice = Callable[[str, int], list[tuple[str, float]]]
+
 
 @dataclass(frozen=True, eq=False)
 class CharacterModel(Mapping[str, int]):
@@ -82,6 +89,32 @@ class CharacterModel(Mapping[str, int]):
         size = len(self.runs)
         return [self.totals[at].tolist() if at < size and self.runs.item(at) == run else [0, 0] for at, run in places]
 
+    def symbol_of(self, sign: str) -> str:
+        """What a character counts as. Anything but a letter ends a word, like a space."""
+        if not sign.isalpha():
+            return " "
+        return chr(_fold(np.array([ord(sign)]))[0]) if self.folded and not sign.isascii() else sign
+
+    def cost_table(self, alphabet: str) -> np.ndarray:
+        """The cost of every gram of a small, sorted ``alphabet``, as :class:`SpaceScreen` takes it."""
+        signs, known = self.runs.view(np.uint32).reshape(-1, _ORDER), np.array(list(map(ord, alphabet)))
+        lengths = np.where((np.isin(signs, known) | (signs == 0)).all(axis=1), np.count_nonzero(signs, axis=1), -1)
+        codes, width = known.searchsorted(signs), len(alphabet) + 1
+        table = np.float32(_UNSEEN_CHARACTER)
+        for size in range(1, _ORDER + 1):
+            histories, grams = lengths == size - 1, (lengths == size) & (self.totals[:, 0] > 0)
+            places = width ** np.arange(size - 1)[::-1]
+            seen = np.bincount(codes[histories, : size - 1] @ places, self.totals[histories, 1], width ** (size - 1))
+            table = np.resize(table, (len(seen), width))
+            table[seen > 0] *= _BACKOFF_WEIGHT
+            rows = codes[grams, : size - 1] @ places
+            table[rows, codes[grams, size - 1]] += (1 - _BACKOFF_WEIGHT) * self.totals[grams, 0] / seen[rows]
+        costs = np.negative(np.log(table, out=table), out=table).reshape((width,) * _ORDER)
+        costs[-1] = costs[:, -1] = costs[:, :, -1] = costs[..., -1] = np.nan
+        costs[0, 0, 0, 0] = 0
+        costs[:, 0], costs[:, :, 0] = costs[0, 0].copy(), costs[0, 0, 0].copy()
+        return costs
+
     def __getitem__(self, gram: str) -> int:
         if len(gram) == _ORDER and (count := self.totals_of([gram])[0][0]):
             return count
@@ -154,23 +187,57 @@ def _count_grams(batches: Iterator[pa.RecordBatch], fold_scripts: bool) -> Itera
         yield pa.record_batch({"gram": coded.dictionary.cast(pa.binary()), "n": counts}).filter(counts > 0)
 
 
+def _readings(span: str, at: int) -> list[tuple[str, float]]:
+    """One column of the lattice: what the character may stand for, and at what cost."""
+    sign, inside = span[at], 0 < at < len(span) - 1
+    if sign.isalpha():
+        readings = [(sign, 0.0)]
+    elif sign in _SPACERS:
+        readings = [(sign, _BREAK_IN_WORD), ("", _SPACED)] if inside else [(sign, 0.0)]
+    elif sign == "(" and not at:
+        readings = [(sign, _OPENING_BRACKET)]
+    elif sign in _LOOK_ALIKES and (sign not in _PUNCTUATION or span[at + 1 : at + 2].isalnum()):
+        readings = [(sign, _SIGN_IN_WORD if inside else _SIGN_AT_EDGE)]
+    else:
+        readings = [(sign, 0.0)]
+    readings += [(letter, _DISGUISED) for letter in _LOOK_ALIKES.get(sign, "")]
+    if at and span[at - 1] == sign:
+        readings.append(("", _STRETCHED if sign * 3 in span[max(at - 2, 0) : at + 2] else _DOUBLED))
+    return readings
+
+
 class Restorer:
     """Decodes texts inside a task, and remembers a bounded number of short spans and of transitions."""
 
     def __init__(self, model: Broadcast):
         self._model = model
         self._transitions: dict[tuple[str, str], tuple[str, float]] = {}
-        self._spans: dict[str, str] = {}
+        self._spans: dict[tuple[str, Lattice], str] = {}
 
     def restore(self, texts: pa.Array) -> Tokens:
         tokens = _join_spaced_runs(Tokens.split(texts).lower())
         doubtful = self._doubtful(tokens.vocabulary)
         spans = tokens.vocabulary.filter(doubtful).to_numpy(zero_copy_only=False)
-        decoded = pa.array([self._spans.get(span) or self._decode(span) for span in spans], tokens.vocabulary.type)
+        plain = tokens.respelled(doubtful, pa.array(map(self._decode, spans), tokens.vocabulary.type))
+        whole = self._join_split_words(plain)
         for cache in (self._spans, self._transitions):
             if len(cache) > _CACHE_ENTRIES:
                 cache.clear()
-        return Tokens(pc.replace_with_mask(tokens.vocabulary, doubtful, decoded), tokens.ids, tokens.offsets)
+        return whole
+
+    @cached_property
+    def _screen(self) -> SpaceScreen:
+        model = self._model.value
+        return SpaceScreen(_FOLDED_ALPHABET, model.cost_table(_FOLDED_ALPHABET), model.symbol_of)
+
+    def _join_split_words(self, tokens: Tokens) -> Tokens:
+        """Decode each stretch between two spaces that surely stay, which is as good as decoding the whole text."""
+        places = self._screen.doubtful(tokens)
+        firsts = np.flatnonzero(np.diff(places, prepend=-2) > 1)
+        starts, lengths = places[firsts] - 1, np.diff(firsts, append=len(places)) + 1
+        spans = _spans_of(tokens, starts, lengths)
+        decoded = pa.array([self._decode(span, space_readings) for span in spans.to_pylist()], spans.type)
+        return _with_spans(tokens, starts, lengths, decoded)
 
     def _doubtful(self, vocabulary: pa.Array) -> pa.Array:
         """Which tokens to decode."""
@@ -205,14 +272,16 @@ class Restorer:
             total += cost
         return state, total
 
-    def _decode(self, span: str) -> str:
+    def _decode(self, span: str, lattice: Lattice = _readings) -> str:
         """The cheapest reading. A state is the last three letters, and a path is a chain of its readings."""
+        if known := self._spans.get((span, lattice)):
+            return known
         if not any(map(str.isalpha, span)):
             return span
         paths: dict[str, tuple[float, tuple | None]] = {_WORD_START: (0.0, None)}
         for at in range(len(span)):
             longer: dict[str, tuple[float, tuple | None]] = {}
-            for reading, channel_cost in _readings(span, at):
+            for reading, channel_cost in lattice(span, at):
                 for state, (cost, path) in paths.items():
                     following, model_cost = self._transitions.get((state, reading)) or self._step(state, reading)
                     total = cost + channel_cost + model_cost
@@ -225,18 +294,16 @@ class Restorer:
             readings.append(reading)
         restored = "".join(reversed(readings))
         if len(span) <= _LONGEST_CACHED_SPAN:
-            self._spans[span] = restored
+            self._spans[span, lattice] = restored
         return restored
 
     def _step(self, state: str, reading: str) -> tuple[str, float]:
         """The next state and the model's cost. Anything but a letter ends the word."""
         if known := self._transitions.get((state, reading)):
             return known
-        symbol = reading if reading.isalpha() else " "
+        symbol = self._model.value.symbol_of(reading)
         if not reading or symbol == " " and state == _WORD_START:
             return self._transitions.setdefault((state, reading), (state, 0.0))
-        if self._model.value.folded and not symbol.isascii():
-            symbol = chr(_fold(np.array([ord(symbol)]))[0])
         probability = _UNSEEN_CHARACTER
         histories = [state[start:] for start in reversed(range(_ORDER))]
         totals = self._model.value.totals_of(histories + [history + symbol for history in histories])
@@ -247,23 +314,6 @@ class Restorer:
         return self._transitions.setdefault((state, reading), (following, -math.log(probability)))
 
 
-def _readings(span: str, at: int) -> list[tuple[str, float]]:
-    """One column of the lattice: what the character may stand for, and at what cost."""
-    sign, inside = span[at], 0 < at < len(span) - 1
-    if sign.isalpha():
-        readings = [(sign, 0.0)]
-    elif sign in _SPACERS:
-        readings = [(sign, _BREAK_IN_WORD), ("", _SPACED)] if inside else [(sign, 0.0)]
-    elif sign in _LOOK_ALIKES and (sign not in _PUNCTUATION or span[at + 1 : at + 2].isalnum()):
-        readings = [(sign, _SIGN_IN_WORD if inside else _SIGN_AT_EDGE)]
-    else:
-        readings = [(sign, 0.0)]
-    readings += [(letter, _DISGUISED) for letter in _LOOK_ALIKES.get(sign, "")]
-    if at and span[at - 1] == sign:
-        readings.append(("", _STRETCHED if sign * 3 in span[max(at - 2, 0) : at + 2] else _DOUBLED))
-    return readings
-
-
 def _join_spaced_runs(tokens: Tokens) -> Tokens:
     """Turn each run of lone characters into one token, spaces and all."""
     lone = pc.match_substring_regex(tokens.vocabulary, _LONE_SIGN).to_numpy(zero_copy_only=False)
@@ -272,10 +322,17 @@ def _join_spaced_runs(tokens: Tokens) -> Tokens:
     firsts = np.flatnonzero(np.diff(places + np.searchsorted(tokens.offsets, places, "right"), prepend=-1) > 1)
     lengths = np.diff(firsts, append=len(places))
     starts, lengths = places[firsts[lengths >= _SHORTEST_SPACED_RUN]], lengths[lengths >= _SHORTEST_SPACED_RUN]
-    members = ranges(starts, lengths)
-    runs = Tokens(tokens.vocabulary, tokens.ids[members], offsets_of(lengths)).joined()
-    vocabulary = pa.concat_arrays([tokens.vocabulary, runs, pa.array([""], runs.type)])
+    return _with_spans(tokens, starts, lengths, _spans_of(tokens, starts, lengths))
+
+
+def _spans_of(tokens: Tokens, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    return Tokens(tokens.vocabulary, tokens.ids[ranges(starts, lengths)], offsets_of(lengths)).joined()
+
+
+def _with_spans(tokens: Tokens, starts: np.ndarray, lengths: np.ndarray, spans: pa.Array) -> Tokens:
+    """Put one token of ``spans`` in the place of each of these runs of tokens."""
+    vocabulary = pa.concat_arrays([tokens.vocabulary, spans, pa.array([""], spans.type)])
     ids = tokens.ids.copy()
-    ids[members] = len(vocabulary) - 1
+    ids[ranges(starts, lengths)] = len(vocabulary) - 1
     ids[starts] = len(tokens.vocabulary) + np.arange(len(starts))
     return Tokens(vocabulary, ids, tokens.offsets).without_empty()

@@ -56,7 +56,11 @@ class Tokens:
         """The runs of letters, with their accents, within the tokens."""
         mixed = pc.invert(pc.utf8_is_alpha(self.vocabulary))
         spaced = pc.replace_substring_regex(self.vocabulary.filter(mixed), r"(?:^\pM|[^\pL\pM])\PL*", " ")
-        parts = Tokens.split(pc.replace_with_mask(self.vocabulary, mixed, spaced))
+        return self.respelled(mixed, spaced)
+
+    def respelled(self, chosen: pa.Array, spellings: pa.Array) -> Tokens:
+        """Give the ``chosen`` entries of the vocabulary new ``spellings``, each of any number of tokens."""
+        parts = Tokens.split(pc.replace_with_mask(self.vocabulary, chosen, spellings))
         sizes = np.diff(parts.offsets)[self.ids]
         ids = parts.ids[ranges(parts.offsets[self.ids], sizes)]
         return Tokens(parts.vocabulary, ids, offsets_of(sizes)[self.offsets])

@@ -9,7 +9,7 @@ from millrace import SettingError
 from millrace.operators import grok
 from millrace.plans.services import STOCK_FORMATS, product_log_parse, stock_pattern_catalog
 from tests.models.basics import log_rows, once, trim
-from tests.support import Tables, lines, rows_of, utc
+from tests.support import Tables, assert_same_rows, frame, lines, plan_of, rows_of, utc
 
 NOON = utc(2024, 2, 29, 12)
 FLOW = "1709208000.5\tCx1\t192.0.2.1\t5353\t198.51.100.2\t53\t"
@@ -209,6 +209,30 @@ def test_stock_formats_read_the_logs_of_other_products(spark, data_root):
     assert all(read + unread == total and read > 0.85 * total for _, total, read, unread in found), found
 
 
+def test_a_mixed_table_is_read_once_and_each_kind_parses_as_it_would_alone(spark, tmp_path):
+    formats = {"web": ("web_combined", "web_common"), "proxy": ("squid",), "balancer": ("haproxy_tcp",)}
+    texts = [sample[1] for sample in SAMPLES] + ["", None]
+    path = str(tmp_path / "mixed")
+    rows = [(kind, text) for kind in (*formats, "unlisted", None) for text in texts]
+    frame(spark, "log_kind string, line_text string", rows).write.parquet(path)
+    table = spark.read.parquet(path)
+    parsed = grok.parse_by_kind(table, "log_kind", formats)
+    assert plan_of(parsed).count("FileScan") == 1
+
+    expected = []
+    for kind, names in formats.items():
+        for row in grok.parse_known_format(table.where(F.col("log_kind") == kind), names).toArrow().to_pylist():
+            row["log_format"] = row["pattern_no"] and names[row["pattern_no"] - 1]
+            expected.append(tuple(map(row.get, parsed.columns)))
+    assert_same_rows(parsed, expected)
+
+
+@pytest.mark.parametrize("formats", [{}, {"web": ()}, {"web": ("no_such_format",)}])
+def test_kinds_need_known_formats(spark, formats):
+    with pytest.raises(SettingError):
+        grok.parse_by_kind(lines(spark), "file_path", formats)
+
+
 def test_custom_definitions_types_and_multiline(spark):
     custom = "# how long it took\nTOOK %{NUMBER:ms:float}ms"
     parsed = grok.parse_grok(

@@ -1,3 +1,5 @@
+import random
+import re
 from collections import Counter
 
 import pytest
@@ -6,9 +8,16 @@ import corpus_pipeline
 from millrace.llm.frames import store
 from millrace.llm.sharding import SHARD_COLUMNS
 from millrace.sources.tables import read_table
-from tests.llm.support import ascii_words, with_clashing_columns
+from tests.llm.support import DOCUMENTS, ascii_words, documents, random_words, with_clashing_columns
 from tests.llm.test_near_dedup import brute_force
-from tests.support import rows_of
+from tests.support import frame, rows_of, values_of
+
+LONG_WORDS = random_words(random.Random(5), 60_000)
+LONG_TEXT = " ".join(LONG_WORDS)
+
+
+def kept_ids(spark, stage, rows: list[tuple], folder: str) -> list[int]:
+    return sorted(values_of(stage(spark, documents(spark, rows), folder), "doc_id"))
 
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, corpus):
@@ -42,3 +51,39 @@ def test_odd_and_empty_tables_pass_through(spark, request, kind):
     result = rows_of(corpus_pipeline.run(spark, tables.folder).drop(*SHARD_COLUMNS))
     assert set(result) <= {tuple(row.values()) for row in tables["documents"]}
     assert len(result) >= len(tables["documents"]) // 2
+
+
+def test_insults_at_the_end_of_a_long_text_count_and_equal_texts_share_their_fate(spark, corpus):
+    toxic = {row["doc_id"] for row in corpus["labels"] if row["toxic"]}
+    insults = " ".join(row["text"] for row in corpus["documents"] if row["doc_id"] in toxic)
+    calm = "the river runs past the garden " * 100_000
+    rows = [(1, calm), (2, calm + insults), (3, insults), (3, insults), (4, "the garden"), (4, "the garden")]
+    assert kept_ids(spark, corpus_pipeline.remove_toxic, rows, corpus.folder) == [1, 4, 4]
+
+
+def test_long_texts_are_compared_whole_and_a_tie_is_a_link(spark, corpus):
+    other_ending = " ".join(LONG_WORDS[:40_000] + LONG_WORDS[:39_999:-1])
+    long_rows = [(2, LONG_TEXT), (1, LONG_TEXT + " more"), (3, other_ending)]
+    eight_of_ten_shingles = [(5, " ".join("abcdefghijkl")), (4, " ".join("abcdefghijklmn"))]
+    equal_ids = [(6, "one and the same"), (6, "One and the same"), (6, "one and the same")]
+    rows = long_rows + eight_of_ten_shingles + equal_ids
+    assert kept_ids(spark, corpus_pipeline.remove_near_copies, rows, corpus.folder) == [1, 3, 4, 6]
+
+
+def test_thirteen_words_of_an_item_at_the_end_of_a_long_text_are_a_leak(spark, corpus):
+    item = max((re.findall(r"\w+", row["text"]) for row in corpus["benchmark"]), key=len)
+    rows = [(count, " ".join(LONG_WORDS + item[:count])) for count in (0, 12, 13)]
+    assert kept_ids(spark, corpus_pipeline.remove_leaks, rows, corpus.folder) == [0, 12]
+
+
+def test_a_long_text_is_mixed_and_sharded_whole_and_input_order_breaks_no_tie(spark, corpus):
+    long_row = (99, LONG_TEXT, "b")
+    rows = [(number, "word " * 2000, "a") for number in range(30)] + [long_row]
+    forward, backward = (
+        corpus_pipeline.mix(spark, frame(spark, f"{DOCUMENTS}, source string", each), corpus.folder)
+        for each in (rows, rows[::-1])
+    )
+    taken = Counter(rows_of(forward))
+    assert taken[long_row] == 1 and taken.total() == len(taken) == 21
+    sharded = corpus_pipeline.shard(spark, store(backward, "mixed").table, corpus.folder)
+    assert Counter(rows_of(sharded.drop(*SHARD_COLUMNS))) == taken

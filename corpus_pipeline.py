@@ -20,28 +20,45 @@ from millrace.sources.tables import read_table
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model of the folder's ``documents`` and ``labels`` finds toxic."""
+    """Drop the documents that a model of the folder's ``documents`` and ``labels`` finds toxic.
+
+    A text of any length is scored to its end. A score of exactly 0.5 is toxic, and equal texts share their fate.
+    """
     model = train_toxicity_model(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
     return drop_toxic(docs, model)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each cluster, by five-word shingles at a similarity of 0.8."""
+    """Keep the document with the smallest id of each cluster, by five-word shingles at a similarity of 0.8.
+
+    Long texts are compared whole. A similarity of exactly 0.8 is a link, and of rows that tie for the smallest id
+    one stays, the same in every run.
+    """
     return drop_near_copies(docs)
 
 
 def remove_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a passage of the folder's ``benchmark``."""
+    """Drop the documents that hold a passage of the folder's ``benchmark``.
+
+    A passage counts anywhere in a text of any length. Exactly 13 equal words out of 17 are enough.
+    """
     return drop_contaminated(docs, find_leaks(docs, read_table(spark, sf_dir, "benchmark")).passages)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat documents, up to three times, until each source has its weight's share of the words."""
+    """Leave out or repeat documents, up to three times, until each source has its weight's share of the words.
+
+    A long document is taken whole or not at all. Among documents of equal size a seeded hash decides, never the
+    order of the input.
+    """
     return mix_sources(docs, cycled_weights(SOURCE_WEIGHTS)).documents()
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each row's shard, and bring the rows of a shard together."""
+    """Add each row's shard, and bring the rows of a shard together.
+
+    No text is cut: one that exceeds a shard's limit gets a shard to itself. Equal rows share a shard if they fit it.
+    """
     return assign_shards(docs)
 
 

@@ -45,6 +45,8 @@ _SPACERS = " .-_*~/\u00ad\u200b\u200c\u200d"
 _SCRIPT_BOUNDS, _SCRIPT_LETTERS = (0x250, 0x400, 0x530), "é字ж字"
 _FOLDED_ALPHABET = " " + "".join(sorted({*ascii_lowercase, *_SCRIPT_LETTERS, *filter(str.isalpha, _LOOK_ALIKES)}))
 MAX_MODEL_RUNS = 3_000_000
+# Work on single characters takes some forty times the memory of the text, so it gets smaller slices than words do.
+CHARACTER_SLICE_BYTES = 512 * 1024
 
 # Costs of the channel, as negative log probabilities.
 _DISGUISED, _SPACED, _STRETCHED, _DOUBLED = 1.5, 1.0, 0.5, 6.0
@@ -163,7 +165,11 @@ def restore_text(df: DataFrame, model: CharacterModel, *, text: str = "text") ->
     Of readings that cost the same, the one that was found first wins; a character is first tried as written.
     """
     restorer = Restorer(df.sparkSession.sparkContext.broadcast(model))
-    return with_text_fields(df, text_of(text), "restored string", lambda texts: [restorer.restore(texts).joined()])
+
+    def restore(texts: pa.Array) -> list[pa.Array]:
+        return [restorer.restore(texts).joined()]
+
+    return with_text_fields(df, text_of(text), "restored string", restore, CHARACTER_SLICE_BYTES)
 
 
 def _fold(signs: np.ndarray) -> np.ndarray:
@@ -172,7 +178,7 @@ def _fold(signs: np.ndarray) -> np.ndarray:
 
 
 def _count_grams(batches: Iterator[pa.RecordBatch], fold_scripts: bool) -> Iterator[pa.RecordBatch]:
-    for texts in (batch["text"][part] for batch in batches for part in slices(batch["text"])):
+    for texts in (batch["text"][part] for batch in batches for part in slices(batch["text"], CHARACTER_SLICE_BYTES)):
         words = Tokens.split(texts).lower().words()
         if not len(words.ids):
             continue

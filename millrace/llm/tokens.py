@@ -82,16 +82,18 @@ def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.repeat(starts - offsets[:-1], sizes) + np.arange(offsets[-1])
 
 
-def slices(texts: pa.Array) -> Iterator[slice]:
-    """Consecutive stretches of whole texts, each of about ``SLICE_BYTES`` plus at most one text."""
-    numbers = offsets_of(pc.binary_length(texts).to_numpy())[:-1] // SLICE_BYTES
+def slices(texts: pa.Array, slice_bytes: int | None = None) -> Iterator[slice]:
+    """Consecutive stretches of whole texts, each of about ``slice_bytes`` plus at most one text."""
+    numbers = offsets_of(pc.binary_length(texts).to_numpy())[:-1] // (slice_bytes or SLICE_BYTES)
     starts = np.flatnonzero(np.diff(numbers, prepend=-1)).tolist()
     yield from map(slice, starts, [*starts[1:], len(texts)])
     # An executor keeps its idle Python workers, which should not sit on the memory of their last batch.
     pa.default_memory_pool().release_unused()
 
 
-def with_text_fields(df: DataFrame, text: Column, schema: str, describe: Callable[[pa.Array], list]) -> DataFrame:
+def with_text_fields(
+    df: DataFrame, text: Column, schema: str, describe: Callable[[pa.Array], list], slice_bytes: int | None = None
+) -> DataFrame:
     """Add the columns of ``schema``. ``describe`` takes a slice of texts and gives one array per column."""
     struct = as_struct(schema)
     arrow_type = to_arrow_type(struct)
@@ -101,6 +103,7 @@ def with_text_fields(df: DataFrame, text: Column, schema: str, describe: Callabl
         return pa.StructArray.from_arrays(arrays, fields=list(arrow_type))
 
     def apply(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([pa.array([], arrow_type), *(records(texts[part]) for part in slices(texts))])
+        described = (records(texts[part]) for part in slices(texts, slice_bytes))
+        return pa.concat_arrays([pa.array([], arrow_type), *described])
 
     return with_fields(df, F.arrow_udf(apply, struct)(text), struct.names)

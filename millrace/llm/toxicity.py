@@ -18,7 +18,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.llm.deobfuscation import CharacterModel, Restorer, restore_text, train_character_model
+from millrace.llm.deobfuscation import (
+    CHARACTER_SLICE_BYTES,
+    CharacterModel,
+    Restorer,
+    restore_text,
+    train_character_model,
+)
 from millrace.llm.frames import column, store, text_of
 from millrace.llm.tokens import Tokens, slices, with_text_fields
 from millrace.settings import require
@@ -94,7 +100,7 @@ def score_toxicity(df: DataFrame, model: ToxicityModel, *, text: str = "text", t
         scores = _sigmoid(bias + np.bincount(owners, weights[numbers], len(texts)))
         return [scores, (scores >= threshold).astype(np.int32)]
 
-    return with_text_fields(df, text_of(text), "score double, predicted int", score)
+    return with_text_fields(df, text_of(text), "score double, predicted int", score, CHARACTER_SLICE_BYTES)
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, *, text: str = "text", threshold: float = 0.5) -> DataFrame:
